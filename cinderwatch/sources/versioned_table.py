@@ -1,0 +1,171 @@
+"""A Parquet table whose rows can be replaced or upserted without a moment of loss.
+
+Spark's `overwrite` mode deletes the old data before the new is complete, and cannot read the table
+that it writes. Here each write goes to a new folder, and a small commit file then lists which
+folders make up the table. A job that stops midway has changed nothing.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cinderwatch.operators.rows import join_null_safe
+from cinderwatch.sources import Delivery
+from cinderwatch.sources.folders import Folder
+from cinderwatch.workspace import cut_lineage
+
+# Combines a table's current rows with changes into its new rows.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+_COMMITS = "_commits"
+_DATA = "_data"
+_WHOLE_TABLE = ""
+
+
+@dataclass(frozen=True)
+class _Commit:
+    version: int = 0
+    schema: dict = field(default_factory=dict)
+    folders: dict[str, str] = field(default_factory=dict)
+    changed: list[str] = field(default_factory=list)
+    deliveries: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def name(self) -> str:
+        return f"{_COMMITS}/{self.version:012d}.json"
+
+
+def changes_win(keys: Sequence[str]) -> Merge:
+    """The plain upsert: a changed row takes the place of the row with its key."""
+    return lambda current, changes: join_null_safe(
+        current, changes.select(*keys), keys, "left_anti"
+    ).unionByName(changes)
+
+
+class VersionedTable:
+    """A table with one writer at a time, optionally with one folder per value of `partition_by`.
+
+    The partition column is a non-null date or integer. An instance removes the folders that it
+    wrote itself once they are two versions old. It removes nothing else: `unused_folders` lists
+    what earlier runs have left for the site's retention job.
+    """
+
+    def __init__(self, path: str, partition_by: str | None = None):
+        self.path = path.rstrip("/")
+        self.partition_by = partition_by
+        self._written: set[str] = set()
+
+    def exists(self, spark: SparkSession) -> bool:
+        return self._latest(spark).version > 0
+
+    def partitions(self, spark: SparkSession) -> list[str]:
+        """The values of the partition column, as text."""
+        return sorted(self._latest(spark).folders)
+
+    def last_changed(self, spark: SparkSession) -> set[str]:
+        """The partitions that the latest version added, replaced or emptied."""
+        return set(self._latest(spark).changed)
+
+    def last_delivery(self, spark: SparkSession, writer: str) -> int | None:
+        return self._latest(spark).deliveries.get(writer)
+
+    def has_applied(self, spark: SparkSession, delivery: Delivery) -> bool:
+        last = self.last_delivery(spark, delivery.writer)
+        return last is not None and delivery.number <= last
+
+    def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of those named."""
+        commit = self._latest(spark)
+        if not commit.version:
+            raise FileNotFoundError(f"No table has been written to {self.path}.")
+        schema = StructType.fromJson(commit.schema)
+        paths = [
+            f"{self.path}/{folder}"
+            for value, folder in commit.folders.items()
+            if partitions is None or value in partitions
+        ]
+        if not paths:
+            return spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
+        reader = spark.read.schema(schema).option("basePath", f"{self.path}/{_DATA}")
+        return reader.parquet(*paths).select(*schema.names)
+
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, delivery: Delivery | None = None
+    ) -> None:
+        """Make `rows` the whole table or, given `partitions`, only those and the ones in `rows`."""
+        spark = rows.sparkSession
+        if delivery and self.has_applied(spark, delivery):
+            return
+        before = self._latest(spark)
+        dropped = set(before.folders if partitions is None else partitions)
+        kept = {value: folder for value, folder in before.folders.items() if value not in dropped}
+        written = self._write(rows)
+        after = _Commit(
+            version=before.version + 1,
+            schema=rows.schema.jsonValue(),
+            folders=kept | written,
+            changed=sorted(dropped.union(written)),
+            deliveries=before.deliveries | ({delivery.writer: delivery.number} if delivery else {}),
+        )
+        self._commit(Folder(spark, self.path), before, after)
+
+    def upsert(self, changes: DataFrame, merge: Merge, delivery: Delivery | None = None) -> None:
+        """Create the table from `changes`, or rewrite the partitions they touch with `merge`."""
+        spark = changes.sparkSession
+        if delivery and self.has_applied(spark, delivery):
+            return
+        if not self.exists(spark):
+            self.replace(changes, delivery=delivery)
+            return
+        changes = cut_lineage(changes)
+        touched = self.partitions_of(changes) if self.partition_by else None
+        self.replace(merge(self.read(spark, touched), changes), touched, delivery)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that `rows` belong to."""
+        values = rows.select(F.col(self.partition_by).cast("string")).distinct()
+        return {value for (value,) in values.collect()}
+
+    def unused_folders(self, spark: SparkSession) -> list[str]:
+        """Data folders that the current version does not read; safe to delete while no job writes."""
+        used = self._in_use(self._latest(spark))
+        names = (f"{_DATA}/{name}" for name in Folder(spark, self.path).names_in(_DATA))
+        return sorted(f"{self.path}/{name}" for name in names if name not in used)
+
+    def _latest(self, spark: SparkSession) -> _Commit:
+        root = Folder(spark, self.path)
+        names = [name for name in root.names_in(_COMMITS) if name.endswith(".json")]
+        return _Commit(**json.loads(root.read_text(f"{_COMMITS}/{max(names)}"))) if names else _Commit()
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        name = f"{_DATA}/write=w{uuid.uuid4().hex}"
+        self._written.add(name)
+        if not self.partition_by:
+            rows.write.parquet(f"{self.path}/{name}")
+            return {_WHOLE_TABLE: name}
+        # Rebalancing gathers a small partition into one file and still splits a large one.
+        balanced = rows.hint("rebalance", self.partition_by)
+        balanced.write.partitionBy(self.partition_by).parquet(f"{self.path}/{name}")
+        prefix = f"{self.partition_by}="
+        children = Folder(rows.sparkSession, self.path).names_in(name)
+        return {c.removeprefix(prefix): f"{name}/{c}" for c in children if c.startswith(prefix)}
+
+    def _commit(self, root: Folder, before: _Commit, after: _Commit) -> None:
+        draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
+        root.write_text(draft, json.dumps(asdict(after)))
+        root.publish(draft, after.name)
+        self._written.add(after.name)
+        for name in self._written - self._in_use(before) - self._in_use(after):
+            root.remove(name)
+            self._written.remove(name)
+
+    @staticmethod
+    def _in_use(commit: _Commit) -> set[str]:
+        return {commit.name, *("/".join(folder.split("/")[:2]) for folder in commit.folders.values())}
