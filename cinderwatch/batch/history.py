@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
+from cinderwatch.functions.risk import DEFAULT_RULE, MEASUREMENTS, RiskRule
 from cinderwatch.operators import decoding, history
 from cinderwatch.sources import Delivery
-from cinderwatch.sources.versioned_table import VersionedTable, changes_win
+from cinderwatch.sources.versioned_table import VersionedTable
 from cinderwatch.workspace import cached
 
 _BY_DATE = "reading_date"
@@ -36,15 +36,19 @@ def merge_messages(readings: DataFrame, messages: DataFrame, path: str, quaranti
 
     `action` tells what last happened to a row. Only dates with a change are rewritten.
     """
-    key = ["device_id", "ts"]
+    key = ["ts", "device_id"]
 
     def as_rows(source: DataFrame, action: str) -> DataFrame:
         return history.latest_per_second(source).select("*", F.lit(action).alias("action"), history.reading_date())
 
     def merge(current: DataFrame, changes: DataFrame) -> DataFrame:
-        known = current.select(*key, F.lit("updated").alias("known"))
-        labelled = changes.join(known, key, "left").withColumn("action", F.coalesce("known", "action"))
-        return changes_win(key)(current, labelled.drop("known"))
+        old, new = (
+            side.select(*key, F.struct(*MEASUREMENTS, "action").alias(name))
+            for side, name in ((current, "old"), (changes, "new"))
+        )
+        update = F.when(F.col("old").isNotNull(), F.col("new").withField("action", F.lit("updated")))
+        merged = old.join(new, key, "full").withColumn("row", F.coalesce(update, "new", "old"))
+        return merged.select("device_id", "ts", "row.*", history.reading_date())
 
     table = VersionedTable(path, _BY_DATE)
     if not table.exists(readings.sparkSession):

@@ -41,7 +41,9 @@ def to_seconds(ts: ColumnOrName) -> Column:
 
 def to_micros(ts: ColumnOrName) -> Column:
     """Microseconds since the start of the grid."""
-    return ((column(ts) - F.expr(_ORIGIN)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+    whole = to_seconds(ts)
+    fraction = column(ts) - F.expr(_ORIGIN) - whole.cast("interval second")
+    return whole * MICROS_PER_SECOND + (fraction * MICROS_PER_SECOND).cast("long")
 
 
 def from_micros(micros: ColumnOrName) -> Column:

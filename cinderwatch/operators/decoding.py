@@ -26,6 +26,15 @@ LONG_DEVICE_ID = "long_device_id"
 
 READING_FIELDS = ("timestamp_text", "device_id", *MEASUREMENTS)
 
+# A message with exactly the usual keys, in their usual order and with their usual types.
+_USUAL_SCHEMA = "timestamp string, device_id string, temperature double, humidity double, smoke double"
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBER = r"-?+(?:0|[1-9][0-9]{0,15}+)(?:\.[0-9]{1,20}+)?+"
+_USUAL_LAYOUT = (
+    rf'^\{{"timestamp": ?{_PLAIN_TEXT}, ?"device_id": ?{_PLAIN_TEXT}, ?"temperature": ?{_PLAIN_NUMBER}, ?'
+    rf'"humidity": ?{_PLAIN_NUMBER}, ?"smoke": ?{_PLAIN_NUMBER}\}}\z'
+)
+
 
 def shape_error(document: str) -> Column:
     """Why a parsed text is no JSON object, or null if it is one."""
@@ -39,17 +48,32 @@ def decode(messages: DataFrame) -> DataFrame:
 
     `error` is null for a usable message. A measurement that is no number is null. The timestamp
     stays unchecked text.
+
+    Most messages have the usual layout, which needs no defaults or coercion and which `from_json`
+    reads several times faster. Only the others are parsed as VARIANT.
     """
+    payload, usual = F.col("payload"), F.col("_usual")
+    typed = with_evaluated(messages, _usual=F.when(payload.rlike(_USUAL_LAYOUT), F.from_json(payload, _USUAL_SCHEMA)))
+
+    def either(from_usual: Column | bool | None, from_document: Column) -> Column:
+        return F.when(usual.isNull(), from_document).otherwise(from_usual)
+
+    def text(key: str, absent: str) -> Column:
+        return either(usual[key], json_values.text_field("_document", payload, key, absent))
+
+    def number(key: str) -> Column:
+        return either(usual[key], json_values.number_field("_document", key, DEFAULT_MEASUREMENT))
+
     decoded = with_evaluated(
-        with_json(messages, "payload", "_document"),
-        timestamp_text=json_values.text_field("_document", "payload", "timestamp", DEFAULT_TIMESTAMP),
-        device_id=json_values.text_field("_document", "payload", "device_id", DEFAULT_DEVICE_ID),
-        **{name: json_values.number_field("_document", name, DEFAULT_MEASUREMENT) for name in MEASUREMENTS},
-        has_timestamp=json_values.field("_document", "timestamp").isNotNull(),
-        error=shape_error("_document"),
+        with_json(typed, F.when(usual.isNull(), payload), "_document"),
+        timestamp_text=text("timestamp", DEFAULT_TIMESTAMP),
+        device_id=text("device_id", DEFAULT_DEVICE_ID),
+        **{name: number(name) for name in MEASUREMENTS},
+        has_timestamp=either(True, json_values.field("_document", "timestamp").isNotNull()),
+        error=either(None, shape_error("_document")),
     )
     bad_number = F.when(F.isnull("temperature") | F.isnull("humidity") | F.isnull("smoke"), BAD_NUMBER)
-    return decoded.withColumn("error", F.coalesce("error", bad_number)).drop("_document")
+    return decoded.withColumn("error", F.coalesce("error", bad_number)).drop("_usual", "_document")
 
 
 def with_event_time(decoded: DataFrame) -> DataFrame:

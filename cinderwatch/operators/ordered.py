@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cinderwatch.operators.rows import shuffle_tasks
 from cinderwatch.workspace import cut_lineage
 
 # Session setting: keys with no more rows than this are never worth splitting.
@@ -46,35 +47,40 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
     Keys are counted by hash bucket, so the count shuffles little and collects at most 65,536 rows.
     """
-    settings = rows.sparkSession.conf
-    tasks = min(int(settings.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
+    tasks = min(shuffle_tasks(rows), _MAX_TASKS)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * tasks))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    floor = int(settings.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    floor = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
     limit = max(sum(sizes.values()) // (2 * tasks), floor, 1)
     hot = {number: size for number, size in sizes.items() if size > limit}
     return HotKeys(bucket, hot, limit) if hot else None
 
 
-def _slice_number(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> Column:
-    """An expression that rises along `order` within a hot key and is null for other keys.
+class _Slicing:
+    """Cut points along `order` that divide the hot keys into slices of similar size.
 
-    The cut points come from a sample of about ten rows per slice. The sample only balances the
-    slices; it has no effect on results.
+    They come from a sample of about ten rows per slice, which affects only the balance, never results.
     """
-    position = F.struct(hot.bucket.alias("_bucket"), *order)
-    fraction = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_LIMIT / hot.limit)
-    sampled = F.sort_array(F.collect_list(position))
-    cut_points = F.filter(sampled, lambda _, index: index % _SAMPLES_PER_SLICE == 0)
-    chosen = rows.where(hot.holds()).sample(fraction, seed=0).agg(cut_points.alias("cuts"))
-    text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
-    cuts = F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
-    strides = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+    def __init__(self, rows: DataFrame, order: Sequence[str], hot: HotKeys):
+        self.applies = hot.holds()
+        self._position = F.struct(hot.bucket.alias("_bucket"), *order)
+        fraction = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_LIMIT / hot.limit)
+        sampled = F.sort_array(F.collect_list(self._position))
+        cuts = F.filter(sampled, lambda _, index: index % _SAMPLES_PER_SLICE == 0)
+        chosen = rows.where(self.applies).sample(fraction, seed=0).agg(cuts.alias("cuts"))
+        text, self._count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
+        self._cuts = F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
 
-    return F.when(hot.holds(), F.aggregate(strides, F.lit(0), advance))
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Count the cut points up to each hot row by a binary search, one projection per step."""
+        passed = F.col(SLICE)
+        rows = rows.withColumn(SLICE, F.when(self.applies, 0))
+        for bit in reversed(range(self._count.bit_length())):
+            further = passed + (1 << bit)
+            reaches = F.get(self._cuts, further - 1) <= self._position
+            rows = rows.withColumn(SLICE, F.when(reaches, further).otherwise(passed))
+        return rows
 
 
 _Fold = Callable[[Column, WindowSpec], Column]
@@ -103,17 +109,19 @@ class KeyOrder:
         self.keys = list(keys)
         self.order = list(order)
         hot = find_hot_keys(rows, keys)
-        self._slice = None if hot is None else _slice_number(rows, order, hot)
+        self._slicing = None if hot is None else _Slicing(rows, order, hot)
 
     @property
     def is_sliced(self) -> bool:
-        return self._slice is not None
+        return self._slicing is not None
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, for custom ordered work: null for an ordinary key, rising within a hot one."""
         if SLICE in rows.columns:
             return rows
-        return rows.withColumn(SLICE, self._slice if self.is_sliced else F.lit(None).cast("int"))
+        if self.is_sliced:
+            return self._slicing.with_slice(rows)
+        return rows.withColumn(SLICE, F.lit(None).cast("int"))
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add `previous`, a struct of `columns` from the key's row before; null on its first row."""
@@ -193,7 +201,7 @@ class KeyOrder:
         carried = {name: f"_carried_{name}" for name in values}
         slices = Window.partitionBy(*self.keys).orderBy(direction(SLICE))
         carries = (
-            rows.where(F.col(SLICE).isNotNull())
+            rows.where(self._slicing.applies)
             .groupBy(*groups)
             .agg(*(summarise_slice(value).alias(carried[name]) for name, value in values.items()))
             .withColumns({name: across_slices(F.col(name), slices) for name in carried.values()})

@@ -18,7 +18,7 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     message once per predicate. It never pushes a filter below the generator that made its input.
     """
     record = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    return rows.withColumn("_record", record).select(*rows.columns, F.inline(F.array("_record")))
 
 
 def with_json(rows: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
@@ -30,10 +30,19 @@ def with_json(rows: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
     return with_evaluated(rows, **{name: json_values.parse_exact(text)})
 
 
-def spread(scanned: DataFrame) -> DataFrame:
-    """Give every core a share of a freshly read input; one with enough splits is left alone."""
+def spread(scanned: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a freshly read input, unless its own splits already keep most busy.
+
+    Rows are dealt out by `keys`, or else by the first column, which should have many values.
+    """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+    if 2 * scanned.rdd.getNumPartitions() > cores:
+        return scanned
+    return scanned.repartition(cores, *(keys or scanned.columns[:1]))
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

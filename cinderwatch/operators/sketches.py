@@ -34,12 +34,19 @@ def _distinct_sketch(value: ColumnOrName, where: Column | None = None) -> Column
 
 def measurement_quantiles(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """The median and upper percentiles of each finite measurement per location."""
+
+    def summary(measurement: str) -> Column:
+        value = F.when(is_finite(measurement), F.col(measurement))
+        estimates = estimate_quantiles(value, MEASUREMENT_QUANTILES)
+        return F.struct(F.count(value).alias("value_count"), *estimates).alias(measurement)
+
     return (
         with_location(readings, devices)
-        .unpivot("location", list(MEASUREMENTS), "measurement", "value")
-        .where(is_finite("value"))
-        .groupBy("location", "measurement")
-        .agg(F.count("*").alias("value_count"), *estimate_quantiles("value", MEASUREMENT_QUANTILES))
+        .groupBy("location")
+        .agg(*map(summary, MEASUREMENTS))
+        .unpivot("location", list(MEASUREMENTS), "measurement", "summary")
+        .select("location", "measurement", "summary.*")
+        .where(F.col("value_count") > 0)
     )
 
 

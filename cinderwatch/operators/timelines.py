@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinderwatch.functions import ColumnOrName, clock, column
-from cinderwatch.operators.ordered import KeyOrder
+from cinderwatch.operators.ordered import KeyOrder, find_hot_keys
 from cinderwatch.operators.rows import join_null_safe, stack
+from cinderwatch.workspace import cut_lineage
 
 
-def placed_at(rows: DataFrame, time: ColumnOrName, row_id: str) -> DataFrame:
+def placed_at(rows: DataFrame, time: ColumnOrName, row_id: ColumnOrName) -> DataFrame:
     """Mark where rows stand on a timeline, for `interleave`."""
-    return rows.withColumns({"_at": column(time), "_id": F.col(row_id)})
+    return rows.withColumns({"_at": column(time), "_id": column(row_id)})
 
 
 def interleave(facts: DataFrame, probes: DataFrame, keys: Sequence[str]) -> tuple[KeyOrder, DataFrame]:
@@ -41,30 +42,43 @@ def with_trailing_sums(
     The period is [ts - seconds, ts), or (ts - seconds, ts] with `include_now`. Every row counts
     towards the sums, but only those that match `wanted` are returned.
 
-    A sliding window frame would add up the whole period again for each row. Here a row's terms
-    enter a running sum at its time and leave it `seconds` later, so the cost is one sort.
+    A sliding window frame would add up the whole period again for each row. Here the sum is the
+    difference of two running sums, so the cost is one sort.
     """
-    enters, asks = (0, 1) if include_now else (1, 0)
-
-    def event(at: Column, turn: int, sign: int, row: Column) -> Column:
-        signed = ((term * sign).alias(name) for name, term in terms.items())
-        return F.struct(at.alias("_at"), F.lit(turn).alias("_turn"), row.alias("_row"), *signed)
-
-    ts, nothing, whole_row = F.col("ts"), F.lit(None), F.struct(*rows.columns)
-    events = rows.select(
-        *keys,
-        F.col(row_id).alias("_id"),
-        F.inline(
-            F.array(
-                event(ts, enters, 1, nothing),
-                event(ts + clock.duration(seconds), enters, -1, nothing),
-                event(ts, asks, 0, whole_row if wanted is None else F.when(wanted, whole_row)),
-            )
-        ),
-    ).where((F.col("_turn") == enters) | F.col("_row").isNotNull())
-    order = KeyOrder(events, keys, ["_at", "_turn", "_id"])
-    summed = order.with_running_sums(events, **{name: F.col(name) for name in terms})
-    return summed.where(F.col("_row").isNotNull()).select("_row.*", *terms)
+    youngest = 0 if include_now else 1
+    too_old = seconds * clock.MICROS_PER_SECOND + youngest
+    wanted = F.lit(True) if wanted is None else wanted
+    timed = rows.withColumn("_micros", clock.to_micros("ts"))
+
+    def by_frames(part: DataFrame) -> DataFrame:
+        def sum_up_to(term: Column, age: int) -> Column:
+            window = Window.partitionBy(*keys).orderBy("_micros").rangeBetween(Window.unboundedPreceding, -age)
+            return F.zeroifnull(F.sum(term).over(window))
+
+        sums = {name: sum_up_to(term, youngest) - sum_up_to(term, too_old) for name, term in terms.items()}
+        return part.withColumns(sums).where(wanted)
+
+    def by_events(part: DataFrame) -> DataFrame:
+        """A frame cannot see into another slice, so terms enter and leave one running sum as rows."""
+        ages = F.create_map(F.lit(youngest), F.lit(1), F.lit(too_old), F.lit(-1))
+        changes = (
+            part.groupBy(*keys, "_micros")
+            .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+            .select("*", F.explode(ages).alias("_age", "_sign"))
+        )
+        order, timeline = interleave(
+            placed_at(cut_lineage(changes), F.col("_micros") + F.col("_age"), F.lit(None)),
+            placed_at(part.where(wanted), "_micros", row_id),
+            keys,
+        )
+        signed = {name: F.zeroifnull(F.col(name) * F.col("_sign")) for name in terms}
+        return order.with_running_sums(timeline, **signed).where("is_probe")
+
+    if hot := find_hot_keys(rows, keys):
+        summed = stack(by_frames(timed.where(~hot.holds())), by_events(cut_lineage(timed.where(hot.holds()))))
+    else:
+        summed = by_frames(timed)
+    return summed.select(*rows.columns, *terms)
 
 
 def _bucket(gap_seconds: int) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cinderwatch.functions import clock
 from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
 from cinderwatch.operators.proximity import NEIGHBOUR_METRES, SPOT, grid_cell, join_nearby, placed_devices
-from cinderwatch.operators.rows import stack
+from cinderwatch.operators.rows import shuffle_tasks, stack
 from cinderwatch.workspace import cut_lineage
 
 SPOTS_PER_PATCH = 2000
@@ -83,8 +83,7 @@ def hops_from_risk(
             "spot", "patch", F.col("other.spot").alias("neighbour"), F.col("other.patch").alias("next_patch")
         )
     )
-    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(tasks, math.ceil(pairs.count() / _LINKS_PER_BLOCK))
+    blocks = max(shuffle_tasks(pairs), math.ceil(pairs.count() / _LINKS_PER_BLOCK))
 
     def block(patch: str) -> Column:
         return F.pmod(patch, F.lit(blocks))

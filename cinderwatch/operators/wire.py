@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from cinderwatch.functions import json_values
 from cinderwatch.functions.risk import MEASUREMENTS
-from cinderwatch.operators.decoding import shape_error
-from cinderwatch.operators.rows import with_evaluated, with_json
+from cinderwatch.operators.rows import with_evaluated
+
+UNREADABLE_RESULT = "unreadable_result"
+
+# The keys of all shapes together. Read as text, `model_prediction` keeps its JSON.
+RESULT_SCHEMA = (
+    "timestamp string, device_id string, temperature double, humidity double, smoke double, "
+    "is_fire_risk boolean, is_abnormal boolean, alert_level string, model_failed boolean, "
+    "model_prediction string, error string, original_data string"
+)
 
 # JSON key and column name of the fields that every result starts with.
 _READING = {"timestamp": "timestamp_text", "device_id": "device_id", **{name: name for name in MEASUREMENTS}}
@@ -46,20 +54,19 @@ def read_results(messages: DataFrame) -> DataFrame:
 
     A column is null where the published shape has no such key.
     """
-
-    def field(key: str) -> Column:
-        return json_values.field("_document", key)
-
-    def if_present(key: str, value: Column) -> Column:
-        return F.when(field(key).isNotNull(), value)
-
-    return with_evaluated(
-        with_json(messages, "payload", "_document"),
-        timestamp_text=field("timestamp").cast("string"),
-        **{key: field(key).cast("string") for key in ("device_id", "alert_level", "error", "original_data")},
-        **{key: field(key).try_cast("double") for key in MEASUREMENTS},
-        is_fire_risk=if_present("is_fire_risk", json_values.is_truthy(field("is_fire_risk"))),
-        model_failed=if_present("is_abnormal", json_values.is_truthy(field("model_failed"))),
-        model_prediction=if_present("model_prediction", F.get_json_object("payload", "$.model_prediction")),
-        reason=shape_error("_document"),
-    ).drop("_document")
+    parsed = F.from_json("payload", f"{RESULT_SCHEMA}, _broken string", {"columnNameOfCorruptRecord": "_broken"})
+    has_a_shape = F.isnotnull("is_fire_risk") | F.isnotnull("is_abnormal") | F.isnotnull("error")
+    readable = F.isnull("_broken") & has_a_shape
+    return (
+        with_evaluated(messages, _result=parsed)
+        .select(*messages.columns, "_result.*")
+        .withColumns(
+            {
+                "is_fire_risk": F.when(readable, F.col("is_fire_risk")),
+                "model_failed": F.coalesce("model_failed", ~F.col("is_abnormal")),
+                "reason": F.when(~readable, UNREADABLE_RESULT),
+            }
+        )
+        .withColumnRenamed("timestamp", "timestamp_text")
+        .drop("_broken")
+    )

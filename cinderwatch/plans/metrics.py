@@ -22,6 +22,14 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "metric_samples")
 
 
+def _all_series(samples: DataFrame) -> DataFrame:
+    return series.usable(spread(samples, "metric", "ts"))
+
+
+def _attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "broker_attributes"), "raw_name", "ts")
+
+
 def _with_whole_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Grid]:
     samples = _samples(spark, data_dir)
     return samples, Grid(series.newest_time(samples))
@@ -46,13 +54,13 @@ def metric_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that a dashboard of the last hour can draw on."""
     samples = _samples(spark, data_dir)
     grid = Grid.trailing(series.newest_time(samples))
-    return series.one_per_time(series.usable(samples.where(grid.may_use())))
+    return series.one_per_time(_all_series(samples.where(grid.may_use())))
 
 
 def metric_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on a common 15-second grid over its whole history."""
     samples, grid = _with_whole_grid(spark, data_dir)
-    points = series.resample(series.usable(samples), grid)
+    points = series.resample(_all_series(samples), grid)
     return points.select(*SERIES, grid.step_ts(), F.col("ts").alias("sample_ts"), "value")
 
 
@@ -60,7 +68,7 @@ def metric_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known value of every series, its band, and whether it is stale."""
     samples, grid = _with_whole_grid(spark, data_dir)
     is_stale = F.col("ts") <= clock.literal(grid.end) - clock.duration(grid.lookback_seconds)
-    latest = series.last_values(series.usable(samples))
+    latest = series.last_values(_all_series(samples))
     return latest.withColumns({"band": labels.RED_FROM_80.of("value"), "is_stale": is_stale})
 
 
@@ -110,21 +118,22 @@ def metric_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brokers' raw attributes as named series."""
-    samples = relabel.attributes_to_samples(spread(load(spark, data_dir, "broker_attributes")))
+    samples = relabel.attributes_to_samples(_attributes(spark, data_dir))
     return samples.select("metric", labels.label_text().alias("label_text"), "ts", "value")
 
 
 def broker_metric_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table written from the brokers' raw attributes."""
-    attributes = spread(load(spark, data_dir, "broker_attributes"))
-    exported = jobs.export_broker_metrics(attributes, new_folder(spark, "broker-metrics")).read(spark)
+    path = new_folder(spark, "broker-metrics")
+    exported = jobs.export_broker_metrics(_attributes(spark, data_dir), path).read(spark)
     type_label, name_label = (F.col("labels")[key].alias(f"{key}_label") for key in ("type", "name"))
     return exported.select("labels.instance", "ts", "metric", type_label, name_label, "value")
 
 
 def metric_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of five-minute summaries of all series."""
-    summaries = jobs.store_downsampled(_samples(spark, data_dir), new_folder(spark, "metric-summaries"))
+    samples = spread(_samples(spark, data_dir), "metric", "ts")
+    summaries = jobs.store_downsampled(samples, new_folder(spark, "metric-summaries"))
     return summaries.read(spark).drop("sample_date")
 
 

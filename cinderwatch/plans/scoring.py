@@ -10,6 +10,7 @@ from cinderwatch.models import stand_ins
 from cinderwatch.models.function import FunctionModel
 from cinderwatch.operators import model_health, scoring, wire
 from cinderwatch.operators.decoding import READING_FIELDS
+from cinderwatch.operators.rows import spread
 from cinderwatch.plans.common import decoded_messages, readings, recorded_confirmer, recorded_scorer
 from cinderwatch.sources.catalog import load
 
@@ -94,7 +95,7 @@ def model_outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_level_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels that the scoring and the confirming model gave the same messages, cross-tabulated."""
-    return model_health.level_agreement(load(spark, data_dir, "model_replies"))
+    return model_health.level_agreement(spread(load(spark, data_dir, "model_replies")))
 
 
 def approx_model_latency(spark: SparkSession, data_dir: str) -> DataFrame:

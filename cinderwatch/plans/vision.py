@@ -33,7 +33,7 @@ def _seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seen_by_stand_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames = _frames(spark, data_dir).select("frame_id", "content")
+    frames = spread(_frames(spark, data_dir).select("frame_id", "content"))
     return detections.with_boxes(function_detector(stand_ins.box_detector)(frames, MIN_SCORE).drop("content"))
 
 

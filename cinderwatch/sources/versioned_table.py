@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinderwatch.operators.rows import join_null_safe
+from cinderwatch.operators.rows import join_null_safe, shuffle_tasks
 from cinderwatch.sources import Delivery
 from cinderwatch.sources.folders import Folder
 from cinderwatch.workspace import cut_lineage
@@ -28,6 +28,10 @@ _COMMITS = "_commits"
 _DATA = "_data"
 _WHOLE_TABLE = ""
 
+# Every task writes a file into every partition that it has rows for. With more tasks than this, a
+# shuffle that gathers small partitions and splits large ones is cheaper than all those files.
+_MAX_UNBALANCED_TASKS = 64
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -150,9 +154,9 @@ class VersionedTable:
         if not self.partition_by:
             rows.write.parquet(f"{self.path}/{name}")
             return {_WHOLE_TABLE: name}
-        # Rebalancing gathers a small partition into one file and still splits a large one.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(f"{self.path}/{name}")
+        if shuffle_tasks(rows) > _MAX_UNBALANCED_TASKS:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/{name}")
         prefix = f"{self.partition_by}="
         children = Folder(rows.sparkSession, self.path).names_in(name)
         return {c.removeprefix(prefix): f"{name}/{c}" for c in children if c.startswith(prefix)}
