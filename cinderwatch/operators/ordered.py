@@ -19,13 +19,13 @@ from cinderwatch.workspace import cut_lineage
 
 # Session setting: keys with no more rows than this are never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.cinderwatch.minHotKeyRows"
-_DEFAULT_MIN_HOT_ROWS = 50_000
+_DEFAULT_MIN_HOT_ROWS = 100_000
 
 SLICE = "_slice"
 
 _BUCKETS_PER_TASK = 16
 _MAX_TASKS = 4096
-_SLICES_PER_LIMIT = 4
+_SLICES_PER_LIMIT = 8
 _SAMPLES_PER_SLICE = 10
 
 
@@ -43,7 +43,7 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Find keys with more rows than half an average shuffle task, or None if there are none.
+    """Find keys with more rows than an average shuffle task, or None if there are none.
 
     Keys are counted by hash bucket, so the count shuffles little and collects at most 65,536 rows.
     """
@@ -51,7 +51,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * tasks))
     sizes = dict(rows.groupBy(bucket).count().collect())
     floor = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    limit = max(sum(sizes.values()) // (2 * tasks), floor, 1)
+    limit = max(sum(sizes.values()) // tasks, floor, 1)
     hot = {number: size for number, size in sizes.items() if size > limit}
     return HotKeys(bucket, hot, limit) if hot else None
 

@@ -91,14 +91,18 @@ def hops_from_risk(
     links = pairs.select(
         "spot", "neighbour", block("patch").alias("block"), block("next_patch").alias("neighbour_block")
     )
-    located = placed_devices(devices).join(spots, SPOT).select("device_id", "location", "spot", "patch")
+    located = placed_devices(devices).join(spots, SPOT).select("device_id", "location", "spot")
     hour = clock.step_at_or_before("ts", clock.HOUR).alias("hour")
     at_risk = cut_lineage(readings.where(rule.holds()).select("device_id", hour).distinct())
     period = F.floor(F.col("hour") / _HOURS_PER_TASK).alias("period")
+    # A spot's label holds for its devices that are no source. Every spot is its own neighbour.
     labels = cut_lineage(
         at_risk.join(located, "device_id")
-        .groupBy("spot", "hour", period, block("patch").alias("block"))
-        .agg(F.lit(0).cast("long").alias("hops"), F.min("device_id").alias("source"))
+        .groupBy("spot", "hour")
+        .agg(F.min("device_id").alias("source"))
+        .join(links, "spot")
+        .groupBy(F.col("neighbour").alias("spot"), "hour", period, F.col("neighbour_block").alias("block"))
+        .agg(F.lit(1).cast("long").alias("hops"), F.min("source").alias("source"))
         .withColumn("pending", F.lit(True))
     )
 
@@ -114,7 +118,6 @@ def hops_from_risk(
             .select("spot", "hour", "period", "block", "best.*")
         )
 
-    # A device that shares its spot with a source is one step from it.
     is_source = F.col("is_source").isNotNull()
     return (
         labels.join(located, "spot")
@@ -123,7 +126,7 @@ def hops_from_risk(
             clock.step_time("hour", clock.HOUR).alias("hour_start"),
             "device_id",
             "location",
-            F.when(is_source, 0).otherwise(F.greatest("hops", F.lit(1))).cast("int").alias("hops"),
+            F.when(is_source, 0).otherwise(F.col("hops")).cast("int").alias("hops"),
             F.when(is_source, F.col("device_id")).otherwise(F.col("source")).alias("nearest_source"),
         )
     )
