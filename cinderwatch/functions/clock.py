@@ -20,7 +20,6 @@ DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL 1 MICROSECOND"
 
 # The time format of sensor messages, 'YYYY-MM-DD hh:mm:ss', with zero padding optional.
 _MESSAGE_TIME = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
@@ -34,6 +33,10 @@ def duration(seconds: int) -> Column:
     return F.expr(f"INTERVAL {seconds:d} SECONDS")
 
 
+def microsecond() -> Column:
+    return F.expr("INTERVAL 1 MICROSECOND")
+
+
 def to_seconds(ts: ColumnOrName) -> Column:
     """Whole seconds since the start of the grid."""
     return (column(ts) - F.expr(_ORIGIN)).cast("long")
@@ -47,7 +50,7 @@ def to_micros(ts: ColumnOrName) -> Column:
 
 
 def from_micros(micros: ColumnOrName) -> Column:
-    return F.expr(_ORIGIN) + F.expr(_MICROSECOND) * column(micros)
+    return F.expr(_ORIGIN) + microsecond() * column(micros)
 
 
 def in_seconds(interval: Column) -> Column:
@@ -66,7 +69,7 @@ def step_at_or_before(ts: ColumnOrName, step_seconds: int) -> Column:
 
 def step_at_or_after(ts: ColumnOrName, step_seconds: int) -> Column:
     """The number of the first grid point that is not before `ts`."""
-    almost_a_step = duration(step_seconds) - F.expr(_MICROSECOND)
+    almost_a_step = duration(step_seconds) - microsecond()
     return step_at_or_before(column(ts) + almost_a_step, step_seconds)
 
 

@@ -57,7 +57,7 @@ class ClimateGroups:
 
         @inheritable_thread_target(climates.sparkSession)
         def one_run(seed: int) -> tuple[float, list[list[float]]]:
-            model = KMeans(k=groups, seed=seed, maxIter=100).fit(points)
+            model = KMeans(k=groups, seed=seed, initSteps=groups, maxIter=100).fit(points)
             return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 
         with ThreadPoolExecutor(restarts) as pool:

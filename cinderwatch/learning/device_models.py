@@ -67,7 +67,8 @@ def fit_humidity_response(readings: DataFrame, min_readings: int = 30) -> DataFr
         & (F.col("humidity") <= 100)
         & F.col("smoke").between(0, 0.3)
     )
-    slope = F.regr_slope("smoke", "humidity")
+    # Merging partial aggregates can leave a constant with a tiny variance, and so with a wild slope.
+    slope = F.when(F.min("humidity") < F.max("humidity"), F.regr_slope("smoke", "humidity"))
     unexplained = F.var_pop("smoke") - slope * slope * F.var_pop("humidity")
     return (
         readings.where(calm)

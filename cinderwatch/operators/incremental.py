@@ -14,7 +14,7 @@ from cinderwatch.functions.risk import MEASUREMENTS, RiskRule, all_finite
 from cinderwatch.operators.history import at_known_location, with_location
 from cinderwatch.operators.ordered import KeyOrder
 from cinderwatch.operators.rows import stack
-from cinderwatch.operators.timelines import merge_spans, widen_to_merged_span
+from cinderwatch.operators.timelines import interleave, merge_spans, placed_at, widen_to_merged_span
 
 
 def drop_resends(messages: DataFrame, seconds: int) -> DataFrame:
@@ -176,12 +176,17 @@ def match_replies(calls: DataFrame, timeout_seconds: int) -> DataFrame:
     is_answer = F.col("reply_id").isNotNull()
     questions = calls.where(~is_answer).select("message_id", "received_at")
     answers = calls.where(is_answer).select("message_id", "replied_at", "reply_id")
-    deadline = F.col("received_at") + clock.duration(timeout_seconds)
-    timely = F.col("replied_at").between(F.col("received_at"), deadline)
+    order, timeline = interleave(
+        placed_at(answers, "replied_at", "reply_id"),
+        # A question stands just before its own time, so that an answer at that very time follows it.
+        placed_at(questions, F.col("received_at") - clock.microsecond(), "message_id"),
+        ["message_id"],
+    )
+    answer = F.when(is_answer, F.struct("reply_id", "replied_at"))
+    timely = F.col("answer.replied_at") <= F.col("received_at") + clock.duration(timeout_seconds)
     return (
-        questions.join(answers, "message_id", "left")
-        .groupBy("message_id", "received_at")
-        .agg(F.min(F.when(timely, F.struct("replied_at", "reply_id"))).alias("answer"))
-        .select("message_id", "received_at", "answer.reply_id", "answer.replied_at")
-        .withColumn("timed_out", F.col("reply_id").isNull())
+        order.with_upcoming(timeline, answer=answer)
+        .where("is_probe")
+        .withColumn("answer", F.when(timely, F.col("answer")))
+        .select("message_id", "received_at", "answer.*", F.col("answer").isNull().alias("timed_out"))
     )

@@ -36,11 +36,6 @@ def placed_devices(devices: DataFrame) -> DataFrame:
     return devices.where(placed).select("device_id", *SPOT)
 
 
-def placed_risks(readings: DataFrame, devices: DataFrame, rule: RiskRule) -> DataFrame:
-    risks = readings.where(rule.holds()).select("reading_id", "device_id", "ts")
-    return risks.join(placed_devices(devices), "device_id")
-
-
 def grid_cell(coordinate: str, metres: float) -> Column:
     # Cells are a little wider than asked, so that rounding never puts neighbours two cells apart.
     return F.floor(clamp(F.col(coordinate) / (metres * 1.001), -_OUTERMOST_CELL, _OUTERMOST_CELL))
@@ -84,10 +79,10 @@ def _join_touching(spans: DataFrame, others: DataFrame, metres: float, seconds:
     )
 
 
-def _neighbour_counts(devices: DataFrame, metres: float) -> DataFrame:
-    spots = placed_devices(devices).groupBy(*SPOT).count()
-    nearby = join_nearby(spots, spots, metres)
-    return nearby.groupBy(*SPOT).agg((F.sum("other.count") - 1).alias("neighbours"))
+def _with_neighbour_count(placed: DataFrame, metres: float) -> DataFrame:
+    spots = placed.groupBy(*SPOT).count()
+    counts = join_nearby(spots, spots, metres).groupBy(*SPOT).agg((F.sum("other.count") - 1).alias("neighbours"))
+    return placed.join(counts, SPOT)
 
 
 def corroborate(
@@ -102,7 +97,8 @@ def corroborate(
     Readings are never paired. Each period in which a device agrees raises a running count at the
     spots around it, and a reading looks that count up at its own time.
     """
-    risks = cut_lineage(placed_risks(readings, devices, rule))
+    risks = readings.where(rule.holds()).select("reading_id", "device_id", "ts")
+    risks = cut_lineage(risks.join(_with_neighbour_count(placed_devices(devices), metres), "device_id"))
     # Readings two margins apart agree without a break, so a device's periods never overlap.
     device_spans = cut_lineage(merge_spans(as_instants(risks), ["device_id", *SPOT], 2 * seconds))
     spot_spans = merge_spans(device_spans, SPOT, 2 * seconds)
@@ -123,7 +119,6 @@ def corroborate(
     return (
         order.with_running_sums(stack(lookups, changes), agreeing=F.col("change"))
         .where(F.col("turn") == 1)
-        .join(_neighbour_counts(devices, metres), SPOT)
         .select("reading_id", "device_id", "location", "ts", "neighbours", agreeing)
     )
 
@@ -141,8 +136,8 @@ def spread_clusters(
     Two spans within `seconds` of each other always hold two readings that are.
     """
     bursts = cut_lineage(
-        placed_risks(readings, devices, rule)
-        .groupBy(clock.step_at_or_before("ts", seconds).alias("step"), "device_id", *SPOT)
+        readings.where(rule.holds())
+        .groupBy(clock.step_at_or_before("ts", seconds).alias("step"), "device_id")
         .agg(
             F.min("ts").alias("started_at"),
             F.max("ts").alias("ended_at"),
@@ -150,6 +145,7 @@ def spread_clusters(
             F.min(F.struct("ts", "reading_id")).alias("first"),
             F.count("*").alias("readings"),
         )
+        .join(placed_devices(devices), "device_id")
     )
     members = cut_lineage(widen_to_merged_span(bursts, SPOT, seconds))
     span = [*SPOT, "started_at", "ended_at"]

@@ -62,7 +62,7 @@ def temperature_drift(
     levels = cut_lineage(at_known_location(hourly_temperature_levels(readings), devices))
     sites = exact_medians(levels, ["hour_start", "location"], "level", "device_id")
     return (
-        levels.join(sites.where(F.col("group_size") >= min_devices), ["hour_start", "location"])
+        levels.join(cut_lineage(sites.where(F.col("group_size") >= min_devices)), ["hour_start", "location"])
         .groupBy("device_id", F.col("hour_start").cast("date").alias("reading_date"), "location")
         .agg(
             F.count("*").cast("int").alias("hours_compared"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinderwatch.functions import json_values
+from cinderwatch.functions import clock, json_values
 from cinderwatch.functions.risk import MEASUREMENTS
 from cinderwatch.operators.rows import with_evaluated
 
@@ -49,6 +49,13 @@ def to_messages(rows: DataFrame, text: Column) -> DataFrame:
     return rows.select("message_id", "received_at", text.alias("payload"))
 
 
+def readings_to_messages(readings: DataFrame) -> DataFrame:
+    """Stored readings as the sensor messages that ingest would turn into them, for a replay."""
+    fields = {name: name for name in ("device_id", *MEASUREMENTS)}
+    text = json_values.to_object(timestamp=clock.format_message_time("ts"), **fields)
+    return to_messages(readings.withColumns({"message_id": F.col("reading_id"), "received_at": F.col("ts")}), text)
+
+
 def read_results(messages: DataFrame) -> DataFrame:
     """Add the columns of every result shape, and `reason`, which is null unless the text is unreadable.
 

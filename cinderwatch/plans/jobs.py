@@ -8,8 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinderwatch.functions import clock, json_values
-from cinderwatch.functions.risk import MEASUREMENTS
+from cinderwatch.functions import json_values
 from cinderwatch.models import Model, stand_ins
 from cinderwatch.models.function import FunctionModel
 from cinderwatch.models.http import http_model
@@ -91,14 +90,8 @@ def source_json_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_json_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history published again as JSON messages, and then read back as ingest would."""
-    text = json_values.to_object(
-        timestamp=clock.format_message_time("received_at"), **{c: c for c in ("device_id", *MEASUREMENTS)}
-    )
-    names = {"reading_id": "message_id", "ts": "received_at"}
-    history = table(data_dir, "sensor_readings")
-    published = _relayed(spark, history, lambda batch: wire.to_messages(batch.withColumnsRenamed(names), text))
-    return decoding.to_readings(decoding.validate(published))
+    """The stored history published again as JSON sensor messages."""
+    return _relayed(spark, table(data_dir, "sensor_readings"), wire.readings_to_messages)
 
 
 def sink_table_append(spark: SparkSession, data_dir: str) -> DataFrame:

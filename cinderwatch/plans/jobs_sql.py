@@ -12,11 +12,6 @@ SELECT message_id, CASE WHEN json_type(doc) = 'VARCHAR' THEN 'string'
 FROM documents
 """
 
-SINK_JSON_STREAM = """
-SELECT reading_id, device_id, date_trunc('second', ts) AS ts, temperature, humidity, smoke
-FROM sensor_readings WHERE length(device_id) <= 20
-"""
-
 SINK_TABLE_APPEND = f"""
 WITH {MESSAGES}
 SELECT message_id AS reading_id, device_id, ts, temperature, humidity, smoke

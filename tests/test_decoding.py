@@ -107,6 +107,11 @@ def test_quote_repair_is_narrow_and_idempotent(spark):
     assert column_by_message(decoding.repair_quotes(messages(spark, *texts)), "json_text") == texts
 
 
+def test_published_readings_are_ingested_as_they_were(spark, small_data):
+    ingested = decoding.to_readings(decoding.validate(jobs.sink_json_stream(spark, small_data)))
+    assert_same_rows(ingested, load(spark, small_data, "sensor_readings"))
+
+
 def test_stamped_messages_hold_the_whole_body_and_both_stamps(spark, awkward_data):
     expected = {}
     for upload_id, number, taken_at, body in rows_of(load(spark, awkward_data, "device_uploads")):

@@ -7,7 +7,7 @@ import pytest
 
 from cinderwatch.functions.clock import HOUR
 from cinderwatch.functions.risk import MEASUREMENTS
-from cinderwatch.learning import alarm_confirmer, fire_model, forecast
+from cinderwatch.learning import alarm_confirmer, device_models, fire_model, forecast
 from cinderwatch.learning.climate import CLIMATE, ClimateGroups
 from cinderwatch.learning.logistic import LogisticModel
 from cinderwatch.plans import learning
@@ -102,6 +102,12 @@ def test_the_confirmer_sees_only_the_half_hour_up_to_an_alarm(spark):
     assert_same_rows(features(*((9 + n, d, at(s), 99.0, 5.0, 1.0) for n, (d, s) in enumerate(outside))), features())
 
 
+def test_a_constant_humidity_gives_no_calibration_however_the_rows_are_partitioned(spark):
+    rows = [(n, f"d{n % 20}", at(n), 20.0, 40.01 + n % 20 * 1.37, n % 7 / 100) for n in range(1000)]
+    fits = device_models.fit_humidity_response(frame(spark, "sensor_readings", rows).repartition(7))
+    assert_same_rows(fits, [(f"d{n}", 50, None, None, None) for n in range(20)])
+
+
 def _cost(points, groups):
     return sum(((points[groups == g] - points[groups == g].mean(0)) ** 2).sum() for g in np.unique(groups))
 
