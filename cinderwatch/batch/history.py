@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinderwatch.functions.risk import DEFAULT_RULE, MEASUREMENTS, RiskRule
-from cinderwatch.operators import decoding, history
+from cinderwatch.operators import decoding, history, sketches
 from cinderwatch.sources import Delivery
 from cinderwatch.sources.versioned_table import VersionedTable
 from cinderwatch.workspace import cached
@@ -17,18 +17,14 @@ _LOADED_UP_TO = "reading_id"
 
 def compact(readings: DataFrame, path: str) -> VersionedTable:
     """Write the readings without resent copies, one folder per date, in place of any earlier run."""
-    table = VersionedTable(path, _BY_DATE)
-    table.replace(history.collapse_copies(readings))
-    return table
+    return VersionedTable(path, _BY_DATE).replace(history.collapse_copies(readings))
 
 
 def backfill_levels(
     readings: DataFrame, path: str, new_rule: RiskRule, old_rule: RiskRule = DEFAULT_RULE
 ) -> VersionedTable:
     """Write every reading's old and new alert level, in place of any earlier backfill."""
-    table = VersionedTable(path)
-    table.replace(history.rescore(readings, new_rule, old_rule))
-    return table
+    return VersionedTable(path).replace(history.rescore(readings, new_rule, old_rule))
 
 
 def merge_messages(readings: DataFrame, messages: DataFrame, path: str, quarantine_path: str) -> VersionedTable:
@@ -81,3 +77,8 @@ def backfill_hourly_summaries(readings: DataFrame, path: str, increments: int) -
     for step in range(1, increments + 1):
         load_hourly_summaries(readings.where(F.col("reading_id") <= low + (high - low) * step // increments), path)
     return VersionedTable(path, _BY_DATE)
+
+
+def store_device_sketches(readings: DataFrame, path: str) -> VersionedTable:
+    """Add readings to the hourly sketches of distinct devices. Late and repeated readings do no harm."""
+    return VersionedTable(path).upsert(sketches.hourly_device_sketches(readings), sketches.combine_device_sketches)

@@ -1,17 +1,23 @@
-"""Running a detector over camera frames."""
+"""Loading pictures and running a detector over them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderwatch.functions.boxes import BOX_FIELDS, MIN_SCORE
 from cinderwatch.models.detectors import Detector
 from cinderwatch.operators import detections
+from cinderwatch.sources.images import read_images
 from cinderwatch.sources.versioned_table import VersionedTable
 from cinderwatch.workspace import cut_lineage
 
 
+def load_folder(spark: SparkSession, folder: str, path: str) -> VersionedTable:
+    """Gather a folder's many small picture files into a table, which later jobs read far faster."""
+    return VersionedTable(path).replace(read_images(spark, folder).hint("rebalance", "digest", "path"))
+
+
 def detect(
     frames: DataFrame,
     detector: Detector,
@@ -20,13 +26,16 @@ def detect(
     problems_path: str,
     min_score: float = MIN_SCORE,
 ) -> VersionedTable:
-    """Write and return the labelled boxes of all frames, and list the frames without a usable answer."""
-    answered = detector(frames, min_score).select("frame_id", "camera_id", "status", "body")
+    """Write and return the labelled boxes of all frames, and list the frames without a usable answer.
+
+    Both tables keep every column of `frames` but the picture.
+    """
+    about_frame = frames.drop("frame_id", "content").columns
+    answered = detector(frames, min_score).drop("content")
     # Saved rather than cached: a lost block would ask the detector again, and it may answer differently.
     seen = cut_lineage(detections.with_boxes(answered, min_score))
     VersionedTable(problems_path).replace(seen.where(F.col("problem").isNotNull()).drop("boxes"))
 
     labelled = detections.with_line(detections.with_class_name(detections.one_row_per_box(seen), classes))
-    table = VersionedTable(boxes_path)
-    table.replace(labelled.select("frame_id", "box_index", "camera_id", *BOX_FIELDS, "class_name", "line"))
-    return table
+    columns = ("frame_id", "box_index", *about_frame, *BOX_FIELDS, "class_name", "line")
+    return VersionedTable(boxes_path).replace(labelled.select(*columns))

@@ -1,4 +1,4 @@
-"""Tables derived from metric samples. Each job returns the table that it wrote."""
+"""Tables of metric samples, and tables derived from them. Each job returns the table that it wrote."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinderwatch.functions import clock
-from cinderwatch.operators import panels, relabel, series
+from cinderwatch.operators import history, panels, relabel, series
 from cinderwatch.sources.versioned_table import VersionedTable
 
 
@@ -23,9 +23,7 @@ def refresh_dashboard(
 ) -> VersionedTable:
     """Replace the panel data at `path` with that of the range up to `now`, by default the newest sample."""
     grid = series.Grid.trailing(now or series.newest_time(samples), range_seconds, step_seconds)
-    table = VersionedTable(path)
-    table.replace(panels.evaluate(samples, dashboard, grid))
-    return table
+    return VersionedTable(path).replace(panels.evaluate(samples, dashboard, grid))
 
 
 def store_downsampled(samples: DataFrame, path: str, dates: Collection[date] = ()) -> VersionedTable:
@@ -35,12 +33,10 @@ def store_downsampled(samples: DataFrame, path: str, dates: Collection[date] = (
         in_range = (F.col("ts") >= clock.literal(start)) & (F.col("ts") < clock.literal(end))
         samples = samples.where(in_range & F.col("ts").cast("date").isin(*dates))
     summaries = series.downsample(series.usable(samples))
-    table = VersionedTable(path, "sample_date")
-    table.replace(
+    return VersionedTable(path, "sample_date").replace(
         summaries.withColumn("sample_date", F.col("bucket_start").cast("date")),
         [day.isoformat() for day in dates] or None,
     )
-    return table
 
 
 def export_broker_metrics(
@@ -50,6 +46,11 @@ def export_broker_metrics(
     rules: Sequence[relabel.Rule] = relabel.BROKER_RULES,
 ) -> VersionedTable:
     """Write the brokers' raw attributes as metric samples."""
-    table = VersionedTable(path)
-    table.replace(relabel.attributes_to_samples(attributes, allow_list, rules))
-    return table
+    return VersionedTable(path).replace(relabel.attributes_to_samples(attributes, allow_list, rules))
+
+
+def export_detection_counters(readings: DataFrame, devices: DataFrame, path: str, samples_path: str) -> VersionedTable:
+    """Write each device's running counters, and the same again as the metric samples that dashboards read."""
+    counters = VersionedTable(path).replace(history.running_counters(readings, devices))
+    VersionedTable(samples_path).replace(history.counters_as_samples(counters.read(readings.sparkSession)))
+    return counters

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderwatch.functions import clock
 from cinderwatch.functions.risk import DEFAULT_RULE, MEASUREMENTS, RiskRule, is_plausible
 from cinderwatch.learning.logistic import LogisticModel
 from cinderwatch.operators.history import with_location
+from cinderwatch.operators.rule_quality import with_verdict
 from cinderwatch.operators.timelines import with_trailing_sums
 from cinderwatch.workspace import cut_lineage
 
@@ -36,19 +37,20 @@ def alarm_cases(
     readings: DataFrame, verdicts: DataFrame, devices: DataFrame, rule: RiskRule = DEFAULT_RULE
 ) -> DataFrame:
     """The judged risk readings with their `FEATURES`, which use no later reading and no verdict."""
-    rows = with_location(readings.where(is_plausible()), devices).join(verdicts, "reading_id", "left")
-    # A device without a location is a site of its own.
-    site = F.coalesce(F.concat(F.lit("site "), "location"), F.concat(F.lit("device "), "device_id"))
-    risk = rule.holds().cast("int")
 
-    def recent(of: DataFrame, key: str, **terms) -> DataFrame:
-        is_case = rule.holds() & F.col("is_fire").isNotNull()
-        return with_trailing_sums(of, [key], "reading_id", HISTORY_SECONDS, terms, True, is_case)
+    def recent(rows: DataFrame, key: str, **terms: Column) -> DataFrame:
+        return with_trailing_sums(rows, [key], "reading_id", HISTORY_SECONDS, terms, include_now=True, wanted=risk == 1)
 
-    rows = cut_lineage(rows)
+    risk = F.col("risk")
+    usable = readings.where(is_plausible()).withColumn("risk", rule.holds().cast("int"))
     sums = {f"{name}_sum": F.col(name) for name in MEASUREMENTS}
-    own = recent(rows, "device_id", own_readings=F.lit(1), own_risks=risk, **sums)
-    whole_site = recent(rows.withColumn("site", site), "site", all_readings=F.lit(1), all_risks=risk)
+    own = recent(usable, "device_id", own_readings=F.lit(1), own_risks=risk, **sums)
+
+    # A device without a location is a site of its own.
+    site = F.coalesce(F.concat("location", F.lit(" site")), F.concat("device_id", F.lit(" device")))
+    sited = with_location(usable, devices).select("reading_id", "ts", "risk", site.alias("site"))
+    whole_site = recent(sited, "site", all_readings=F.lit(1), all_risks=risk).drop("ts", "risk")
+
     other_risks = F.col("all_risks") - F.col("own_risks")
     features = {
         **{f"recent_{name}": F.col(f"{name}_sum") / F.col("own_readings") for name in MEASUREMENTS},
@@ -58,7 +60,7 @@ def alarm_cases(
         "site_risks": F.log1p(other_risks),
         "site_risk_share": other_risks / (F.col("all_readings") - F.col("own_readings") + 1),
     }
-    cases = own.join(whole_site.select("reading_id", "all_readings", "all_risks"), "reading_id")
+    cases = with_verdict(own, verdicts).join(whole_site, "reading_id")
     return cut_lineage(cases.withColumns(features).select("reading_id", "device_id", "is_fire", *FEATURES))
 
 

@@ -1,8 +1,8 @@
 """Each device's normal temperature, found by removing outliers until none are left.
 
-Readings are first counted per device and temperature. An ordinary device's counts are then clipped
-to the end inside one task. A device with too many different values for that is clipped by Spark,
-one aggregation per pass. Both ways give the same result.
+An ordinary device is clipped to the end inside one task. A hot device's readings are first counted
+per temperature, which usually makes it small enough for that too. If it still has too many
+different values, Spark clips it with one aggregation per pass. All ways give the same result.
 """
 
 from __future__ import annotations
@@ -98,12 +98,13 @@ def robust_baselines(readings: DataFrame, spreads: float = 3.0) -> DataFrame:
     """Each device's mean and spread once no temperature lies more than `spreads` from the mean."""
     if spreads <= 1:
         raise ValueError("Clipping at one spread or less could remove every reading.")
-    histogram = cut_lineage(readings.where(is_finite("temperature")).groupBy("device_id", "temperature").count())
-    if hot := find_hot_keys(histogram, ["device_id"]):
-        fits = stack(
-            _clip_in_tasks(histogram.where(~hot.holds()), spreads),
-            _clip_by_passes(histogram.where(hot.holds()), spreads),
-        )
-    else:
-        fits = _clip_in_tasks(histogram, spreads)
-    return fits.withColumn("alarm_limit", F.col("baseline") + spreads * F.col("spread"))
+    temperatures = readings.where(is_finite("temperature")).select("device_id", "temperature")
+    small, fits = temperatures.withColumn("count", F.lit(1)), []
+    if hot := find_hot_keys(temperatures, ["device_id"]):
+        counted = cut_lineage(temperatures.where(hot.holds()).groupBy("device_id", "temperature").count())
+        if still_hot := find_hot_keys(counted, ["device_id"]):
+            fits.append(_clip_by_passes(counted.where(still_hot.holds()), spreads))
+            counted = counted.where(~still_hot.holds())
+        small = stack(small.where(~hot.holds()), counted)
+    alarm_limit = F.col("baseline") + spreads * F.col("spread")
+    return stack(_clip_in_tasks(small, spreads), *fits).withColumn("alarm_limit", alarm_limit)

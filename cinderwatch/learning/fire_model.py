@@ -5,18 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinderwatch.functions.risk import (
-    DEFAULT_GATE,
-    DEFAULT_RULE,
-    HIGH,
-    MEASUREMENTS,
-    AbnormalGate,
-    RiskRule,
-    is_plausible,
-)
+from cinderwatch.functions.risk import DEFAULT_GATE, DEFAULT_RULE, HIGH, AbnormalGate, RiskRule, is_plausible
 from cinderwatch.learning.logistic import LogisticModel
 from cinderwatch.operators.rule_quality import with_verdict
-from cinderwatch.sources.versioned_table import VersionedTable
 from cinderwatch.workspace import cut_lineage
 
 LOW = "LOW"
@@ -31,14 +22,6 @@ def judged_cases(readings: DataFrame, verdicts: DataFrame) -> DataFrame:
     return cut_lineage(with_verdict(readings.where(is_plausible()), verdicts))
 
 
-def fit_once(readings: DataFrame, verdicts: DataFrame, path: str) -> LogisticModel:
-    """The model saved at `path`; if there is none yet, it is first fitted on all judged readings."""
-    spark = readings.sparkSession
-    if not VersionedTable(path).exists(spark):
-        LogisticModel.fit(judged_cases(readings, verdicts), MEASUREMENTS).save(spark, path)
-    return LogisticModel.load(spark, path)
-
-
 def quality_report(cases: DataFrame, model: LogisticModel, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
     """One row with the model's log loss, and its precision and recall next to the threshold rule's."""
     is_fire, probability = F.col("is_fire"), model.probability()

@@ -24,6 +24,10 @@ BAD_NUMBER = "bad_number"
 NULL_DEVICE_ID = "null_device_id"
 LONG_DEVICE_ID = "long_device_id"
 
+INTACT = "intact"
+REPAIRED = "repaired"
+UNREADABLE = "unreadable"
+
 READING_FIELDS = ("timestamp_text", "device_id", *MEASUREMENTS)
 
 # A message with exactly the usual keys, in their usual order and with their usual types.
@@ -120,12 +124,13 @@ def repair_quotes(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
     single_quoted = payload.startswith("{'") & payload.endswith("'}")
     candidate = F.when(single_quoted, F.translate(payload, "'", '"')).otherwise(payload)
-    readable = F.col("_document").isNotNull()
-    state = F.when(~readable, "unreadable").when(single_quoted, "repaired").otherwise("intact")
+    readable = F.col("_is_usual") | F.col("_document").isNotNull()
+    state = F.when(readable & single_quoted, REPAIRED).when(readable, INTACT).otherwise(UNREADABLE)
+    screened = messages.withColumn("_is_usual", payload.rlike(_USUAL_LAYOUT))
     return (
-        with_json(messages, candidate, "_document")
+        with_json(screened, F.when(~F.col("_is_usual"), candidate), "_document")
         .withColumns({"state": state, "json_text": F.when(readable, candidate)})
-        .drop("_document")
+        .drop("_is_usual", "_document")
     )
 
 

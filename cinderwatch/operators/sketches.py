@@ -11,12 +11,15 @@ from cinderwatch.functions import ColumnOrName, clock, labels
 from cinderwatch.functions.numbers import is_finite
 from cinderwatch.functions.risk import DEFAULT_RULE, MEASUREMENTS, RiskRule
 from cinderwatch.operators.history import hour_start, with_location
+from cinderwatch.operators.rows import stack
 
 # A quantile's rank is off by at most 1/2000 of the group's size.
 _QUANTILE_ACCURACY = 2000
 # 2**14 registers give a distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+_DEVICE_COUNTS = ("active_devices", "devices_at_risk")
+
 MEASUREMENT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -58,6 +61,10 @@ def hourly_device_sketches(readings: DataFrame, rule: RiskRule = DEFAULT_RULE) -
     )
 
 
+def combine_device_sketches(*sketches: DataFrame) -> DataFrame:
+    return stack(*sketches).groupBy("hour_start").agg(*(F.hll_union_agg(name).alias(name) for name in _DEVICE_COUNTS))
+
+
 def active_devices(sketches: DataFrame) -> DataFrame:
     """Distinct devices per hour, per day and overall, from `hourly_device_sketches` alone."""
     periods = F.create_map(
@@ -65,14 +72,12 @@ def active_devices(sketches: DataFrame) -> DataFrame:
         *(F.lit("day"), clock.floor_to("hour_start", clock.DAY)),
         *(F.lit("all"), F.lit(None)),
     )
-    counts = ("active_devices", "devices_at_risk")
     # With no hours at all, one empty row still yields the overall count of zero.
     nothing = sketches.sparkSession.sql("SELECT 'all' AS grain")
     return (
-        sketches.select(F.explode(periods).alias("grain", "period_start"), *counts)
-        .unionByName(nothing, allowMissingColumns=True)
+        stack(sketches.select(F.explode(periods).alias("grain", "period_start"), *_DEVICE_COUNTS), nothing)
         .groupBy("grain", "period_start")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counts))
+        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _DEVICE_COUNTS))
     )
 
 

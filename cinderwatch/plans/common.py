@@ -1,4 +1,4 @@
-"""Inputs and outputs that many queries share."""
+"""Inputs and options that many queries share."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from cinderwatch.models.recorded import CONFIRM_ENDPOINT, SCORE_ENDPOINT, Record
 from cinderwatch.operators import decoding
 from cinderwatch.operators.rows import spread
 from cinderwatch.sources.catalog import load
-from cinderwatch.sources.versioned_table import VersionedTable
 from cinderwatch.streaming.runner import RunOptions
 from cinderwatch.workspace import new_folder
 
@@ -21,6 +20,10 @@ def devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "devices")
 
 
+def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "reading_verdicts")
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load(spark, data_dir, "sensor_messages"))
 
@@ -40,10 +43,3 @@ def recorded_confirmer(spark: SparkSession, data_dir: str) -> RecordedModel:
 def from_the_start(spark: SparkSession) -> RunOptions:
     """A new consumer that handles all input and then returns."""
     return RunOptions(new_folder(spark, "checkpoint"))
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` as a new table in the workspace, and read them from there."""
-    table = VersionedTable(new_folder(rows.sparkSession, purpose))
-    table.replace(rows)
-    return table.read(rows.sparkSession)

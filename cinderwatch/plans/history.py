@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderwatch.batch import history as upkeep
+from cinderwatch.batch.metrics import export_detection_counters
 from cinderwatch.functions.risk import RiskRule
 from cinderwatch.operators import history, sensor_health, sketches
-from cinderwatch.plans.common import devices, messages, readings, stored
+from cinderwatch.plans.common import devices, messages, readings
 from cinderwatch.workspace import new_folder
 
 # The limits that the backfill tries: less eager on heat, more eager on smoke.
@@ -63,9 +64,8 @@ def reading_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_counter_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's running counts of readings and detections, also stored as metric samples."""
-    counters = stored(history.running_counters(readings(spark, data_dir), devices(spark, data_dir)), "counters")
-    stored(history.counters_as_samples(counters), "counter-samples")
-    return counters
+    paths = new_folder(spark, "counters"), new_folder(spark, "counter-samples")
+    return export_detection_counters(readings(spark, data_dir), devices(spark, data_dir), *paths).read(spark)
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +90,5 @@ def approx_measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated reporting and alarming devices per hour, per day and overall, from stored hourly sketches."""
-    hourly = stored(sketches.hourly_device_sketches(readings(spark, data_dir)), "device-sketches")
-    return sketches.active_devices(hourly)
+    hourly = upkeep.store_device_sketches(readings(spark, data_dir), new_folder(spark, "device-sketches"))
+    return sketches.active_devices(hourly.read(spark))

@@ -4,46 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinderwatch.functions.risk import MEASUREMENTS
-from cinderwatch.learning import alarm_confirmer, baselines, climate, device_models, fire_model, forecast
-from cinderwatch.learning.fire_model import is_held_out
-from cinderwatch.learning.logistic import LogisticModel
-from cinderwatch.operators import sensor_health, series
-from cinderwatch.plans.common import devices, from_the_start, readings, stored
-from cinderwatch.sources.catalog import load, table
+from cinderwatch.batch import training
+from cinderwatch.learning import baselines
+from cinderwatch.plans.common import devices, from_the_start, readings, verdicts
+from cinderwatch.sources.catalog import table
 from cinderwatch.sources.parquet_log import ParquetLog
 from cinderwatch.streaming import message_jobs
-from cinderwatch.workspace import cut_lineage, new_folder
-
-
-def _readings_and_verdicts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return readings(spark, data_dir), load(spark, data_dir, "reading_verdicts")
+from cinderwatch.workspace import new_folder
 
 
 def learned_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fire probability of each held-out judged reading, learned from all the other judged readings."""
-    cases = fire_model.judged_cases(*_readings_and_verdicts(spark, data_dir))
-    model = LogisticModel.fit(cases.where(~is_held_out()), MEASUREMENTS)
-    model.save(spark, new_folder(spark, "fire-model"))
-    held_out = cases.where(is_held_out())
-    stored(fire_model.quality_report(held_out, model), "fire-model-quality")
-    return held_out.select("reading_id", "is_fire", model.probability().alias("fire_probability"))
+    paths = new_folder(spark, "fire-model"), new_folder(spark, "fire-model-quality")
+    return training.train_fire_model(readings(spark, data_dir), verdicts(spark, data_dir), *paths)
 
 
 def learned_alarm_confirmer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each held-out rule alarm is confirmed, learned from all the other judged alarms."""
-    cases = alarm_confirmer.alarm_cases(*_readings_and_verdicts(spark, data_dir), devices(spark, data_dir))
-    model = alarm_confirmer.fit(cases.where(~is_held_out()))
-    model.save(spark, new_folder(spark, "alarm-confirmer"))
-    confirmed = alarm_confirmer.confirm(cases.where(is_held_out()), model)
-    stored(alarm_confirmer.quality_report(confirmed), "alarm-confirmer-quality")
-    return confirmed
+    inputs = readings(spark, data_dir), verdicts(spark, data_dir), devices(spark, data_dir)
+    paths = new_folder(spark, "alarm-confirmer"), new_folder(spark, "alarm-confirmer-quality")
+    return training.train_alarm_confirmer(*inputs, *paths)
 
 
 def learned_model_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's abnormal messages, scored as a stream by a model fitted on the history."""
     model_path, results = new_folder(spark, "fire-model"), ParquetLog(new_folder(spark, "fire-scores"))
-    fire_model.fit_once(*_readings_and_verdicts(spark, data_dir), model_path)
+    training.ensure_fire_model(readings(spark, data_dir), verdicts(spark, data_dir), model_path)
     source = table(data_dir, "sensor_messages")
     message_jobs.score_by_saved_model(spark, source, results, model_path, from_the_start(spark))
     return results.read(spark)
@@ -51,17 +37,12 @@ def learned_model_stream_scoring(spark: SparkSession, data_dir: str) -> DataFram
 
 def device_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's usual climate and which of five climate groups it belongs to."""
-    climates = climate.device_climates(readings(spark, data_dir))
-    groups = climate.ClimateGroups.fit(climates)
-    groups.save(spark, new_folder(spark, "climate-groups"))
-    return climates.withColumn("cluster_no", groups.nearest())
+    return training.group_by_climate(readings(spark, data_dir), new_folder(spark, "climate-groups"))
 
 
 def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's distance from its device's normal mix of measurements."""
-    history = readings(spark, data_dir)
-    models = stored(device_models.fit_normal_mix(history), "device-models")
-    return device_models.score_against_normal_mix(history, models)
+    return training.score_anomalies(readings(spark, data_dir), new_folder(spark, "device-models"))
 
 
 def robust_device_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +52,10 @@ def robust_device_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's hourly temperature of the last day next to its forecast from the days before."""
-    history = readings(spark, data_dir)
-    levels = cut_lineage(sensor_health.hourly_temperature_levels(history))
-    forecasts = stored(forecast.backtest(levels, series.newest_time(history)), "forecasts")
-    stored(forecast.error_report(forecasts), "forecast-errors")
-    return forecasts.drop("baseline")
+    report_path = new_folder(spark, "forecast-errors")
+    return training.backtest_forecast(readings(spark, data_dir), report_path).drop("baseline")
 
 
 def smoke_humidity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calibration table: how much each smoke sensor reacts to humidity alone."""
-    return stored(device_models.fit_humidity_response(readings(spark, data_dir)), "calibration")
+    return training.calibrate_smoke(readings(spark, data_dir), new_folder(spark, "calibration"))

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinderwatch.batch.messages import quarantine, replay_repaired
 from cinderwatch.functions import json_values
 from cinderwatch.functions.risk import MEASUREMENTS
 from cinderwatch.operators import decoding, topic_health
 from cinderwatch.operators.rows import spread, with_json
-from cinderwatch.plans.common import decoded_messages, messages, recorded_confirmer, recorded_scorer, stored
+from cinderwatch.plans.common import decoded_messages, messages, recorded_confirmer, recorded_scorer
 from cinderwatch.sources.catalog import load
+from cinderwatch.sources.parquet_log import file_topic
+from cinderwatch.workspace import new_folder
 
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,15 +60,14 @@ def error_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every message that ingest refuses, with its reason and raw text."""
-    return stored(decoding.to_quarantine(decoding.validate(messages(spark, data_dir))), "quarantine")
+    return quarantine(messages(spark, data_dir), new_folder(spark, "quarantine")).read(spark)
 
 
 def repair_quoted_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each payload is intact, repaired or unreadable; the repaired ones are stored for replay."""
-    checked = stored(decoding.repair_quotes(messages(spark, data_dir)).drop("payload"), "repair-report")
-    repaired = checked.where(F.col("state") == "repaired")
-    stored(repaired.select("message_id", "received_at", F.col("json_text").alias("payload")), "replay")
-    return checked.select("message_id", "state", "json_text")
+    replay = file_topic(new_folder(spark, "replay"))
+    report = replay_repaired(messages(spark, data_dir), new_folder(spark, "repair-report"), replay)
+    return report.read(spark).select("message_id", "state", "json_text")
 
 
 def stamp_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

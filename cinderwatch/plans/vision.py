@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinderwatch.batch import images
+from cinderwatch.functions.boxes import MIN_SCORE
 from cinderwatch.models import stand_ins
 from cinderwatch.models.detectors import function_detector, recorded_detector
 from cinderwatch.operators import cameras, detections
-from cinderwatch.operators.detections import MIN_SCORE
 from cinderwatch.operators.rows import spread
 from cinderwatch.plans.common import devices, readings
 from cinderwatch.sources.catalog import load
@@ -78,7 +78,7 @@ def format_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of labelled fire and smoke boxes, with the recorded replies as the detector."""
     found = images.detect(
-        spread(_frames(spark, data_dir).drop("content")),
+        spread(_frames(spark, data_dir).select("frame_id", "camera_id")),
         recorded_detector(_replies(spark, data_dir)),
         load(spark, data_dir, "detection_classes"),
         new_folder(spark, "boxes"),

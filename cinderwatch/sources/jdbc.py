@@ -20,7 +20,7 @@ class JdbcTable:
 
     Give the table a primary key on `key`: it makes the lookup an index scan, and turns a task that
     commits twice into a failed batch, which the retry then completes. `properties` are Spark's JDBC
-    options, such as `user`, `driver` and `batchsize`.
+    options, such as `user` and `batchsize`.
     """
 
     url: str

@@ -102,11 +102,11 @@ class VersionedTable:
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, delivery: Delivery | None = None
-    ) -> None:
+    ) -> VersionedTable:
         """Make `rows` the whole table or, given `partitions`, only those and the ones in `rows`."""
         spark = rows.sparkSession
         if delivery and self.has_applied(spark, delivery):
-            return
+            return self
         before = self._latest(spark)
         dropped = set(before.folders if partitions is None else partitions)
         kept = {value: folder for value, folder in before.folders.items() if value not in dropped}
@@ -119,18 +119,18 @@ class VersionedTable:
             deliveries=before.deliveries | ({delivery.writer: delivery.number} if delivery else {}),
         )
         self._commit(Folder(spark, self.path), before, after)
+        return self
 
-    def upsert(self, changes: DataFrame, merge: Merge, delivery: Delivery | None = None) -> None:
+    def upsert(self, changes: DataFrame, merge: Merge, delivery: Delivery | None = None) -> VersionedTable:
         """Create the table from `changes`, or rewrite the partitions they touch with `merge`."""
         spark = changes.sparkSession
         if delivery and self.has_applied(spark, delivery):
-            return
+            return self
         if not self.exists(spark):
-            self.replace(changes, delivery=delivery)
-            return
+            return self.replace(changes, delivery=delivery)
         changes = cut_lineage(changes)
         touched = self.partitions_of(changes) if self.partition_by else None
-        self.replace(merge(self.read(spark, touched), changes), touched, delivery)
+        return self.replace(merge(self.read(spark, touched), changes), touched, delivery)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to."""

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from cinderwatch.batch import training
 from cinderwatch.functions.clock import HOUR
 from cinderwatch.functions.risk import MEASUREMENTS
 from cinderwatch.learning import alarm_confirmer, device_models, fire_model, forecast
@@ -67,9 +68,10 @@ def test_the_stream_is_scored_by_the_fit_of_the_whole_history(spark, request, da
 @pytest.mark.parametrize("verdicts, probability", [([], 1 / 2), ([(1, True), (2, True)], 3 / 4)])
 def test_one_sided_verdicts_give_a_constant_that_is_not_fitted_again(spark, tmp_path, verdicts, probability):
     readings = frame(spark, "sensor_readings", [(n, "a", at(n), 20.0 * n, 50.0, 0.1) for n in (1, 2)])
-    model = fire_model.fit_once(readings, frame(spark, "reading_verdicts", verdicts), str(tmp_path))
-    assert_same_rows(readings.select(model.probability()), [(probability,)] * 2)
-    assert fire_model.fit_once(readings, frame(spark, "reading_verdicts", [(1, False)]), str(tmp_path)) == model
+    for judged in (verdicts, [(1, False)]):
+        training.ensure_fire_model(readings, frame(spark, "reading_verdicts", judged), str(tmp_path))
+        model = LogisticModel.load(spark, str(tmp_path))
+        assert_same_rows(readings.select(model.probability()), [(probability,)] * 2)
 
 
 def test_the_quality_report_sets_the_model_next_to_the_rule(spark):
