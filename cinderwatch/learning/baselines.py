@@ -2,7 +2,8 @@
 
 An ordinary device is clipped to the end inside one task. A hot device's readings are first counted
 per temperature, which usually makes it small enough for that too. If it still has too many
-different values, Spark clips it with one aggregation per pass. All ways give the same result.
+different values, Spark clips it with one aggregation per pass. There are fewer than
+`skew.MAX_HOT_KEYS` such devices, so a row for each can be broadcast. All ways give the same result.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinderwatch.functions.numbers import is_finite
-from cinderwatch.operators.ordered import find_hot_keys
 from cinderwatch.operators.rows import stack
+from cinderwatch.operators.skew import find_hot_keys
 from cinderwatch.workspace import cut_lineage
 
 # A very steady sensor must not make its smallest wobble an outlier.
@@ -69,7 +70,7 @@ def _clip_by_passes(histogram: DataFrame, spreads: float) -> DataFrame:
     finished = []
     while not ranges.isEmpty():
         fits = cut_lineage(
-            histogram.join(ranges, "device_id")
+            histogram.join(F.broadcast(ranges), "device_id")
             .where(value.between(F.col("low"), F.col("high")))
             .groupBy("device_id", "centre", "total")
             .agg(
@@ -102,9 +103,10 @@ def robust_baselines(readings: DataFrame, spreads: float = 3.0) -> DataFrame:
     small, fits = temperatures.withColumn("count", F.lit(1)), []
     if hot := find_hot_keys(temperatures, ["device_id"]):
         counted = cut_lineage(temperatures.where(hot.holds()).groupBy("device_id", "temperature").count())
-        if still_hot := find_hot_keys(counted, ["device_id"]):
-            fits.append(_clip_by_passes(counted.where(still_hot.holds()), spreads))
-            counted = counted.where(~still_hot.holds())
+        still_hot = counted.groupBy("device_id").count().where(F.col("count") > hot.limit)
+        if not still_hot.isEmpty():
+            fits.append(_clip_by_passes(counted.join(F.broadcast(still_hot), "device_id", "left_semi"), spreads))
+            counted = counted.join(F.broadcast(still_hot), "device_id", "left_anti")
         small = stack(small.where(~hot.holds()), counted)
     alarm_limit = F.col("baseline") + spreads * F.col("spread")
     return stack(_clip_in_tasks(small, spreads), *fits).withColumn("alarm_limit", alarm_limit)

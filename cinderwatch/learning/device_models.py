@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderwatch.functions.risk import DEFAULT_RULE, MEASUREMENTS, RiskRule, is_plausible
+from cinderwatch.operators.skew import look_up
 
 # Added to each variance, so that the covariance matrix of a stuck sensor can still be inverted.
 _RIDGE = 1e-4
@@ -47,8 +48,7 @@ def score_against_normal_mix(
 ) -> DataFrame:
     """The Mahalanobis distance of every plausible reading from its device's model."""
     return (
-        readings.where(is_plausible())
-        .join(models, "device_id")
+        look_up(readings.where(is_plausible()), models, "device_id")
         .select(
             "reading_id",
             "device_id",

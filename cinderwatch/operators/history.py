@@ -9,6 +9,7 @@ from cinderwatch.functions import clock
 from cinderwatch.functions.risk import DEFAULT_RULE, MEASUREMENTS, RiskRule, all_finite
 from cinderwatch.operators.ordered import KeyOrder
 from cinderwatch.operators.rows import stack
+from cinderwatch.operators.skew import look_up
 
 PROCESSED_METRIC = "sensordata_processed_count"
 DETECTION_METRIC = "sensordata_fire_detection_count"
@@ -22,14 +23,14 @@ def hour_start(ts: str = "ts") -> Column:
     return clock.floor_to(ts, clock.HOUR).alias("hour_start")
 
 
-def with_location(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add each device's `location`, which is null for one that is not registered."""
-    return rows.join(devices.select("device_id", "location"), "device_id", "left")
+def locations(devices: DataFrame) -> DataFrame:
+    """The devices that are registered with a `location`."""
+    return devices.select("device_id", "location").dropna()
 
 
-def at_known_location(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """Keep the rows of devices registered with a location, and add it."""
-    return rows.join(devices.select("device_id", "location").dropna(), "device_id")
+def with_location(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add each reading's `location`, which is null if its device is not registered with one."""
+    return look_up(readings, locations(devices), "device_id", "left")
 
 
 def collapse_copies(readings: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def risk_by_location(readings: DataFrame, devices: DataFrame, rule: RiskRule = D
     nothing = readings.sparkSession.sql("SELECT 0L AS readings, 0L AS risk_readings")
     grain = F.get(F.lit(["location_date", "location", "total"]), F.bit_count(F.grouping_id()))
     return (
-        stack(with_location(device_days, devices), nothing)
+        stack(device_days.join(locations(devices), "device_id", "left"), nothing)
         .rollup("location", "reading_date")
         .agg(
             grain.alias("grain"),
@@ -160,16 +161,16 @@ def running_counters(
 ) -> DataFrame:
     """Each device's readings and risk readings so far, at the end of every step in which it reported."""
     stepped = readings.withColumn("step", clock.step_at_or_before("ts", step_seconds) + 1)
-    counts = stepped.groupBy("device_id", "step").agg(
-        F.count("*").alias("processed"), F.count_if(rule.holds()).alias("detections")
+    counts = (
+        with_location(stepped, devices)
+        .groupBy("device_id", "location", "step")
+        .agg(F.count("*").alias("processed"), F.count_if(rule.holds()).alias("detections"))
     )
     totals = KeyOrder(stepped, ["device_id"], ["step"]).with_running_sums(
         counts, processed_total=F.col("processed"), detection_total=F.col("detections")
     )
     sample_ts = clock.step_time("step", step_seconds).alias("sample_ts")
-    return with_location(totals, devices).select(
-        "device_id", sample_ts, "location", "processed_total", "detection_total"
-    )
+    return totals.select("device_id", sample_ts, "location", "processed_total", "detection_total")
 
 
 def counters_as_samples(counters: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinderwatch.functions import clock
 from cinderwatch.functions.risk import MEASUREMENTS, RiskRule, all_finite
-from cinderwatch.operators.history import at_known_location, with_location
+from cinderwatch.operators.history import locations, with_location
 from cinderwatch.operators.ordered import KeyOrder
 from cinderwatch.operators.rows import stack
 from cinderwatch.operators.timelines import interleave, merge_spans, placed_at, widen_to_merged_span
@@ -138,7 +138,7 @@ def bursts(readings: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def risk_bursts(readings: DataFrame, devices: DataFrame, gap_seconds: int, rule: RiskRule) -> DataFrame:
-    return at_known_location(bursts(readings.where(rule.holds()), gap_seconds), devices)
+    return bursts(readings.where(rule.holds()), gap_seconds).join(locations(devices), "device_id")
 
 
 def session_members(spans: DataFrame, gap_seconds: int) -> DataFrame:

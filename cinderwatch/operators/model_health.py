@@ -41,6 +41,8 @@ def outage_windows(replies: DataFrame, step_seconds: int = 5 * clock.MINUTE, min
     )
     return (
         calls.where(_failed())
+        .select("endpoint", "step", "message_id")
+        .distinct()
         .join(bad_steps, ["endpoint", "step"])
         .groupBy("endpoint", "started_at", "ended_at", "calls", "failures")
         .agg(F.count_distinct("message_id").alias("messages_hit"))

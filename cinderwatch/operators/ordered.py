@@ -9,53 +9,19 @@ table with one summary row per slice carries values across the cuts. Results are
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cinderwatch.operators.rows import shuffle_tasks
+from cinderwatch.operators.rows import with_evaluated
+from cinderwatch.operators.skew import HotKeys, find_hot_keys
 from cinderwatch.workspace import cut_lineage
 
-# Session setting: keys with no more rows than this are never worth splitting.
-MIN_HOT_ROWS_SETTING = "spark.cinderwatch.minHotKeyRows"
-_DEFAULT_MIN_HOT_ROWS = 100_000
-
 SLICE = "_slice"
 
-_BUCKETS_PER_TASK = 16
-_MAX_TASKS = 4096
-_SLICES_PER_LIMIT = 8
 _SAMPLES_PER_SLICE = 10
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The hash buckets of a table's keys that hold more than `limit` rows each."""
-
-    bucket: Column
-    sizes: Mapping[int, int]
-    limit: int
-
-    def holds(self) -> Column:
-        """True for the rows of these buckets; all rows of one key agree."""
-        return self.bucket.isin(list(self.sizes))
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Find keys with more rows than an average shuffle task, or None if there are none.
-
-    Keys are counted by hash bucket, so the count shuffles little and collects at most 65,536 rows.
-    """
-    tasks = min(shuffle_tasks(rows), _MAX_TASKS)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * tasks))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    floor = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    limit = max(sum(sizes.values()) // tasks, floor, 1)
-    hot = {number: size for number, size in sizes.items() if size > limit}
-    return HotKeys(bucket, hot, limit) if hot else None
-
-
 class _Slicing:
     """Cut points along `order` that divide the hot keys into slices of similar size.
 
@@ -65,22 +31,23 @@ class _Slicing:
     def __init__(self, rows: DataFrame, order: Sequence[str], hot: HotKeys):
         self.applies = hot.holds()
         self._position = F.struct(hot.bucket.alias("_bucket"), *order)
-        fraction = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_LIMIT / hot.limit)
+        fraction = min(1.0, _SAMPLES_PER_SLICE / hot.rows_per_piece)
         sampled = F.sort_array(F.collect_list(self._position))
         cuts = F.filter(sampled, lambda _, index: index % _SAMPLES_PER_SLICE == 0)
-        chosen = rows.where(self.applies).sample(fraction, seed=0).agg(cuts.alias("cuts"))
-        text, self._count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
-        self._cuts = F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
+        chosen = cut_lineage(rows.where(self.applies).sample(fraction, seed=0).agg(cuts.alias("cuts")))
+        self._count = chosen.select(F.size("cuts")).first()[0]
+        self._cuts = chosen.scalar()
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Count the cut points up to each hot row by a binary search, one projection per step."""
-        passed = F.col(SLICE)
-        rows = rows.withColumn(SLICE, F.when(self.applies, 0))
+        passed = F.col("_passed")
+        rows = rows.withColumn("_passed", F.when(self.applies, 0))
         for bit in reversed(range(self._count.bit_length())):
             further = passed + (1 << bit)
             reaches = F.get(self._cuts, further - 1) <= self._position
-            rows = rows.withColumn(SLICE, F.when(reaches, further).otherwise(passed))
-        return rows
+            rows = rows.withColumn("_passed", F.when(reaches, further).otherwise(passed))
+        # Copied into a filter, the steps would nest into an expression of exponential size.
+        return with_evaluated(rows, **{SLICE: passed}).drop("_passed")
 
 
 _Fold = Callable[[Column, WindowSpec], Column]

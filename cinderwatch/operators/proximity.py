@@ -18,6 +18,7 @@ from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
 from cinderwatch.operators.components import with_component
 from cinderwatch.operators.ordered import KeyOrder
 from cinderwatch.operators.rows import stack
+from cinderwatch.operators.skew import look_up
 from cinderwatch.operators.timelines import as_instants, merge_spans, widen_to_merged_span
 from cinderwatch.workspace import cut_lineage
 
@@ -98,7 +99,7 @@ def corroborate(
     spots around it, and a reading looks that count up at its own time.
     """
     risks = readings.where(rule.holds()).select("reading_id", "device_id", "ts")
-    risks = cut_lineage(risks.join(_with_neighbour_count(placed_devices(devices), metres), "device_id"))
+    risks = cut_lineage(look_up(risks, _with_neighbour_count(placed_devices(devices), metres), "device_id"))
     # Readings two margins apart agree without a break, so a device's periods never overlap.
     device_spans = cut_lineage(merge_spans(as_instants(risks), ["device_id", *SPOT], 2 * seconds))
     spot_spans = merge_spans(device_spans, SPOT, 2 * seconds)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cinderwatch.functions import clock
 from cinderwatch.functions.numbers import count_true, exceeds
 from cinderwatch.functions.risk import DEFAULT_GATE, DEFAULT_RULE, AbnormalGate, RiskRule
-from cinderwatch.operators.history import at_known_location, reading_date
+from cinderwatch.operators.history import locations, reading_date
 from cinderwatch.operators.rows import stack
+from cinderwatch.operators.skew import look_up
 from cinderwatch.operators.timelines import interleave, placed_at
 from cinderwatch.workspace import cut_lineage
 
@@ -101,6 +102,11 @@ def _fires(incidents: DataFrame) -> DataFrame:
     )
 
 
+def _located_risks(readings: DataFrame, devices: DataFrame, rule: RiskRule) -> DataFrame:
+    risks = readings.where(rule.holds()).select("reading_id", "device_id", "ts")
+    return look_up(risks, locations(devices), "device_id")
+
+
 def detection_delays(
     incidents: DataFrame, readings: DataFrame, devices: DataFrame, rule: RiskRule = DEFAULT_RULE
 ) -> DataFrame:
@@ -113,29 +119,35 @@ def detection_delays(
     def block(ts: str) -> Column:
         return clock.step_at_or_before(ts, _BLOCK_SECONDS)
 
-    risks = readings.where(rule.holds()).select("device_id", block("ts").alias("block"), "ts", "reading_id")
-    risks = cut_lineage(at_known_location(risks, devices))
+    risks = cut_lineage(
+        _located_risks(readings, devices, rule)
+        .groupBy("location", "device_id", "ts", block("ts").alias("block"))
+        .agg(F.min("reading_id").alias("reading_id"), F.count("*").alias("readings"))
+    )
     earliest = F.min(F.struct("ts", "reading_id")).alias("first")
     whole_blocks = (
         risks.groupBy("block", "location", "device_id")
-        .agg(earliest, F.count("*").alias("readings"))
-        .select("location", "device_id", "block", "first.*", "readings", F.lit(False).alias("at_edge"))
+        .agg(earliest, F.sum("readings").alias("readings"))
+        .select("location", "device_id", "block", "first.*", "readings")
     )
-    evidence = stack(whole_blocks, risks.withColumns({"readings": F.lit(1), "at_edge": F.lit(True)}))
+    evidence = stack(whole_blocks.withColumn("at_edge", F.lit(False)), risks.withColumn("at_edge", F.lit(True)))
 
     # A mistyped year must not turn into millions of blocks, so spans are cut to the site's readings.
     extents = risks.groupBy("location").agg(F.min("block").alias("low"), F.max("block").alias("high"))
     fires, first, last = _fires(incidents), block("span_start"), block("span_end")
+    span = ["location", "span_start", "span_end"]
     matches = (
-        fires.join(extents, "location")
+        fires.select(*span)
+        .distinct()
+        .join(extents, "location")
         .withColumn("block", F.explode(clock.steps_between(F.greatest(first, "low"), F.least(last, "high"))))
         .withColumn("at_edge", F.col("block").isin(first, last))
         .join(evidence, ["location", "block", "at_edge"])
         .where(F.col("ts").between(F.col("span_start"), F.col("span_end")))
-        .groupBy("incident_id")
+        .groupBy(*span)
         .agg(F.sum("readings").alias("matches"), F.count_distinct("device_id").alias("devices"), earliest)
     )
-    return fires.join(matches, "incident_id", "left").select(
+    return fires.join(matches, span, "left").select(
         "incident_id",
         "location",
         F.zeroifnull("matches").alias("risk_readings"),
@@ -153,10 +165,9 @@ def noisiest_devices(
     rule: RiskRule = DEFAULT_RULE,
 ) -> DataFrame:
     """Each site's `top` devices by risk readings that no reported fire explains."""
-    risks = at_known_location(readings.where(rule.holds()).select("reading_id", "device_id", "ts"), devices)
     order, timeline = interleave(
         placed_at(_fires(incidents).dropna(subset="location"), "span_start", "incident_id"),
-        placed_at(risks, "ts", "reading_id"),
+        placed_at(_located_risks(readings, devices, rule), "ts", "reading_id"),
         ["location"],
     )
     explained = F.coalesce(F.col("ts") <= F.col("explained_until"), F.lit(False))

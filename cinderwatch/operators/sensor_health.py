@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cinderwatch.functions import clock
 from cinderwatch.functions.numbers import count_true
 from cinderwatch.functions.risk import MEASUREMENTS, all_finite, is_plausible
-from cinderwatch.operators.history import at_known_location, hour_start, reading_date
+from cinderwatch.operators.history import hour_start, locations, reading_date
 from cinderwatch.operators.ordered import KeyOrder
 from cinderwatch.operators.quantiles import exact_medians
+from cinderwatch.operators.skew import look_up
 from cinderwatch.workspace import cut_lineage
 
 # Each measurement has ten bins. A value on a cut belongs to the upper bin.
@@ -59,7 +60,7 @@ def temperature_drift(
     readings: DataFrame, devices: DataFrame, min_devices: int = 3, max_degrees: float = 2.0
 ) -> DataFrame:
     """Per device and date, its temperature against the median of its site over the same hours."""
-    levels = cut_lineage(at_known_location(hourly_temperature_levels(readings), devices))
+    levels = cut_lineage(hourly_temperature_levels(readings).join(locations(devices), "device_id"))
     sites = exact_medians(levels, ["hour_start", "location"], "level", "device_id")
     return (
         levels.join(cut_lineage(sites.where(F.col("group_size") >= min_devices)), ["hour_start", "location"])
@@ -86,7 +87,7 @@ def distribution_shift(readings: DataFrame, devices: DataFrame) -> DataFrame:
         for number in range(_BINS)
     ]
     days = (
-        binned.join(devices.select("device_id", "hardware"), "device_id", "left")
+        look_up(binned, devices.select("device_id", "hardware"), "device_id", "left")
         .groupBy("hardware", "reading_date", *MEASUREMENTS)
         .count()
         .unpivot(["hardware", "reading_date", "count"], list(MEASUREMENTS), "measurement", "bin")

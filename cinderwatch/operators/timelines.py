@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinderwatch.functions import ColumnOrName, clock, column
-from cinderwatch.operators.ordered import KeyOrder, find_hot_keys
+from cinderwatch.operators.ordered import KeyOrder
 from cinderwatch.operators.rows import join_null_safe, stack
+from cinderwatch.operators.skew import find_hot_keys
 from cinderwatch.workspace import cut_lineage
 
 

@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let small cached batches be coalesced, so that they are not written as many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Let Spark delete a checkpoint once nothing refers to it, or a long-running stream fills the folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -79,12 +79,15 @@ def keep_device_states(
     aggregation holds it.
     """
     table = VersionedTable(path)
-    run_stream(
-        lambda: incremental.device_states(source.read_stream(spark), rule),
-        lambda changed, delivery: table.upsert(changed, changes_win(["device_id"]), delivery),
-        options,
-        output_mode="update",
-    )
+
+    def handle(changed: DataFrame, delivery: Delivery) -> None:
+        if table.has_applied(spark, delivery):
+            # Spark saves its own state only for a batch that has been computed.
+            changed.count()
+        else:
+            table.upsert(changed, changes_win(["device_id"]), delivery)
+
+    run_stream(lambda: incremental.device_states(source.read_stream(spark), rule), handle, options, "update")
     return table
 
 

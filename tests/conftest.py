@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from cinderwatch.operators.ordered import MIN_HOT_ROWS_SETTING
+from cinderwatch.operators.skew import MIN_HOT_ROWS_SETTING
 from cinderwatch.session import build_session
 from cinderwatch.streaming.runner import RunOptions
 from tests import awkward_tables
@@ -51,6 +51,14 @@ def split_hot_keys(spark):
     spark.conf.unset(MIN_HOT_ROWS_SETTING)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan as if every table were too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def options(tmp_path):
     return RunOptions(str(tmp_path / "checkpoint"), attempts=1, retry_wait_seconds=0)

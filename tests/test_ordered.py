@@ -11,6 +11,7 @@ from cinderwatch.functions import clock
 from cinderwatch.operators import cooldown, timelines
 from cinderwatch.operators.ordered import SLICE, KeyOrder
 from cinderwatch.operators.quantiles import exact_medians
+from cinderwatch.operators.skew import look_up
 from tests.awkward_tables import at, frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -80,6 +81,15 @@ def test_trailing_sums_equal_a_loop(spark, events, is_split, include_now):
     assert_same_rows(summed, expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_the_plain_join(spark, events, split_hot_keys, no_broadcasts, how):
+    rows = frame(spark, SCHEMA, events).repartition(12, "id")
+    table = frame(spark, "key string, size int", [(key, len(key)) for key in ("hot", "k1", "k22", "unused")])
+    looked_up = look_up(rows, table, "key", how)
+    assert_same_rows(looked_up, rows.join(table, "key", how))
+    assert not looked_up.sameSemantics(rows.join(table, "key", how))
+
+
 def test_medians_are_exact(spark, events, is_split):
     values = {key: [float(event[3]) for event in of_key(events, key)] for key, *_ in events}
     assert_same_rows(

@@ -70,9 +70,5 @@ def test_camera_reports_do_not_read_the_pictures(spark, small_data, plan_of):
         vision.sensor_camera_confirmation,
     ],
 )
-def test_joins_have_keys_and_need_no_broadcast(spark, small_data, plan_of, query):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert not re.search("Cartesian|Broadcast", plan_of(query(spark, small_data)))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_joins_have_keys_and_need_no_broadcast(spark, small_data, no_broadcasts, plan_of, query):
+    assert not re.search("Cartesian|Broadcast", plan_of(query(spark, small_data)))
