@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from cinderwatch import dashboards
-from cinderwatch.batch import images, metrics
+from cinderwatch.batch import history, images, metrics, training
 from cinderwatch.functions import clock
 from cinderwatch.functions.boxes import MIN_SCORE
 from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
@@ -29,6 +29,7 @@ from cinderwatch.sources.catalog import SCHEMAS
 from cinderwatch.sources.jdbc import JdbcTable
 from cinderwatch.sources.kafka import KafkaTopic
 from cinderwatch.sources.parquet_log import ParquetLog, file_topic
+from cinderwatch.sources.versioned_table import VersionedTable
 from cinderwatch.streaming import live_tables, message_jobs, ordered_jobs
 from cinderwatch.streaming.runner import RunOptions
 
@@ -60,6 +61,16 @@ def _model(args: argparse.Namespace) -> Model:
     return http_model(args.model_url, args.timeout_seconds, args.max_tasks, args.calls_per_task)
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """A table that a job wrote, or any Parquet data."""
+    versioned = VersionedTable(path)
+    return versioned.read(spark) if versioned.exists(spark) else ParquetLog(path).read(spark)
+
+
+def _readings(args: argparse.Namespace) -> ParquetLog:
+    return ParquetLog(args.readings, SCHEMAS["sensor_readings"])
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or write all of them to a new folder."""
     result = named_queries()[args.name](spark, args.data_dir)
@@ -69,6 +80,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the first rows of a table or topic that a job wrote."""
+    _read(spark, args.folder).show()
+
+
 def _stamp(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add time and device id to uploads, and publish them as sensor messages."""
     uploads = ParquetLog(args.uploads, SCHEMAS["device_uploads"])
@@ -114,15 +130,67 @@ def _store_results(spark: SparkSession, args: argparse.Namespace) -> None:
     live_tables.keep_results(spark, *sources, args.output, ParquetLog(args.errors), _options(args))
 
 
+def _debounce(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Log each device's alarm as raised or cleared after three readings in a row."""
+    ordered_jobs.debounce_alarms(spark, _readings(args), ParquetLog(args.alert_log), _options(args), rule=args.limits)
+
+
+def _watch_devices(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table of every device's newest reading and alert level."""
+    live_tables.keep_device_states(spark, _readings(args), args.output, _options(args), args.limits)
+
+
+def _watch_silences(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table of the devices' silences of more than two hours."""
+    live_tables.keep_silences(spark, _readings(args), args.output, _options(args))
+
+
+def _watch_windows(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table of sliding ten-minute risk counts per location."""
+    devices = _read(spark, args.devices)
+    live_tables.keep_location_windows(spark, _readings(args), devices, args.output, _options(args), rule=args.limits)
+
+
+def _watch_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table of each location's alarm sessions."""
+    devices = _read(spark, args.devices)
+    live_tables.keep_risk_sessions(spark, _readings(args), devices, args.output, _options(args), rule=args.limits)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the readings by date, without resent copies."""
+    history.compact(_read(spark, args.readings), args.output)
+
+
+def _summarise_hours(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the readings that are new since the last run to the hourly summaries."""
+    history.load_hourly_summaries(_read(spark, args.readings), args.output)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit the fire model on the inspectors' verdicts, and report its held-out quality."""
+    training.train_fire_model(_read(spark, args.readings), _read(spark, args.verdicts), args.model, args.report)
+
+
+def _score_trained(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score abnormal messages with a model that `train` has saved."""
+    message_jobs.score_by_saved_model(spark, args.source, ParquetLog(args.output), args.model, _options(args))
+
+
+def _load_images(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Gather a folder of .jpg files into a table."""
+    images.load_folder(spark, args.pictures, args.output)
+
+
 def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send camera frames to a detector service, and write the labelled boxes."""
-    frames, classes = spark.read.parquet(args.frames), spark.read.parquet(args.classes)
+    frames, classes = _read(spark, args.frames), _read(spark, args.classes)
     images.detect(frames, service_detector(_model(args)), classes, args.output, args.problems, args.min_score)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh a dashboard's panel data."""
-    samples, panels = spark.read.parquet(args.samples), dashboards.BY_NAME[args.name]
+    samples, panels = _read(spark, args.samples), dashboards.BY_NAME[args.name]
     metrics.refresh_dashboard(samples, panels, args.output, args.now, args.range_seconds, args.step_seconds)
 
 
@@ -156,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     query.add_argument("data_dir", metavar="DATA_DIR")
     query.add_argument("--output", metavar="FOLDER")
+    command(_show).add_argument("folder", metavar="FOLDER")
     command(_stamp, "destination", "uploads skipped", [stream])
     command(_drop_resends, "source destination", "", [stream])
     command(_ingest, "source forward", "quarantine", [stream, stores])
@@ -164,6 +233,16 @@ def _parser() -> argparse.ArgumentParser:
     command(_confirm, "source", "alert-log quarantine", [stream, model])
     command(_alerts, "source results", "alert-log quarantine", [stream, stores, model, rule])
     command(_store_results, "rule-results model-results", "output errors", [stream])
+    command(_debounce, "", "readings alert-log", [stream, rule])
+    command(_watch_devices, "", "readings output", [stream, rule])
+    command(_watch_silences, "", "readings output", [stream])
+    command(_watch_windows, "", "readings devices output", [stream, rule])
+    command(_watch_sessions, "", "readings devices output", [stream, rule])
+    command(_compact, "", "readings output")
+    command(_summarise_hours, "", "readings output")
+    command(_train, "", "readings verdicts model report")
+    command(_score_trained, "source", "model output", [stream])
+    command(_load_images, "", "pictures output")
     detect = command(_detect, "", "frames classes output problems", [model])
     detect.add_argument("--min-score", type=float, default=MIN_SCORE)
     dashboard = command(_dashboard, "", "samples output")
@@ -177,6 +256,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig()
+    logging.getLogger("cinderwatch").setLevel(logging.INFO)
     if args.command == "list":
         for name, query in named_queries().items():
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")

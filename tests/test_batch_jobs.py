@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 
 from cinderwatch import dashboards
 from cinderwatch.batch import history, images, metrics
+from cinderwatch.batch.messages import replay_repaired
 from cinderwatch.functions.clock import DAY
 from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
 from cinderwatch.models.detectors import recorded_detector
 from cinderwatch.operators import history as history_operators
+from cinderwatch.operators import sketches
 from cinderwatch.operators.panels import Panel, Shows
 from cinderwatch.operators.relabel import Rule
 from cinderwatch.plans import history_sql
 from cinderwatch.plans.common import messages, readings
+from cinderwatch.sources.parquet_log import file_topic
 from cinderwatch.sources.versioned_table import VersionedTable
 from tests.awkward_tables import at, frame
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -52,6 +55,23 @@ def test_repeated_and_overlapping_increments_count_once(spark, awkward_data, tmp
     assert_same_rows(table.read(spark), history_operators.summarise_hours(stored))
 
 
+def test_stored_sketches_take_late_and_repeated_readings(spark, awkward_data, tmp_path):
+    stored = readings(spark, awkward_data)
+    for part in (stored.where("device_id < 'e'"), stored.where("device_id > 'b'")):
+        table = history.store_device_sketches(part, str(tmp_path))
+    at_once = sketches.hourly_device_sketches(stored)
+    assert_same_rows(sketches.active_devices(table.read(spark)), sketches.active_devices(at_once))
+
+
+def test_only_repaired_messages_are_replayed_and_only_once(spark, tmp_path):
+    # The single-quoted payloads are made up for the test.
+    raw = frame(spark, "sensor_messages", [(1, at(0), "{'a': 'b'}"), (2, at(0), "{}"), (3, at(0), "{'a': 1}")])
+    replay = file_topic(str(tmp_path / "replay"))
+    for _ in range(2):
+        replay_repaired(raw, str(tmp_path / "report"), replay)
+    assert rows_of(replay.read(spark)) == [(1, at(0), '{"a": "b"}')]
+
+
 def test_redoing_a_date_leaves_the_other_dates_alone(spark, tmp_path):
     def store(values, dates=()):
         samples = frame(spark, "metric_samples", [("m", None, at(day * DAY), value) for day, value in values.items()])
