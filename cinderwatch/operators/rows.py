@@ -18,7 +18,8 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     message once per predicate. It never pushes a filter below the generator that made its input.
     """
     record = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.withColumn("_record", record).select(*rows.columns, F.inline(F.array("_record")))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumn("_record", record).select(*others, F.inline(F.array("_record")))
 
 
 def with_json(rows: DataFrame, text: ColumnOrName, name: str) -> DataFrame:

@@ -57,16 +57,15 @@ def _search_block(seeds: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
 
 
 def _numbered_spots(devices: DataFrame, metres: float, spots_per_patch: int) -> DataFrame:
-    """Each spot with a number and its `patch`: a square of its site, or a share of a crowded square."""
-    side = metres * _PATCH_RADII
-    square = F.xxhash64("location", grid_cell("x_m", side), grid_cell("y_m", side))
-    spots = placed_devices(devices).select(*SPOT).distinct().withColumn("square", square)
-    share = F.pmod(F.xxhash64("x_m", "y_m"), F.ceil(F.col("count") / spots_per_patch))
-    return cut_lineage(
-        spots.join(spots.groupBy("square").count(), "square").select(
-            *SPOT, F.monotonically_increasing_id().alias("spot"), F.xxhash64("square", share).alias("patch")
-        )
-    )
+    """Each spot with a number and its `patch`: its site, a square of a large site, or a share of a crowded square."""
+    side, size = metres * _PATCH_RADII, F.col("count")
+    square = F.xxhash64(grid_cell("x_m", side), grid_cell("y_m", side))
+    share = F.pmod(F.xxhash64("x_m", "y_m"), F.ceil(size / spots_per_patch))
+    spots = placed_devices(devices).select(*SPOT).distinct().withColumn("patch", F.xxhash64("location"))
+    for part in (square, share):
+        patch = F.xxhash64("patch", F.when(size > spots_per_patch, part))
+        spots = spots.join(spots.groupBy("patch").count(), "patch").select(*SPOT, patch.alias("patch"))
+    return cut_lineage(spots.withColumn("spot", F.monotonically_increasing_id()))
 
 
 def hops_from_risk(

@@ -16,7 +16,8 @@ class ParquetLog:
     """One folder per delivery. A folder appears whole or not at all, and is never written twice.
 
     Any Parquet file or folder can be read through this class. `schema` is needed for streaming,
-    and `files_per_batch` limits how much of a backlog one micro-batch takes.
+    and `files_per_batch` limits how much of a backlog one micro-batch takes. Leave it unset for a job
+    that depends on the order of arrival, because it may cut through a delivery.
     """
 
     path: str

@@ -40,6 +40,13 @@ def awkward_data(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    awkward_tables.write(folder, {})
+    return folder
+
+
 @pytest.fixture
 def split_hot_keys(spark):
     """Treat even a few rows as a hot key, so that small inputs take the paths meant for skew."""

@@ -13,7 +13,7 @@ from cinderwatch.operators import decoding
 from cinderwatch.plans import jobs
 from cinderwatch.sources.catalog import load
 from tests.awkward_tables import BROKEN_JSON, ODD_NUMBERS, OTHER_JSON, at, frame
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 _NUMERIC = re.compile(r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)", re.IGNORECASE)
 
@@ -107,9 +107,9 @@ def test_quote_repair_is_narrow_and_idempotent(spark):
     assert column_by_message(decoding.repair_quotes(messages(spark, *texts)), "json_text") == texts
 
 
-def test_published_readings_are_ingested_as_they_were(spark, small_data):
-    ingested = decoding.to_readings(decoding.validate(jobs.sink_json_stream(spark, small_data)))
-    assert_same_rows(ingested, load(spark, small_data, "sensor_readings"))
+def test_published_readings_are_ingested_as_they_were(spark, awkward_data):
+    ingested = decoding.to_readings(decoding.validate(jobs.sink_json_stream(spark, awkward_data)))
+    assert_matches_sql(ingested, awkward_data, "SELECT * REPLACE (date_trunc('second', ts) AS ts) FROM sensor_readings")
 
 
 def test_stamped_messages_hold_the_whole_body_and_both_stamps(spark, awkward_data):

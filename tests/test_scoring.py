@@ -174,11 +174,18 @@ def test_a_detector_service_gets_the_picture_and_the_threshold(spark):
     assert rows_of(detections.one_row_per_box(seen).select("xmax", "score", "cls")) == [(400.0, 0.4, 1)]
 
 
-def test_without_service_addresses_live_scoring_is_a_marked_dry_run(spark, small_data):
-    verdicts = jobs.live_model_service_scoring(spark, small_data)
-    asked = {"score": queries.model_score(spark, small_data), "confirm": queries.select_risks(spark, small_data)}
-    assert_same_rows(
-        verdicts.select("service", "message_id", "is_live"),
-        [(service, row.message_id, False) for service, rows in asked.items() for row in rows.collect()],
-    )
-    assert verdicts.where("model_failed").isEmpty()
+def test_live_scoring_calls_the_named_service_and_marks_a_dry_run(spark, awkward_data, monkeypatch):
+    def service_at(url):
+        return FunctionModel(lambda request: (200, json.dumps({"risk_level": url})))
+
+    monkeypatch.setattr(jobs, "http_model", service_at)
+    session, url = spark.newSession(), "http://model.invalid/score"
+    session.conf.set(jobs.SCORE_URL_SETTING, url)
+    verdicts = jobs.live_model_service_scoring(session, awkward_data)
+
+    expected = [("score", True, row.message_id, url) for row in queries.model_score(spark, awkward_data).collect()]
+    for risk in queries.select_risks(spark, awkward_data).collect():
+        mild_level = None if risk.humidity > 70 else "MEDIUM"
+        level = "CRITICAL" if risk.temperature > 60 and risk.smoke > 0.8 else mild_level
+        expected.append(("confirm", False, risk.message_id, level))
+    assert_same_rows(verdicts.select("service", "is_live", "message_id", "risk_level"), expected)
