@@ -46,7 +46,7 @@ class ClimateGroups:
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, climates: DataFrame, groups: int = 5, restarts: int = 8) -> ClimateGroups:
+    def fit(cls, climates: DataFrame, groups: int = 5, restarts: int = 5) -> ClimateGroups:
         """The cheapest of several k-means runs; a single run often ends in a poor local optimum."""
         moments = climates.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in CLIMATE)).first()
         means = [mean or 0.0 for mean, _ in moments]

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinderwatch.workspace import cut_lineage
+from cinderwatch.workspace import cut_lineage, save_pass
 
 LINKS_PER_CHUNK = 2_000_000
 
@@ -49,7 +49,7 @@ def _unite_in_chunks(links: DataFrame, chunk_links: int) -> DataFrame:
 
 def _follow(labels: DataFrame, links: DataFrame, chunk_links: int, depth: int) -> DataFrame:
     """Finish provisional `labels`, given the `links` that remain between their components."""
-    links = cut_lineage(links.where(F.col("a") != F.col("b")).distinct())
+    links = save_pass(links.where(F.col("a") != F.col("b")).distinct())
     remaining = links.count()
     if remaining == 0:
         return labels

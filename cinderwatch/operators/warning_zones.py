@@ -16,38 +16,38 @@ from pyspark.sql import functions as F
 
 from cinderwatch.functions import clock
 from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
+from cinderwatch.operators.ordered import KeyOrder
 from cinderwatch.operators.proximity import NEIGHBOUR_METRES, SPOT, grid_cell, join_nearby, placed_devices
-from cinderwatch.operators.rows import shuffle_tasks, stack
-from cinderwatch.workspace import cut_lineage
+from cinderwatch.operators.rows import shuffle_tasks, spread, stack
+from cinderwatch.workspace import cut_lineage, save_pass
 
 SPOTS_PER_PATCH = 2000
 
-_PATCH_RADII = 40
+_SQUARE_RADII = 40
 _LINKS_PER_BLOCK = 500_000
 _HOURS_PER_TASK = 12
 _UNREACHED = 2**62
 
 
 def _search_block(seeds: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """Spread each hour's seeds along one block's links; fewer hops win, then the lesser source."""
-    if seeds.empty:
-        return seeds
-    spots, ends = np.unique(links[["spot", "neighbour"]].to_numpy(), return_inverse=True)
-    start, end = ends.reshape(-1, 2).T
-    home = np.empty(len(spots), dtype=np.int64)
-    home[end] = links["neighbour_block"]
+    """The best label that each spot gets over one block's links; fewer hops win, then the lesser source."""
+    neighbours = np.concatenate(links["neighbours"].to_numpy())
+    spots, first_seen, end = np.unique(neighbours, return_index=True, return_inverse=True)
+    start = np.repeat(np.searchsorted(spots, links["spot"]), links["neighbours"].map(len))
+    home = np.concatenate(links["neighbour_blocks"].to_numpy())[first_seen]
     hours, seed_hour = np.unique(seeds["hour"], return_inverse=True)
     sources, seed_source = np.unique(seeds["source"].to_numpy(), return_inverse=True)
 
     # A label is hops * len(sources) + the source's rank, so the least label is the best.
-    labels = np.full((len(hours), len(spots)), _UNREACHED)
-    labels[seed_hour, np.searchsorted(spots, seeds["spot"])] = seeds["hops"] * len(sources) + seed_source
-    for label in labels:
-        changed = label < _UNREACHED
-        while changed.any():
-            before, active = label.copy(), changed[start]
-            np.minimum.at(label, end[active], before[start[active]] + len(sources))
-            changed = label < before
+    known, labels = np.full((2, len(hours), len(spots)), _UNREACHED)
+    known[seed_hour, np.searchsorted(spots, seeds["spot"])] = seeds["hops"] * len(sources) + seed_source
+    for best, received in zip(known, labels):
+        improved = best < _UNREACHED
+        while improved.any():
+            active = improved[start]
+            np.minimum.at(received, end[active], best[start[active]] + len(sources))
+            improved = received < best
+            best[improved] = received[improved]
 
     hour, spot = np.nonzero(labels < _UNREACHED)
     hops, source = np.divmod(labels[hour, spot], len(sources))
@@ -57,15 +57,52 @@ def _search_block(seeds: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
 
 
 def _numbered_spots(devices: DataFrame, metres: float, spots_per_patch: int) -> DataFrame:
-    """Each spot with a number and its `patch`: its site, a square of a large site, or a share of a crowded square."""
-    side, size = metres * _PATCH_RADII, F.col("count")
-    square = F.xxhash64(grid_cell("x_m", side), grid_cell("y_m", side))
-    share = F.pmod(F.xxhash64("x_m", "y_m"), F.ceil(size / spots_per_patch))
-    spots = placed_devices(devices).select(*SPOT).distinct().withColumn("patch", F.xxhash64("location"))
-    for part in (square, share):
-        patch = F.xxhash64("patch", F.when(size > spots_per_patch, part))
-        spots = spots.join(spots.groupBy("patch").count(), "patch").select(*SPOT, patch.alias("patch"))
-    return cut_lineage(spots.withColumn("spot", F.monotonically_increasing_id()))
+    """Each spot with a number and its `patch`. A site's spots fill one patch after another, square by square."""
+    side = metres * _SQUARE_RADII
+    squares = {"column": grid_cell("x_m", side), "row": grid_cell("y_m", side)}
+    spots = placed_devices(devices).select(*SPOT).distinct().withColumns(squares)
+    ranked = KeyOrder(spots, ["location"], [*squares, "x_m", "y_m"]).with_running_sums(spots, rank=F.lit(1))
+    patch = F.xxhash64("location", F.ceil(F.col("rank") / spots_per_patch))
+    return cut_lineage(ranked.select(*SPOT, patch.alias("patch"), F.monotonically_increasing_id().alias("spot")))
+
+
+def _links_in_blocks(spots: DataFrame, metres: float) -> DataFrame:
+    """Each spot with its `block`, and the numbers and blocks of the spots within reach, itself included."""
+    near = cut_lineage(
+        join_nearby(spread(spots, "spot"), spots, metres)
+        .groupBy("spot", "patch")
+        .agg(F.collect_list(F.struct("other.spot", "other.patch")).alias("near"))
+    )
+    link_count = near.agg(F.sum(F.size("near"))).first()[0] or 0
+    blocks = F.lit(max(shuffle_tasks(near), math.ceil(link_count / _LINKS_PER_BLOCK)))
+    return near.select(
+        "spot",
+        F.pmod("patch", blocks).alias("block"),
+        F.col("near.spot").alias("neighbours"),
+        F.transform("near.patch", lambda patch: F.pmod(patch, blocks)).alias("neighbour_blocks"),
+    )
+
+
+def _search(sources: DataFrame, links: DataFrame) -> DataFrame:
+    """Per hour and reachable spot, the `hops` and `source` that hold for its devices that are no source."""
+    task = ["block", "period"]
+    labels = cut_lineage(
+        sources.join(links.select("spot", "block"), "spot")
+        .groupBy("spot", "hour", "block", F.floor(F.col("hour") / _HOURS_PER_TASK).alias("period"))
+        .agg(F.lit(0).cast("long").alias("hops"), F.min("device_id").alias("source"), F.lit(True).alias("pending"))
+    )
+    while not (seeds := labels.where("pending")).isEmpty():
+        needed = links.join(seeds.select(*task).distinct().toDF(*task), "block")
+        reached = seeds.groupBy(*task).cogroup(needed.groupBy(*task)).applyInPandas(_search_block, seeds.schema)
+        settled = labels.where(F.col("hops") > 0).withColumn("pending", F.lit(False))
+        # Among equal labels a settled one wins, so only a real improvement is searched again.
+        labels = save_pass(
+            stack(settled, reached)
+            .groupBy("spot", "hour", *task)
+            .agg(F.min(F.struct("hops", "source", "pending")).alias("best"))
+            .select("spot", "hour", *task, "best.*")
+        )
+    return labels
 
 
 def hops_from_risk(
@@ -77,49 +114,13 @@ def hops_from_risk(
 ) -> DataFrame:
     """Per hour, every device connected to one at risk, with its `hops` and its `nearest_source`."""
     spots = _numbered_spots(devices, metres, spots_per_patch)
-    pairs = cut_lineage(
-        join_nearby(spots, spots, metres).select(
-            "spot", "patch", F.col("other.spot").alias("neighbour"), F.col("other.patch").alias("next_patch")
-        )
-    )
-    blocks = max(shuffle_tasks(pairs), math.ceil(pairs.count() / _LINKS_PER_BLOCK))
-
-    def block(patch: str) -> Column:
-        return F.pmod(patch, F.lit(blocks))
-
-    links = pairs.select(
-        "spot", "neighbour", block("patch").alias("block"), block("next_patch").alias("neighbour_block")
-    )
     located = placed_devices(devices).join(spots, SPOT).select("device_id", "location", "spot")
     hour = clock.step_at_or_before("ts", clock.HOUR).alias("hour")
     at_risk = cut_lineage(readings.where(rule.holds()).select("device_id", hour).distinct())
-    period = F.floor(F.col("hour") / _HOURS_PER_TASK).alias("period")
-    # A spot's label holds for its devices that are no source. Every spot is its own neighbour.
-    labels = cut_lineage(
-        at_risk.join(located, "device_id")
-        .groupBy("spot", "hour")
-        .agg(F.min("device_id").alias("source"))
-        .join(links, "spot")
-        .groupBy(F.col("neighbour").alias("spot"), "hour", period, F.col("neighbour_block").alias("block"))
-        .agg(F.lit(1).cast("long").alias("hops"), F.min("source").alias("source"))
-        .withColumn("pending", F.lit(True))
-    )
-
-    task = ["block", "period"]
-    while not (seeds := labels.where("pending")).isEmpty():
-        needed = links.join(seeds.select(*task).distinct().toDF(*task), "block")
-        reached = seeds.groupBy(*task).cogroup(needed.groupBy(*task)).applyInPandas(_search_block, seeds.schema)
-        # Among equal labels a settled one wins, so only a real improvement is searched again.
-        labels = cut_lineage(
-            stack(labels.where(~F.col("pending")), reached)
-            .groupBy("spot", "hour", "period", "block")
-            .agg(F.min(F.struct("hops", "source", "pending")).alias("best"))
-            .select("spot", "hour", "period", "block", "best.*")
-        )
-
     is_source = F.col("is_source").isNotNull()
     return (
-        labels.join(located, "spot")
+        _search(at_risk.join(located, "device_id"), _links_in_blocks(spots, metres))
+        .join(located, "spot")
         .join(at_risk.withColumn("is_source", F.lit(True)), ["device_id", "hour"], "left")
         .select(
             clock.step_time("hour", clock.HOUR).alias("hour_start"),

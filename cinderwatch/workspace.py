@@ -33,13 +33,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them in the shared folder, for reuse or between iterations."""
+    """Compute `rows` now and keep them in the shared folder, so that later steps can reuse them."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
 
 
+def save_pass(rows: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, for rows that feed the next pass of a loop.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply estimates, so that in a loop they
+    gain digits exponentially until planning stalls. A written table starts again from its real size.
+    """
+    path = new_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` while several outputs are written from them. Lost blocks are recomputed."""

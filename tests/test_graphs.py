@@ -10,7 +10,7 @@ from cinderwatch.plans import alarms, alarms_sql
 from cinderwatch.plans.common import devices, readings
 from tests import awkward_tables
 from tests.awkward_tables import at, frame
-from tests.compare import assert_matches_sql, rows_of, sql_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_of
 
 
 @pytest.mark.parametrize("chunk_links", [8, 10_000])
@@ -55,3 +55,10 @@ def test_devices_that_share_a_position(spark, crowded_site, query):
 def test_hops_do_not_depend_on_how_a_site_is_cut_into_patches(spark, crowded_site):
     hops = hops_from_risk(readings(spark, crowded_site), devices(spark, crowded_site), spots_per_patch=3)
     assert_matches_sql(hops, crowded_site, alarms_sql.WARNING_ZONE_HOPS)
+
+
+def test_a_search_of_many_passes_does_not_slow_down(spark):
+    tunnel = frame(spark, "devices", [(str(n), "tunnel", 20.0 * n, 0.0, None) for n in range(28)])
+    risk = frame(spark, "sensor_readings", [(1, "0", at(0), 20.0, 50.0, 0.9)])
+    hops = hops_from_risk(risk, tunnel, spots_per_patch=1)
+    assert_same_rows(hops.select("device_id", "hops"), [(str(n), n) for n in range(28)])
