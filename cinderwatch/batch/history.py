@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinderwatch.functions.risk import DEFAULT_RULE, MEASUREMENTS, RiskRule
+from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
 from cinderwatch.operators import decoding, history, sketches
 from cinderwatch.sources import Delivery
 from cinderwatch.sources.versioned_table import VersionedTable
@@ -32,26 +32,16 @@ def merge_messages(readings: DataFrame, messages: DataFrame, path: str, quaranti
 
     `action` tells what last happened to a row. Only dates with a change are rewritten.
     """
-    key = ["ts", "device_id"]
 
     def as_rows(source: DataFrame, action: str) -> DataFrame:
         return history.latest_per_second(source).select("*", F.lit(action).alias("action"), history.reading_date())
 
-    def merge(current: DataFrame, changes: DataFrame) -> DataFrame:
-        old, new = (
-            side.select(*key, F.struct(*MEASUREMENTS, "action").alias(name))
-            for side, name in ((current, "old"), (changes, "new"))
-        )
-        update = F.when(F.col("old").isNotNull(), F.col("new").withField("action", F.lit("updated")))
-        merged = old.join(new, key, "full").withColumn("row", F.coalesce(update, "new", "old"))
-        return merged.select("device_id", "ts", "row.*", history.reading_date())
-
     table = VersionedTable(path, _BY_DATE)
     if not table.exists(readings.sparkSession):
         table.replace(as_rows(readings, "kept"))
     with cached(decoding.validate(messages)) as validated:
         VersionedTable(quarantine_path).replace(decoding.to_quarantine(validated))
-        table.upsert(as_rows(decoding.to_readings(validated), "inserted"), merge)
+        table.upsert(as_rows(decoding.to_readings(validated), "inserted"), history.apply_changes)
     return table
 
 
@@ -67,8 +57,7 @@ def load_hourly_summaries(increment: DataFrame, path: str) -> VersionedTable:
         increment = increment.where(F.col("reading_id") > loaded)
     highest = increment.agg(F.max("reading_id")).first()[0]
     delivery = None if highest is None else Delivery(_LOADED_UP_TO, highest)
-    table.upsert(history.summarise_hours(increment), history.combine_hours, delivery)
-    return table
+    return table.upsert(history.summarise_hours(increment), history.combine_hours, delivery)
 
 
 def backfill_hourly_summaries(readings: DataFrame, path: str, increments: int) -> VersionedTable:

@@ -37,11 +37,11 @@ def alarm_cases(
     readings: DataFrame, verdicts: DataFrame, devices: DataFrame, rule: RiskRule = DEFAULT_RULE
 ) -> DataFrame:
     """The judged risk readings with their `FEATURES`, which use no later reading and no verdict."""
+    risk = F.col("risk")
 
     def recent(rows: DataFrame, key: str, **terms: Column) -> DataFrame:
         return with_trailing_sums(rows, [key], "reading_id", HISTORY_SECONDS, terms, include_now=True, wanted=risk == 1)
 
-    risk = F.col("risk")
     usable = readings.where(is_plausible()).withColumn("risk", rule.holds().cast("int"))
     sums = {f"{name}_sum": F.col(name) for name in MEASUREMENTS}
     own = recent(usable, "device_id", own_readings=F.lit(1), own_risks=risk, **sums)
@@ -73,9 +73,9 @@ def fit(cases: DataFrame, fires_to_keep: float = 0.92) -> LogisticModel:
 
 
 def confirm(cases: DataFrame, model: LogisticModel) -> DataFrame:
-    scored = cases.drop(*FEATURES).columns
+    """Replace the features with `fire_score` and `confirmed`."""
     score = model.probability()
-    return cases.select(*scored, score.alias("fire_score"), (score >= model.cut_off).alias("confirmed"))
+    return cases.withColumns({"fire_score": score, "confirmed": score >= model.cut_off}).drop(*FEATURES)
 
 
 def quality_report(confirmed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinderwatch.functions import clock
 from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule, all_finite, is_plausible
 from cinderwatch.operators.ordered import KeyOrder
-from cinderwatch.operators.timelines import interleave, placed_at, with_trailing_sums
+from cinderwatch.operators.timelines import interleave, on_timeline, with_trailing_sums
 
 # A very steady sensor must not turn its smallest wobble into an anomaly.
 MIN_SMOKE_SPREAD = 0.01
@@ -47,10 +47,10 @@ def fast_heating(
 ) -> DataFrame:
     """Readings that heated fast since the device's latest reading within the given ages."""
     usable = readings.where(is_plausible())
-    bases = placed_at(usable, "ts", "reading_id").select(
+    bases = on_timeline(usable, "ts", "reading_id").select(
         "device_id", "_at", "_id", F.struct("reading_id", "ts", "temperature").alias("base")
     )
-    probes = placed_at(usable, F.col("ts") - clock.duration(min_age_seconds), "reading_id")
+    probes = on_timeline(usable, F.col("ts") - clock.duration(min_age_seconds), "reading_id")
     order, timeline = interleave(bases, probes.withColumn("already_risk", rule.holds()), ["device_id"])
 
     minutes = clock.seconds_between("base.ts", "ts") / clock.MINUTE

@@ -11,7 +11,7 @@ from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
 from cinderwatch.operators.components import with_component
 from cinderwatch.operators.history import with_location
 from cinderwatch.operators.ordered import KeyOrder
-from cinderwatch.operators.timelines import interleave, placed_at
+from cinderwatch.operators.timelines import interleave, on_timeline
 from cinderwatch.workspace import cut_lineage
 
 # Frames further apart than this do not show one continuous scene.
@@ -112,7 +112,7 @@ def nearest_sightings(
     )
     risks = with_location(readings.where(rule.holds()).select("reading_id", "device_id", "ts"), devices)
     order, timeline = interleave(
-        placed_at(sightings, "captured_at", "frame_id"), placed_at(risks, "ts", "reading_id"), ["location"]
+        on_timeline(sightings, "captured_at", "frame_id"), on_timeline(risks, "ts", "reading_id"), ["location"]
     )
     sighting = F.when(~F.col("is_probe"), F.struct("frame_id", "captured_at", "top_score"))
     around = order.with_upcoming(order.with_latest(timeline, before=sighting), after=sighting)

@@ -49,6 +49,16 @@ def latest_per_second(readings: DataFrame) -> DataFrame:
     )
 
 
+def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert by device and time. A row keeps its `action`, unless both sides have it: then it is `updated`."""
+    key = ["ts", "device_id"]
+    old = current.select(*key, F.struct(*MEASUREMENTS, "action").alias("old"))
+    new = changes.select(*key, F.struct(*MEASUREMENTS, "action").alias("new"))
+    update = F.when(F.col("old").isNotNull(), F.col("new").withField("action", F.lit("updated")))
+    merged = old.join(new, key, "full").withColumn("row", F.coalesce(update, "new", "old"))
+    return merged.select("device_id", "ts", "row.*", reading_date())
+
+
 def rescore(readings: DataFrame, new_rule: RiskRule, old_rule: RiskRule = DEFAULT_RULE) -> DataFrame:
     """Every reading's alert level under both rules."""
     return readings.select(

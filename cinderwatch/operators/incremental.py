@@ -14,7 +14,7 @@ from cinderwatch.functions.risk import MEASUREMENTS, RiskRule, all_finite
 from cinderwatch.operators.history import locations, with_location
 from cinderwatch.operators.ordered import KeyOrder
 from cinderwatch.operators.rows import stack
-from cinderwatch.operators.timelines import interleave, merge_spans, placed_at, widen_to_merged_span
+from cinderwatch.operators.timelines import interleave, merge_spans, on_timeline, widen_to_merged_span
 
 
 def drop_resends(messages: DataFrame, seconds: int) -> DataFrame:
@@ -177,9 +177,9 @@ def match_replies(calls: DataFrame, timeout_seconds: int) -> DataFrame:
     questions = calls.where(~is_answer).select("message_id", "received_at")
     answers = calls.where(is_answer).select("message_id", "replied_at", "reply_id")
     order, timeline = interleave(
-        placed_at(answers, "replied_at", "reply_id"),
+        on_timeline(answers, "replied_at", "reply_id"),
         # A question stands just before its own time, so that an answer at that very time follows it.
-        placed_at(questions, F.col("received_at") - clock.microsecond(), "message_id"),
+        on_timeline(questions, F.col("received_at") - clock.microsecond(), "message_id"),
         ["message_id"],
     )
     answer = F.when(is_answer, F.struct("reply_id", "replied_at"))

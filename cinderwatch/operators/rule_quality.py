@@ -13,7 +13,7 @@ from cinderwatch.functions.risk import DEFAULT_GATE, DEFAULT_RULE, AbnormalGate,
 from cinderwatch.operators.history import locations, reading_date
 from cinderwatch.operators.rows import stack
 from cinderwatch.operators.skew import look_up
-from cinderwatch.operators.timelines import interleave, placed_at
+from cinderwatch.operators.timelines import interleave, on_timeline
 from cinderwatch.workspace import cut_lineage
 
 # Incident times are kept by hand: a fire may start before its report, and an end may be missing.
@@ -166,8 +166,8 @@ def noisiest_devices(
 ) -> DataFrame:
     """Each site's `top` devices by risk readings that no reported fire explains."""
     order, timeline = interleave(
-        placed_at(_fires(incidents).dropna(subset="location"), "span_start", "incident_id"),
-        placed_at(_located_risks(readings, devices, rule), "ts", "reading_id"),
+        on_timeline(_fires(incidents).dropna(subset="location"), "span_start", "incident_id"),
+        on_timeline(_located_risks(readings, devices, rule), "ts", "reading_id"),
         ["location"],
     )
     explained = F.coalesce(F.col("ts") <= F.col("explained_until"), F.lit(False))

@@ -14,13 +14,13 @@ from cinderwatch.operators.skew import find_hot_keys
 from cinderwatch.workspace import cut_lineage
 
 
-def placed_at(rows: DataFrame, time: ColumnOrName, row_id: ColumnOrName) -> DataFrame:
+def on_timeline(rows: DataFrame, time: ColumnOrName, row_id: ColumnOrName) -> DataFrame:
     """Mark where rows stand on a timeline, for `interleave`."""
     return rows.withColumns({"_at": column(time), "_id": column(row_id)})
 
 
 def interleave(facts: DataFrame, probes: DataFrame, keys: Sequence[str]) -> tuple[KeyOrder, DataFrame]:
-    """Put two sets of `placed_at` rows on one timeline per key, with an `is_probe` column.
+    """Merge two sets of `on_timeline` rows into one order per key, with an `is_probe` column.
 
     Carrying the facts along this order is an as-of join that costs one sort. At equal times facts
     come before probes, each in the order of their ids.
@@ -68,8 +68,8 @@ def with_trailing_sums(
             .select("*", F.explode(ages).alias("_age", "_sign"))
         )
         order, timeline = interleave(
-            placed_at(cut_lineage(changes), F.col("_micros") + F.col("_age"), F.lit(None)),
-            placed_at(part.where(wanted), "_micros", row_id),
+            on_timeline(cut_lineage(changes), F.col("_micros") + F.col("_age"), F.lit(None)),
+            on_timeline(part.where(wanted), "_micros", row_id),
             keys,
         )
         signed = {name: F.zeroifnull(F.col(name) * F.col("_sign")) for name in terms}

@@ -35,6 +35,7 @@ ODD_NUMBERS += ['"Infinity"', '"1d"', '"0x1p3"', '"36,5"', '""', '"true"', "[1]"
 ODD_IDS = ["null", "7", "7.5", "true", '""', '"x "', json.dumps("x" * 21), json.dumps("\U0001f525" * 20), "[1]"]
 ODD_TIMES = ["null", '""', "17", '"2025-3-9 2:3:4"', '"2025-02-30 00:00:00"', '"2025-03-09 24:00:00"']
 ODD_TIMES += ['"2025-03-09T01:00:00"', '"2025-03-09 01:00:00\\n"', '"1969-12-31 23:59:59"', '"2025-03-09"']
+ODD_TIMES += ['"0001-01-01 00:00:00"', '"1582-10-10 12:00:00"', '"9999-12-31 23:59:59"']
 
 
 def _arrow(rows: list[tuple], schema: str) -> pa.Table:
