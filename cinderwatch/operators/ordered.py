@@ -41,13 +41,13 @@ class _Slicing:
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Count the cut points up to each hot row by a binary search, one projection per step."""
         passed = F.col("_passed")
-        rows = rows.withColumn("_passed", F.when(self.applies, 0))
+        rows = rows.withColumns({"_passed": F.when(self.applies, 0), "_position": F.when(self.applies, self._position)})
         for bit in reversed(range(self._count.bit_length())):
             further = passed + (1 << bit)
-            reaches = F.get(self._cuts, further - 1) <= self._position
+            reaches = F.get(self._cuts, further - 1) <= F.col("_position")
             rows = rows.withColumn("_passed", F.when(reaches, further).otherwise(passed))
         # Copied into a filter, the steps would nest into an expression of exponential size.
-        return with_evaluated(rows, **{SLICE: passed}).drop("_passed")
+        return with_evaluated(rows, **{SLICE: passed}).drop("_passed", "_position")
 
 
 _Fold = Callable[[Column, WindowSpec], Column]
