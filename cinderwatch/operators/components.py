@@ -15,14 +15,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinderwatch.workspace import cut_lineage, save_pass
+from cinderwatch.workspace import Scratch, cut_lineage
 
 LINKS_PER_CHUNK = 2_000_000
 
 
-def _unite(chunk: list[pd.DataFrame]) -> pd.DataFrame:
-    """Each node of a chunk of links with the least node that the chunk connects it to."""
-    nodes, ends = np.unique(pd.concat(chunk).to_numpy(), return_inverse=True)
+def least_connected(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of links held in memory, one link per row, and the least node that each is connected to."""
+    nodes, ends = np.unique(links, return_inverse=True)
     ends = ends.reshape(-1, 2)
     root = np.arange(len(nodes))
     while len(ends := ends[ends[:, 0] != ends[:, 1]]):
@@ -30,7 +30,12 @@ def _unite(chunk: list[pd.DataFrame]) -> pd.DataFrame:
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]
+
+
+def _unite(chunk: list[pd.DataFrame]) -> pd.DataFrame:
+    nodes, components = least_connected(pd.concat(chunk).to_numpy())
+    return pd.DataFrame({"node": nodes, "component": components})
 
 
 def _unite_in_chunks(links: DataFrame, chunk_links: int) -> DataFrame:
@@ -49,14 +54,15 @@ def _unite_in_chunks(links: DataFrame, chunk_links: int) -> DataFrame:
 
 def _follow(labels: DataFrame, links: DataFrame, chunk_links: int, depth: int) -> DataFrame:
     """Finish provisional `labels`, given the `links` that remain between their components."""
-    links = save_pass(links.where(F.col("a") != F.col("b")).distinct())
-    remaining = links.count()
-    if remaining == 0:
-        return labels
-    if remaining <= chunk_links:
-        merged = _unite_in_chunks(links.coalesce(1), chunk_links)
-    else:
-        merged = _contract(links, chunk_links, depth + 1)
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.save(links.where(F.col("a") != F.col("b")).distinct())
+        remaining = links.count()
+        if remaining == 0:
+            return labels
+        if remaining <= chunk_links:
+            merged = cut_lineage(_unite_in_chunks(links.coalesce(1), chunk_links))
+        else:
+            merged = cut_lineage(_contract(links, chunk_links, depth + 1))
     return labels.join(merged.toDF("component", "merged"), "component", "left").select(
         "node", F.coalesce("merged", "component").alias("component")
     )

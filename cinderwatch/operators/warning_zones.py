@@ -19,7 +19,7 @@ from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
 from cinderwatch.operators.ordered import KeyOrder
 from cinderwatch.operators.proximity import NEIGHBOUR_METRES, SPOT, grid_cell, join_nearby, placed_devices
 from cinderwatch.operators.rows import shuffle_tasks, spread, stack
-from cinderwatch.workspace import cut_lineage, save_pass
+from cinderwatch.workspace import cut_lineage, save
 
 SPOTS_PER_PATCH = 2000
 
@@ -96,7 +96,7 @@ def _search(sources: DataFrame, links: DataFrame) -> DataFrame:
         reached = seeds.groupBy(*task).cogroup(needed.groupBy(*task)).applyInPandas(_search_block, seeds.schema)
         settled = labels.where(F.col("hops") > 0).withColumn("pending", F.lit(False))
         # Among equal labels a settled one wins, so only a real improvement is searched again.
-        labels = save_pass(
+        labels = save(
             stack(settled, reached)
             .groupBy("spot", "hour", *task)
             .agg(F.min(F.struct("hops", "source", "pending")).alias("best"))

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinderwatch.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,15 +42,44 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_pass(rows: DataFrame) -> DataFrame:
-    """Like `cut_lineage`, for rows that feed the next pass of a loop.
+def _save_at(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def save(rows: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, but as a compressed table whose real size the planner knows."""
+    return _save_at(rows.sparkSession, rows, new_folder(rows.sparkSession, "table"))
+
+
+class Scratch:
+    """Intermediate tables of one computation, all removed when its `with` block ends.
 
-    A checkpoint inherits its plan's size estimate. Joins multiply estimates, so that in a loop they
-    gain digits exponentially until planning stalls. A written table starts again from its real size.
+    Loops need these rather than checkpoints. A checkpoint inherits its plan's size estimate, and joins
+    multiply estimates until planning stalls. A written table starts again from its real size.
     """
-    path = new_folder(rows.sparkSession, "pass")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = Folder(spark, new_folder(spark, "scratch"))
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove("")
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        name = uuid.uuid4().hex
+        saved = _save_at(self._spark, rows, f"{self._folder.path}/{name}")
+        self._names[saved] = name
+        return saved
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that `save` returned, as soon as nothing will read them again."""
+        for table in tables:
+            self._folder.remove(self._names.pop(table))
 
 
 @contextmanager
