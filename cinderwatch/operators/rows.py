@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 
 from cinderwatch.functions import ColumnOrName, json_values
 
+DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# Session setting: the most rows of keys that may be broadcast to spare a large table a shuffle.
+BROADCAST_KEYS_SETTING = "spark.cinderwatch.maxBroadcastKeys"
+_DEFAULT_BROADCAST_KEYS = 1_000_000
+
+# An id from a topic holds the topic's partition above an offset of this many bits.
+OFFSET_BITS = 48
+_MAX_RANGES = 1024
+
 
 def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, however often later steps use them.
@@ -25,9 +35,14 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
 def with_json(rows: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
     """Add the VARIANT column `name`: null unless `text` is exactly one JSON value.
 
-    The last of a repeated key wins. Spark offers this only as a session setting, so it is set here.
+    The last of a repeated key wins. Spark offers this only as a session setting, which `build_session`
+    makes. A session that was built otherwise and says nothing about it gets it once, on first use.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    settings = rows.sparkSession.conf
+    if (allowed := settings.get(DUPLICATE_KEYS_SETTING, None)) is None:
+        settings.set(DUPLICATE_KEYS_SETTING, "true")
+    elif allowed.lower() != "true":
+        raise ValueError(f"Decoding JSON needs {DUPLICATE_KEYS_SETTING}=true, but this session turns it off.")
     return with_evaluated(rows, **{name: json_values.parse_exact(text)})
 
 
@@ -53,6 +68,41 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark narrow rows for broadcast if a count shows that they are few. Otherwise a join with them shuffles."""
+    limit = int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_DEFAULT_BROADCAST_KEYS)))
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
+
+def value_ranges(rows: DataFrame, low: str, high: str) -> list[tuple[str, str]]:
+    """At most 1,024 ranges, as text, that cover `low` to `high` of every row: one per day, or per topic partition."""
+    is_id = dict(rows.dtypes)[low] == "bigint"
+    group = F.shiftright(low, OFFSET_BITS) if is_id else F.unix_date(F.col(low).cast("date"))
+    ends = F.min(low).cast("string"), F.max(high).cast("string")
+    return [(start, end) for _, start, end in rows.groupBy(F.pmod(group, F.lit(_MAX_RANGES))).agg(*ends).collect()]
+
+
+def overlapping(rows: DataFrame, low: str, high: str, ranges: Sequence[tuple[str, str]]) -> DataFrame:
+    """The rows whose `low` to `high` meets one of the `ranges`; a null end is open. The filter reaches the scan."""
+    data_type = rows.schema[low].dataType
+
+    def meets_any(part: Sequence[tuple[str, str]]) -> Column:
+        if len(part) > 1:
+            return meets_any(part[: len(part) // 2]) | meets_any(part[len(part) // 2 :])
+        start, end = (F.lit(value).cast(data_type) for value in part[0])
+        return (F.isnull(low) | (F.col(low) <= end)) & (F.isnull(high) | (F.col(high) >= start))
+
+    return rows.where(meets_any(ranges)) if ranges else rows.limit(0)
+
+
+def matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large `table` that equal a row of `wanted` in all its columns. Ids and times prune the scan."""
+    for name, data_type in wanted.dtypes:
+        if data_type in ("bigint", "timestamp_ntz"):
+            table = overlapping(table, name, name, value_ranges(wanted, name, name))
+    return join_null_safe(table, broadcast_if_few(wanted.distinct()), wanted.columns, "semi")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """Union by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
