@@ -9,10 +9,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting: the most rows of keys that may be broadcast to spare the texts a shuffle.
-BROADCAST_KEYS_SETTING = "spark.cinderwatch.maxBroadcastKeys"
-_DEFAULT_BROADCAST_KEYS = 1_000_000
-
 
 def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -45,9 +41,3 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """
     expanded = F.inline(F.array(fields))
     return rows.drop(*rows.select(expanded).columns).select("*", expanded)
-
-
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark narrow, saved rows for broadcast if a count shows that they are few. Otherwise a join shuffles."""
-    limit = int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_DEFAULT_BROADCAST_KEYS)))
-    return F.broadcast(keys) if keys.count() <= limit else keys

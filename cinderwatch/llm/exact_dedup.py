@@ -19,8 +19,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinderwatch.llm.columns import broadcast_if_few, lower_ascii, or_empty, record
-from cinderwatch.operators.rows import stack
+from cinderwatch.llm.columns import lower_ascii, or_empty, record
+from cinderwatch.operators.rows import broadcast_if_few, stack
 from cinderwatch.operators.skew import look_up
 from cinderwatch.sources import Delivery
 from cinderwatch.sources.parquet_log import ParquetLog
@@ -95,7 +95,7 @@ class ExactDeduplicator:
 
     def catch_up(self, spark: SparkSession) -> None:
         """Handle the files that are new since the last call. After a failure, call it again."""
-        hashing, matching = (RunOptions(f"{self.folder}/{step}", attempts=2) for step in ("hashing", "matching"))
+        hashing, matching = (RunOptions(f"{self.folder}/{step}", attempts=1) for step in ("hashing", "matching"))
         run_stream(partial(self._digests, spark), self._log_arrivals, hashing)
         with _disk_backed_state(spark):
             run_stream(partial(self._arrivals_and_state, spark), partial(self._check_hits, spark), matching, "update")

@@ -14,9 +14,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinderwatch.llm.columns import broadcast_if_few, record, with_fields
+from cinderwatch.llm.columns import record, with_fields
 from cinderwatch.llm.minhash import SHINGLE_WORDS, TensoredBanding, shingles_of
 from cinderwatch.llm.set_groups import BLOCK_SHINGLES, SetGrouper
+from cinderwatch.operators.rows import broadcast_if_few
 from cinderwatch.operators.skew import look_up
 from cinderwatch.workspace import Scratch, save
 
