@@ -304,6 +304,14 @@ _NAMES = (
     ("w3c", f"w3c (software|document|software and document) (notice and )?{_LICENSE}"),
     ("ofl", f"open font {_LICENSE}"),
     ("ubuntu-font-1.0", f"ubuntu font {_LICENSE}"),
+    ("rpl", f"reciprocal public {_LICENSE}"),
+    ("spl-1.0", f"sun public {_LICENSE}"),
+    ("lpl", f"lucent public {_LICENSE}"),
+    ("erlpl-1.1", f"erlang public {_LICENSE}"),
+    ("efl", f"eiffel forum {_LICENSE}"),
+    ("cern-ohl", f"cern open hardware {_LICENSE}"),
+    ("shl", f"solderpad hardware {_LICENSE}"),
+    ("cal-1.0", f"cryptographic autonomy {_LICENSE}"),
     ("unlicense", "the unlicense"),
     ("wtfpl", "wtfpl"),
     ("beerware", f"beer ware {_LICENSE}"),
