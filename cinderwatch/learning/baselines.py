@@ -1,9 +1,8 @@
 """Each device's normal temperature, found by removing outliers until none are left.
 
-An ordinary device is clipped to the end inside one task. A hot device's readings are first counted
-per temperature, which usually makes it small enough for that too. If it still has too many
-different values, Spark clips it with one aggregation per pass. There are fewer than
-`skew.MAX_HOT_KEYS` such devices, so a row for each can be broadcast. All ways give the same result.
+Readings are first counted per device and temperature. A device with a bounded number of different
+values is clipped to the end inside one task. Spark clips any other with one aggregation per pass.
+Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -17,12 +16,14 @@ from pyspark.sql import functions as F
 
 from cinderwatch.functions.numbers import is_finite
 from cinderwatch.operators.rows import stack
-from cinderwatch.operators.skew import find_hot_keys
-from cinderwatch.workspace import cut_lineage
+from cinderwatch.operators.skew import look_up
+from cinderwatch.workspace import cut_lineage, save
 
 # A very steady sensor must not make its smallest wobble an outlier.
 MIN_SPREAD = 0.01
 
+VALUES_PER_TASK = 100_000
+
 _RESULT = ("rounds", "kept_readings", "removed_readings", "baseline", "spread")
 
 
@@ -69,8 +70,8 @@ def _clip_by_passes(histogram: DataFrame, spreads: float) -> DataFrame:
 
     finished = []
     while not ranges.isEmpty():
-        fits = cut_lineage(
-            histogram.join(F.broadcast(ranges), "device_id")
+        fits = save(
+            look_up(histogram, ranges, "device_id")
             .where(value.between(F.col("low"), F.col("high")))
             .groupBy("device_id", "centre", "total")
             .agg(
@@ -95,18 +96,16 @@ def _clip_by_passes(histogram: DataFrame, spreads: float) -> DataFrame:
     return stack(*finished)
 
 
-def robust_baselines(readings: DataFrame, spreads: float = 3.0) -> DataFrame:
+def robust_baselines(readings: DataFrame, spreads: float = 3.0, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
     """Each device's mean and spread once no temperature lies more than `spreads` from the mean."""
     if spreads <= 1:
         raise ValueError("Clipping at one spread or less could remove every reading.")
-    temperatures = readings.where(is_finite("temperature")).select("device_id", "temperature")
-    small, fits = temperatures.withColumn("count", F.lit(1)), []
-    if hot := find_hot_keys(temperatures, ["device_id"]):
-        counted = cut_lineage(temperatures.where(hot.holds()).groupBy("device_id", "temperature").count())
-        still_hot = counted.groupBy("device_id").count().where(F.col("count") > hot.limit)
-        if not still_hot.isEmpty():
-            fits.append(_clip_by_passes(counted.join(F.broadcast(still_hot), "device_id", "left_semi"), spreads))
-            counted = counted.join(F.broadcast(still_hot), "device_id", "left_anti")
-        small = stack(small.where(~hot.holds()), counted)
+    histogram = cut_lineage(readings.where(is_finite("temperature")).groupBy("device_id", "temperature").count())
+    sizes = histogram.groupBy("device_id").agg(F.count("*").alias("values"))
+    too_large, fits = cut_lineage(sizes.where(F.col("values") > values_per_task)), []
+    if not too_large.isEmpty():
+        marked = cut_lineage(look_up(histogram, too_large, "device_id", "left"))
+        fits.append(_clip_by_passes(marked.where(F.col("values").isNotNull()), spreads))
+        histogram = marked.where(F.col("values").isNull())
     alarm_limit = F.col("baseline") + spreads * F.col("spread")
-    return stack(_clip_in_tasks(small, spreads), *fits).withColumn("alarm_limit", alarm_limit)
+    return stack(_clip_in_tasks(histogram, spreads), *fits).withColumn("alarm_limit", alarm_limit)

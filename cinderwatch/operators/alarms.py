@@ -2,40 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cinderwatch.functions import clock
 from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule, all_finite, is_plausible
-from cinderwatch.operators.ordered import KeyOrder
+from cinderwatch.operators.ordered import SLICE, KeyOrder
 from cinderwatch.operators.timelines import interleave, on_timeline, with_trailing_sums
 
 # A very steady sensor must not turn its smallest wobble into an anomaly.
 MIN_SMOKE_SPREAD = 0.01
 
 
+def _episodes(parts: DataFrame, *group: str) -> DataFrame:
+    """Combine parts of episodes: single readings, or what an earlier call has made of them."""
+    latest = ("last_risk_at", "cleared_at", "peak_temperature", "peak_smoke", "at_edge")
+    return parts.groupBy("device_id", *group).agg(
+        F.min("first").alias("first"), F.sum("readings").alias("readings"), *(F.max(name).alias(name) for name in latest)
+    )
+
+
+def _with_episode_number(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """A calm reading stays with the episode that it clears, and whatever follows it begins the next."""
+    return parts.withColumn("episode", F.count("cleared_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+
+
 def risk_episodes(readings: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
-    """One row per run of a device's consecutive risk readings. Only a calm reading ends a run."""
+    """One row per run of a device's consecutive risk readings. Only a calm reading ends a run.
+
+    The readings are sorted once. Each slice of a hot device finds its own episodes, and only its
+    first and last are then joined to those of its neighbours.
+    """
     order = KeyOrder(readings, ["device_id"], ["ts", "reading_id"])
-    flagged = readings.where(all_finite()).withColumn("is_risk", rule.holds())
-    is_risk, follows_risk = F.col("is_risk"), F.col("previous.is_risk")
-    # The calm reading after a run stays with it, to give the time at which it cleared.
-    members = order.with_previous(flagged, "is_risk").where(is_risk | follows_risk)
-    return (
-        order.with_run(members, follows_risk)
-        .groupBy(
-            F.col("run.reading_id").alias("first_reading_id"),
-            "device_id",
-            F.col("run.ts").alias("started_at"),
-        )
-        .agg(
-            F.max(F.when(is_risk, F.col("ts"))).alias("last_risk_at"),
-            F.max(F.when(~is_risk, F.col("ts"))).alias("cleared_at"),
-            F.count_if(is_risk).alias("readings"),
-            F.max(F.when(is_risk, F.col("temperature"))).alias("peak_temperature"),
-            F.max(F.when(is_risk, F.col("smoke"))).alias("peak_smoke"),
+    in_slice = Window.partitionBy("device_id", SLICE).orderBy("ts", "reading_id")
+    is_risk, follows_risk = F.col("is_risk"), F.col("follows_risk")
+    members = (
+        order.with_slice(readings.where(all_finite()))
+        .withColumn("is_risk", rule.holds())
+        .withColumn("follows_risk", F.lag(is_risk).over(in_slice))
+        .where(is_risk | F.coalesce(follows_risk, F.col(SLICE).isNotNull()))
+        .withColumns(
+            {
+                "first": F.when(is_risk, F.struct("ts", "reading_id")),
+                "readings": is_risk.cast("long"),
+                "last_risk_at": F.when(is_risk, F.col("ts")),
+                "cleared_at": F.when(~is_risk, F.col("ts")),
+                "peak_temperature": F.when(is_risk, F.col("temperature")),
+                "peak_smoke": F.when(is_risk, F.col("smoke")),
+                "at_edge": follows_risk.isNull(),
+            }
         )
     )
+    episodes = _episodes(_with_episode_number(members, in_slice), SLICE, "episode")
+    if order.is_sliced:
+        complete = ~F.col("at_edge") & F.col("cleared_at").isNotNull()
+        episodes = episodes.withColumn("apart", F.when(complete, F.col("first.reading_id")))
+        across_slices = Window.partitionBy("device_id", "apart").orderBy(SLICE, "episode")
+        episodes = _episodes(_with_episode_number(episodes, across_slices), "apart", "episode")
+    return episodes.where(F.col("readings") > 0).select(
+        F.col("first.reading_id").alias("first_reading_id"),
+        "device_id",
+        F.col("first.ts").alias("started_at"),
+        "last_risk_at",
+        "cleared_at",
+        "readings",
+        "peak_temperature",
+        "peak_smoke",
+    )
 
 
 def fast_heating(

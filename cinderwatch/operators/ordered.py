@@ -3,7 +3,8 @@
 `Window.partitionBy(key)` hands all rows of a key to one task, and a shared factory id can hold a
 third of a table. `KeyOrder` first counts rows to find such keys. Ordinary keys get the plain
 window. A hot key is cut into slices of consecutive rows; each slice is windowed by itself, and a
-table with one summary row per slice carries values across the cuts. Results are exact either way.
+table with one summary row per slice carries values across the cuts. Only the hot rows take that path,
+and they are saved before each step, so a chain of steps repeats nothing. Results are exact either way.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cinderwatch.operators.rows import with_evaluated
+from cinderwatch.operators.rows import stack, with_evaluated
 from cinderwatch.operators.skew import HotKeys, find_hot_keys
 from cinderwatch.workspace import cut_lineage
 
@@ -39,15 +40,21 @@ class _Slicing:
         self._cuts = chosen.scalar()
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Count the cut points up to each hot row by a binary search, one projection per step."""
+        """Count the cut points up to each hot row by a binary search, one projection per step.
+
+        The slice is a literal null for ordinary rows and never null for hot ones, so that a later
+        filter on it drops one side of the union from the plan.
+        """
         passed = F.col("_passed")
-        rows = rows.withColumns({"_passed": F.when(self.applies, 0), "_position": F.when(self.applies, self._position)})
+        hot = rows.where(self.applies).withColumns({"_passed": F.lit(0), "_position": self._position})
         for bit in reversed(range(self._count.bit_length())):
             further = passed + (1 << bit)
             reaches = F.get(self._cuts, further - 1) <= F.col("_position")
-            rows = rows.withColumn("_passed", F.when(reaches, further).otherwise(passed))
+            hot = hot.withColumn("_passed", F.when(reaches, further).otherwise(passed))
         # Copied into a filter, the steps would nest into an expression of exponential size.
-        return with_evaluated(rows, **{SLICE: passed}).drop("_passed", "_position")
+        hot = with_evaluated(hot, **{SLICE: passed}).drop("_passed", "_position")
+        ordinary = rows.where(~self.applies).withColumn(SLICE, F.lit(None).cast("int"))
+        return stack(ordinary, hot.withColumn(SLICE, F.coalesce(SLICE, F.lit(0))))
 
 
 _Fold = Callable[[Column, WindowSpec], Column]
@@ -69,7 +76,7 @@ class KeyOrder:
     Building one runs a counting job over `rows`. Its methods then accept any DataFrame with the
     same key and order columns, usually `rows` or something derived from it. Keys must not be null,
     and `order` must tell the rows of a key apart. Results may hold an extra `_slice` column, which
-    lets consecutive calls share one shuffle.
+    spares the next call the search for it.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -158,24 +165,28 @@ class KeyOrder:
         combine: Callable[[Column, Column], Column],
         direction: Callable[[str], Column] = F.asc,
     ) -> DataFrame:
-        groups = [*self.keys, SLICE] if self.is_sliced else self.keys
-        window = Window.partitionBy(*groups).orderBy(*map(direction, self.order))
-        local = {name: within_slice(value, window) for name, value in values.items()}
+        def windowed(part: DataFrame, *groups: str) -> DataFrame:
+            window = Window.partitionBy(*groups).orderBy(*map(direction, self.order))
+            return part.withColumns({name: within_slice(value, window) for name, value in values.items()})
+
         if not self.is_sliced:
-            return rows.withColumns(local)
+            return windowed(rows, *self.keys)
 
-        rows = self.with_slice(rows)
+        rows, groups = self.with_slice(rows), [*self.keys, SLICE]
+        hot = cut_lineage(rows.where(F.col(SLICE).isNotNull()))
         carried = {name: f"_carried_{name}" for name in values}
         slices = Window.partitionBy(*self.keys).orderBy(direction(SLICE))
         carries = (
-            rows.where(self._slicing.applies)
-            .groupBy(*groups)
+            hot.groupBy(*groups)
             .agg(*(summarise_slice(value).alias(carried[name]) for name, value in values.items()))
             .withColumns({name: across_slices(F.col(name), slices) for name in carried.values()})
         )
-        return (
-            rows.withColumns(local)
-            .join(cut_lineage(carries), groups, "left")
+        scanned = (
+            windowed(hot, *groups)
+            .join(carries, groups)
             .withColumns({name: combine(F.col(name), F.col(carried[name])) for name in values})
+            .withColumn(SLICE, F.coalesce(SLICE, F.lit(0)))
             .drop(*carried.values())
         )
+        ordinary = windowed(rows.where(F.col(SLICE).isNull()), *self.keys)
+        return stack(ordinary.withColumn(SLICE, F.lit(None).cast("int")), scanned)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,17 +15,17 @@ from cinderwatch.operators.rows import shuffle_tasks
 MIN_HOT_ROWS_SETTING = "spark.cinderwatch.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
 
-MAX_HOT_KEYS = 4096
+# A key with more rows than this is split, however large the table is.
+MAX_UNSPLIT_ROWS = 5_000_000
+
+_MAX_BUCKETS = _MAX_PIECES = 65_536
 _BUCKETS_PER_TASK = 16
 _PIECES_PER_LIMIT = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash buckets of a table's keys that hold more than `limit` rows each.
-
-    Fewer than `MAX_HOT_KEYS` keys of the table can exceed `limit`.
-    """
+    """The hash buckets of a table's keys in which a key has more than about `limit` rows."""
 
     bucket: Column
     sizes: Mapping[int, int]
@@ -37,20 +38,23 @@ class HotKeys:
     @property
     def rows_per_piece(self) -> int:
         """A size for the pieces of a hot key, small enough that several may meet in one task."""
-        return max(self.limit // _PIECES_PER_LIMIT, 1)
+        return max(self.limit // _PIECES_PER_LIMIT, sum(self.sizes.values()) // _MAX_PIECES, 1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Find keys with more rows than an average shuffle task, or None if there are none.
+    """Find keys with more rows than an average shuffle task or `MAX_UNSPLIT_ROWS`; None if there are none.
 
     Keys are counted by hash bucket, so the count shuffles little and collects at most 65,536 rows.
+    A hot key shows by how far its bucket rises above the median one.
     """
-    tasks = min(shuffle_tasks(rows), MAX_HOT_KEYS)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * tasks))
+    tasks = shuffle_tasks(rows)
+    buckets = min(_BUCKETS_PER_TASK * tasks, _MAX_BUCKETS)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
     sizes = dict(rows.groupBy(bucket).count().collect())
+    usual = statistics.median_low(sizes.get(number, 0) for number in range(buckets))
     floor = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    limit = max(sum(sizes.values()) // tasks, floor, 1)
-    hot = {number: size for number, size in sizes.items() if size > limit}
+    limit = max(min(sum(sizes.values()) // tasks, MAX_UNSPLIT_ROWS), floor, 1)
+    hot = {number: size for number, size in sizes.items() if size - usual > limit}
     return HotKeys(bucket, hot, limit) if hot else None
 
 
@@ -67,7 +71,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     """
     if _will_be_broadcast(table) or not (hot := find_hot_keys(rows, [key])):
         return rows.join(table, key, how)
-    salts = max(hot.sizes.values()) // hot.rows_per_piece
+    salts = max(max(hot.sizes.values()) // hot.rows_per_piece, 1)
     salted = rows.withColumn("_salt", F.when(hot.holds(), F.spark_partition_id() % salts).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot.holds(), salts - 1).otherwise(0))))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -8,10 +8,11 @@ import pytest
 from cinderwatch.batch import training
 from cinderwatch.functions.clock import HOUR
 from cinderwatch.functions.risk import MEASUREMENTS
-from cinderwatch.learning import alarm_confirmer, device_models, fire_model, forecast
+from cinderwatch.learning import alarm_confirmer, baselines, device_models, fire_model, forecast
 from cinderwatch.learning.climate import CLIMATE, ClimateGroups
 from cinderwatch.learning.logistic import LogisticModel
-from cinderwatch.plans import learning
+from cinderwatch.plans import learning, learning_sql
+from cinderwatch.plans.common import readings
 from cinderwatch.plans.common_sql import ABNORMAL, MESSAGES, PLAUSIBLE, RISK
 from tests.awkward_tables import at, frame
 from tests.compare import assert_matches_sql, assert_same_rows, connect
@@ -174,3 +175,8 @@ def test_the_forecast_ignores_a_past_fire_and_the_day_that_it_predicts(spark):
         forecast.backtest(history, at(71 * HOUR)).select("hour_start", "forecast"),
         [(at(hour * HOUR), 20 + hour % 24 / 10) for hour in range(48, 72)],
     )
+
+
+def test_a_device_with_too_many_values_for_a_task_gets_the_same_baseline(spark, awkward_data):
+    fitted = baselines.robust_baselines(readings(spark, awkward_data), values_per_task=3)
+    assert_matches_sql(fitted, awkward_data, learning_sql.ROBUST_DEVICE_BASELINE)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinderwatch.functions import clock
-from cinderwatch.operators import cooldown, timelines
+from cinderwatch.operators import cooldown, skew, timelines
 from cinderwatch.operators.ordered import SLICE, KeyOrder
 from cinderwatch.operators.quantiles import exact_medians
 from cinderwatch.operators.skew import look_up
@@ -65,6 +65,14 @@ def test_a_hot_key_is_split_even_within_one_time(spark, events, split_hot_keys):
     assert sizes.agg(F.max("count")).first()[0] < len(events) / 10
 
 
+def test_the_largest_unsplit_key_does_not_grow_with_the_table(spark, split_hot_keys, monkeypatch):
+    rows = spark.range(200_000).selectExpr("IF(id < 1000, 0, id) AS key")
+    assert skew.find_hot_keys(rows, ["key"]) is None
+    monkeypatch.setattr(skew, "MAX_UNSPLIT_ROWS", 500)
+    hot = skew.find_hot_keys(rows, ["key"])
+    assert len(hot.sizes) == 1 and rows.where(hot.holds() & (F.col("key") == 0)).count() == 1000
+
+
 @pytest.mark.parametrize("include_now", [False, True])
 def test_trailing_sums_equal_a_loop(spark, events, is_split, include_now):
     def in_period(age):
