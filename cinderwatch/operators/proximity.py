@@ -1,22 +1,20 @@
 """Risk seen by devices that stand near each other.
 
-Rows meet on their site, a grid cell as wide as the search radius and, where time matters, a block
-of time. Only rows in adjacent cells are compared, so a large site costs no more per device than a
-small one. Devices at the very same position, such as an unset (0, 0), count as one spot.
+Rows never meet device by device. They meet the few `Regions` around them, each summed up once, so
+neither a large site nor a crowded one costs a comparison for every pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderwatch.functions import ColumnOrName, clock
-from cinderwatch.functions.numbers import clamp, is_finite
+from cinderwatch.functions.numbers import is_finite
 from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
 from cinderwatch.operators.components import with_component
 from cinderwatch.operators.ordered import KeyOrder
+from cinderwatch.operators.regions import REGION, SPOT, Regions
 from cinderwatch.operators.rows import stack
 from cinderwatch.operators.skew import look_up
 from cinderwatch.operators.timelines import as_instants, merge_spans, widen_to_merged_span
@@ -25,10 +23,7 @@ from cinderwatch.workspace import cut_lineage
 NEIGHBOUR_METRES = 25.0
 SAME_TIME_SECONDS = 5 * clock.MINUTE
 
-SPOT = ["location", "x_m", "y_m"]
-
 _BLOCK_SECONDS = 30 * clock.MINUTE
-_OUTERMOST_CELL = 1e12
 
 
 def placed_devices(devices: DataFrame) -> DataFrame:
@@ -37,53 +32,34 @@ def placed_devices(devices: DataFrame) -> DataFrame:
     return devices.where(placed).select("device_id", *SPOT)
 
 
-def grid_cell(coordinate: str, metres: float) -> Column:
-    # Cells are a little wider than asked, so that rounding never puts neighbours two cells apart.
-    return F.floor(clamp(F.col(coordinate) / (metres * 1.001), -_OUTERMOST_CELL, _OUTERMOST_CELL))
-
-
-def join_nearby(rows: DataFrame, others: DataFrame, metres: float, same: Sequence[str] = ()) -> DataFrame:
-    """Pair each row with those of `others` within `metres` at its site, given as the struct `other`."""
-    cells = {"_cell_x": grid_cell("x_m", metres), "_cell_y": grid_cell("y_m", metres)}
-    candidates = others.select(
-        "location", *same, *(cell.alias(name) for name, cell in cells.items()), F.struct("*").alias("other")
-    )
-    for name, cell in cells.items():
-        rows = rows.withColumn(name, F.explode(F.sequence(cell - 1, cell + 1)))
-    east, north = F.col("other.x_m") - F.col("x_m"), F.col("other.y_m") - F.col("y_m")
-    return (
-        rows.join(candidates, ["location", *same, *cells])
-        .where(east * east + north * north <= metres * metres)
-        .drop(*cells)
-    )
-
-
 def _block(ts: ColumnOrName) -> Column:
     return clock.step_at_or_before(ts, _BLOCK_SECONDS)
 
 
-def _join_touching(spans: DataFrame, others: DataFrame, metres: float, seconds: int) -> DataFrame:
-    """Pair spans that are within `metres` and `seconds`, once each.
+def _links(spans: DataFrame, regions: Regions, seconds: int) -> DataFrame:
+    """Link each span, once, to one node of each period in which a region around it saw risk within `seconds`.
 
-    `touch_start` to `touch_end` is the part of the first span that is within `seconds` of the other.
+    A region's spots are all neighbours, so the spans that make up one of its periods belong together.
     """
     margin = clock.duration(seconds)
-    widened = others.withColumns(
-        {"started_at": F.col("started_at") - margin, "ended_at": F.col("ended_at") + margin}
-    )
-    block = F.explode(F.sequence(_block("started_at"), _block("ended_at")))
-    return (
-        join_nearby(spans.withColumn("block", block), widened.withColumn("block", block), metres, ["block"])
-        .withColumn("touch_start", F.greatest("started_at", "other.started_at"))
-        .withColumn("touch_end", F.least("ended_at", "other.ended_at"))
-        .where((F.col("touch_start") <= F.col("touch_end")) & (_block("touch_start") == F.col("block")))
+    periods = merge_spans(regions.holding(spans), REGION, seconds, node=F.min).select(
+        *REGION,
+        F.col("node").alias("b"),
+        (F.col("started_at") - margin).alias("felt_from"),
+        (F.col("ended_at") + margin).alias("felt_until"),
     )
 
+    def per_block(rows: DataFrame, start: str, end: str) -> DataFrame:
+        return rows.withColumn("block", F.explode(F.sequence(_block(start), _block(end))))
 
-def _with_neighbour_count(placed: DataFrame, metres: float) -> DataFrame:
-    spots = placed.groupBy(*SPOT).count()
-    counts = join_nearby(spots, spots, metres).groupBy(*SPOT).agg((F.sum("other.count") - 1).alias("neighbours"))
-    return placed.join(counts, SPOT)
+    touch = F.greatest("started_at", "felt_from")
+    return (
+        per_block(regions.around(spans), "started_at", "ended_at")
+        .join(per_block(periods, "felt_from", "felt_until"), [*REGION, "block"])
+        .where((touch <= F.least("ended_at", "felt_until")) & (_block(touch) == F.col("block")))
+        .where(F.col("node") != F.col("b"))
+        .select(F.col("node").alias("a"), "b", "location", "block")
+    )
 
 
 def corroborate(
@@ -95,32 +71,34 @@ def corroborate(
 ) -> DataFrame:
     """For each risk reading, the device's neighbours and how many saw risk within `seconds`.
 
-    Readings are never paired. Each period in which a device agrees raises a running count at the
-    spots around it, and a reading looks that count up at its own time.
+    Readings are never paired. Each period in which a device agrees raises a running count in the
+    regions that hold it. A spot at risk looks these counts up, at its own times, in the regions around it.
     """
-    risks = readings.where(rule.holds()).select("reading_id", "device_id", "ts")
-    risks = cut_lineage(look_up(risks, _with_neighbour_count(placed_devices(devices), metres), "device_id"))
+    placed = placed_devices(devices)
+    regions = Regions(placed, metres)
+    risks = cut_lineage(look_up(readings.where(rule.holds()).select("reading_id", "device_id", "ts"), placed, "device_id"))
     # Readings two margins apart agree without a break, so a device's periods never overlap.
-    device_spans = cut_lineage(merge_spans(as_instants(risks), ["device_id", *SPOT], 2 * seconds))
-    spot_spans = merge_spans(device_spans, SPOT, 2 * seconds)
-
-    def event(at: str, turn: int, change: int) -> Column:
-        return F.struct(F.col(at).alias("ts"), F.lit(turn).alias("turn"), F.lit(change).alias("change"))
-
-    changes = (
-        _join_touching(spot_spans, device_spans, metres, seconds)
-        .select(*SPOT, F.inline(F.array(event("touch_start", 0, 1), event("touch_end", 2, -1))))
-        .groupBy(*SPOT, "ts", "turn")
-        .agg(F.sum("change").alias("change"))
-    )
-    lookups = risks.withColumns({"turn": F.lit(1), "change": F.lit(0)})
-    order = KeyOrder(lookups, SPOT, ["ts", "turn", "reading_id"])
-    # The running count includes the reading's own device.
-    agreeing = (F.col("agreeing") - 1).alias("agreeing_neighbours")
-    return (
-        order.with_running_sums(stack(lookups, changes), agreeing=F.col("change"))
+    periods, margin = merge_spans(as_instants(risks), ["device_id", *SPOT], 2 * seconds), clock.duration(seconds)
+
+    def event(at: Column, turn: int, change: int) -> Column:
+        return F.struct(at.alias("ts"), F.lit(turn).alias("turn"), F.lit(change).alias("change"))
+
+    events = F.array(event(F.col("started_at") - margin, 0, 1), event(F.col("ended_at") + margin, 2, -1))
+    changes = regions.holding(periods).select(*REGION, F.inline(events))
+    # Without a time, a region's number of devices sorts before all else.
+    sizes = regions.holding(placed).groupBy(*REGION).agg(F.count("*").alias("size"))
+    lookups = regions.around(risks.select(*SPOT, "ts").distinct()).withColumn("turn", F.lit(1))
+    timeline = cut_lineage(stack(lookups, changes.groupBy(*REGION, "ts", "turn").agg(F.sum("change").alias("change")), sizes))
+    order = KeyOrder(timeline, REGION, ["ts", "turn", "x_m", "y_m"])
+    counts = (
+        order.with_running_sums(timeline, present=F.zeroifnull("size"), agreeing=F.zeroifnull("change"))
         .where(F.col("turn") == 1)
-        .select("reading_id", "device_id", "location", "ts", "neighbours", agreeing)
+        .groupBy(*SPOT, "ts")
+        # Both counts include the reading's own device.
+        .agg((F.sum("present") - 1).alias("neighbours"), (F.sum("agreeing") - 1).alias("agreeing_neighbours"))
+    )
+    return risks.join(counts, [*SPOT, "ts"]).select(
+        "reading_id", "device_id", "location", "ts", "neighbours", "agreeing_neighbours"
     )
 
 
@@ -150,12 +128,8 @@ def spread_clusters(
     )
     members = cut_lineage(widen_to_merged_span(bursts, SPOT, seconds))
     span = [*SPOT, "started_at", "ended_at"]
-    spans = members.groupBy(*span).agg(F.min("lowest_id").alias("node"))
-    links = (
-        _join_touching(spans, spans, metres, seconds)
-        .where(F.col("node") < F.col("other.node"))
-        .select(F.col("node").alias("a"), F.col("other.node").alias("b"), "location", "block")
-    )
+    spans = cut_lineage(members.groupBy(*span).agg(F.min("lowest_id").alias("node")))
+    links = _links(spans, Regions(bursts, metres), seconds)
     return (
         members.join(with_component(spans, links, ["location", "block"]), span)
         .groupBy("component", "location")

@@ -1,8 +1,9 @@
 """How many neighbour steps separate each device from one at risk, hour by hour.
 
-A search by joins would need one shuffle per step. Instead the spots are dealt into blocks of
-bounded size, a patch of ground at a time. Each pass searches every block to its end inside a task
-and hands on only what crosses into another block. Sites that fit one patch finish in one pass.
+The graph leads from each spot to the few `Regions` around it, for one hop, and from a region to its
+parts for none. A search by joins would need one shuffle per step. Instead the links are dealt into
+blocks of bounded size, a patch of ground at a time. Each pass searches every block to its end inside
+a task and hands on only what crosses into another block. Sites that fit one patch finish in one pass.
 """
 
 from __future__ import annotations
@@ -17,92 +18,99 @@ from pyspark.sql import functions as F
 from cinderwatch.functions import clock
 from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
 from cinderwatch.operators.ordered import KeyOrder
-from cinderwatch.operators.proximity import NEIGHBOUR_METRES, SPOT, grid_cell, join_nearby, placed_devices
-from cinderwatch.operators.rows import shuffle_tasks, spread, stack
-from cinderwatch.workspace import cut_lineage, save
+from cinderwatch.operators.proximity import NEIGHBOUR_METRES, placed_devices
+from cinderwatch.operators.regions import REGION, SPOT, Regions, grid_cell, own_region
+from cinderwatch.operators.rows import broadcast_if_few, shuffle_tasks, stack
+from cinderwatch.operators.skew import look_up
+from cinderwatch.workspace import Scratch, cut_lineage
 
-SPOTS_PER_PATCH = 2000
+LINKS_PER_PATCH = 100_000
 
 _SQUARE_RADII = 40
-_LINKS_PER_BLOCK = 500_000
+_PATCHES_PER_BLOCK = 5
 _HOURS_PER_TASK = 12
 _UNREACHED = 2**62
 
 
 def _search_block(seeds: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """The best label that each spot gets over one block's links; fewer hops win, then the lesser source."""
-    neighbours = np.concatenate(links["neighbours"].to_numpy())
-    spots, first_seen, end = np.unique(neighbours, return_index=True, return_inverse=True)
-    start = np.repeat(np.searchsorted(spots, links["spot"]), links["neighbours"].map(len))
-    home = np.concatenate(links["neighbour_blocks"].to_numpy())[first_seen]
+    """The best label that each node gets over one block's links; fewer hops win, then the lesser source."""
+    nodes, ends = np.unique(links[["node", "target"]].to_numpy(), return_inverse=True)
+    start, end = ends.reshape(-1, 2).T
+    home = np.empty_like(nodes)
+    home[end] = links["target_block"]
     hours, seed_hour = np.unique(seeds["hour"], return_inverse=True)
     sources, seed_source = np.unique(seeds["source"].to_numpy(), return_inverse=True)
 
     # A label is hops * len(sources) + the source's rank, so the least label is the best.
-    known, labels = np.full((2, len(hours), len(spots)), _UNREACHED)
-    known[seed_hour, np.searchsorted(spots, seeds["spot"])] = seeds["hops"] * len(sources) + seed_source
+    cost = links["cost"].to_numpy(np.int64) * len(sources)
+    known, labels = np.full((2, len(hours), len(nodes)), _UNREACHED)
+    known[seed_hour, np.searchsorted(nodes, seeds["node"])] = seeds["hops"] * len(sources) + seed_source
     for best, received in zip(known, labels):
         improved = best < _UNREACHED
         while improved.any():
             active = improved[start]
-            np.minimum.at(received, end[active], best[start[active]] + len(sources))
+            np.minimum.at(received, end[active], best[start[active]] + cost[active])
             improved = received < best
             best[improved] = received[improved]
 
-    hour, spot = np.nonzero(labels < _UNREACHED)
-    hops, source = np.divmod(labels[hour, spot], len(sources))
-    reached = {"hour": hours[hour], "spot": spots[spot], "hops": hops, "source": sources[source]}
-    elsewhere = home[spot] != links["block"].iat[0]
-    return pd.DataFrame(reached).assign(period=links["period"].iat[0], block=home[spot], pending=elsewhere)
-
-
-def _numbered_spots(devices: DataFrame, metres: float, spots_per_patch: int) -> DataFrame:
-    """Each spot with a number and its `patch`. A site's spots fill one patch after another, square by square."""
-    side = metres * _SQUARE_RADII
-    squares = {"column": grid_cell("x_m", side), "row": grid_cell("y_m", side)}
-    spots = placed_devices(devices).select(*SPOT).distinct().withColumns(squares)
-    ranked = KeyOrder(spots, ["location"], [*squares, "x_m", "y_m"]).with_running_sums(spots, rank=F.lit(1))
-    patch = F.xxhash64("location", F.ceil(F.col("rank") / spots_per_patch))
-    return cut_lineage(ranked.select(*SPOT, patch.alias("patch"), F.monotonically_increasing_id().alias("spot")))
-
-
-def _links_in_blocks(spots: DataFrame, metres: float) -> DataFrame:
-    """Each spot with its `block`, and the numbers and blocks of the spots within reach, itself included."""
-    near = cut_lineage(
-        join_nearby(spread(spots, "spot"), spots, metres)
-        .groupBy("spot", "patch")
-        .agg(F.collect_list(F.struct("other.spot", "other.patch")).alias("near"))
+    hour, node = np.nonzero(labels < _UNREACHED)
+    hops, source = np.divmod(labels[hour, node], len(sources))
+    reached = {"hour": hours[hour], "node": nodes[node], "hops": hops, "source": sources[source]}
+    elsewhere = home[node] != links["block"].iat[0]
+    return pd.DataFrame(reached).assign(period=links["period"].iat[0], block=home[node], pending=elsewhere)
+
+
+def _graph(spots: DataFrame, metres: float, links_per_patch: int) -> tuple[DataFrame, DataFrame]:
+    """Each region as a `node` of a `block`, and the links. A site's links fill patch after patch, square by square."""
+    regions = Regions(spots, metres)
+    outwards = regions.around(spots).select(*REGION, own_region().alias("origin"), F.lit(1).alias("cost"))
+    inwards = regions.nesting().select(*REGION, F.col("parent").alias("origin"), F.lit(0).alias("cost"))
+    links = cut_lineage(stack(outwards, inwards))
+
+    square = (grid_cell(axis, metres * _SQUARE_RADII) for axis in ("x_m", "y_m"))
+    places = regions.holding(spots).groupBy(*REGION).agg(F.min(F.struct(*square, "x_m", "y_m")).alias("place"))
+    origins = cut_lineage(links.groupBy("location", F.col("origin").alias("region")).count().join(places, REGION))
+    filled = KeyOrder(origins, ["location"], ["place", "region"]).with_running_sums(origins, filled=F.col("count"))
+    patch = F.xxhash64("location", F.ceil(F.col("filled") / links_per_patch))
+    blocks = max(shuffle_tasks(links), math.ceil(links.count() / links_per_patch / _PATCHES_PER_BLOCK))
+    nodes = cut_lineage(
+        filled.select(*REGION, F.monotonically_increasing_id().alias("node"), F.pmod(patch, F.lit(blocks)).alias("block"))
     )
-    link_count = near.agg(F.sum(F.size("near"))).first()[0] or 0
-    blocks = F.lit(max(shuffle_tasks(near), math.ceil(link_count / _LINKS_PER_BLOCK)))
-    return near.select(
-        "spot",
-        F.pmod("patch", blocks).alias("block"),
-        F.col("near.spot").alias("neighbours"),
-        F.transform("near.patch", lambda patch: F.pmod(patch, blocks)).alias("neighbour_blocks"),
+    numbered = links.join(nodes.toDF("location", "origin", "node", "block"), ["location", "origin"]).join(
+        nodes.toDF(*REGION, "target", "target_block"), REGION
     )
+    return nodes, numbered.select("block", "node", "cost", "target", "target_block")
+
+
+def _best(labels: DataFrame) -> DataFrame:
+    """Among equal labels a settled one wins, so that only a real improvement is searched again."""
+    best = F.min(F.struct("hops", "source", "pending")).alias("best")
+    return labels.groupBy("node", "hour", "block", "period").agg(best).select("node", "hour", "block", "period", "best.*")
 
 
 def _search(sources: DataFrame, links: DataFrame) -> DataFrame:
-    """Per hour and reachable spot, the `hops` and `source` that hold for its devices that are no source."""
+    """Per hour and reachable node, the `hops` and `source` that hold for its devices that are no source.
+
+    A pass writes only the labels that it found, and reads back only those that it may improve on.
+    """
     task = ["block", "period"]
-    labels = cut_lineage(
-        sources.join(links.select("spot", "block"), "spot")
-        .groupBy("spot", "hour", "block", F.floor(F.col("hour") / _HOURS_PER_TASK).alias("period"))
-        .agg(F.lit(0).cast("long").alias("hops"), F.min("device_id").alias("source"), F.lit(True).alias("pending"))
+    first_seeds = sources.groupBy("node", "hour", "block", F.floor(F.col("hour") / _HOURS_PER_TASK).alias("period")).agg(
+        F.lit(0).cast("long").alias("hops"), F.min("device_id").alias("source"), F.lit(True).alias("pending")
     )
-    while not (seeds := labels.where("pending")).isEmpty():
-        needed = links.join(seeds.select(*task).distinct().toDF(*task), "block")
-        reached = seeds.groupBy(*task).cogroup(needed.groupBy(*task)).applyInPandas(_search_block, seeds.schema)
-        settled = labels.where(F.col("hops") > 0).withColumn("pending", F.lit(False))
-        # Among equal labels a settled one wins, so only a real improvement is searched again.
-        labels = save(
-            stack(settled, reached)
-            .groupBy("spot", "hour", *task)
-            .agg(F.min(F.struct("hops", "source", "pending")).alias("best"))
-            .select("spot", "hour", *task, "best.*")
-        )
-    return labels
+    with Scratch(sources.sparkSession) as scratch:
+        links, seeds, settled = scratch.save(links), scratch.save(first_seeds), scratch.save(first_seeds.limit(0))
+        while not seeds.isEmpty():
+            needed = links.join(seeds.select(*task).distinct().toDF(*task), "block")
+            reached = scratch.save(
+                seeds.groupBy(*task).cogroup(needed.groupBy(*task)).applyInPandas(_search_block, seeds.schema)
+            )
+            crossing = reached.where("pending")
+            rivals = settled.join(broadcast_if_few(crossing.select("node", "hour")), ["node", "hour"], "semi")
+            scratch.discard(seeds)
+            seeds = scratch.save(_best(stack(crossing, rivals)).where("pending"))
+            settled = scratch.extend(settled, reached.withColumn("pending", F.lit(False)))
+            scratch.discard(reached)
+        return cut_lineage(_best(settled))
 
 
 def hops_from_risk(
@@ -110,17 +118,19 @@ def hops_from_risk(
     devices: DataFrame,
     metres: float = NEIGHBOUR_METRES,
     rule: RiskRule = DEFAULT_RULE,
-    spots_per_patch: int = SPOTS_PER_PATCH,
+    links_per_patch: int = LINKS_PER_PATCH,
 ) -> DataFrame:
     """Per hour, every device connected to one at risk, with its `hops` and its `nearest_source`."""
-    spots = _numbered_spots(devices, metres, spots_per_patch)
-    located = placed_devices(devices).join(spots, SPOT).select("device_id", "location", "spot")
     hour = clock.step_at_or_before("ts", clock.HOUR).alias("hour")
     at_risk = cut_lineage(readings.where(rule.holds()).select("device_id", hour).distinct())
+    placed = placed_devices(devices)
+    placed = cut_lineage(look_up(placed, placed.join(at_risk, "device_id").select("location").distinct(), "location"))
+    nodes, links = _graph(placed.select(*SPOT).distinct(), metres, links_per_patch)
+    located = placed.select("device_id", "location", own_region().alias("region")).join(nodes, REGION)
     is_source = F.col("is_source").isNotNull()
     return (
-        _search(at_risk.join(located, "device_id"), _links_in_blocks(spots, metres))
-        .join(located, "spot")
+        _search(at_risk.join(located, "device_id"), links)
+        .join(located, "node")
         .join(at_risk.withColumn("is_source", F.lit(True)), ["device_id", "hour"], "left")
         .select(
             clock.step_time("hour", clock.HOUR).alias("hour_start"),

@@ -76,10 +76,17 @@ class Scratch:
         self._names[saved] = name
         return saved
 
-    def discard(self, *tables: DataFrame) -> None:
-        """Remove tables that `save` returned, as soon as nothing will read them again."""
-        for table in tables:
-            self._folder.remove(self._names.pop(table))
+    def extend(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Add `rows` to a table that `save` returned, without writing it again, and return all of it."""
+        name = self._names.pop(table)
+        rows.select(*table.columns).write.parquet(f"{self._folder.path}/{name}", "append")
+        extended = self._spark.read.schema(table.schema).parquet(f"{self._folder.path}/{name}")
+        self._names[extended] = name
+        return extended
+
+    def discard(self, table: DataFrame) -> None:
+        """Remove a table that `save` returned, as soon as nothing will read it again."""
+        self._folder.remove(self._names.pop(table))
 
 
 @contextmanager

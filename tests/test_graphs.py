@@ -3,8 +3,10 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinderwatch.operators.components import connected_components
+from cinderwatch.operators.regions import Regions
 from cinderwatch.operators.warning_zones import hops_from_risk
 from cinderwatch.plans import alarms, alarms_sql
 from cinderwatch.plans.common import devices, readings
@@ -53,12 +55,38 @@ def test_devices_that_share_a_position(spark, crowded_site, query):
 
 
 def test_hops_do_not_depend_on_how_a_site_is_cut_into_patches(spark, crowded_site):
-    hops = hops_from_risk(readings(spark, crowded_site), devices(spark, crowded_site), spots_per_patch=3)
+    hops = hops_from_risk(readings(spark, crowded_site), devices(spark, crowded_site), links_per_patch=30)
     assert_matches_sql(hops, crowded_site, alarms_sql.WARNING_ZONE_HOPS)
 
 
 def test_a_search_of_many_passes_does_not_slow_down(spark):
     tunnel = frame(spark, "devices", [(str(n), "tunnel", 20.0 * n, 0.0, None) for n in range(28)])
     risk = frame(spark, "sensor_readings", [(1, "0", at(0), 20.0, 50.0, 0.9)])
-    hops = hops_from_risk(risk, tunnel, spots_per_patch=1)
+    hops = hops_from_risk(risk, tunnel, links_per_patch=1)
     assert_same_rows(hops.select("device_id", "hops"), [(str(n), n) for n in range(28)])
+
+
+@pytest.fixture(scope="module")
+def dense_site(spark, tmp_path_factory):
+    """Four crowds, some of them only partly within reach of each other."""
+    rng = Random(5)
+    crowds = [(0, 0, 14), (30, 8, 6), (58, 8, 0.5), (-60, -10, 10)]
+    positions = [(x + rng.uniform(-r, r), y + rng.uniform(-r, r)) for x, y, r in crowds for _ in range(90)]
+    placed = [(f"d{n}", "site", x, y, None) for n, (x, y) in enumerate(positions)]
+    risks = [(n, rng.choice(placed)[0], at(50 * rng.randrange(280)), 20.0, 50.0, 0.9) for n in range(150)]
+    folder = str(tmp_path_factory.mktemp("dense"))
+    awkward_tables.write(folder, {"devices": placed, "sensor_readings": [*risks, (999, "d0", at(9e4), 20.0, 50.0, 0.9)]})
+    return folder
+
+
+@pytest.mark.parametrize("query", [alarms.neighbour_corroboration, alarms.fire_spread_clusters, alarms.warning_zone_hops])
+def test_crowded_cells_give_the_same_rows_as_comparing_all_pairs(spark, dense_site, query):
+    assert_matches_sql(query(spark, dense_site), dense_site, sql_of(query))
+
+
+@pytest.mark.parametrize("radius, most_rows", [(12.5, 150_000), (25, 600_000)])
+def test_4000_devices_in_one_circle_do_not_meet_pair_by_pair(spark, radius, most_rows):
+    distance, angle = radius * F.sqrt(F.rand(1)), 6.2832 * F.rand(2)
+    spots = spark.range(4000).select(F.lit("site").alias("location"), distance.alias("d"), angle.alias("a"))
+    spots = spots.selectExpr("location", "d * cos(a) AS x_m", "d * sin(a) AS y_m")
+    assert Regions(spots, 25.0).around(spots).count() < most_rows
