@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinderwatch.functions import labels
 from cinderwatch.operators import series
-from cinderwatch.operators.rows import stack
+from cinderwatch.operators.rows import stack, with_evaluated
 
 _KEYS = ("panel_no", "label_text", "legend")
 
@@ -67,22 +67,15 @@ def _per_panel(panels: Mapping[int, Panel], value: Callable[[Panel], Column | st
     return F.coalesce(*(F.when(F.col("panel_no") == number, value(p)) for number, p in panels.items()))
 
 
-def _levels(samples: DataFrame, panels: Mapping[int, Panel], grid: series.Grid) -> DataFrame:
-    graphs = [number for number, panel in panels.items() if panel.shows is Shows.GRAPH]
-    points = series.resample(_selected(samples, panels), grid, _KEYS)
-    return points.where(F.col("is_last") | F.col("panel_no").isin(graphs))
-
-
 def _rates(samples: DataFrame, panels: Mapping[int, Panel], grid: series.Grid) -> DataFrame:
     return series.rates(_selected(samples, panels), grid, _KEYS).withColumnRenamed("rate", "value")
 
 
-def _counts(samples: DataFrame, panels: Mapping[int, Panel], grid: series.Grid) -> DataFrame:
+def _counts(last_points: DataFrame, panels: Mapping[int, Panel]) -> DataFrame:
     # The series present at a group's last step are exactly those whose own last step it is.
     pair = F.concat(_per_panel(panels, lambda panel: f"{panel.count_by}="), "legend")
     return (
-        _levels(samples, panels, grid)
-        .groupBy("panel_no", "legend", "step")
+        last_points.groupBy("panel_no", "legend", "step")
         .count()
         .groupBy("panel_no", "legend")
         .agg(F.max("step").alias("step"), F.max_by("count", "step").cast("double").alias("value"))
@@ -90,10 +83,23 @@ def _counts(samples: DataFrame, panels: Mapping[int, Panel], grid: series.Grid)
     )
 
 
+def _levels_and_counts(samples: DataFrame, panels: Mapping[int, Panel], grid: series.Grid) -> DataFrame:
+    def showing(kind: Shows) -> dict[int, Panel]:
+        return {number: panel for number, panel in panels.items() if panel.shows is kind}
+
+    points = series.resample(_selected(samples, panels), grid, _KEYS)
+    points = points.where(F.col("is_last") | F.col("panel_no").isin([*showing(Shows.GRAPH)]))
+    if not (counting := showing(Shows.COUNT)):
+        return points
+    # No filter on `counted` can move towards the scan, so both branches reuse one scan and its shuffles.
+    points = with_evaluated(points, counted=F.col("panel_no").isin([*counting]))
+    return stack(points.where(~F.col("counted")), _counts(points.where("counted"), counting))
+
+
 def evaluate(samples: DataFrame, panels: Sequence[Panel], grid: series.Grid) -> DataFrame:
     """The points of all panels: panel, metric, label_text, step_ts, legend, value, band and status."""
     numbered = dict(enumerate(panels))
-    ways = ((_levels, {Shows.GRAPH, Shows.STAT}), (_rates, {Shows.RATE}), (_counts, {Shows.COUNT}))
+    ways = ((_levels_and_counts, {Shows.GRAPH, Shows.STAT, Shows.COUNT}), (_rates, {Shows.RATE}))
     parts = [
         compute(samples, chosen, grid).select(*_KEYS, "step", "value")
         for compute, kinds in ways
