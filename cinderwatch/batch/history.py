@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinderwatch.functions import clock
 from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
-from cinderwatch.operators import decoding, history, sketches
+from cinderwatch.operators import decoding, fleet, history, sketches
+from cinderwatch.operators.rows import matching, stack
 from cinderwatch.sources import Delivery
-from cinderwatch.sources.versioned_table import VersionedTable
-from cinderwatch.workspace import cached
+from cinderwatch.sources.parquet_log import ParquetLog
+from cinderwatch.sources.published_table import PublishedTable
+from cinderwatch.workspace import Scratch, cached
 
 _BY_DATE = "reading_date"
-_LOADED_UP_TO = "reading_id"
 
 
-def compact(readings: DataFrame, path: str) -> VersionedTable:
+def compact(readings: DataFrame, path: str) -> PublishedTable:
     """Write the readings without resent copies, one folder per date, in place of any earlier run."""
-    return VersionedTable(path, _BY_DATE).replace(history.collapse_copies(readings))
+    return PublishedTable(path, _BY_DATE).replace(history.collapse_copies(readings))
 
 
 def backfill_levels(
     readings: DataFrame, path: str, new_rule: RiskRule, old_rule: RiskRule = DEFAULT_RULE
-) -> VersionedTable:
+) -> PublishedTable:
     """Write every reading's old and new alert level, in place of any earlier backfill."""
-    return VersionedTable(path).replace(history.rescore(readings, new_rule, old_rule))
+    return PublishedTable(path).replace(history.rescore(readings, new_rule, old_rule))
 
 
-def merge_messages(readings: DataFrame, messages: DataFrame, path: str, quarantine_path: str) -> VersionedTable:
+def merge_messages(readings: DataFrame, messages: DataFrame, path: str, quarantine_path: str) -> PublishedTable:
     """Upsert the valid messages by device and time into a table that starts as `readings`.
 
     `action` tells what last happened to a row. Only dates with a change are rewritten.
@@ -36,38 +41,73 @@ def merge_messages(readings: DataFrame, messages: DataFrame, path: str, quaranti
     def as_rows(source: DataFrame, action: str) -> DataFrame:
         return history.latest_per_second(source).select("*", F.lit(action).alias("action"), history.reading_date())
 
-    table = VersionedTable(path, _BY_DATE)
-    if not table.exists(readings.sparkSession):
+    table = PublishedTable(path, _BY_DATE)
+    if not table.recover(readings.sparkSession).exists(readings.sparkSession):
         table.replace(as_rows(readings, "kept"))
     with cached(decoding.validate(messages)) as validated:
-        VersionedTable(quarantine_path).replace(decoding.to_quarantine(validated))
+        PublishedTable(quarantine_path).replace(decoding.to_quarantine(validated))
         table.upsert(as_rows(decoding.to_readings(validated), "inserted"), history.apply_changes)
     return table
 
 
-def load_hourly_summaries(increment: DataFrame, path: str) -> VersionedTable:
-    """Add readings to the hourly summaries at `path`; increments must come in rising `reading_id`.
+def load_hourly_summaries(increment: DataFrame, path: str) -> PublishedTable:
+    """Add readings to the hourly summaries at `path`. Increments may come in any order, overlap and repeat.
 
-    The table records the highest id that it holds, in the same commit as the data. Readings up to
-    that id are skipped, so repeated and overlapping increments change nothing.
+    A load first records, in one step, the ids that are new and their summaries, and then merges
+    these into the table. The next load completes one that stopped in between.
     """
     spark = increment.sparkSession
-    table = VersionedTable(path, _BY_DATE)
-    if (loaded := table.last_delivery(spark, _LOADED_UP_TO)) is not None:
-        increment = increment.where(F.col("reading_id") > loaded)
-    highest = increment.agg(F.max("reading_id")).first()[0]
-    delivery = None if highest is None else Delivery(_LOADED_UP_TO, highest)
-    return table.upsert(history.summarise_hours(increment), history.combine_hours, delivery)
+    table, loads = PublishedTable(path, _BY_DATE), ParquetLog(f"{path}/_progress/loads")
+
+    def merge_latest_load() -> int:
+        if recorded := loads.deliveries(spark):
+            summaries = recorded[-1].read(spark).where(F.col("reading_id").isNull()).drop("reading_id")
+            table.upsert(summaries, history.combine_hours, Delivery("load", len(recorded)))
+        return len(recorded)
+
+    if done := merge_latest_load():
+        loaded = matching(loads.read(spark).select("reading_id"), increment.select("reading_id"))
+        increment = increment.join(loaded, "reading_id", "anti")
+    loads.append(stack(increment.select("reading_id"), history.summarise_hours(increment)), Delivery("load", done + 1))
+    merge_latest_load()
+    return table
 
 
-def backfill_hourly_summaries(readings: DataFrame, path: str, increments: int) -> VersionedTable:
+def backfill_hourly_summaries(readings: DataFrame, path: str, increments: int) -> PublishedTable:
     """Load all readings in equal ranges of ids, so that a stop costs one range at most."""
     low, high = (bound or 0 for bound in readings.agg(F.min("reading_id"), F.max("reading_id")).first())
-    for step in range(1, increments + 1):
-        load_hourly_summaries(readings.where(F.col("reading_id") <= low + (high - low) * step // increments), path)
-    return VersionedTable(path, _BY_DATE)
+    for first, last in pairwise(low + (high - low) * step // increments for step in range(increments + 1)):
+        load_hourly_summaries(readings.where(F.col("reading_id").between(first, last)), path)
+    return PublishedTable(path, _BY_DATE)
+
 
+def store_by_date(readings: DataFrame, path: str) -> PublishedTable:
+    """Write the readings as they are, one folder per date, in place of any earlier run."""
+    return PublishedTable(path, _BY_DATE).replace(readings.withColumn(_BY_DATE, history.reading_date()))
 
-def store_device_sketches(readings: DataFrame, path: str) -> VersionedTable:
+
+def archive_expired(
+    live_path: str, archive_path: str, cut_off: datetime, devices: DataFrame, incidents: DataFrame
+) -> tuple[PublishedTable, PublishedTable]:
+    """Move the readings before `cut_off` to the archive, unless a reported fire holds them. Returns both tables.
+
+    The live table is one that `compact` or `store_by_date` wrote. The archive takes each id once, and
+    takes it before the live table loses it, so a run that stops can be repeated. Dates without a
+    reading to move are not rewritten.
+    """
+    spark = devices.sparkSession
+    live, archive = PublishedTable(live_path, _BY_DATE).recover(spark), PublishedTable(archive_path, _BY_DATE)
+    old_days = live.read(spark).where(F.col(_BY_DATE) <= cut_off.date())
+    moves = (F.col("ts") < clock.literal(cut_off)) & F.col("held_by").isNull()
+    with Scratch(spark) as scratch:
+        judged = scratch.save(fleet.with_holding_incident(old_days, devices, incidents))
+        moving = judged.where(moves).drop("held_by")
+        archive.upsert(moving, lambda kept, new: stack(kept, new.join(kept, "reading_id", "anti")))
+        dates = live.partitions_of(moving)
+        live.replace(judged.where(~moves & F.col(_BY_DATE).cast("string").isin(dates)).drop("held_by"), dates)
+    return live, archive
+
+
+def store_device_sketches(readings: DataFrame, path: str) -> PublishedTable:
     """Add readings to the hourly sketches of distinct devices. Late and repeated readings do no harm."""
-    return VersionedTable(path).upsert(sketches.hourly_device_sketches(readings), sketches.combine_device_sketches)
+    return PublishedTable(path).upsert(sketches.hourly_device_sketches(readings), sketches.combine_device_sketches)

@@ -2,20 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinderwatch.functions.boxes import BOX_FIELDS, MIN_SCORE
 from cinderwatch.models.detectors import Detector
 from cinderwatch.operators import detections
+from cinderwatch.operators.rows import broadcast_if_few
+from cinderwatch.sources import Delivery
 from cinderwatch.sources.images import read_images
-from cinderwatch.sources.versioned_table import VersionedTable
-from cinderwatch.workspace import cut_lineage
+from cinderwatch.sources.parquet_log import ParquetLog
+from cinderwatch.sources.published_table import PublishedTable
+from cinderwatch.workspace import Scratch, cached
+
+FRAMES_PER_STEP = 500_000
 
 
-def load_folder(spark: SparkSession, folder: str, path: str) -> VersionedTable:
+def load_folder(spark: SparkSession, folder: str, path: str) -> PublishedTable:
     """Gather a folder's many small picture files into a table, which later jobs read far faster."""
-    return VersionedTable(path).replace(read_images(spark, folder).hint("rebalance", "digest", "path"))
+    return PublishedTable(path).replace(read_images(spark, folder).hint("rebalance", "digest", "path"))
+
+
+def _key_ranges(keys: DataFrame, size: int) -> list[tuple[int, int]]:
+    """Ranges that cover all integers, each with about `size` values of `frame_key`."""
+    steps, cuts = math.ceil(keys.count() / size), []
+    if steps > 1:
+        shares = [step / steps for step in range(1, steps)]
+        cuts = sorted(set(keys.agg(F.percentile_approx("frame_key", shares, 100 * steps)).first()[0]))
+    return [(low + 1, high) for low, high in pairwise([-(2**63) - 1, *cuts, 2**63 - 1])]
+
+
+def _ask_about_the_rest(frames: DataFrame, detector: Detector, answers: ParquetLog, min_score: float, size: int) -> None:
+    """Ask about the frames without a usable answer. One given for a higher `min_score` may lack boxes."""
+    spark = frames.sparkSession
+    with Scratch(spark) as scratch:
+        pending = frames.select("frame_key")
+        if done := len(answers.deliveries(spark)):
+            usable = answers.read(spark).where(F.col("problem").isNull() & (F.col("min_score") <= min_score))
+            pending = scratch.save(pending.join(usable, "frame_key", "anti"))
+        for step, ends in enumerate(_key_ranges(pending, size), done):
+            in_range = F.col("frame_key").between(*ends)
+            # The second condition follows from the first, but only it can reach the scan.
+            asked = frames.where(in_range & (F.isnull("frame_id") | F.col("frame_id").between(*ends)))
+            if done:
+                asked = asked.join(broadcast_if_few(pending.where(in_range)), "frame_key", "semi")
+            replies = detections.with_boxes(detector(asked, min_score).select("frame_key", "status", "body"), min_score)
+            asked_with = {"min_score": F.lit(float(min_score)), "step": F.lit(step)}
+            answers.append(replies.withColumns(asked_with), Delivery("step", step))
 
 
 def detect(
@@ -25,17 +61,30 @@ def detect(
     boxes_path: str,
     problems_path: str,
     min_score: float = MIN_SCORE,
-) -> VersionedTable:
+    frames_per_step: int = FRAMES_PER_STEP,
+) -> PublishedTable:
     """Write and return the labelled boxes of all frames, and list the frames without a usable answer.
 
-    Both tables keep every column of `frames` but the picture.
+    Both tables keep every column of `frames` but the picture. Answers are kept beside the boxes, about
+    `frames_per_step` at a time. So a stop costs one step at most, and another run asks only about new
+    frames and those that failed. A frame without an id is known by its other columns, such as its
+    path. A new detector needs a new `boxes_path`.
     """
     about_frame = frames.drop("frame_id", "content").columns
-    answered = detector(frames, min_score).drop("content")
-    # Saved rather than cached: a lost block would ask the detector again, and it may answer differently.
-    seen = cut_lineage(detections.with_boxes(answered, min_score))
-    VersionedTable(problems_path).replace(seen.where(F.col("problem").isNotNull()).drop("boxes"))
-
-    labelled = detections.with_line(detections.with_class_name(detections.one_row_per_box(seen), classes))
-    columns = ("frame_id", "box_index", *about_frame, *BOX_FIELDS, "class_name", "line")
-    return VersionedTable(boxes_path).replace(labelled.select(*columns))
+    frames = frames.withColumn("frame_key", F.coalesce("frame_id", F.xxhash64("frame_id", *about_frame)))
+    answers = ParquetLog(f"{boxes_path}/_progress/answers")
+    _ask_about_the_rest(frames, detector, answers, min_score, frames_per_step)
+
+    best_first = Window.partitionBy("frame_key").orderBy(F.col("problem").isNotNull(), F.desc("step"))
+    best = (
+        answers.read(frames.sparkSession)
+        .where(F.col("min_score") <= min_score)
+        .withColumn("choice", F.row_number().over(best_first))
+        .where(F.col("choice") == 1)
+        .select("frame_key", F.filter("boxes", lambda box: box["score"] >= min_score).alias("boxes"), "problem")
+    )
+    with cached(frames.drop("content").join(best, "frame_key").drop("frame_key")) as seen:
+        PublishedTable(problems_path).replace(seen.where(F.col("problem").isNotNull()).drop("boxes"))
+        labelled = detections.with_line(detections.with_class_name(detections.one_row_per_box(seen), classes))
+        columns = ("frame_id", "box_index", *about_frame, *BOX_FIELDS, "class_name", "line")
+        return PublishedTable(boxes_path).replace(labelled.select(*columns))

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from cinderwatch.operators import decoding, wire
 from cinderwatch.sources import Delivery, Sink
-from cinderwatch.sources.versioned_table import VersionedTable
+from cinderwatch.sources.published_table import PublishedTable
 
 
-def quarantine(messages: DataFrame, path: str) -> VersionedTable:
+def quarantine(messages: DataFrame, path: str) -> PublishedTable:
     """Write every refused message with its reason and raw text."""
-    return VersionedTable(path).replace(decoding.to_quarantine(decoding.validate(messages)))
+    return PublishedTable(path).replace(decoding.to_quarantine(decoding.validate(messages)))
 
 
-def replay_repaired(messages: DataFrame, report_path: str, replay: Sink, run_number: int = 0) -> VersionedTable:
+def replay_repaired(messages: DataFrame, report_path: str, replay: Sink, run_number: int = 0) -> PublishedTable:
     """Report the state of every payload, and publish the repaired ones to `replay`.
 
     Repeating a run under the same `run_number` publishes nothing twice.
     """
-    report = VersionedTable(report_path).replace(decoding.repair_quotes(messages).drop("payload"))
+    report = PublishedTable(report_path).replace(decoding.repair_quotes(messages).drop("payload"))
     repaired = report.read(messages.sparkSession).where(F.col("state") == decoding.REPAIRED)
     replay.append(wire.to_messages(repaired, F.col("json_text")), Delivery("quote-repair", run_number))
     return report

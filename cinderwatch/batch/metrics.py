@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinderwatch.functions import clock
 from cinderwatch.operators import history, panels, relabel, series
-from cinderwatch.sources.versioned_table import VersionedTable
+from cinderwatch.sources.published_table import PublishedTable
 
 
 def refresh_dashboard(
@@ -20,20 +20,20 @@ def refresh_dashboard(
     now: datetime | None = None,
     range_seconds: int = clock.HOUR,
     step_seconds: int = series.STEP_SECONDS,
-) -> VersionedTable:
+) -> PublishedTable:
     """Replace the panel data at `path` with that of the range up to `now`, by default the newest sample."""
     grid = series.Grid.trailing(now or series.newest_time(samples), range_seconds, step_seconds)
-    return VersionedTable(path).replace(panels.evaluate(samples, dashboard, grid))
+    return PublishedTable(path).replace(panels.evaluate(samples, dashboard, grid))
 
 
-def store_downsampled(samples: DataFrame, path: str, dates: Collection[date] = ()) -> VersionedTable:
+def store_downsampled(samples: DataFrame, path: str, dates: Collection[date] = ()) -> PublishedTable:
     """Write five-minute summaries with one folder per date. Given `dates`, only those are redone."""
     if dates:
         start, end = (datetime.combine(day, time.min) for day in (min(dates), max(dates) + timedelta(days=1)))
         in_range = (F.col("ts") >= clock.literal(start)) & (F.col("ts") < clock.literal(end))
         samples = samples.where(in_range & F.col("ts").cast("date").isin(*dates))
     summaries = series.downsample(series.usable(samples))
-    return VersionedTable(path, "sample_date").replace(
+    return PublishedTable(path, "sample_date").replace(
         summaries.withColumn("sample_date", F.col("bucket_start").cast("date")),
         [day.isoformat() for day in dates] or None,
     )
@@ -44,13 +44,13 @@ def export_broker_metrics(
     path: str,
     allow_list: Sequence[str] = relabel.BROKER_ALLOW_LIST,
     rules: Sequence[relabel.Rule] = relabel.BROKER_RULES,
-) -> VersionedTable:
+) -> PublishedTable:
     """Write the brokers' raw attributes as metric samples."""
-    return VersionedTable(path).replace(relabel.attributes_to_samples(attributes, allow_list, rules))
+    return PublishedTable(path).replace(relabel.attributes_to_samples(attributes, allow_list, rules))
 
 
-def export_detection_counters(readings: DataFrame, devices: DataFrame, path: str, samples_path: str) -> VersionedTable:
+def export_detection_counters(readings: DataFrame, devices: DataFrame, path: str, samples_path: str) -> PublishedTable:
     """Write each device's running counters, and the same again as the metric samples that dashboards read."""
-    counters = VersionedTable(path).replace(history.running_counters(readings, devices))
-    VersionedTable(samples_path).replace(history.counters_as_samples(counters.read(readings.sparkSession)))
+    counters = PublishedTable(path).replace(history.running_counters(readings, devices))
+    PublishedTable(samples_path).replace(history.counters_as_samples(counters.read(readings.sparkSession)))
     return counters

@@ -11,7 +11,7 @@ from cinderwatch.learning import alarm_confirmer, climate, device_models, fire_m
 from cinderwatch.learning.fire_model import is_held_out
 from cinderwatch.learning.logistic import LogisticModel
 from cinderwatch.operators import sensor_health, series
-from cinderwatch.sources.versioned_table import VersionedTable
+from cinderwatch.sources.published_table import PublishedTable
 from cinderwatch.workspace import cut_lineage
 
 _log = logging.getLogger(__name__)
@@ -19,7 +19,7 @@ _log = logging.getLogger(__name__)
 
 def _report(figures: DataFrame, path: str) -> None:
     """Save a one-row report, and log it."""
-    saved = VersionedTable(path).replace(figures).read(figures.sparkSession)
+    saved = PublishedTable(path).replace(figures).read(figures.sparkSession)
     _log.info("%s: %s", path, saved.first().asDict())
 
 
@@ -36,7 +36,7 @@ def train_fire_model(readings: DataFrame, verdicts: DataFrame, model_path: str,
 def ensure_fire_model(readings: DataFrame, verdicts: DataFrame, model_path: str) -> None:
     """Fit the fire model on all judged readings, unless one is saved: a stream must resume with the same."""
     spark = readings.sparkSession
-    if not VersionedTable(model_path).exists(spark):
+    if not PublishedTable(model_path).recover(spark).exists(spark):
         LogisticModel.fit(fire_model.judged_cases(readings, verdicts), MEASUREMENTS).save(spark, model_path)
 
 
@@ -62,13 +62,13 @@ def group_by_climate(readings: DataFrame, model_path: str, groups: int = 5) -> D
 
 def score_anomalies(readings: DataFrame, model_path: str) -> DataFrame:
     """Fit each device's normal mix of measurements, and score all its readings against it."""
-    models = VersionedTable(model_path).replace(device_models.fit_normal_mix(readings))
+    models = PublishedTable(model_path).replace(device_models.fit_normal_mix(readings))
     return device_models.score_against_normal_mix(readings, models.read(readings.sparkSession))
 
 
 def calibrate_smoke(readings: DataFrame, path: str) -> DataFrame:
     """Write and return each smoke sensor's response to humidity."""
-    table = VersionedTable(path).replace(device_models.fit_humidity_response(readings))
+    table = PublishedTable(path).replace(device_models.fit_humidity_response(readings))
     return table.read(readings.sparkSession)
 
 

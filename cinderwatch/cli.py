@@ -1,6 +1,7 @@
 """Run a job or a named query.
 
 A TOPIC is a folder or `kafka://host:port/name`. A TABLE is a folder or `jdbc:...#table_name`.
+A database's credentials come from the environment variables CINDERWATCH_DB_USER and CINDERWATCH_DB_PASSWORD.
 """
 
 from __future__ import annotations
@@ -8,8 +9,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -24,14 +28,14 @@ from cinderwatch.models.http import http_model
 from cinderwatch.operators.series import STEP_SECONDS
 from cinderwatch.plans import named_queries
 from cinderwatch.session import build_session
-from cinderwatch.sources import Sink
-from cinderwatch.sources.catalog import SCHEMAS
+from cinderwatch.sources.catalog import SCHEMAS, STORED_READINGS, read_table
 from cinderwatch.sources.jdbc import JdbcTable
 from cinderwatch.sources.kafka import KafkaTopic
 from cinderwatch.sources.parquet_log import ParquetLog, file_topic
-from cinderwatch.sources.versioned_table import VersionedTable
 from cinderwatch.streaming import live_tables, message_jobs, ordered_jobs
-from cinderwatch.streaming.runner import RunOptions
+from cinderwatch.streaming.runner import RunOptions, run_stream
+
+_CREDENTIALS = {"user": "CINDERWATCH_DB_USER", "password": "CINDERWATCH_DB_PASSWORD"}
 
 
 def topic(address: str) -> KafkaTopic | ParquetLog:
@@ -41,11 +45,25 @@ def topic(address: str) -> KafkaTopic | ParquetLog:
     return file_topic(address)
 
 
-def table(address: str) -> Sink:
+def table(address: str) -> JdbcTable | ParquetLog:
     if address.startswith("jdbc:"):
-        url, name = address.rsplit("#", 1)
-        return JdbcTable(url, name, "reading_id")
-    return ParquetLog(address)
+        credentials = {option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ}
+        return JdbcTable(*address.rsplit("#", 1), properties=credentials)
+    return ParquetLog(address, dated_by="received_at")
+
+
+def settings_file(path: str) -> dict[str, str]:
+    """The `name=value` lines of a file; blank lines and those that start with # are skipped."""
+    lines = (line for line in map(str.strip, Path(path).read_text().splitlines()) if line and line[0] != "#")
+    return {name.strip(): value.strip() for name, value in (line.split("=", 1) for line in lines)}
+
+
+def _with_settings(connector: object, args: argparse.Namespace) -> object:
+    if isinstance(connector, KafkaTopic):
+        return replace(connector, options=args.broker_settings)
+    if isinstance(connector, JdbcTable):
+        return replace(connector, properties=args.database_settings | connector.properties)
+    return connector
 
 
 def limits(text: str) -> RiskRule:
@@ -61,14 +79,8 @@ def _model(args: argparse.Namespace) -> Model:
     return http_model(args.model_url, args.timeout_seconds, args.max_tasks, args.calls_per_task)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    """A table that a job wrote, or any Parquet data."""
-    versioned = VersionedTable(path)
-    return versioned.read(spark) if versioned.exists(spark) else ParquetLog(path).read(spark)
-
-
 def _readings(args: argparse.Namespace) -> ParquetLog:
-    return ParquetLog(args.readings, SCHEMAS["sensor_readings"])
+    return ParquetLog(args.readings, STORED_READINGS)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,7 +94,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows of a table or topic that a job wrote."""
-    _read(spark, args.folder).show()
+    read_table(spark, args.folder).show()
 
 
 def _stamp(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,7 +110,8 @@ def _drop_resends(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate messages, store the good ones and forward them."""
-    message_jobs.ingest(spark, args.source, args.table, args.forward, ParquetLog(args.quarantine), _options(args))
+    outputs = args.table, args.forward, ParquetLog(args.quarantine)
+    message_jobs.ingest(spark, args.source, *outputs, _options(args), args.drop_repeats)
 
 
 def _score_rule(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,29 +160,36 @@ def _watch_silences(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch_windows(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table of sliding ten-minute risk counts per location."""
-    devices = _read(spark, args.devices)
+    devices = read_table(spark, args.devices)
     live_tables.keep_location_windows(spark, _readings(args), devices, args.output, _options(args), rule=args.limits)
 
 
 def _watch_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table of each location's alarm sessions."""
-    devices = _read(spark, args.devices)
+    devices = read_table(spark, args.devices)
     live_tables.keep_risk_sessions(spark, _readings(args), devices, args.output, _options(args), rule=args.limits)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the readings by date, without resent copies."""
-    history.compact(_read(spark, args.readings), args.output)
+    history.compact(read_table(spark, args.readings), args.output)
 
 
 def _summarise_hours(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the readings that are new since the last run to the hourly summaries."""
-    history.load_hourly_summaries(_read(spark, args.readings), args.output)
+    new_files, position = _readings(args).read_stream(spark), RunOptions(f"{args.output}/_progress/position")
+    run_stream(lambda: new_files, lambda readings, _: history.load_hourly_summaries(readings, args.output), position)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move compacted readings from before a cut-off to an archive, except those taken during a reported fire."""
+    devices, incidents = read_table(spark, args.devices), read_table(spark, args.incidents)
+    history.archive_expired(args.readings, args.output, args.cut_off, devices, incidents)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the fire model on the inspectors' verdicts, and report its held-out quality."""
-    training.train_fire_model(_read(spark, args.readings), _read(spark, args.verdicts), args.model, args.report)
+    training.train_fire_model(read_table(spark, args.readings), read_table(spark, args.verdicts), args.model, args.report)
 
 
 def _score_trained(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -184,13 +204,13 @@ def _load_images(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send camera frames to a detector service, and write the labelled boxes."""
-    frames, classes = _read(spark, args.frames), _read(spark, args.classes)
+    frames, classes = read_table(spark, args.frames), read_table(spark, args.classes)
     images.detect(frames, service_detector(_model(args)), classes, args.output, args.problems, args.min_score)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh a dashboard's panel data."""
-    samples, panels = _read(spark, args.samples), dashboards.BY_NAME[args.name]
+    samples, panels = read_table(spark, args.samples), dashboards.BY_NAME[args.name]
     metrics.refresh_dashboard(samples, panels, args.output, args.now, args.range_seconds, args.step_seconds)
 
 
@@ -199,12 +219,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, metavar="FOLDER", help="holds the job's position")
     stream.add_argument("--follow-every", metavar="INTERVAL", help="keep running, for example '10 seconds'")
     stream.add_argument("--attempts", type=int, default=RunOptions.attempts)
+    from_file = {"type": settings_file, "default": {}, "metavar": "FILE"}
+    stream.add_argument("--broker-settings", **from_file, help="Spark's Kafka options, such as maxOffsetsPerTrigger=9000")
     model.add_argument("--model-url", required=True, metavar="URL")
     model.add_argument("--timeout-seconds", type=float, default=120.0)
     model.add_argument("--max-tasks", type=int, default=8, help="tasks that call the service at once")
     model.add_argument("--calls-per-task", type=int, default=4)
     rule.add_argument("--limits", type=limits, default=DEFAULT_RULE, metavar="TEMPERATURE,HUMIDITY,SMOKE")
     stores.add_argument("--table", required=True, type=table, metavar="TABLE")
+    stores.add_argument("--database-settings", **from_file, help="Spark's JDBC options, such as batchsize=5000")
 
     parser = argparse.ArgumentParser(prog="cinderwatch", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -227,7 +250,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_show).add_argument("folder", metavar="FOLDER")
     command(_stamp, "destination", "uploads skipped", [stream])
     command(_drop_resends, "source destination", "", [stream])
-    command(_ingest, "source forward", "quarantine", [stream, stores])
+    ingest = command(_ingest, "source forward", "quarantine", [stream, stores])
+    ingest.add_argument("--drop-repeats", action="store_true", help="ignore message ids that have come before")
     command(_score_rule, "source destination", "", [stream, rule])
     command(_score_model, "source destination", "", [stream, model])
     command(_confirm, "source", "alert-log quarantine", [stream, model])
@@ -240,6 +264,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_watch_sessions, "", "readings devices output", [stream, rule])
     command(_compact, "", "readings output")
     command(_summarise_hours, "", "readings output")
+    archive = command(_archive, "", "readings devices incidents output")
+    archive.add_argument("--cut-off", required=True, type=datetime.fromisoformat)
     command(_train, "", "readings verdicts model report")
     command(_score_trained, "source", "model output", [stream])
     command(_load_images, "", "pictures output")
@@ -253,8 +279,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """The arguments, with each topic and table as a connector that has its settings."""
     args = _parser().parse_args(argv)
+    return argparse.Namespace(**{name: _with_settings(value, args) for name, value in vars(args).items()})
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    args = parse(argv)
     logging.basicConfig()
     logging.getLogger("cinderwatch").setLevel(logging.INFO)
     if args.command == "list":

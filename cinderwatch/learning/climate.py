@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from cinderwatch.functions.risk import DEFAULT_RULE, MEASUREMENTS, RiskRule, is_plausible
-from cinderwatch.sources.versioned_table import VersionedTable
+from cinderwatch.sources.published_table import PublishedTable
 from cinderwatch.workspace import cut_lineage
 
 CLIMATE = tuple(f"mean_{name}" for name in MEASUREMENTS)
@@ -72,8 +72,8 @@ class ClimateGroups:
 
     def save(self, spark: SparkSession, path: str) -> None:
         values = (F.lit(value).alias(name) for name, value in asdict(self).items())
-        VersionedTable(path).replace(spark.range(1, numPartitions=1).select(*values))
+        PublishedTable(path).replace(spark.range(1, numPartitions=1).select(*values))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClimateGroups:
-        return cls(**VersionedTable(path).read(spark).first().asDict())
+        return cls(**PublishedTable(path).read(spark).first().asDict())

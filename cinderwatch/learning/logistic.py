@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderwatch.functions.numbers import clamp
-from cinderwatch.sources.versioned_table import VersionedTable
+from cinderwatch.sources.published_table import PublishedTable
 
 # Beyond these log odds a double would round the probability to exactly 1.
 _MAX_LOG_ODDS = 30.0
@@ -49,9 +49,9 @@ class LogisticModel:
             "cut_off": self.cut_off,
         }
         row = spark.range(1, numPartitions=1).select(*(F.lit(v).alias(name) for name, v in values.items()))
-        VersionedTable(path).replace(row)
+        PublishedTable(path).replace(row)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogisticModel:
-        row = VersionedTable(path).read(spark).first()
+        row = PublishedTable(path).read(spark).first()
         return cls(dict(zip(row.features, row.weights)), row.intercept, row.cut_off)

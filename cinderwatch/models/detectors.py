@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ Detector = Callable[[DataFrame, float], DataFrame]
 
 
 def service_detector(service: Model) -> Detector:
-    """A detector behind a JSON interface, such as `http_model(url)`."""
+    """A detector behind a JSON interface, such as `http_model(url)`. The pictures are not shuffled."""
+    if isinstance(service, FunctionModel):
+        service = replace(service, shuffle=False)
     return lambda frames, min_score: service.ask(frames, image_request(min_score))
 
 

@@ -37,12 +37,14 @@ class FunctionModel:
     """Calls `call` once per request; only the requests and replies cross into Python.
 
     At most `max_tasks * calls_per_task` calls are in flight across the cluster. Spark may repeat a
-    task, so `call` must be safe to repeat.
+    task, so `call` must be safe to repeat. Requests are shuffled to those tasks, which keeps the work
+    before them parallel. Without `shuffle` the tasks read the input themselves, as suits large requests.
     """
 
     call: Call
     calls_per_task: int = 1
     max_tasks: int | None = None
+    shuffle: bool = True
 
     def ask(self, rows: DataFrame, request: Column) -> DataFrame:
         call, threads = self.call, self.calls_per_task
@@ -56,7 +58,7 @@ class FunctionModel:
                     yield pd.DataFrame(answers, columns=["status", "body"], dtype=object)
 
         if self.max_tasks:
-            rows = rows.repartition(self.max_tasks)
+            rows = rows.repartition(self.max_tasks) if self.shuffle else rows.coalesce(self.max_tasks)
         # Marked nondeterministic so that Catalyst neither repeats the call nor moves it before a filter.
         asked = rows.withColumn("_reply", replies.asNondeterministic()(request))
         return asked.select(*rows.columns, "_reply.*")

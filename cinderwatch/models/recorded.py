@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinderwatch.workspace import cut_lineage
+
 SCORE_ENDPOINT = "score"
 CONFIRM_ENDPOINT = "confirm"
 
@@ -18,6 +20,10 @@ class RecordedModel:
     replies: DataFrame
     key: str
 
+    def saved(self) -> RecordedModel:
+        """The same model with its replies worked out now, for a stream that would do so in every batch."""
+        return RecordedModel(cut_lineage(self.replies), self.key)
+
     def ask(self, rows: DataFrame, request: Column) -> DataFrame:
         answered = rows.join(self.replies.select(self.key, "status", "body"), self.key, "left")
         was_asked = request.isNotNull()

@@ -27,12 +27,6 @@ def reading_model(request: str) -> tuple[int, str]:
     return OK, json.dumps({"risk_level": _level(reading)})
 
 
-def message_model(request: str) -> tuple[int, str]:
-    """Grades a message or a rule result by the same limits, and confirms all but the LOW ones."""
-    level = _level(json.loads(request))
-    return OK, json.dumps({"risk_level": level, "confirmed_risk": level != "LOW"})
-
-
 def box_detector(content: bytes) -> list[list[float]]:
     """Derives up to three boxes from a picture's digest, and fails on anything but a whole JPEG."""
     if not (content.startswith(JPEG_START) and content.endswith(JPEG_END)):

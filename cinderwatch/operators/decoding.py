@@ -23,6 +23,7 @@ BAD_TIMESTAMP = "bad_timestamp"
 BAD_NUMBER = "bad_number"
 NULL_DEVICE_ID = "null_device_id"
 LONG_DEVICE_ID = "long_device_id"
+DATABASE_REFUSED = "database_refused"
 
 INTACT = "intact"
 REPAIRED = "repaired"
@@ -99,6 +100,13 @@ def validate(messages: DataFrame) -> DataFrame:
     return with_event_time(decode(messages)).withColumn("reason", reason)
 
 
+def with_refusals(validated: DataFrame, refused: DataFrame) -> DataFrame:
+    """Give a `reason` to the messages whose `reading_id` a database has refused."""
+    refusals = refused.select(F.col("reading_id").alias("message_id"), F.lit(DATABASE_REFUSED).alias("refusal"))
+    marked = validated.join(refusals.distinct(), "message_id", "left")
+    return marked.withColumn("reason", F.coalesce("reason", "refusal")).drop("refusal")
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNull())
 
@@ -106,7 +114,7 @@ def accepted(validated: DataFrame) -> DataFrame:
 def to_readings(validated: DataFrame) -> DataFrame:
     """The accepted messages as rows of the readings table, keyed by their position in the topic."""
     reading_id = F.col("message_id").alias("reading_id")
-    return accepted(validated).select(reading_id, "device_id", "ts", *MEASUREMENTS)
+    return accepted(validated).select(reading_id, "device_id", "ts", *MEASUREMENTS, "received_at")
 
 
 def to_quarantine(validated: DataFrame) -> DataFrame:

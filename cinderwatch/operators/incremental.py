@@ -6,6 +6,8 @@ sort before the key's real rows, so the same windows serve the first batch and e
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from cinderwatch.functions.risk import MEASUREMENTS, RiskRule, all_finite
 from cinderwatch.operators.history import locations, with_location
 from cinderwatch.operators.ordered import KeyOrder
 from cinderwatch.operators.rows import stack
-from cinderwatch.operators.timelines import interleave, merge_spans, on_timeline, widen_to_merged_span
+from cinderwatch.operators.timelines import interleave, on_timeline, widen_to_merged_span
 
 
 def drop_resends(messages: DataFrame, seconds: int) -> DataFrame:
@@ -53,37 +55,38 @@ def device_states(readings: DataFrame, rule: RiskRule) -> DataFrame:
     )
 
 
-def with_newest_before(readings: DataFrame) -> tuple[KeyOrder, DataFrame]:
+def with_newest_before(readings: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
     """Add `newest_before`, the greatest `ts` of the device's readings that arrived earlier."""
-    order = KeyOrder(readings, ["device_id"], ["reading_id"])
-    return order, order.with_max_before(readings, newest_before=F.col("ts"))
+    order = KeyOrder(readings, ["device_id"], arrival_order)
+    return order.with_max_before(readings, newest_before=F.col("ts"))
 
 
-def with_alarm_state(flags: DataFrame, streak_length: int) -> DataFrame:
+def with_alarm_state(flags: DataFrame, streak_length: int, arrival_order: Sequence[str]) -> DataFrame:
     """Run each device's alarm over its readings in order of arrival, ignoring late and repeated ones.
 
     A row comes with `is_risk`, and leaves with the state after it: `streak`, `raised`, `alarm_no`,
     and `changed` if it flipped the alarm. A state row brings the first three along; for a reading
     they are null.
+
+    Only the first step sees all rows of a hot device. It leaves at most one per second of the batch,
+    however many units share the id, so the other steps share one plain window.
     """
-    order, rows = with_newest_before(flags)
+    rows = with_newest_before(flags, arrival_order)
     rows = rows.where(F.col("newest_before").isNull() | (F.col("ts") > F.col("newest_before")))
+    in_time = Window.partitionBy("device_id").orderBy("ts")
+    so_far, earlier = (in_time.rowsBetween(Window.unboundedPreceding, last_row) for last_row in (0, -1))
     is_risk, position = F.col("is_risk"), F.col("position")
 
-    rows = order.with_running_sums(rows, position=F.coalesce("streak", F.lit(1)))
-    rows = order.with_max_before(rows, last_risk=F.when(is_risk, position), last_calm=F.when(~is_risk, position))
-    streak = position - F.zeroifnull(F.when(is_risk, F.col("last_calm")).otherwise(F.col("last_risk")))
-    verdict = F.coalesce("raised", F.when(streak >= streak_length, is_risk))
-    rows = rows.withColumns({"streak": streak, "verdict": verdict})
-
-    # The last bit of the latest decided position tells whether the alarm was on before this row.
-    rows = order.with_max_before(rows, decided=2 * position + F.col("verdict").cast("int"))
-    was_raised = F.zeroifnull("decided") % 2 == 1
-    raised = F.coalesce("verdict", was_raised)
-    changed = F.col("reading_id").isNotNull() & (raised != was_raised)
-    rows = rows.withColumns({"raised": raised, "changed": changed})
+    rows = rows.withColumn("position", F.sum(F.coalesce("streak", F.lit(1))).over(so_far))
+    last_risk, last_calm = (F.max(F.when(kind, position)).over(earlier) for kind in (is_risk, ~is_risk))
+    rows = rows.withColumn("streak", position - F.zeroifnull(F.when(is_risk, last_calm).otherwise(last_risk)))
+    verdict = F.coalesce("raised", F.when(F.col("streak") >= streak_length, is_risk))
+
+    was_raised = F.coalesce(F.last(verdict, ignorenulls=True).over(earlier), F.lit(False))
+    rows = rows.withColumn("was_raised", was_raised).withColumn("raised", F.coalesce(verdict, "was_raised"))
+    rows = rows.withColumn("changed", F.col("reading_id").isNotNull() & (F.col("raised") != F.col("was_raised")))
     raisings = F.coalesce("alarm_no", (F.col("changed") & F.col("raised")).cast("long"))
-    return order.with_running_sums(rows, alarm_no=raisings).select(*flags.columns, "changed")
+    return rows.withColumn("alarm_no", F.sum(raisings).over(so_far)).select(*flags.columns, "changed")
 
 
 def window_parts(
@@ -156,21 +159,40 @@ def sessions_from_members(members: DataFrame) -> DataFrame:
     )
 
 
-def active_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """Each device's periods without a silence, and the time at which the next one began."""
-    resumed_at = F.lead("started_at").over(Window.partitionBy("device_id").orderBy("started_at"))
-    return merge_spans(spans, ["device_id"], gap_seconds).withColumn("resumed_at", resumed_at)
+def endless_gaps(spans: DataFrame) -> DataFrame:
+    """For each device, the gap that it has before its first reading: no `last_seen_at` and no `resumed_at`."""
+    never = F.lit(None).cast("timestamp_ntz")
+    return spans.select("device_id", never.alias("last_seen_at"), never.alias("resumed_at")).distinct()
+
 
+def falls_into_gap() -> Column:
+    """Whether the span `started_at` to `ended_at` reaches between `last_seen_at` and `resumed_at`."""
+    outside = (F.col("ended_at") <= F.col("last_seen_at")) | (F.col("started_at") >= F.col("resumed_at"))
+    return ~F.coalesce(outside, F.lit(False))
 
-def silences_from_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """The silence after each span: every one that has ended, and those open for long enough."""
-    newest = spans.agg(F.max("ended_at")).scalar()
-    overdue = newest - F.col("ended_at") > clock.duration(gap_seconds)
-    return spans.where(F.col("resumed_at").isNotNull() | overdue).select(
-        "device_id", F.col("ended_at").alias("last_seen_at"), "resumed_at"
+
+def split_gaps(gaps: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """What is left of the devices' `gaps` between new `bursts`, where that is more than `gap_seconds`."""
+    in_gap = Window.partitionBy("device_id", "last_seen_at").orderBy("started_at")
+    since = F.coalesce(F.lag("ended_at").over(in_gap), "last_seen_at").alias("last_seen_at")
+    before = F.when(F.col("started_at").isNotNull(), F.struct(since, F.col("started_at").alias("resumed_at")))
+    rest = F.struct(F.coalesce("ended_at", "last_seen_at").alias("last_seen_at"), "resumed_at")
+    parts = F.array_compact(F.array(before, F.when(F.lead("started_at").over(in_gap).isNull(), rest)))
+    too_short = F.col("resumed_at") - F.col("last_seen_at") <= clock.duration(gap_seconds)
+    return (
+        gaps.join(spans.withColumnRenamed("device_id", "sender"), (F.col("sender") == F.col("device_id")) & falls_into_gap(), "left")
+        .withColumn("parts", parts)
+        .select("device_id", F.inline("parts"))
+        .where(~F.coalesce(too_short, F.lit(False)))
     )
 
 
+def silences_among(gaps: DataFrame, overdue_before: Column) -> DataFrame:
+    """The gaps after a device's first reading that have ended, or that began before `overdue_before`."""
+    began = F.col("last_seen_at")
+    return gaps.where(began.isNotNull() & (F.col("resumed_at").isNotNull() | (began < overdue_before)))
+
+
 def match_replies(calls: DataFrame, timeout_seconds: int) -> DataFrame:
     """Each question's earliest timely answer. A row of `calls` is an answer if it has a `reply_id`."""
     is_answer = F.col("reply_id").isNotNull()

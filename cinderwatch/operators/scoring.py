@@ -116,6 +116,7 @@ def alert_lines(confirmations: DataFrame) -> DataFrame:
     ).otherwise(F.format_string("Fire risk flagged on %s", "device_id"))
     return confirmations.withColumn("kind", F.explode(kinds)).select(
         "message_id",
+        "received_at",
         "kind",
         "device_id",
         F.when(is_confirmation, F.col("risk_level")).alias("risk_level"),

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderwatch.batch import history as upkeep
 from cinderwatch.batch.metrics import export_detection_counters
+from cinderwatch.functions import clock
 from cinderwatch.functions.risk import RiskRule
-from cinderwatch.operators import history, sensor_health, sketches
+from cinderwatch.operators import fleet, history, sensor_health, sketches
+from cinderwatch.operators.rows import stack
 from cinderwatch.plans.common import devices, messages, readings
+from cinderwatch.sources.catalog import load
 from cinderwatch.workspace import new_folder
 
 # The limits that the backfill tries: less eager on heat, more eager on smoke.
 PROPOSED_RULE = RiskRule(temperature=40, humidity=35, smoke=0.6)
 
+RETENTION_CUT_OFF = datetime(2025, 3, 5)
+
 
 def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with the topic merged in, one reading per device and second."""
@@ -34,6 +41,30 @@ def history_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.read(spark).where(F.col("old_level") != F.col("new_level"))
 
 
+def history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each reading is kept once the expired ones are archived, and which fire holds it back."""
+    paths = new_folder(spark, "live-readings"), new_folder(spark, "archive")
+    register, incidents = devices(spark, data_dir), load(spark, data_dir, "incident_reports")
+    upkeep.store_by_date(readings(spark, data_dir), paths[0])
+    tables = upkeep.archive_expired(*paths, RETENTION_CUT_OFF, register, incidents)
+    live, archive = (
+        table.read(spark).drop("reading_date").withColumn("kept_in", F.lit(name))
+        for name, table in zip(("live", "archive"), tables)
+    )
+    expired = F.col("ts") < clock.literal(RETENTION_CUT_OFF)
+    return stack(fleet.with_holding_incident(live.where(expired), register, incidents), live.where(~expired), archive)
+
+
+def device_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id that reports or is registered: silent devices, misspelt ids, and alarms without a location."""
+    return fleet.audit_register(readings(spark, data_dir), devices(spark, data_dir))
+
+
+def site_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which at most half of a location's sensors had sent a usable reading within the hour."""
+    return fleet.coverage_gaps(readings(spark, data_dir), devices(spark, data_dir))
+
+
 def hourly_device_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary table per device, after the history was loaded in three increments."""
     path = new_folder(spark, "hourly-summaries")

@@ -1,6 +1,6 @@
 """The queries of `history` in DuckDB's SQL."""
 
-from cinderwatch.plans.common_sql import FINITE, MESSAGES, RISK, seconds
+from cinderwatch.plans.common_sql import FINITE, MESSAGES, PLAUSIBLE, RISK, seconds
 
 HISTORY_MERGE = f"""
 WITH {MESSAGES},
@@ -115,3 +115,51 @@ SELECT p.hardware, p.measurement, p.reading_date, p.readings, q.readings AS prev
 FROM shares p JOIN shares q ON p.hardware IS NOT DISTINCT FROM q.hardware
     AND p.measurement = q.measurement AND p.reading_date = q.reading_date + 1
 """
+
+HISTORY_RETENTION = """
+WITH holds AS (
+    SELECT reading_id, min(incident_id) AS held_by
+    FROM sensor_readings JOIN devices USING (device_id) JOIN incident_reports USING (location)
+    WHERE kind = 'fire' AND ts < TIMESTAMP '2025-03-05' AND ts >= started_at - INTERVAL 5 MINUTE
+        AND ts <= CASE WHEN ended_at >= started_at THEN ended_at ELSE started_at + INTERVAL 1 HOUR END
+    GROUP BY reading_id)
+SELECT reading_id, device_id, ts, temperature, humidity, smoke,
+    CASE WHEN ts < TIMESTAMP '2025-03-05' AND held_by IS NULL THEN 'archive' ELSE 'live' END AS kept_in, held_by
+FROM sensor_readings LEFT JOIN holds USING (reading_id)
+"""
+
+DEVICE_REGISTER_AUDIT = f"""
+WITH ids AS (
+    SELECT device_id, translate(trim(device_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS loose,
+        device_id IN (SELECT device_id FROM devices) AS registered
+    FROM (SELECT device_id FROM sensor_readings UNION SELECT device_id FROM devices))
+SELECT device_id,
+    CASE WHEN NOT registered THEN 'unregistered' WHEN count(ts) = 0 THEN 'never_reported' ELSE 'active' END AS status,
+    location, count(ts) AS readings, count(ts) FILTER ({RISK}) AS risk_readings,
+    min(ts) AS first_seen_at, max(ts) AS last_seen_at,
+    (SELECT CASE WHEN count(*) = 1 THEN min(other.device_id) END FROM ids other
+        WHERE other.registered AND NOT ids.registered AND other.loose = ids.loose) AS likely_id
+FROM ids LEFT JOIN devices USING (device_id) LEFT JOIN sensor_readings USING (device_id)
+GROUP BY device_id, registered, loose, location
+"""
+
+SITE_COVERAGE_GAPS = f"""
+WITH period AS (SELECT min(ts) + INTERVAL 1 HOUR AS opens, max(ts) AS closes FROM sensor_readings),
+sites AS (SELECT location, count(*) AS registered FROM devices WHERE location IS NOT NULL GROUP BY location),
+usable AS (SELECT location, device_id, ts FROM sensor_readings JOIN devices USING (device_id) WHERE {PLAUSIBLE}),
+moments AS (
+    SELECT location, moment, lead(moment, 1, closes) OVER (PARTITION BY location ORDER BY moment) AS next_moment
+    FROM (SELECT location, unnest([ts, ts + INTERVAL 1 HOUR]) AS moment FROM usable
+        UNION SELECT location, opens FROM sites, period), period
+    WHERE moment >= opens AND moment < closes),
+counted AS (
+    SELECT m.location, moment, next_moment, registered, count(DISTINCT device_id) AS watching
+    FROM moments m JOIN sites USING (location)
+    LEFT JOIN usable u ON u.location = m.location AND ts <= moment AND moment < ts + INTERVAL 1 HOUR
+    GROUP BY ALL),
+numbered AS (
+    SELECT *, count_if(2 * watching > registered) OVER (PARTITION BY location ORDER BY moment) AS gap FROM counted)
+SELECT location, min(moment) AS started_at, max(next_moment) AS ended_at, registered, min(watching) AS fewest_watching,
+    sum(CASE WHEN watching = 0 THEN epoch(next_moment - moment) ELSE 0 END)::DOUBLE AS blind_seconds
+FROM numbered WHERE 2 * watching <= registered GROUP BY location, registered, gap
+"""

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-import logging
+import sqlite3
 from collections.abc import Callable
+from contextlib import closing
+from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderwatch.functions import json_values
-from cinderwatch.models import Model, stand_ins
-from cinderwatch.models.function import FunctionModel
-from cinderwatch.models.http import http_model
+from cinderwatch.models import Model
 from cinderwatch.operators import decoding, scoring, wire
 from cinderwatch.operators.decoding import READING_FIELDS
 from cinderwatch.operators.rows import stack, with_json
 from cinderwatch.plans.common import from_the_start, recorded_confirmer, recorded_scorer
 from cinderwatch.sources.catalog import table
+from cinderwatch.sources.database import DatabaseTable, table_definition
 from cinderwatch.sources.parquet_log import ParquetLog, file_topic
 from cinderwatch.streaming import live_tables, message_jobs
 from cinderwatch.workspace import new_folder
 
-# Session settings that name the live model services.
-SCORE_URL_SETTING = "spark.cinderwatch.scoreUrl"
-CONFIRM_URL_SETTING = "spark.cinderwatch.confirmUrl"
+# The rules of the trial database: finite measurements, and ids of at most 20 UTF-16 code units.
+_TRIAL_DATABASE_RULES = (
+    "CHECK (max(abs(temperature), abs(humidity), abs(smoke)) < 9e999)",
+    "CHECK (utf16_units(device_id) <= 20)",
+)
 
 
 def _raw_topic(data_dir: str) -> ParquetLog:
@@ -51,6 +55,28 @@ def _ingested(spark: SparkSession, data_dir: str) -> tuple[ParquetLog, ParquetLo
     return store, forward
 
 
+def _by_message(readings: DataFrame) -> DataFrame:
+    return readings.drop("received_at").withColumnRenamed("reading_id", "message_id")
+
+
+def _trial_database(spark: SparkSession) -> DatabaseTable:
+    """A readings table that needs no server, and has rules of its own that ingest knows nothing of."""
+    folder = urlsplit(new_folder(spark, "database"))
+    if folder.scheme not in ("", "file"):
+        raise ValueError("A SQLite file needs a shared folder that every machine has mounted.")
+    Path(folder.path).mkdir(parents=True)
+
+    def connect() -> sqlite3.Connection:
+        connection = sqlite3.connect(f"{folder.path}/readings.sqlite", timeout=600)
+        connection.create_function("utf16_units", 1, lambda text: len(text.encode("utf-16-le")) // 2)
+        return connection
+
+    with closing(connect()) as connection:
+        connection.execute(f"CREATE TABLE {table_definition('readings', *_TRIAL_DATABASE_RULES)}")
+    # SQLite takes one writer at a time.
+    return DatabaseTable(connect, "readings", placeholder="?", max_connections=4)
+
+
 def _rule_results(spark: SparkSession, data_dir: str) -> ParquetLog:
     results = _new_topic(spark, "rule-results")
     message_jobs.score_by_rule(spark, _raw_topic(data_dir), results, from_the_start(spark))
@@ -109,7 +135,21 @@ def ingest_store_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that ingest stores, each with the text that it forwarded."""
     store, forward = _ingested(spark, data_dir)
     forwarded = forward.read(spark).select("message_id", F.col("payload").alias("forwarded"))
-    return store.read(spark).withColumnRenamed("reading_id", "message_id").join(forwarded, "message_id", "left")
+    return _by_message(store.read(spark)).join(forwarded, "message_id", "left")
+
+
+def database_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ingest stored each message in a database, or why not. The database is a new SQLite file."""
+    database, forward = _trial_database(spark), _new_topic(spark, "valid-messages")
+    quarantine = _new_log(spark, "quarantine")
+    message_jobs.ingest(spark, _raw_topic(data_dir), database, forward, quarantine, from_the_start(spark))
+
+    ids = _raw_topic(data_dir).read(spark).select(F.col("message_id").alias("reading_id"))
+    stored = _by_message(database.rows_for(ids)).withColumn("outcome", F.lit("stored"))
+    outcome = F.when(F.col("reason") == decoding.DATABASE_REFUSED, "refused").otherwise("invalid")
+    set_aside = quarantine.read(spark).select("message_id", outcome.alias("outcome"), "reason")
+    forwarded = forward.read(spark).select("message_id", F.col("payload").alias("forwarded"))
+    return stack(set_aside, stored).join(forwarded, "message_id", "left")
 
 
 def stamp_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +173,7 @@ def rule_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What model scoring publishes, with the recorded replies as the model."""
-    results = _model_results(spark, data_dir, recorded_scorer(spark, data_dir))
+    results = _model_results(spark, data_dir, recorded_scorer(spark, data_dir).saved())
     verdict = ("alert_level", "model_failed", "model_prediction")
     return wire.read_results(results.read(spark)).select(
         "message_id", *READING_FIELDS, *verdict, "error", "original_data"
@@ -142,7 +182,7 @@ def model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log: one line per flagged risk and one per confirmed risk."""
-    return _alert_log(spark, data_dir, recorded_confirmer(spark, data_dir))
+    return _alert_log(spark, data_dir, recorded_confirmer(spark, data_dir).saved())
 
 
 def risk_confirmation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +193,7 @@ def risk_confirmation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every message in the one-stream flow, gathered from its four outputs."""
     logs = [_new_log(spark, name) for name in ("readings", "quarantine", "rule-results", "alerts")]
-    outputs, model = message_jobs.AlertOutputs(*logs), recorded_confirmer(spark, data_dir)
+    outputs, model = message_jobs.AlertOutputs(*logs), recorded_confirmer(spark, data_dir).saved()
     message_jobs.raise_alerts(spark, _raw_topic(data_dir), outputs, model, from_the_start(spark))
 
     readings, quarantine, results, alerts = (log.read(spark) for log in logs)
@@ -174,37 +214,9 @@ def result_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     results = live_tables.keep_results(
         spark,
         _rule_results(spark, data_dir),
-        _model_results(spark, data_dir, recorded_scorer(spark, data_dir)),
+        _model_results(spark, data_dir, recorded_scorer(spark, data_dir).saved()),
         new_folder(spark, "results"),
         _new_log(spark, "error-records"),
         from_the_start(spark),
     )
-    return results.read(spark).drop(live_tables.PARTITION)
-
-
-def _service(spark: SparkSession, setting: str) -> tuple[Model, bool]:
-    """The service that a setting names and True, or the stand-in model and False."""
-    if url := spark.conf.get(setting, None):
-        return http_model(url), True
-    logging.getLogger(__name__).warning("%s is not set; the stand-in model answers instead.", setting)
-    return FunctionModel(stand_ins.message_model), False
-
-
-def live_model_service_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live services' verdicts on the abnormal and on the flagged messages.
-
-    The settings `spark.cinderwatch.scoreUrl` and `spark.cinderwatch.confirmUrl` name the services.
-    Where one is unset this is a dry run against the stand-in model, and `is_live` is false.
-    """
-    scorer, scorer_is_live = _service(spark, SCORE_URL_SETTING)
-    confirmer, confirmer_is_live = _service(spark, CONFIRM_URL_SETTING)
-    scored = (
-        wire.read_results(_model_results(spark, data_dir, scorer).read(spark))
-        .where(F.col("error").isNull() | (F.col("error") == scoring.BAD_MODEL_REPLY))
-        .select("message_id", "device_id", F.col("alert_level").alias("risk_level"), "model_failed", "error")
-    )
-    confirmed = _confirmations(_alert_log(spark, data_dir, confirmer))
-    return stack(
-        scored.select(F.lit("score").alias("service"), F.lit(scorer_is_live).alias("is_live"), "*"),
-        confirmed.select(F.lit("confirm").alias("service"), F.lit(confirmer_is_live).alias("is_live"), "*"),
-    )
+    return results.read(spark)

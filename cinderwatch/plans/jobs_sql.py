@@ -14,7 +14,7 @@ FROM documents
 
 SINK_TABLE_APPEND = f"""
 WITH {MESSAGES}
-SELECT message_id AS reading_id, device_id, ts, temperature, humidity, smoke
+SELECT message_id AS reading_id, device_id, ts, temperature, humidity, smoke, received_at
 FROM validated WHERE reason IS NULL
 """
 
@@ -28,6 +28,20 @@ SELECT message_id, device_id, ts, temperature, humidity, smoke, payload AS forwa
 FROM validated WHERE reason IS NULL
 """
 
+DATABASE_INGEST_JOB = rf"""
+WITH {MESSAGES},
+offered AS (
+    SELECT *, isfinite(temperature) AND isfinite(humidity) AND isfinite(smoke)
+        AND length(regexp_replace(device_id, '[\x{{10000}}-\x{{10FFFF}}]', '..', 'g')) <= 20 AS taken
+    FROM validated WHERE reason IS NULL)
+SELECT message_id, 'invalid' AS outcome, reason FROM validated WHERE reason IS NOT NULL
+UNION ALL BY NAME
+SELECT message_id, 'refused' AS outcome, 'database_refused' AS reason FROM offered WHERE NOT taken
+UNION ALL BY NAME
+SELECT message_id, 'stored' AS outcome, device_id, ts, temperature, humidity, smoke, payload AS forwarded
+FROM offered WHERE taken
+"""
+
 RULE_SCORING_JOB = f"WITH {RESULTS} SELECT * FROM rule_results"
 
 MODEL_SCORING_JOB = f"WITH {RESULTS} SELECT * FROM model_results"
@@ -42,7 +56,8 @@ entries AS (
     SELECT message_id, 'confirmed', device_id, risk_level,
         'Fire risk confirmed on ' || coalesce(device_id, 'null') || ', level ' || coalesce(risk_level, 'null')
     FROM confirmations WHERE confirmed)
-SELECT * REPLACE (regexp_replace(line, '[\r\n]', ' ', 'g') AS line) FROM entries
+SELECT message_id, received_at, kind, device_id, risk_level, regexp_replace(line, '[\r\n]', ' ', 'g') AS line
+FROM entries JOIN sensor_messages USING (message_id)
 """
 
 RISK_CONFIRMATION_JOB = f"WITH {RESULTS} SELECT * FROM confirmations"

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinderwatch.functions.clock import DAY
 from cinderwatch.plans.common import devices, from_the_start
 from cinderwatch.sources.catalog import table
 from cinderwatch.sources.parquet_log import ParquetLog, file_topic
 from cinderwatch.streaming import live_tables, ordered_jobs
-from cinderwatch.streaming.live_tables import PARTITION
 from cinderwatch.workspace import new_folder
 
 
@@ -44,30 +42,26 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_location_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk counts per location in ten-minute windows that slide by five minutes."""
     source, path = table(data_dir, "sensor_readings"), new_folder(spark, "location-windows")
-    windows = live_tables.keep_location_windows(
-        spark, source, devices(spark, data_dir), path, from_the_start(spark), period_seconds=DAY
-    )
-    return windows.read(spark).drop(PARTITION)
+    windows = live_tables.keep_location_windows(spark, source, devices(spark, data_dir), path, from_the_start(spark))
+    return windows.read(spark)
 
 
 def stream_risk_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's alarm sessions, which end after ten quiet minutes."""
     source, path = table(data_dir, "sensor_readings"), new_folder(spark, "risk-sessions")
-    sessions = live_tables.keep_risk_sessions(
-        spark, source, devices(spark, data_dir), path, from_the_start(spark), period_seconds=DAY
-    )
-    return sessions.read(spark).drop(PARTITION)
+    sessions = live_tables.keep_risk_sessions(spark, source, devices(spark, data_dir), path, from_the_start(spark))
+    return sessions.read(spark)
 
 
 def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of more than two hours, and when the device came back."""
     source, path = table(data_dir, "sensor_readings"), new_folder(spark, "silences")
-    silences = live_tables.keep_silences(spark, source, path, from_the_start(spark), period_seconds=DAY)
-    return silences.read(spark).drop(PARTITION)
+    silences = live_tables.keep_silences(spark, source, path, from_the_start(spark))
+    return silences.read(spark)
 
 
 def stream_reply_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the scoring model answered each abnormal message within two minutes."""
     sources = table(data_dir, "sensor_messages"), table(data_dir, "model_replies")
     path = new_folder(spark, "reply-outcomes")
-    return live_tables.keep_reply_outcomes(spark, *sources, path, from_the_start(spark)).read(spark).drop(PARTITION)
+    return live_tables.keep_reply_outcomes(spark, *sources, path, from_the_start(spark)).read(spark)

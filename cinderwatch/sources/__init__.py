@@ -1,4 +1,4 @@
-"""Where data comes from and goes to: Parquet tables and logs, Kafka, JDBC and image folders."""
+"""Where data comes from and goes to: Parquet tables and logs, Kafka, databases and image folders."""
 
 from __future__ import annotations
 
@@ -18,6 +18,10 @@ class Delivery:
     writer: str
     number: int
 
+    @property
+    def name(self) -> str:
+        return f"{self.writer}-{self.number:012d}"
+
 
 class Source(Protocol):
     def read_stream(self, spark: SparkSession) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cinderwatch.sources import MESSAGE_SCHEMA
+from cinderwatch.sources.keyed_log import KeyedLog
 from cinderwatch.sources.parquet_log import ParquetLog
+from cinderwatch.sources.published_table import PublishedTable
 
 SCHEMAS = {
     "sensor_readings": (
@@ -33,11 +36,22 @@ SCHEMAS = {
     "broker_attributes": "instance string, ts timestamp_ntz, raw_name string, value double",
 }
 
+# Ingest also stores when each reading arrived. A history from elsewhere reads as null there.
+STORED_READINGS = f"{SCHEMAS['sensor_readings']}, received_at timestamp_ntz"
+
 
 def table(data_dir: str, name: str) -> ParquetLog:
     """A table with its declared schema, ready to be read whole or as a stream."""
     return ParquetLog(f"{data_dir.rstrip('/')}/{name}.parquet", SCHEMAS[name])
 
 
+def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The current rows of whatever a job has written at `path`, or of any other Parquet data."""
+    for written in (PublishedTable(path), KeyedLog(path)):
+        if written.exists(spark):
+            return written.read(spark).select(StructType.fromDDL(schema).names if schema else "*")
+    return ParquetLog(path, schema).read(spark)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return table(data_dir, name).read(spark)
+    return read_table(spark, table(data_dir, name).path, SCHEMAS[name])

@@ -41,6 +41,8 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, which must still be free."""
+        if "/" in name:
+            self._files.mkdirs(self._locate(name).getParent())
         if self.exists(name) or not self._files.rename(self._locate(draft), self._locate(name)):
             raise OSError(f"Could not publish {self.path}/{name}; is another job writing there?")
 

@@ -1,50 +1,82 @@
-"""A relational table as a sink, for sites that keep their readings in a database."""
+"""The readings table in a relational database, reached through Spark's JDBC connector."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinderwatch.sources import Delivery
+from cinderwatch.operators.rows import value_ranges
+from cinderwatch.sources.database import COLUMNS, KEY, ROW_FAULTS, ReadingsDatabase, table_definition
+from cinderwatch.workspace import cut_lineage
 
-# Keys that agree above this many bits are looked up as one range, so there are at most 65,536 ranges.
-_RANGE_BITS = 48
+# The SQLSTATE class of a statement that names an unknown table.
+_UNKNOWN_OBJECT = "42"
+
+
+def _sql_state(spark: SparkSession, error: Py4JJavaError) -> str:
+    """The SQLSTATE of the innermost database error behind a failed Spark call; empty if there is none."""
+    state, cause = "", error.java_exception
+    while cause is not None:
+        if is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+            state = cause.getSQLState() or state
+        cause = cause.getCause()
+    return state
 
 
 @dataclass(frozen=True)
-class JdbcTable:
-    """Creates the table if it is absent and inserts only rows whose integer `key` it lacks.
+class JdbcTable(ReadingsDatabase):
+    """`properties` are Spark's JDBC options, such as `user`, `password` and `batchsize`.
 
-    Give the table a primary key on `key`: it makes the lookup an index scan, and turns a task that
-    commits twice into a failed batch, which the retry then completes. `properties` are Spark's JDBC
-    options, such as `user` and `batchsize`.
+    Spark's writer fails as a whole, so each refused row is found by halving, with a Spark job per
+    step. Where refusals are more than rare, `DatabaseTable` is the better choice.
     """
 
     url: str
     name: str
-    key: str
     max_connections: int = 16
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def append(self, rows: DataFrame, delivery: Delivery) -> None:
-        self._insert(rows.limit(0))
-        ranges = (
-            rows.groupBy(F.shiftright(self.key, _RANGE_BITS))
-            .agg(F.min(self.key).alias("low"), F.max(self.key).alias("high"))
-            .collect()
-        )
-        if not ranges:
-            return
-        predicates = [f'"{self.key}" BETWEEN {keys.low} AND {keys.high}' for keys in ranges]
-        present = rows.sparkSession.read.jdbc(
-            self.url, self.name, predicates=predicates, properties=dict(self.properties)
-        )
-        present_keys = present.select(self.key).coalesce(self.max_connections)
-        self._insert(rows.join(present_keys, self.key, "left_anti"))
-
-    def _insert(self, rows: DataFrame) -> None:
-        writer = rows.write.option("numPartitions", self.max_connections)
-        writer.jdbc(self.url, self.name, mode="append", properties=dict(self.properties))
+    def store(self, readings: DataFrame) -> DataFrame:
+        self._create_if_absent(readings.sparkSession)
+        rows = readings.select(*COLUMNS)
+        return (rows.limit(0) if self._insert(rows) else cut_lineage(self._absent(rows))).select(KEY)
+
+    def _create_if_absent(self, spark: SparkSession) -> None:
+        """Spark's own CREATE TABLE can state neither a key nor constraints."""
+        try:
+            spark.read.jdbc(self.url, self.name, properties=dict(self.properties))
+        except Py4JJavaError as error:
+            if not _sql_state(spark, error).startswith(_UNKNOWN_OBJECT):
+                raise
+            java = spark.sparkContext._jvm.java
+            properties = java.util.Properties()
+            properties.update(self.properties)
+            with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+                connection.createStatement().executeUpdate(f"CREATE TABLE {table_definition(self.name)}")
+
+    def _absent(self, rows: DataFrame) -> DataFrame:
+        predicates = [f"{KEY} BETWEEN {low} AND {high}" for low, high in value_ranges(rows, KEY, KEY)] or ["0 = 1"]
+        present = rows.sparkSession.read.jdbc(self.url, self.name, predicates=predicates, properties=dict(self.properties))
+        return rows.join(present.select(KEY).coalesce(self.max_connections), KEY, "left_anti")
+
+    def _insert(self, rows: DataFrame) -> bool:
+        """Insert all that the database takes, and tell whether that was everything."""
+        writer = self._absent(rows).write.option("numPartitions", self.max_connections)
+        try:
+            writer.jdbc(self.url, self.name, mode="append", properties=dict(self.properties))
+            return True
+        except Py4JJavaError as error:
+            if not _sql_state(rows.sparkSession, error).startswith(ROW_FAULTS):
+                raise
+        low, high = rows.agg(F.min(KEY), F.max(KEY)).first()
+        if low < high:
+            lower_half = F.col(KEY) <= (low + high) // 2
+            self._insert(rows.where(lower_half))
+            self._insert(rows.where(~lower_half))
+        return False

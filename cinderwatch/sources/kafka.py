@@ -8,21 +8,21 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinderwatch.operators.rows import OFFSET_BITS
 from cinderwatch.sources import Delivery
 
-# A position packs the partition number above an offset of this many bits.
-_OFFSET_BITS = 48
 _ID_HEADER = "message_id"
 
 
 def records_to_messages(records: DataFrame) -> DataFrame:
     """Kafka records as messages. One that a job passed on keeps its id; others take their position.
 
-    `received_at` is the broker's time in the session's time zone, which should be the devices' zone.
+    Ids rise only within a partition, so the order of arrival is that of `received_at`.
+    That is the broker's time in the session's time zone, which should be the devices' zone.
     """
     id_headers = F.filter("headers", lambda header: header["key"] == _ID_HEADER)
     passed_on = F.get(id_headers, 0)["value"].cast("string").try_cast("long")
-    position = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
+    position = F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset")
     return records.select(
         F.coalesce(passed_on, position).alias("message_id"),
         F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
@@ -46,7 +46,7 @@ class KafkaTopic:
 
     servers: str
     name: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format("kafka").options(

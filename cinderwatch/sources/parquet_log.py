@@ -4,38 +4,60 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinderwatch.sources import MESSAGE_SCHEMA, Delivery
 from cinderwatch.sources.folders import Folder
 
+_DELIVERY = "delivery="
+_DAY = "delivery_date="
+# Where a delivery without rows goes.
+_NO_DAY = "1970-01-01"
+
 
 @dataclass(frozen=True)
 class ParquetLog:
     """One folder per delivery. A folder appears whole or not at all, and is never written twice.
 
     Any Parquet file or folder can be read through this class. `schema` is needed for streaming,
-    and `files_per_batch` limits how much of a backlog one micro-batch takes. Leave it unset for a job
-    that depends on the order of arrival, because it may cut through a delivery.
+    and `files_per_batch` limits how much of a backlog one micro-batch takes. It may cut through a
+    delivery, so the jobs that depend on the order of arrival refuse it.
+
+    With `dated_by`, deliveries are grouped in one folder per `delivery_date`: the date of their
+    latest value in that column. Readers can then skip whole days, and a site can archive them.
     """
 
     path: str
     schema: str | None = None
     files_per_batch: int | None = None
+    dated_by: str | None = None
 
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
-        folder = Folder(rows.sparkSession, self.path)
-        name = f"delivery={delivery.writer}-{delivery.number:012d}"
+        folder, name = Folder(rows.sparkSession, self.path), f"{_DELIVERY}{delivery.name}"
+        if self.dated_by:
+            day = rows.agg(F.max(self.dated_by).cast("date").cast("string")).first()[0]
+            name = f"{_DAY}{day or _NO_DAY}/{name}"
         if folder.exists(name):
             return
         draft = f"_draft-{uuid.uuid4().hex}"
         rows.write.parquet(f"{folder.path}/{draft}")
         folder.publish(draft, name)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(self.schema) if self.schema else spark.read
-        return reader.parquet(self.path, recursiveFileLookup=True)
+    def deliveries(self, spark: SparkSession) -> list[ParquetLog]:
+        """Each delivery of an undated log as a table of its own, in the order of their names."""
+        names = sorted(name for name in Folder(spark, self.path).names_in("") if name.startswith(_DELIVERY))
+        return [ParquetLog(f"{self.path}/{name}", self.schema) for name in names]
+
+    def read(self, spark: SparkSession, since: date | None = None) -> DataFrame:
+        """All rows or, from a dated log, those of the days from `since` on; other days are not even listed."""
+        reader, paths = spark.read.schema(self.schema) if self.schema else spark.read, [self.path]
+        if since:
+            days = (name for name in Folder(spark, self.path).names_in("") if name.startswith(_DAY))
+            paths = [f"{self.path}/{name}" for name in days if name >= f"{_DAY}{since}"]
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         if self.schema is None:

@@ -1,91 +1,59 @@
 """Stream jobs that keep a queryable table up to date. Order and batching of the input don't matter.
 
 Readings can be hours late and must still count, so there is no watermark. Each job keeps mergeable
-summaries in a partitioned state table, rewrites only the partitions that a batch can affect, and
-derives the same partitions of its result from them. `period_seconds` sets the partition size and
-must stay the same across restarts. Each job returns its result table.
+summaries in a state table, reopens only the rows that border on a batch, and appends those that
+change. So a batch costs what it holds, however old its readings and however long the history. The
+result is written before the state, which lets a restart complete it. Each job returns its result table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinderwatch.functions import ColumnOrName, clock
+from cinderwatch.functions import clock
 from cinderwatch.functions.risk import DEFAULT_GATE, DEFAULT_RULE, AbnormalGate, RiskRule
 from cinderwatch.models import OK
 from cinderwatch.models.recorded import SCORE_ENDPOINT
 from cinderwatch.operators import decoding, incremental, wire
-from cinderwatch.operators.rows import spread, stack
+from cinderwatch.operators.rows import broadcast_if_few, overlapping, spread, stack, value_ranges
 from cinderwatch.sources import Delivery, Sink, Source
-from cinderwatch.sources.versioned_table import VersionedTable, changes_win
-from cinderwatch.streaming.runner import RunOptions, run_stream
+from cinderwatch.sources.keyed_log import KeyedLog
+from cinderwatch.streaming.runner import RunOptions, first_deliveries, run_stream, run_with_state
 from cinderwatch.workspace import cached, cut_lineage
 
-PARTITION = "part"
-
-# The partition of rows whose time is not known yet; it sorts after all others.
-_OPEN = 2**62
-# Consecutive message ids share a partition, and the number of partitions stays fixed.
-_IDS_PER_BLOCK_BITS = 24
-_ID_PARTITIONS = 1024
-
 
-def _in_period(rows: DataFrame, time: ColumnOrName, period_seconds: int) -> DataFrame:
-    return rows.withColumn(PARTITION, F.coalesce(clock.step_at_or_before(time, period_seconds), F.lit(_OPEN)))
+def _daily_reach(spans: DataFrame, key: str, margin_seconds: int) -> DataFrame:
+    """Per `sender` and day, the times that new spans can affect. A bad clock thus reaches only its own day."""
+    margin = clock.duration(margin_seconds)
+    return spans.groupBy(F.col(key).alias("sender"), F.col("started_at").cast("date").alias("day")).agg(
+        (F.min("started_at") - margin).alias("earliest"), (F.max("ended_at") + margin).alias("latest")
+    )
 
 
-def _id_block() -> Column:
-    return F.pmod(F.shiftright("message_id", _IDS_PER_BLOCK_BITS), F.lit(_ID_PARTITIONS)).alias(PARTITION)
-
-
-def _refresh(
-    spark: SparkSession,
-    result: VersionedTable,
-    state: VersionedTable,
-    derive: Callable[[DataFrame], DataFrame],
-    delivery: Delivery,
-) -> None:
-    changed = state.last_changed(spark)
-    result.replace(derive(state.read(spark, changed)), changed, delivery)
-
-
-def _rework_from(
-    state: VersionedTable,
-    new_spans: DataFrame,
-    first_period: Column,
-    combine: Callable[[DataFrame], DataFrame],
-    delivery: Delivery,
-) -> None:
-    """Combine `new_spans` with all state from the least `first_period` among them on."""
-    spark = new_spans.sparkSession
-    if state.has_applied(spark, delivery):
-        return
-    spans, reopened = cut_lineage(new_spans), []
-    if state.exists(spark) and (earliest := spans.agg(F.min(first_period)).first()[0]) is not None:
-        reopened = [period for period in state.partitions(spark) if int(period) >= earliest]
-        spans = stack(spans, state.read(spark, reopened))
-    state.replace(combine(spans), reopened, delivery)
+def _within_reach(rows: DataFrame, key: str, low: str, high: str, reach: DataFrame) -> DataFrame:
+    """The rows whose time from `low` to `high` meets a `_daily_reach` of their key. A null end is open."""
+    apart = F.coalesce((F.col(low) > F.col("latest")) | (F.col(high) < F.col("earliest")), F.lit(False))
+    nearby = overlapping(rows, low, high, value_ranges(reach, "earliest", "latest"))
+    return nearby.join(broadcast_if_few(reach), (F.col(key) == F.col("sender")) & ~apart, "semi")
 
 
 def keep_device_states(
     spark: SparkSession, source: Source, path: str, options: RunOptions, rule: RiskRule = DEFAULT_RULE
-) -> VersionedTable:
+) -> KeyedLog:
     """One row per device with its newest reading and alert level.
 
     This state has one small row per device and merges before the shuffle, so Spark's own streaming
     aggregation holds it.
     """
-    table = VersionedTable(path)
+    table = KeyedLog(path, ["device_id"])
 
     def handle(changed: DataFrame, delivery: Delivery) -> None:
         if table.has_applied(spark, delivery):
             # Spark saves its own state only for a batch that has been computed.
             changed.count()
         else:
-            table.upsert(changed, changes_win(["device_id"]), delivery)
+            table.upsert(changed, delivery)
 
     run_stream(lambda: incremental.device_states(source.read_stream(spark), rule), handle, options, "update")
     return table
@@ -99,21 +67,19 @@ def keep_location_windows(
     options: RunOptions,
     slide_seconds: int = 5 * clock.MINUTE,
     slides_per_window: int = 2,
-    period_seconds: int = clock.HOUR,
     rule: RiskRule = DEFAULT_RULE,
-) -> VersionedTable:
+) -> KeyedLog:
     """Sliding-window risk counts per location, which late readings correct."""
-    state, result = options.state_table(PARTITION), VersionedTable(path, PARTITION)
-
-    def by_period(rows: DataFrame) -> DataFrame:
-        return _in_period(rows, "window_start", period_seconds)
+    window = ["window_start", "location"]
+    state, result = options.state_table(*window, "risk_device"), KeyedLog(path, window)
 
     def handle(readings: DataFrame, delivery: Delivery) -> None:
-        parts = incremental.window_parts(readings, devices, slide_seconds, slides_per_window, rule)
-        state.upsert(by_period(parts), lambda *both: by_period(incremental.combine_window_parts(*both)), delivery)
-        _refresh(spark, result, state, lambda kept: by_period(incremental.windows_from_parts(kept)), delivery)
+        with cached(incremental.window_parts(readings, devices, slide_seconds, slides_per_window, rule)) as new:
+            parts = cut_lineage(incremental.combine_window_parts(new, state.rows_for(new, *window)))
+        result.upsert(incremental.windows_from_parts(parts), delivery)
+        state.upsert(parts, delivery)
 
-    run_stream(lambda: source.read_stream(spark), handle, options)
+    run_with_state(lambda: source.read_stream(spark), state, handle, options)
     return result
 
 
@@ -124,57 +90,75 @@ def keep_risk_sessions(
     path: str,
     options: RunOptions,
     quiet_seconds: int = 10 * clock.MINUTE,
-    period_seconds: int = clock.HOUR,
     rule: RiskRule = DEFAULT_RULE,
-) -> VersionedTable:
-    """Each location's alarm sessions. A late reading may unite two, whose rows are then gone.
+) -> KeyedLog:
+    """Each location's alarm sessions. A late reading may unite two, whose rows are then gone."""
+    state = options.state_table("ended_at", "started_at", "location", "device_id")
+    result = KeyedLog(path, ["started_at", "location"])
 
-    Sessions are stored by their end, so those that ended well before a batch's oldest reading stay untouched.
-    """
-    state, result = options.state_table(PARTITION), VersionedTable(path, PARTITION)
+    def handle(readings: DataFrame, delivery: Delivery) -> None:
+        spans = cut_lineage(incremental.risk_bursts(readings, devices, quiet_seconds, rule))
+        before = spans.limit(0)
+        if state.exists(spark):
+            reach = _daily_reach(spans, "location", quiet_seconds)
+            before = cut_lineage(
+                state.read(spark, lambda rows: _within_reach(rows, "location", "started_at", "ended_at", reach))
+            )
+        with cached(incremental.session_members(stack(spans, before), quiet_seconds)) as after:
+            result.revise(*map(incremental.sessions_from_members, (before, after)), delivery)
+            state.revise(before, after, delivery)
+
+    run_with_state(lambda: source.read_stream(spark), state, handle, options)
+    return result
 
-    def members(spans: DataFrame) -> DataFrame:
-        return _in_period(incremental.session_members(spans, quiet_seconds), "ended_at", period_seconds)
 
-    def sessions(kept: DataFrame) -> DataFrame:
-        return _in_period(incremental.sessions_from_members(kept), "last_risk_at", period_seconds)
+def _newest(rows: DataFrame, time: str) -> Column:
+    return F.lit(rows.agg(F.max(time).cast("string")).first()[0]).cast("timestamp_ntz")
 
-    def handle(readings: DataFrame, delivery: Delivery) -> None:
-        spans = incremental.risk_bursts(readings, devices, quiet_seconds, rule)
-        reach = F.col("started_at") - clock.duration(quiet_seconds)
-        _rework_from(state, spans, clock.step_at_or_before(reach, period_seconds), members, delivery)
-        _refresh(spark, result, state, sessions, delivery)
 
-    run_stream(lambda: source.read_stream(spark), handle, options)
-    return result
+def _gaps_to_reopen(gaps: DataFrame, spans: DataFrame, falling_due: Column) -> DataFrame:
+    """The gaps that new spans may split, the open ones of their devices, and the open ones that fall due."""
+    is_open = F.col("resumed_at").isNull()
+    senders = broadcast_if_few(spans.select("device_id").distinct())
+    return stack(
+        _within_reach(gaps.where(~is_open), "device_id", "last_seen_at", "resumed_at", _daily_reach(spans, "device_id", 0)),
+        gaps.where(is_open & ~falling_due).join(senders, "device_id", "semi"),
+        gaps.where(is_open & falling_due & F.col("device_id").isNotNull()),
+    )
 
 
 def keep_silences(
-    spark: SparkSession,
-    source: Source,
-    path: str,
-    options: RunOptions,
-    silent_seconds: int = 2 * clock.HOUR,
-    period_seconds: int = clock.HOUR,
-) -> VersionedTable:
+    spark: SparkSession, source: Source, path: str, options: RunOptions, silent_seconds: int = 2 * clock.HOUR
+) -> KeyedLog:
     """The silences of each device, listed as soon as the stream's own time shows them.
 
-    Silences are stored by their end, so those that ended before a batch's oldest reading stay untouched.
+    The state holds each device's gaps, those before its first and after its last reading included,
+    since a reading can only ever split one. A row without a device holds the stream's time.
     """
-    state, result = options.state_table(PARTITION), VersionedTable(path, PARTITION)
-
-    def active(spans: DataFrame) -> DataFrame:
-        return _in_period(incremental.active_spans(spans, silent_seconds), "resumed_at", period_seconds)
-
-    def silences(kept: DataFrame) -> DataFrame:
-        return _in_period(incremental.silences_from_spans(kept, silent_seconds), "resumed_at", period_seconds)
+    state = options.state_table("last_seen_at", "resumed_at", "device_id")
+    result = KeyedLog(path, ["last_seen_at", "device_id"])
+    limit = clock.duration(silent_seconds)
 
     def handle(readings: DataFrame, delivery: Delivery) -> None:
-        spans = incremental.bursts(readings, silent_seconds)
-        _rework_from(state, spans, clock.step_at_or_before("started_at", period_seconds), active, delivery)
-        _refresh(spark, result, state, silences, delivery)
-
-    run_stream(lambda: source.read_stream(spark).select("device_id", "ts"), handle, options)
+        spans = cut_lineage(incremental.bursts(readings, silent_seconds))
+        unseen = incremental.endless_gaps(spans)
+        before = old_clock = unseen.limit(0)
+        then = now = _newest(spans, "ended_at")
+        if state.exists(spark):
+            old_clock = state.read(spark, lambda rows: rows.where(F.col("device_id").isNull()))
+            then = _newest(old_clock, "last_seen_at")
+            now = F.greatest(then, now)
+            falling_due = F.col("last_seen_at").between(then - limit, now - limit)
+            before = cut_lineage(state.read(spark, lambda rows: _gaps_to_reopen(rows, spans, falling_due)))
+
+        gaps = stack(before, unseen.join(before, "device_id", "anti"))
+        with cached(incremental.split_gaps(gaps, spans, silent_seconds)) as after:
+            reported = incremental.silences_among(before, then - limit)
+            result.revise(reported, incremental.silences_among(after, now - limit), delivery)
+            new_clock = spark.range(1, numPartitions=1).select(now.alias("last_seen_at"))
+            state.revise(stack(before, old_clock), stack(after, new_clock), delivery)
+
+    run_with_state(lambda: source.read_stream(spark).select("device_id", "ts"), state, handle, options)
     return result
 
 
@@ -186,39 +170,39 @@ def keep_reply_outcomes(
     options: RunOptions,
     timeout_seconds: int = 2 * clock.MINUTE,
     gate: AbnormalGate = DEFAULT_GATE,
-) -> VersionedTable:
+) -> KeyedLog:
     """Each abnormal message with the scoring model's timely answer, whichever stream runs ahead.
 
     A message shows as timed out for as long as no timely answer has been read.
     """
-    state, result = options.state_table(PARTITION), VersionedTable(path, PARTITION)
+    state, result = options.state_table("message_id", "reply_id"), KeyedLog(path, ["message_id"])
 
     def open_both() -> DataFrame:
         is_answer = (F.col("endpoint") == SCORE_ENDPOINT) & (F.col("status") == OK)
         answers = replies.read_stream(spark).where(is_answer).select("message_id", "reply_id", "replied_at")
         return stack(messages.read_stream(spark), answers)
 
-    def outcomes(calls: DataFrame) -> DataFrame:
-        return incremental.match_replies(calls, timeout_seconds).select("*", _id_block())
-
     def handle(batch: DataFrame, delivery: Delivery) -> None:
-        calls = (
+        new = cut_lineage(
             decoding.decode(spread(batch))
             .where(F.col("reply_id").isNotNull() | (F.col("error").isNull() & gate.holds()))
-            .select("message_id", "received_at", "reply_id", "replied_at", _id_block())
+            .select("message_id", "received_at", "reply_id", "replied_at")
         )
-        state.upsert(calls, stack, delivery)
-        _refresh(spark, result, state, outcomes, delivery)
+        # A message or reply that is delivered again counts from its first arrival.
+        first_times = (F.min(name).alias(name) for name in ("received_at", "replied_at"))
+        with cached(stack(new, state.rows_for(new, "message_id")).groupBy(*state.keys).agg(*first_times)) as calls:
+            result.upsert(incremental.match_replies(calls, timeout_seconds), delivery)
+            state.upsert(calls, delivery)
 
-    run_stream(open_both, handle, options)
+    run_with_state(open_both, state, handle, options)
     return result
 
 
 def _combine_results(*results: DataFrame) -> DataFrame:
     """One row per message. Each column comes from one stream only, so any non-null value is the value."""
     rows = stack(*results)
-    values = [name for name in rows.columns if name not in ("message_id", PARTITION)]
-    return rows.groupBy("message_id", PARTITION).agg(*(F.max(name).alias(name) for name in values))
+    values = [name for name in rows.columns if name != "message_id"]
+    return rows.groupBy("message_id").agg(*(F.max(name).alias(name) for name in values))
 
 
 def keep_results(
@@ -228,9 +212,12 @@ def keep_results(
     path: str,
     errors: Sink,
     options: RunOptions,
-) -> VersionedTable:
-    """One row per message with its rule result and model result, however often either is delivered."""
-    table = VersionedTable(path, PARTITION)
+) -> KeyedLog:
+    """One row per message with its rule result and model result, however often either is delivered.
+
+    Each job's error record about a message goes to `errors`, once.
+    """
+    table, reported = KeyedLog(path, ["message_id"]), options.state_table("message_id", "job")
 
     def open_both() -> DataFrame:
         return stack(
@@ -252,15 +239,16 @@ def keep_results(
             by_model.alias("has_model_result"),
             F.when(by_model, F.col("alert_level")).alias("model_level"),
             "model_failed",
-            _id_block(),
             "job",
             failure.alias("failure"),
         )
         with cached(results):
             failed = F.col("failure").isNotNull()
-            errors.append(results.where(failed).select("message_id", "job", "failure.*"), delivery)
-            changes = _combine_results(results.where(~failed).drop("job", "failure"))
-            table.upsert(changes, _combine_results, delivery)
+            changes = results.where(~failed).drop("job", "failure")
+            table.upsert(_combine_results(changes, table.rows_for(changes)), delivery)
+            failures = results.where(failed).select("message_id", "job", "failure.*")
+            with first_deliveries(failures, reported, delivery) as new_failures:
+                errors.append(new_failures, delivery)
 
-    run_stream(open_both, handle, options)
+    run_with_state(open_both, reported, handle, options)
     return table

@@ -4,8 +4,9 @@
                                     `-> [valid] -> rule scoring  -> [rule results]  -> confirm -> alerts
                                                `-> model scoring -> [model results] -> result store
 
-They keep no state but their position. Every output of a batch is written under the batch's
-delivery, so a restart completes what is missing and repeats nothing.
+Every output of a batch is written under the batch's delivery, so a restart completes what is missing
+and repeats nothing. A broker can still deliver a message twice, so the jobs that raise alerts or
+fill a database also remember the ids that they have handled.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from cinderwatch.models import Model
 from cinderwatch.operators import decoding, scoring, wire
 from cinderwatch.operators.rows import spread
 from cinderwatch.sources import Delivery, Sink, Source
-from cinderwatch.streaming.runner import RunOptions, run_stream
+from cinderwatch.sources.database import ReadingsDatabase
+from cinderwatch.streaming.runner import RunOptions, first_deliveries, run_stream, run_with_state
 from cinderwatch.workspace import cached
 
 
@@ -58,18 +60,40 @@ def stamp_uploads(
     run_stream(lambda: source.read_stream(spark), handle, options)
 
 
+def _store(validated: DataFrame, table: Sink | ReadingsDatabase, quarantine: Sink, delivery: Delivery) -> DataFrame:
+    """Store the valid messages, quarantine the others and any that the table refuses, and return those stored."""
+    if isinstance(table, ReadingsDatabase):
+        validated = decoding.with_refusals(validated, table.store(decoding.to_readings(validated)))
+    else:
+        table.append(decoding.to_readings(validated), delivery)
+    quarantine.append(decoding.to_quarantine(validated), delivery)
+    return decoding.accepted(validated)
+
+
 def ingest(
-    spark: SparkSession, source: Source, table: Sink, forward: Sink, quarantine: Sink, options: RunOptions
+    spark: SparkSession,
+    source: Source,
+    table: Sink | ReadingsDatabase,
+    forward: Sink,
+    quarantine: Sink,
+    options: RunOptions,
+    drop_repeats: bool = False,
 ) -> None:
-    """Store valid messages as readings, and only then forward their text unchanged."""
+    """Store valid messages as readings, and only then forward their text unchanged.
+
+    `drop_repeats` ignores a message id that has come before, at the price of a shuffle. Set it if
+    another job fills the source through a broker. With a database as the table it always holds.
+    """
+    seen = options.state_table("message_id")
+    drop_repeats = drop_repeats or isinstance(table, ReadingsDatabase)
 
     def handle(messages: DataFrame, delivery: Delivery) -> None:
-        with cached(decoding.validate(spread(messages))) as validated:
-            table.append(decoding.to_readings(validated), delivery)
-            quarantine.append(decoding.to_quarantine(validated), delivery)
-            forward.append(wire.to_messages(decoding.accepted(validated), F.col("payload")), delivery)
+        validated = decoding.validate(spread(messages))
+        with first_deliveries(validated, seen, delivery) if drop_repeats else cached(validated) as new:
+            stored = _store(new, table, quarantine, delivery)
+            forward.append(wire.to_messages(stored, F.col("payload")), delivery)
 
-    run_stream(lambda: source.read_stream(spark), handle, options)
+    run_with_state(lambda: source.read_stream(spark), seen, handle, options)
 
 
 def score_by_rule(
@@ -117,21 +141,25 @@ def score_by_saved_model(
 def confirm_risks(
     spark: SparkSession, source: Source, alert_log: Sink, quarantine: Sink, model: Model, options: RunOptions
 ) -> None:
-    """Log every flagged rule result, and log it again as confirmed if a second model agrees."""
+    """Log every flagged rule result, and log it again as confirmed if a second model agrees.
+
+    A result that is delivered again, in the same batch or a later one, causes no line and no model call.
+    """
+    seen = options.state_table("message_id")
 
     def handle(messages: DataFrame, delivery: Delivery) -> None:
-        results = wire.read_results(spread(messages))
-        with cached(results.where(F.col("is_fire_risk") | F.col("reason").isNotNull())) as notable:
-            confirmations = scoring.confirm_risks(notable, model, F.col("payload"))
-            alert_log.append(scoring.alert_lines(confirmations), delivery)
-            quarantine.append(decoding.to_quarantine(notable), delivery)
+        notable = wire.read_results(spread(messages)).where(F.col("is_fire_risk") | F.col("reason").isNotNull())
+        notable = notable.select(*messages.columns, "device_id", "is_fire_risk", "reason")
+        with first_deliveries(notable, seen, delivery) as new:
+            alert_log.append(scoring.alert_lines(scoring.confirm_risks(new, model, F.col("payload"))), delivery)
+            quarantine.append(decoding.to_quarantine(new), delivery)
 
-    run_stream(lambda: source.read_stream(spark), handle, options)
+    run_with_state(lambda: source.read_stream(spark), seen, handle, options)
 
 
 @dataclass(frozen=True)
 class AlertOutputs:
-    readings: Sink
+    readings: Sink | ReadingsDatabase
     quarantine: Sink
     results: Sink
     alert_log: Sink
@@ -147,17 +175,16 @@ def raise_alerts(
 ) -> None:
     """Ingest, rule scoring and confirmation as one stream that parses each message once.
 
-    Readings are written first, so every alert has a stored reading at all times.
+    Readings are written first, so every alert has a stored reading at all times. No message alerts twice.
     """
+    seen = options.state_table("message_id")
 
     def handle(messages: DataFrame, delivery: Delivery) -> None:
         with cached(decoding.validate(spread(messages))) as validated:
-            outputs.readings.append(decoding.to_readings(validated), delivery)
-            outputs.quarantine.append(decoding.to_quarantine(validated), delivery)
-            results = scoring.score_by_rule(decoding.accepted(validated), rule)
+            results = scoring.score_by_rule(_store(validated, outputs.readings, outputs.quarantine, delivery), rule)
             text = wire.rule_result_text()
             outputs.results.append(wire.to_messages(results, text), delivery)
-            confirmations = scoring.confirm_risks(results, model, text)
-            outputs.alert_log.append(scoring.alert_lines(confirmations), delivery)
+            with first_deliveries(scoring.select_risks(results), seen, delivery) as risks:
+                outputs.alert_log.append(scoring.alert_lines(scoring.confirm_risks(risks, model, text)), delivery)
 
-    run_stream(lambda: source.read_stream(spark), handle, options)
+    run_with_state(lambda: source.read_stream(spark), seen, handle, options)

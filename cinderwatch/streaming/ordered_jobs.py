@@ -1,43 +1,48 @@
 """Stream jobs whose verdict on a row depends on the rows that arrived before it.
 
-Rows within a batch may come in any order, but batches must follow the order of arrival.
+Rows within a batch may come in any order, but batches must follow the order of arrival. That of
+readings is `arrival_order`: ids alone do not tell it, as they rise only within a topic's partition.
 
 State lives in a table rather than in Spark's state store, where one task would process all rows of
-a hot key. A batch writes its outputs first and its state last. If it is run again, it therefore
-either finds the old state and completes the outputs, or finds its own state and has nothing to do.
+a hot key. A batch writes only the state of its own keys, and does so after its outputs. If it is run
+again, it either finds the old state and completes the outputs, or finds its own and has nothing to do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderwatch.functions import clock
-from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
+from cinderwatch.functions.risk import DEFAULT_RULE, MEASUREMENTS, RiskRule
 from cinderwatch.operators import incremental
 from cinderwatch.operators.rows import stack
 from cinderwatch.sources import Delivery, Sink, Source
-from cinderwatch.sources.versioned_table import VersionedTable
-from cinderwatch.streaming.runner import RunOptions, run_stream
+from cinderwatch.sources.keyed_log import KeyedLog
+from cinderwatch.streaming.runner import RunOptions, run_with_state
 from cinderwatch.workspace import cached
 
 
-def _run_with_state(
-    open_stream: Callable[[], DataFrame],
-    state: VersionedTable,
+ARRIVAL_ORDER = ("received_at", "reading_id")
+
+
+def _run_in_order(
+    spark: SparkSession,
+    source: Source,
+    state: KeyedLog,
     handle: Callable[[DataFrame, Delivery], None],
     options: RunOptions,
 ) -> None:
-    """Call `handle` with each batch that `state` has not seen, together with the state's rows."""
+    if getattr(source, "files_per_batch", None):
+        raise ValueError("This job needs whole deliveries in their order, which files_per_batch may cut through.")
+    run_with_state(lambda: source.read_stream(spark), state, handle, options)
 
-    def handle_new(batch: DataFrame, delivery: Delivery) -> None:
-        spark = batch.sparkSession
-        if not state.has_applied(spark, delivery):
-            handle(stack(batch, state.read(spark)) if state.exists(spark) else batch, delivery)
 
-    run_stream(open_stream, handle_new, options)
+def _known_columns(readings: DataFrame, arrival_order: Sequence[str]) -> list[str]:
+    """A history that was not written by ingest has no `received_at`, and its ids tell the order."""
+    return [name for name in arrival_order if name != "received_at" or name in readings.columns]
 
 
 def drop_resends(
@@ -48,13 +53,15 @@ def drop_resends(
     within_seconds: int = 10 * clock.MINUTE,
 ) -> None:
     """Pass messages on unless the same payload arrived at most `within_seconds` earlier."""
-    state = options.state_table()
+    state = options.state_table("payload")
 
-    def handle(messages: DataFrame, delivery: Delivery) -> None:
+    def handle(batch: DataFrame, delivery: Delivery) -> None:
+        recent = state.read(spark) if state.exists(spark) else batch.limit(0)
+        messages = stack(batch, recent)
         destination.append(incremental.drop_resends(messages, within_seconds), delivery)
-        state.replace(incremental.recent_payloads(messages, within_seconds), delivery=delivery)
+        state.revise(recent, incremental.recent_payloads(messages, within_seconds), delivery)
 
-    _run_with_state(lambda: source.read_stream(spark), state, handle, options)
+    _run_in_order(spark, source, state, handle, options)
 
 
 def divert_late_readings(
@@ -65,21 +72,23 @@ def divert_late_readings(
     options: RunOptions,
     late_seconds: int = 10 * clock.MINUTE,
     rule: RiskRule = DEFAULT_RULE,
+    arrival_order: Sequence[str] = ARRIVAL_ORDER,
 ) -> None:
     """Split readings by whether they are more than `late_seconds` behind their device's newest."""
-    state = options.state_table()
+    state = options.state_table("device_id")
 
-    def handle(readings: DataFrame, delivery: Delivery) -> None:
-        _, compared = incremental.with_newest_before(readings)
+    def handle(batch: DataFrame, delivery: Delivery) -> None:
+        readings = stack(batch, state.rows_for(batch))
+        compared = incremental.with_newest_before(readings, _known_columns(batch, arrival_order))
         behind = F.col("newest_before") - F.col("ts") > clock.duration(late_seconds)
         is_late = F.coalesce(behind, F.lit(False))
         with cached(compared.where(F.col("reading_id").isNotNull())) as arrived:
             timely.append(arrived.where(~is_late).select(*readings.columns), delivery)
             details = ("newest_before", rule.holds().alias("is_fire_risk"))
             late.append(arrived.where(is_late).select(*readings.columns, *details), delivery)
-        state.replace(readings.groupBy("device_id").agg(F.max("ts").alias("ts")), delivery=delivery)
+        state.upsert(readings.groupBy("device_id").agg(F.max("ts").alias("ts")), delivery)
 
-    _run_with_state(lambda: source.read_stream(spark), state, handle, options)
+    _run_in_order(spark, source, state, handle, options)
 
 
 def debounce_alarms(
@@ -89,28 +98,21 @@ def debounce_alarms(
     options: RunOptions,
     streak_length: int = 3,
     rule: RiskRule = DEFAULT_RULE,
+    arrival_order: Sequence[str] = ARRIVAL_ORDER,
 ) -> None:
     """Log each device's alarm as raised or cleared after `streak_length` readings in a row."""
-    state = options.state_table()
-
-    def open_flags() -> DataFrame:
-        return source.read_stream(spark).select(
-            "reading_id",
-            "device_id",
-            "ts",
-            rule.holds().alias("is_risk"),
-            F.lit(None).cast("long").alias("streak"),
-            F.lit(None).cast("boolean").alias("raised"),
-            F.lit(None).cast("long").alias("alarm_no"),
-        )
-
-    def handle(flags: DataFrame, delivery: Delivery) -> None:
-        with cached(incremental.with_alarm_state(flags, streak_length)) as rows:
+    state = options.state_table("device_id")
+    carried = {"streak": "long", "raised": "boolean", "alarm_no": "long"}
+
+    def handle(batch: DataFrame, delivery: Delivery) -> None:
+        flags = batch.withColumn("is_risk", rule.holds()).drop(*MEASUREMENTS)
+        flags = flags.withColumns({name: F.lit(None).cast(data_type) for name, data_type in carried.items()})
+        flags, order = stack(flags, state.rows_for(flags)), _known_columns(batch, arrival_order)
+        with cached(incremental.with_alarm_state(flags, streak_length, order)) as rows:
             transition = F.when(F.col("raised"), "raised").otherwise("cleared").alias("transition")
             changes = rows.where("changed").select("reading_id", "device_id", "ts", transition, "alarm_no")
             alert_log.append(changes, delivery)
-            kept = ("ts", "is_risk", "streak", "raised", "alarm_no")
-            newest = rows.groupBy("device_id").agg(*(F.max_by(name, "ts").alias(name) for name in kept))
-            state.replace(newest, delivery=delivery)
+            newest = (F.max_by(name, "ts").alias(name) for name in ("ts", "is_risk", *carried))
+            state.upsert(rows.groupBy("device_id").agg(*newest), delivery)
 
-    _run_with_state(open_flags, state, handle, options)
+    _run_in_order(spark, source, state, handle, options)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from cinderwatch.sources import Delivery
-from cinderwatch.sources.versioned_table import VersionedTable
+from cinderwatch.sources.keyed_log import KeyedLog
+from cinderwatch.workspace import cached
 
 _log = logging.getLogger(__name__)
 
@@ -29,9 +31,9 @@ class RunOptions:
     attempts: int = 10
     retry_wait_seconds: float = 5.0
 
-    def state_table(self, partition_by: str | None = None) -> VersionedTable:
+    def state_table(self, *keys: str) -> KeyedLog:
         """A table for the job's own state. It lies in the checkpoint, as neither is of use alone."""
-        return VersionedTable(f"{self.checkpoint}/job_state", partition_by)
+        return KeyedLog(f"{self.checkpoint}/job_state", keys)
 
 
 def run_stream(
@@ -64,3 +66,27 @@ def run_stream(
                 raise
             _log.warning("Attempt %d of %d failed.", failures, options.attempts, exc_info=True)
             time.sleep(options.retry_wait_seconds)
+
+
+def run_with_state(
+    open_stream: Callable[[], DataFrame],
+    state: KeyedLog,
+    handle: Callable[[DataFrame, Delivery], None],
+    options: RunOptions,
+) -> None:
+    """Like `run_stream`, for a handler that changes `state` as its last step: a batch found there is done."""
+
+    def handle_new(batch: DataFrame, delivery: Delivery) -> None:
+        if not state.has_applied(batch.sparkSession, delivery):
+            handle(batch, delivery)
+
+    run_stream(open_stream, handle_new, options)
+
+
+@contextmanager
+def first_deliveries(rows: DataFrame, seen: KeyedLog, delivery: Delivery) -> Iterator[DataFrame]:
+    """One row for each key that `seen` lacks. The keys are added to it once the `with` block has succeeded."""
+    with cached(rows.dropDuplicates(seen.keys)) as unique:
+        new = unique.join(seen.rows_for(unique).select(*seen.keys), seen.keys, "anti")
+        yield new
+        seen.upsert(new.select(*seen.keys), delivery)

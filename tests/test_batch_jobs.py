@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinderwatch import dashboards
@@ -9,25 +10,62 @@ from cinderwatch.batch import history, images, metrics
 from cinderwatch.batch.messages import replay_repaired
 from cinderwatch.functions.clock import DAY
 from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
-from cinderwatch.models.detectors import recorded_detector
+from cinderwatch.models.detectors import function_detector, recorded_detector
 from cinderwatch.operators import history as history_operators
 from cinderwatch.operators import sketches
 from cinderwatch.operators.panels import Panel, Shows
 from cinderwatch.operators.relabel import Rule
-from cinderwatch.plans import history_sql
-from cinderwatch.plans.common import messages, readings
+from cinderwatch.plans import history_sql, scoring
+from cinderwatch.plans.common import devices, messages, readings
+from cinderwatch.sources.catalog import load
+from cinderwatch.sources.folders import Folder
 from cinderwatch.sources.parquet_log import file_topic
-from cinderwatch.sources.versioned_table import VersionedTable
+from cinderwatch.sources.published_table import PublishedTable
 from tests.awkward_tables import at, frame
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
-def test_a_second_compaction_replaces_the_first(spark, awkward_data, tmp_path):
-    history.compact(frame(spark, "sensor_readings", [(1, "gone", at(9 * DAY), 0.0, 0.0, 0.0)]), str(tmp_path))
-    table = history.compact(readings(spark, awkward_data), str(tmp_path))
-    assert_matches_sql(table.read(spark), awkward_data, history_sql.HISTORY_COMPACTION)
-    folders = {path.split("/")[-2] for path in table.read(spark).inputFiles()}
-    assert folders == {"reading_date=2025-03-08", "reading_date=2025-03-09"}
+@pytest.fixture
+def stop_after_commit(monkeypatch):
+    """Arms one stop of the job, right after a write to the given folder has been decided."""
+    publish, armed = Folder.publish, []
+
+    def publish_then_stop(folder, draft, name):
+        publish(folder, draft, name)
+        if armed and folder.path.endswith(armed[0]):
+            raise OSError(f"stopped in {armed.pop()}")
+
+    monkeypatch.setattr(Folder, "publish", publish_then_stop)
+    return armed.append
+
+
+def test_a_second_compaction_replaces_the_first_and_any_reader_sees_it(spark, awkward_data, tmp_path, capsys):
+    path = tmp_path / "sensor_readings.parquet"
+    history.compact(frame(spark, "sensor_readings", [(n, "gone", at(n * DAY), 0.0, 0.0, 0.0) for n in (0, 9)]), str(path))
+    table = history.compact(readings(spark, awkward_data), str(path))
+    for rows in (table.read(spark), spark.read.parquet(table.path)):
+        assert_matches_sql(rows, awkward_data, history_sql.HISTORY_COMPACTION)
+    assert scoring.risk_flag(spark, str(tmp_path)).count() == table.read(spark).count()
+    assert {folder.name for folder in path.glob("[!_.]*")} == {"reading_date=2025-03-08", "reading_date=2025-03-09"}
+    table.read(spark).where("reading_date = '2025-03-09'").explain("formatted")
+    assert "PartitionFilters: [isnotnull(reading_date" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("stops_in", ["archive", "live"])
+def test_archiving_survives_a_stop_and_keeps_earlier_runs(spark, awkward_data, tmp_path, stop_after_commit, stops_in):
+    paths, cut_off = (f"{tmp_path}/live", f"{tmp_path}/archive"), at(DAY // 4)
+    context = devices(spark, awkward_data), load(spark, awkward_data, "incident_reports")
+    history.store_by_date(readings(spark, awkward_data), paths[0])
+    history.archive_expired(*paths, at(DAY // 24), *context)
+    stop_after_commit(stops_in)
+    with pytest.raises(OSError, match="stopped"):
+        history.archive_expired(*paths, cut_off, *context)
+
+    statement = history_sql.HISTORY_RETENTION.replace("2025-03-05", str(cut_off))
+    for name, table in zip(("live", "archive"), history.archive_expired(*paths, cut_off, *context)):
+        expected = f"SELECT * EXCLUDE (kept_in, held_by) FROM ({statement}) WHERE kept_in = '{name}'"
+        assert_matches_sql(table.read(spark).drop("reading_date"), awkward_data, expected)
+        assert not table.read(spark).where(f"ts < TIMESTAMP_NTZ '{cut_off}'").isEmpty()
 
 
 def test_a_second_backfill_replaces_the_first(spark, awkward_data, tmp_path):
@@ -46,10 +84,13 @@ def test_merging_the_same_messages_again_alters_no_measurement(spark, awkward_da
     assert_same_rows(merge(), merge())
 
 
-def test_repeated_and_overlapping_increments_count_once(spark, awkward_data, tmp_path):
+def test_increments_count_once_in_any_order_and_after_a_stop(spark, awkward_data, tmp_path, stop_after_commit):
     stored = readings(spark, awkward_data)
     middle = stored.agg(F.percentile_approx("reading_id", 0.5)).first()[0]
     first_half = stored.where(F.col("reading_id") <= middle)
+    stop_after_commit("loads")
+    with pytest.raises(OSError, match="stopped"):
+        history.load_hourly_summaries(stored.where(F.col("reading_id") % 3 == 0), str(tmp_path))
     for increment in (first_half, first_half, stored, first_half):
         table = history.load_hourly_summaries(increment, str(tmp_path))
     assert_same_rows(table.read(spark), history_operators.summarise_hours(stored))
@@ -80,6 +121,7 @@ def test_redoing_a_date_leaves_the_other_dates_alone(spark, tmp_path):
     store({0: 1.0, 1: 1.0, 2: 1.0})
     redone = store({0: 2.0, 1: 2.0}, [date(2025, 3, 8), date(2025, 3, 10)])
     assert_same_rows(redone, [(at(0), 2.0), (at(DAY), 1.0)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select(redone.columns), redone)
 
 
 def test_a_refresh_follows_now_range_and_step(spark, tmp_path):
@@ -127,6 +169,31 @@ def test_detection_reports_unanswered_frames_and_adds_no_repeats(spark, tmp_path
         found = images.detect(frames, recorded_detector(replies), classes, *paths)
     assert rows_of(found.read(spark).select("line")) == [("fire: 87.3% at [10.0,20.5-64.2,90.0]",)]
     assert_same_rows(
-        VersionedTable(paths[1]).read(spark).select("frame_id", "problem"),
+        PublishedTable(paths[1]).read(spark).select("frame_id", "problem"),
         [(2, "failed_call"), (3, "unreadable_reply"), (5, "no_reply")],
     )
+
+
+def test_another_run_asks_only_about_new_and_unanswered_frames(spark, tmp_path, stop_after_commit):
+    asked, classes = spark.sparkContext.accumulator(0), frame(spark, "detection_classes", [("0", "fire")])
+
+    def calls_for(count, failing=b"", min_score=0.25):
+        def find_boxes(content):
+            asked.add(1)
+            if content in failing:
+                raise TimeoutError
+            return [[0, 0, 1, 1, 0.5, 0]]
+
+        frames = frame(spark, "camera_frames", [(n or None, "cam", None, at(n), bytes([n])) for n in range(count)])
+        before, paths = asked.value, (f"{tmp_path}/boxes", f"{tmp_path}/problems")
+        found = images.detect(frames, function_detector(find_boxes), classes, *paths, min_score, frames_per_step=5)
+        return asked.value - before, found.read(spark).count()
+
+    stop_after_commit("answers")
+    with pytest.raises(OSError, match="stopped"):
+        calls_for(10)
+    assert asked.value == 5
+    assert calls_for(10, failing=bytes([8])) == (5, 9)
+    assert calls_for(12) == (3, 12)
+    assert calls_for(12, min_score=0.6) == (0, 0)
+    assert calls_for(12, min_score=0.1) == (12, 12)

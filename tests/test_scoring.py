@@ -17,7 +17,6 @@ from cinderwatch.models.function import FunctionModel
 from cinderwatch.models.http import HttpEndpoint
 from cinderwatch.models.recorded import RecordedModel
 from cinderwatch.operators import decoding, detections, scoring, wire
-from cinderwatch.plans import jobs
 from cinderwatch.plans import scoring as queries
 from tests.awkward_tables import frame
 from tests.compare import assert_same_rows, rows_of
@@ -172,20 +171,3 @@ def test_a_detector_service_gets_the_picture_and_the_threshold(spark):
     frames = frame(spark, "frame_id bigint, content binary", [(1, bytes(300))])
     seen = detections.with_boxes(service_detector(FunctionModel(service))(frames, 0.4), 0.4)
     assert rows_of(detections.one_row_per_box(seen).select("xmax", "score", "cls")) == [(400.0, 0.4, 1)]
-
-
-def test_live_scoring_calls_the_named_service_and_marks_a_dry_run(spark, awkward_data, monkeypatch):
-    def service_at(url):
-        return FunctionModel(lambda request: (200, json.dumps({"risk_level": url})))
-
-    monkeypatch.setattr(jobs, "http_model", service_at)
-    session, url = spark.newSession(), "http://model.invalid/score"
-    session.conf.set(jobs.SCORE_URL_SETTING, url)
-    verdicts = jobs.live_model_service_scoring(session, awkward_data)
-
-    expected = [("score", True, row.message_id, url) for row in queries.model_score(spark, awkward_data).collect()]
-    for risk in queries.select_risks(spark, awkward_data).collect():
-        mild_level = None if risk.humidity > 70 else "MEDIUM"
-        level = "CRITICAL" if risk.temperature > 60 and risk.smoke > 0.8 else mild_level
-        expected.append(("confirm", False, risk.message_id, level))
-    assert_same_rows(verdicts.select("service", "is_live", "message_id", "risk_level"), expected)

@@ -1,19 +1,29 @@
 """Sources, sinks and the shared workspace."""
 
 import hashlib
+import sqlite3
+from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from cinderwatch import workspace
+from cinderwatch.functions.clock import DAY
 from cinderwatch.sources import Delivery, kafka
+from cinderwatch.sources.catalog import STORED_READINGS, read_table
+from cinderwatch.sources.database import DatabaseTable
+from cinderwatch.sources.folders import Folder
 from cinderwatch.sources.images import read_images
 from cinderwatch.sources.jdbc import JdbcTable
-from cinderwatch.sources.parquet_log import ParquetLog
-from cinderwatch.sources.versioned_table import VersionedTable, changes_win
+from cinderwatch.sources.keyed_log import KeyedLog
+from cinderwatch.sources.parquet_log import ParquetLog, file_topic
+from cinderwatch.sources.published_table import PublishedTable
+from cinderwatch.streaming import message_jobs
 from tests.awkward_tables import at, frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -36,46 +46,86 @@ def test_a_log_takes_each_delivery_once_and_whole(spark, tmp_path):
     assert spark.read.parquet(log.path).count() == 6
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = VersionedTable(str(tmp_path), "part")
-    table.replace(frame(spark, SCHEMA, [(1, 1, "a"), (2, 2, "b"), (None, 2, "c"), (5, 2, "d")]))
-    untouched = table.read(spark, ["1"]).inputFiles()
-    table.upsert(frame(spark, SCHEMA, [(2, 2, "B"), (None, 2, "C"), (3, 3, "e")]), changes_win(["id"]))
+def test_a_dated_log_has_one_folder_per_day(spark, tmp_path):
+    log = ParquetLog(str(tmp_path), dated_by="received_at")
+    for number, days in [(0, [0]), (1, [0, 1]), (1, [0, 1]), (2, [1])]:
+        log.append(frame(spark, "sensor_messages", [(number, at(day * DAY), "") for day in days]), Delivery("job", number))
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == [f"delivery_date=2025-03-0{day}" for day in (8, 9)]
+    assert [log.read(spark, since).count() for since in (None, date(2025, 3, 9))] == [4, 3]
+
 
-    assert_same_rows(table.read(spark), [(1, 1, "a"), (2, 2, "B"), (None, 2, "C"), (5, 2, "d"), (3, 3, "e")])
-    assert table.read(spark, ["1"]).inputFiles() == untouched
-    assert table.last_changed(spark) == {"2", "3"}
+def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+    table = PublishedTable(str(tmp_path), "part").replace(frame(spark, SCHEMA, [(1, 1, "a"), (2, 2, "b")]))
+    untouched = set(tmp_path.glob("part=1/*"))
+    table.upsert(frame(spark, SCHEMA, [(4, 2, "c"), (3, 3, "d")]), lambda current, changes: current.union(changes))
+    assert_same_rows(table.read(spark), [(1, 1, "a"), (2, 2, "b"), (4, 2, "c"), (3, 3, "d")])
+    assert set(tmp_path.glob("part=1/*")) == untouched
 
 
 def test_a_repeated_or_failed_write_changes_nothing(spark, tmp_path):
-    table, rows = VersionedTable(str(tmp_path)), frame(spark, SCHEMA, [(1, 1, "a"), (2, 2, "b")])
+    table, rows = PublishedTable(str(tmp_path)), frame(spark, SCHEMA, [(1, 1, "a"), (2, 2, "b")])
     for _ in range(2):
         table.upsert(rows, lambda current, changes: current.union(changes), Delivery("job", 4))
     with pytest.raises(PySparkException):
         table.replace(failing_midway(rows))
-    assert_same_rows(VersionedTable(str(tmp_path)).read(spark), rows)
+    assert_same_rows(spark.read.parquet(table.path), rows)
+
+
+def test_a_stop_at_any_step_of_a_swap_loses_nothing(spark, tmp_path, monkeypatch):
+    table, publish = PublishedTable(str(tmp_path), "part"), Folder.publish
+    table.replace(frame(spark, SCHEMA, [(1, 1, "dropped"), (2, 2, "old")]))
+    rows = frame(spark, SCHEMA, [(2, 2, "new"), (3, 3, "added")])
+
+    def publish_then_stop(folder, draft, name):
+        publish(folder, draft, name)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(Folder, "publish", publish_then_stop)
+    for attempt in count():
+        with pytest.raises(OSError, match="stopped"):
+            table.replace(rows)
+        if not (tmp_path / "_swap").exists():
+            break
+        with pytest.raises(OSError, match="half replaced"):
+            read_table(spark, table.path)
+    assert attempt > 4
+    assert_same_rows(read_table(spark, table.path), rows)
 
 
 def test_a_partition_can_be_emptied(spark, tmp_path):
-    table, rows = VersionedTable(str(tmp_path), "part"), frame(spark, SCHEMA, [(1, 1, "a")])
+    table, rows = PublishedTable(str(tmp_path), "part"), frame(spark, SCHEMA, [(1, 1, "a")])
     table.replace(rows)
     table.replace(rows.limit(0), ["1"])
     assert table.read(spark).dtypes == rows.dtypes
     assert table.read(spark).isEmpty()
 
 
-def test_a_table_removes_only_what_it_wrote_itself(spark, tmp_path):
+def test_a_table_deletes_nothing_and_takes_over_no_foreign_folder(spark, tmp_path):
     rows = frame(spark, SCHEMA, [(1, 1, "a")])
-    (tmp_path / "notes.txt").write_text("someone else's")
-    VersionedTable(str(tmp_path)).replace(rows)
+    table = PublishedTable(str(tmp_path / "table")).replace(rows)
+    earlier_files = {file.name for file in tmp_path.rglob("*.parquet")}
+    table.replace(rows)
+    assert earlier_files == {file.name for file in tmp_path.glob("table/_replaced/**/*.parquet")}
+    with pytest.raises(FileExistsError):
+        PublishedTable(str(tmp_path)).replace(rows)
+
+
+def test_a_keyed_log_stays_right_and_small_while_it_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cinderwatch.sources.keyed_log._FOLD_EVERY", 2)
+    first_run, log = (KeyedLog(str(tmp_path), ["id"]) for _ in range(2))
+    first_run.upsert(frame(spark, SCHEMA, [(0, 0, "moving"), (None, 0, "old"), (-1, 0, "still")]), Delivery("job", 0))
     earlier_files = set(tmp_path.rglob("*"))
+    for number in range(1, 9):
+        before, after = (frame(spark, SCHEMA, [(key, 0, "moving")]) for key in (number - 1, number))
+        log.revise(before, after, Delivery("job", number))
+    for text in ("new", "a repeat of the delivery"):
+        log.upsert(frame(spark, SCHEMA, [(None, 1, text)]), Delivery("job", 9))
 
-    table = VersionedTable(str(tmp_path))
-    for _ in range(4):
-        table.replace(rows)
-    assert earlier_files <= set(tmp_path.rglob("*"))
-    # The earlier run's folder stays, and so does the version that a reader may still be using.
-    assert len(table.unused_folders(spark)) == 2
+    assert_same_rows(read_table(spark, log.path), [(8, 0, "moving"), (None, 1, "new"), (-1, 0, "still")])
+    wanted = frame(spark, "id bigint", [(None,), (7,), (8,)])
+    assert_same_rows(log.rows_for(wanted), [(8, 0, "moving"), (None, 1, "new")])
+    assert len({Path(file).parent for file in log.read(spark).inputFiles()}) == 2
+    assert earlier_files <= set(tmp_path.rglob("*")) and len([*tmp_path.glob("changes=*")]) == 4
 
 
 def test_an_image_folder_gives_its_non_empty_jpg_files(spark, tmp_path):
@@ -103,15 +153,72 @@ def test_a_kafka_message_keeps_its_id_when_it_is_passed_on(spark):
     assert rows_of(second.select("message_id", "payload")) == [(3 * 2**48 + 5, "ü")]
 
 
-def test_a_jdbc_table_is_created_and_takes_each_key_once(spark, tmp_path):
-    # Derby ships with Spark and runs inside the test's own process.
+@pytest.fixture
+def derby(spark, tmp_path):
+    """Derby ships with Spark and runs inside the test's own process. It refuses NaN."""
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = "jdbc:derby:memory:readings;create=true"
-    table = JdbcTable(url, "readings", "reading_id", max_connections=2)
-    readings = [(reading_id, "a", at(0), 20.0, 50.0, 0.1) for reading_id in (1, 2, 2**50, 3)]
-    for number, batch in enumerate([[], readings[:3], readings[1:]]):
-        table.append(frame(spark, "sensor_readings", batch), Delivery("job", number))
-    assert_same_rows(spark.read.jdbc(url, "readings", properties={"preferTimestampNTZ": "true"}), readings)
+    return JdbcTable(f"jdbc:derby:memory:{tmp_path.name};create=true", "readings", 2, {"preferTimestampNTZ": "true"})
+
+
+@pytest.fixture
+def ingest_into(spark, tmp_path, options):
+    """Ingests one batch of payloads by their ids, and returns all ids forwarded and all reasons for quarantine."""
+    source, forward, numbers = file_topic(f"{tmp_path}/raw"), file_topic(f"{tmp_path}/valid"), count()
+    quarantine = ParquetLog(f"{tmp_path}/quarantine")
+
+    def ingest(table, payloads):
+        rows = [(message_id, at(0), payload) for message_id, payload in payloads]
+        source.append(frame(spark, "sensor_messages", rows), Delivery("test", next(numbers)))
+        message_jobs.ingest(spark, source, table, forward, quarantine, options)
+        reasons = sorted(rows_of(quarantine.read(spark).select("message_id", "reason")))
+        return sorted(row.message_id for row in forward.read(spark).collect()), reasons
+
+    return ingest
+
+
+def test_a_jdbc_table_is_created_with_its_constraints_and_takes_each_key_once(spark, derby):
+    readings = [(reading_id, "a", at(0), 20.0, 50.0, 0.1, at(1)) for reading_id in (1, 2, 2**50, 3)]
+    for batch in ([], readings[:3], readings[1:]):
+        assert derby.store(frame(spark, STORED_READINGS, batch)).isEmpty()
+    unfit = [(4, None, *readings[0][2:]), (5, "x" * 21, *readings[0][2:])]
+    assert_same_rows(derby.store(frame(spark, STORED_READINGS, unfit)), [(4,), (5,)])
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        frame(spark, STORED_READINGS, readings[:1]).write.jdbc(derby.url, derby.name, "append")
+    assert_same_rows(spark.read.jdbc(derby.url, derby.name, properties=derby.properties), readings)
+
+
+def test_a_row_that_a_jdbc_database_refuses_costs_only_that_row(spark, derby, ingest_into):
+    outcome = ingest_into(derby, [(1, "{}"), (2, '{"smoke": "nan"}'), (3, "{}"), (4, "{")])
+    assert outcome == ([1, 3], [(2, "database_refused"), (4, "malformed_json")])
+    assert_same_rows(spark.read.jdbc(derby.url, derby.name).select("reading_id"), [(1,), (3,)])
+
+
+def test_an_outage_quarantines_nothing_and_repeats_change_nothing(spark, tmp_path, ingest_into):
+    file = f"file:{tmp_path}/readings.sqlite"
+    table, unwritable = (
+        DatabaseTable(lambda mode=mode: sqlite3.connect(f"{file}?mode={mode}", timeout=60, uri=True), "readings", "?", 2)
+        for mode in ("rwc", "ro")
+    )
+    assert ingest_into(table, [(1, "{}")]) == ([1], [])
+    with table.connect() as connection:
+        rule = "WHEN new.device_id = 'banned' BEGIN SELECT RAISE(ABORT, 'banned'); END"
+        connection.execute(f"CREATE TRIGGER own_rule BEFORE INSERT ON readings {rule}")
+
+    batch = [(1, "{}"), (2, '{"device_id": "banned"}'), (3, '{"smoke": 0.1}'), (3, '{"smoke": 0.1}')]
+    with pytest.raises(StreamingQueryException, match="readonly"):
+        ingest_into(unwritable, batch)
+    assert ingest_into(table, batch) == ([1, 3], [(2, "database_refused")])
+    stored = table.rows_for(spark.range(5).toDF("reading_id"))
+    assert_same_rows(stored, [(n, "unknown", at(0), 0.0, 0.0, smoke, at(0)) for n, smoke in ((1, 0.0), (3, 0.1))])
+
+
+def test_scratch_tables_are_gone_afterwards(spark):
+    with workspace.Scratch(spark) as scratch:
+        first, second = scratch.save(spark.range(2)), scratch.extend(scratch.save(spark.range(1)), spark.range(2))
+        files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (first, second)]
+        scratch.discard(first)
+        assert second.count() == 3 and [file.exists() for file in files] == [False, True]
+    assert not files[1].parent.parent.exists()
 
 
 def test_the_workspace_is_the_folder_that_the_session_names(spark):

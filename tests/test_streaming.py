@@ -1,22 +1,25 @@
 """The stream jobs with input that comes in several batches, with stops in between and failures inside."""
 
 from dataclasses import replace
+from datetime import datetime
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cinderwatch.functions.clock import HOUR
+from cinderwatch.batch.history import load_hourly_summaries
+from cinderwatch.functions.clock import DAY, HOUR
+from cinderwatch.models.function import FunctionModel
 from cinderwatch.operators import wire
 from cinderwatch.plans import jobs_sql, live_sql, messages_sql, scoring
 from cinderwatch.plans.common import devices, recorded_confirmer
-from cinderwatch.sources import Delivery
-from cinderwatch.sources.catalog import SCHEMAS, load, table
+from cinderwatch.sources import Delivery, kafka
+from cinderwatch.sources.catalog import SCHEMAS, STORED_READINGS, load, read_table, table
 from cinderwatch.sources.folders import Folder
 from cinderwatch.sources.parquet_log import ParquetLog, file_topic
 from cinderwatch.streaming import live_tables, message_jobs, ordered_jobs
-from cinderwatch.streaming.live_tables import PARTITION
 from cinderwatch.streaming.runner import RunOptions, run_stream
 from tests.awkward_tables import at, frame
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -62,7 +65,7 @@ def flaky(options, monkeypatch):
 
     def publish_then_crash(folder, draft, name):
         publish(folder, draft, name)
-        if "/feed-" not in folder.path and name.endswith(("-000000000001", "/000000000002.json")):
+        if "/feed-" not in folder.path and name.endswith("-000000000001"):
             raise OSError("crash")
 
     monkeypatch.setattr(Folder, "publish", publish_then_crash)
@@ -148,9 +151,9 @@ def test_the_result_store_ignores_order_and_repeats(spark, awkward_data, logs, f
         feeds[job].add(rows_of(published[job]))
         sources = feeds["rule"].source, feeds["model"].source
         results = live_tables.keep_results(spark, *sources, str(tmp_path / "table"), errors, flaky)
-    assert_matches_sql(results.read(spark).drop(PARTITION), awkward_data, jobs_sql.RESULT_STORE_UPSERT)
+    assert_matches_sql(results.read(spark), awkward_data, jobs_sql.RESULT_STORE_UPSERT)
     rule_errors = errors.read(spark).where("job = 'rule'").drop("job").toDF("message_id", "error", "original_data")
-    assert_matches_sql(rule_errors.distinct(), awkward_data, messages_sql.ERROR_RECORDS)
+    assert_matches_sql(rule_errors, awkward_data, messages_sql.ERROR_RECORDS)
 
 
 def test_resends(spark, awkward_data, messages, logs, flaky, split_hot_keys):
@@ -193,13 +196,13 @@ def test_device_states(spark, awkward_data, readings, flaky, tmp_path):
 def test_tables_per_location(spark, awkward_data, readings, flaky, tmp_path, job, sql):
     for source in readings.in_pieces(awkward_data):
         result = job(spark, source, devices(spark, awkward_data), str(tmp_path / "table"), flaky)
-    assert_matches_sql(result.read(spark).drop(PARTITION), awkward_data, sql)
+    assert_matches_sql(result.read(spark), awkward_data, sql)
 
 
 def test_silences(spark, awkward_data, readings, flaky, tmp_path):
     for source in readings.in_pieces(awkward_data):
         silences = live_tables.keep_silences(spark, source, str(tmp_path / "table"), flaky)
-    assert_matches_sql(silences.read(spark).drop(PARTITION), awkward_data, live_sql.STREAM_SILENT_DEVICES)
+    assert_matches_sql(silences.read(spark), awkward_data, live_sql.STREAM_SILENT_DEVICES)
 
 
 @pytest.mark.parametrize("ahead", ["sensor_messages", "model_replies"])
@@ -209,7 +212,7 @@ def test_reply_outcomes_whichever_stream_runs_ahead(spark, awkward_data, flaky,
     feeds.pop(ahead).add(rows_of(load(spark, awkward_data, ahead)))
     for _ in feeds.popitem()[1].in_pieces(awkward_data, 2):
         outcomes = live_tables.keep_reply_outcomes(spark, *sources, str(tmp_path / "table"), flaky)
-    assert_matches_sql(outcomes.read(spark).drop(PARTITION), awkward_data, live_sql.STREAM_REPLY_TIMEOUTS)
+    assert_matches_sql(outcomes.read(spark), awkward_data, live_sql.STREAM_REPLY_TIMEOUTS)
 
 
 def test_a_late_reading_unites_two_sessions(spark, readings, options, tmp_path):
@@ -232,10 +235,108 @@ def test_a_silence_is_reported_while_it_lasts_and_late_readings_correct_it(spark
     def silences_after(**hours):
         readings.add([(next(ids), device, at(hour * HOUR), 20.0, 50.0, 0.1) for device, hour in hours.items()])
         silences = live_tables.keep_silences(spark, readings.source, str(tmp_path / "table"), options)
-        return silences.read(spark).drop(PARTITION)
+        return silences.read(spark)
 
     assert_same_rows(silences_after(a=0), [])
     assert_same_rows(silences_after(b=7), [("a", at(0), None)])
     assert_same_rows(silences_after(a=7), [("a", at(0), at(7 * HOUR))])
     assert_same_rows(silences_after(a=3), [("a", at(0), at(3 * HOUR)), ("a", at(3 * HOUR), at(7 * HOUR))])
     assert_same_rows(silences_after(a=5), [("a", at(0), at(3 * HOUR))])
+    assert_same_rows(silences_after(c=9), [("a", at(0), at(3 * HOUR))])
+    assert_same_rows(silences_after(), [("a", at(0), at(3 * HOUR))])
+    assert_same_rows(silences_after(a=1, c=10), [("a", at(7 * HOUR), None), ("b", at(7 * HOUR), None)])
+
+
+@pytest.mark.parametrize("partitions", [1, 2])
+def test_a_topic_of_several_partitions_loses_no_reading_and_no_alarm(spark, messages, logs, tmp_path, partitions):
+    records = "partition int, offset bigint, timestamp timestamp_ntz, value string"
+    stored = ParquetLog(str(tmp_path / "stored"), STORED_READINGS, dated_by="received_at")
+    alerts, timely, late = logs("alerts", "timely", "late")
+
+    def record(number, minute, smoke):
+        payload = f'{{"timestamp": "{at(60 * minute)}", "device_id": "a", "smoke": {smoke}}}'
+        return number % partitions, number // partitions, at(HOUR + number), payload
+
+    first_batch = [(0, 20, 0.9), (1, 21, 0.9), (2, 22, 0.9), (3, 23, 0.9), (4, 40, 0.1), (5, 0, 0.1)]
+    for batch in (first_batch, [(6, 41, 0.1), (7, 42, 0.1)]):
+        headers = F.lit(None).cast("array<struct<key:string,value:binary>>")
+        arrived = frame(spark, records, [record(*reading) for reading in batch]).withColumn("headers", headers)
+        messages.add(rows_of(kafka.records_to_messages(arrived)))
+        message_jobs.ingest(spark, messages.source, stored, *logs("valid", "refused"), RunOptions(f"{tmp_path}/at0"))
+        ordered_jobs.debounce_alarms(spark, stored, alerts, RunOptions(f"{tmp_path}/at1"))
+        ordered_jobs.divert_late_readings(spark, stored, timely, late, RunOptions(f"{tmp_path}/at2"))
+        load_hourly_summaries(stored.read(spark), f"{tmp_path}/hours")
+
+    summaries = load_hourly_summaries(stored.read(spark), f"{tmp_path}/hours").read(spark)
+    assert rows_of(summaries.select("readings", "risk_readings")) == [(8, 4)]
+    assert_same_rows(alerts.read(spark).select("ts", "transition"), [(at(22 * 60), "raised"), (at(42 * 60), "cleared")])
+    assert rows_of(late.read(spark).select("ts")) == [(at(0),)]
+
+
+def test_ordered_jobs_refuse_a_source_that_cuts_through_deliveries(spark, readings, logs, options):
+    with pytest.raises(ValueError, match="files_per_batch"):
+        ordered_jobs.debounce_alarms(spark, replace(readings.source, files_per_batch=1), *logs("alerts"), options)
+
+
+def test_a_result_delivered_again_adds_no_alert_and_no_model_call(spark, messages, logs, flaky):
+    calls, (alerts, quarantine) = spark.sparkContext.accumulator(0), logs("alerts", "quarantine")
+
+    def confirm(request):
+        calls.add(1)
+        return 200, '{"confirmed_risk": true}'
+
+    for ids in ([1, 1, 2], [2, 3], [1]):
+        messages.add([(n, at(n), '{"device_id": "a", "is_fire_risk": true, "alert_level": "HIGH"}') for n in ids])
+        message_jobs.confirm_risks(spark, messages.source, alerts, quarantine, FunctionModel(confirm), flaky)
+    expected = [(n, at(n), kind) for n in (1, 2, 3) for kind in ("flagged", "confirmed")]
+    assert_same_rows(alerts.read(spark).select("message_id", "received_at", "kind"), expected)
+    assert calls.value == 3
+
+
+def rows_written_by(job, folder):
+    """How many rows `job` adds to the files under `folder`. It must leave all earlier files as they are."""
+    before = {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
+    job()
+    assert all(file.stat().st_mtime_ns == changed for file, changed in before.items())
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet") if file not in before)
+
+
+@pytest.mark.parametrize(
+    "name, rows_written, rows_of_2000",
+    [("silences", 8, 1), ("sessions", 4, 1), ("windows", 8, 2), ("states", 1, 0), ("alarms", 1, 0), ("late", 3, 1)],
+)
+def test_a_batch_costs_what_it_holds_even_with_a_reset_clock(
+    spark, readings, logs, options, tmp_path, name, rows_written, rows_of_2000
+):
+    fleet, days, source, path = [f"d{n}" for n in range(100)], range(30), readings.source, str(tmp_path / "result")
+    register = frame(spark, "devices", [(device, f"at {device}", None, None, None) for device in fleet])
+    job = {
+        "silences": lambda: live_tables.keep_silences(spark, source, path, options),
+        "sessions": lambda: live_tables.keep_risk_sessions(spark, source, register, path, options),
+        "windows": lambda: live_tables.keep_location_windows(spark, source, register, path, options),
+        "states": lambda: live_tables.keep_device_states(spark, source, path, options),
+        "alarms": lambda: ordered_jobs.debounce_alarms(spark, source, *logs("result"), options),
+        "late": lambda: ordered_jobs.divert_late_readings(spark, source, *logs("timely", "result"), options),
+    }[name]
+    ids = count()
+    readings.add([(next(ids), device, at(day * DAY), 20.0, 50.0, 0.9) for day in days for device in fleet])
+    job()
+    readings.add([(next(ids), "d0", ts, 20.0, 50.0, 0.9) for ts in (datetime(2000, 6, 1), at(days[-1] * DAY + HOUR))])
+    assert rows_written_by(job, tmp_path) == rows_written
+    assert sum("(2000, " in repr(row) for row in rows_of(read_table(spark, path))) == rows_of_2000
+
+
+@pytest.mark.parametrize("known_messages", [200, 2000])
+def test_tables_by_message_write_only_the_messages_of_the_batch(spark, messages, logs, tmp_path, known_messages):
+    replies = Feed(spark, tmp_path, "model_replies")
+    payload = '{"smoke": 0.9, "is_fire_risk": true, "alert_level": "HIGH"}'
+
+    def both_jobs():
+        outputs, source = (f"{tmp_path}/results", *logs("errors")), messages.source
+        live_tables.keep_results(spark, source, source, *outputs, RunOptions(f"{tmp_path}/at0"))
+        live_tables.keep_reply_outcomes(spark, source, replies.source, f"{tmp_path}/calls", RunOptions(f"{tmp_path}/at1"))
+
+    for ids in (range(known_messages), [known_messages]):
+        messages.add([(n, at(0), payload) for n in ids])
+        replies.add([(n, n, "score", at(1), 200, 1, "{}") for n in ids])
+        assert rows_written_by(both_jobs, tmp_path) == 4 * len(ids)
