@@ -74,9 +74,9 @@ class KeyOrder:
     """The rows of each key in ascending `order`.
 
     Building one runs a counting job over `rows`. Its methods then accept any DataFrame with the
-    same key and order columns, usually `rows` or something derived from it. Keys must not be null,
-    and `order` must tell the rows of a key apart. Results may hold an extra `_slice` column, which
-    spares the next call the search for it.
+    same key and order columns, usually `rows` or something derived from it. `order` must tell the
+    rows of a key apart. Rows with a null key are kept, but what is added to them means nothing.
+    Results may hold an extra `_slice` column, which spares the next call the search for it.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -183,7 +183,7 @@ class KeyOrder:
         )
         scanned = (
             windowed(hot, *groups)
-            .join(carries, groups)
+            .join(carries, groups, "left")
             .withColumns({name: combine(F.col(name), F.col(carried[name])) for name in values})
             .withColumn(SLICE, F.coalesce(SLICE, F.lit(0)))
             .drop(*carried.values())
