@@ -11,6 +11,7 @@ The network is fitted on a bounded sample. Scoring is one pass without a shuffle
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ _LONGEST_SUBWORD = 6
 _WINDOWS_AT_ONCE = 256
 # How far a text's logit may lie below that of its worst window.
 _MAX_DILUTION = 4.5
+# How much more common in toxic texts a feature must be to count as evidence from the start.
+_TELLING_RATIO = 3
 
 
 @dataclass(frozen=True)
@@ -152,16 +155,18 @@ def _evidence(words: Bags, features: Bags, toxic: np.ndarray, buckets: int) -> n
     """For each bucket, how surely its feature is far more common in toxic texts: from 0 to about 1.
 
     Starting from such count ratios (Wang and Manning, "Baselines and Bigrams", 2012) keeps a network
-    with few labels from learning its toxic texts by heart. The ratio is taken at the low end of its
-    confidence interval, so rare features start at zero.
+    with few labels from learning its toxic texts by heart. Each text counts its distinct words, and the
+    ratio is taken at the low end of its confidence interval, so rare features start at zero.
     """
-    holders = np.zeros((2, buckets))
-    for row, label in enumerate(toxic):
-        holders[int(label), words.take(np.array([row])).expand(features).ids] += 1
-    in_clean, in_toxic = holders
-    surely_toxic = np.maximum(np.sqrt(in_toxic) - 1, 0) ** 2 / words.sizes[toxic].sum()
-    possibly_clean = (np.sqrt(in_clean) + 1) ** 2 / words.sizes[~toxic].sum()
-    return np.tanh(np.log(np.maximum(surely_toxic / possibly_clean / 2, 1))) * (in_toxic >= 3)
+    uses, n_words, toxic_texts = np.zeros((2, buckets)), np.zeros(2), np.zeros(buckets)
+    for label, (start, end) in zip(toxic.astype(int), pairwise(words.offsets)):
+        held = features.take(np.unique(words.ids[start:end]))
+        np.add.at(uses[label], held.ids, 1.0)
+        n_words[label] += len(held.sizes)
+        toxic_texts[held.ids] += label
+    surely_toxic = np.maximum(np.sqrt(uses[1]) - 1, 0) ** 2 / n_words[1]
+    possibly_clean = (np.sqrt(uses[0]) + 1) ** 2 / n_words[0]
+    return np.tanh(np.log(np.maximum(surely_toxic / possibly_clean / _TELLING_RATIO, 1))) * (toxic_texts > 1)
 
 
 def _move(table: np.ndarray, features: Bags, changes: np.ndarray, uses: np.ndarray) -> None:
