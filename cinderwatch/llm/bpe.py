@@ -20,7 +20,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinderwatch.llm.batches import BatchFunction, batch_function, binary_array, flat_bytes, join_rows, offsets_of, ranges
+from cinderwatch.llm.batches import (
+    BatchFunction,
+    batch_function,
+    binary_array,
+    flat_bytes,
+    join_rows,
+    offsets_of,
+    ranges,
+)
 from cinderwatch.llm.columns import record, with_fields
 from cinderwatch.llm.tokenizing import ID_TYPE, SPLIT_PATTERN, as_strings, with_chunk_cache
 

@@ -34,6 +34,7 @@ class Signature:
 
 _LICENSE = "licen[cs]e"
 _VERSION = "(version |ver |v |v)?"
+_NOT_UNDER = "not (licensed|released|distributed|available) under"
 _TAG = "spdx license identifier"
 _CC_ADDRESS = "creativecommons org licenses"
 _CC = "creative commons attribution"
@@ -42,9 +43,9 @@ _NC, _SA, _ND = "non ?commercial", "share ?alike", "no ?deriv(s|atives|ative wor
 # Denials and look-alikes, which would otherwise be taken for a notice.
 _FALSE_FRIENDS = (
     (None, "(not|never|no longer) in the public domain"),
-    (None, "not (licensed|released|distributed|available) under (the )?(gnu )?(general public license|[al]?gpl(v[23])?)"),
-    (None, f"not (licensed|released|distributed|available) under (the |an? )?(mit|apache|bsd|mozilla public) {_LICENSE}"),
-    (None, "not (licensed|released|distributed|available) under (the |a )?(creative commons|cc by)"),
+    (None, f"{_NOT_UNDER} (the )?(gnu )?(general public license|[al]?gpl(v[23])?)"),
+    (None, f"{_NOT_UNDER} (the |an? )?(mit|apache|bsd|mozilla public) {_LICENSE}"),
+    (None, f"{_NOT_UNDER} (the |a )?(creative commons|cc by)"),
     (None, "public domain (name|names|registry|controller)"),
     (None, "(carburant|essence|station|voiture|bouteille|moteur) gpl"),
     (None, "[0-9]{2,3} cc by"),

@@ -46,7 +46,8 @@ def _held_out(folds: int, fold: int) -> Column:
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, bytes and tokens per source, language and tokenizer version, from a new rollup of the corpus."""
-    counts = token_counts.count_tokens(spread(documents(spark, data_dir)), Tokenizer.load(tokenizer_file(TOKENIZER_FILE)))
+    tokenizer = Tokenizer.load(tokenizer_file(TOKENIZER_FILE))
+    counts = token_counts.count_tokens(spread(documents(spark, data_dir)), tokenizer)
     rollup = token_counts.TokenRollup(new_folder(spark, "token-totals"))
     rollup.commit(0, token_counts.inserted(counts))
     return rollup.totals(spark)
@@ -74,7 +75,8 @@ def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host and path, the longest of `URL_RULES` that fits it, and its verdict."""
     pages = spark.read.parquet(table_path(data_dir, "pages"))
-    return urls.judge_urls(pages, urls.rule_table(spark, URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
+    judged = urls.judge_urls(pages, urls.rule_table(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,7 +139,9 @@ class SetGrouper:
     def _meet_all(self, members: DataFrame) -> DataFrame:
         """Blocks of outsiders come first and meet all blocks. Those of the largest component meet only them."""
         outsider = F.col("component") != F.col("cell")
-        sizes = members.groupBy("cell").agg(self._blocks(outsider).alias("outer"), self._blocks(~outsider).alias("inner"))
+        sizes = members.groupBy("cell").agg(
+            self._blocks(outsider).alias("outer"), self._blocks(~outsider).alias("inner")
+        )
         block = F.when(outsider, _block("outer")).otherwise(F.col("outer") + _block("inner"))
         partners = F.sequence(F.lit(0), F.col("outer") + F.when(outsider, F.col("inner")).otherwise(0) - 1)
         tiles = F.transform(partners, lambda other: F.array(F.least(block, other), F.greatest(block, other)))

@@ -9,7 +9,6 @@ import hashlib
 import json
 import os
 import string
-from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path

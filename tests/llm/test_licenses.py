@@ -38,8 +38,15 @@ def brute_force(text, signatures):
         for priority, signature in enumerate(signatures)
         for match in re.finditer(f" ({signature.pattern})(?= )", spaced)
     ]
-    outermost = [m for m in found if not any(o[0] <= m[0] and m[1] <= o[1] and (o[:2] != m[:2] or o < m) for o in found)]
-    prevailing = [m for m in outermost if not any(o[0] <= m[1] and m[0] <= o[1] and o[2] < m[2] for o in outermost)]
+
+    def swallows(other, match):
+        return other[0] <= match[0] and match[1] <= other[1] and (other[:2] != match[:2] or other[2] < match[2])
+
+    def overrules(other, match):
+        return other[0] <= match[1] and match[0] <= other[1] and other[2] < match[2]
+
+    outermost = [match for match in found if not any(swallows(other, match) for other in found)]
+    prevailing = [match for match in outermost if not any(overrules(other, match) for other in outermost)]
     return sorted(match for match in prevailing if signatures[match[2]].label)
 
 

@@ -13,7 +13,8 @@ def test_counts_match_their_sql(spark, small_data, run_sql, tmp_path):
     rng = Random(1)
     stuttering = ["".join(rng.choices(["a ", "b ", "b\n", "#\n\n"], [9, 4, 2, 1], k=size)) for size in range(120)]
     sample = [text for _, text, *_ in rows_of(queries.documents(spark, small_data))]
-    table = documents(spark, [*stuttering, "a " * 8, "a " * 9, "x y z " * 20_000, "a\r\na\n \n \na", *sample, *ODD_ROWS])
+    edge_cases = ["a " * 8, "a " * 9, "x y z " * 20_000, "a\r\na\n \n \na"]
+    table = documents(spark, [*stuttering, *edge_cases, *sample, *ODD_ROWS])
     table.write.parquet(f"{tmp_path}/documents.parquet")
     verdicts = queries.quality_verdicts(spark, str(tmp_path))
     assert_same_rows(verdicts.drop("kept", "failed_rules"), run_sql(queries_sql.QUALITY_COUNTS, documents=table))
