@@ -35,7 +35,9 @@ def _key_ranges(keys: DataFrame, size: int) -> list[tuple[int, int]]:
     return [(low + 1, high) for low, high in pairwise([-(2**63) - 1, *cuts, 2**63 - 1])]
 
 
-def _ask_about_the_rest(frames: DataFrame, detector: Detector, answers: ParquetLog, min_score: float, size: int) -> None:
+def _ask_about_the_rest(
+    frames: DataFrame, detector: Detector, answers: ParquetLog, min_score: float, size: int
+) -> None:
     """Ask about the frames without a usable answer. One given for a higher `min_score` may lack boxes."""
     spark = frames.sparkSession
     with Scratch(spark) as scratch:

@@ -189,7 +189,8 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the fire model on the inspectors' verdicts, and report its held-out quality."""
-    training.train_fire_model(read_table(spark, args.readings), read_table(spark, args.verdicts), args.model, args.report)
+    readings, verdicts = read_table(spark, args.readings), read_table(spark, args.verdicts)
+    training.train_fire_model(readings, verdicts, args.model, args.report)
 
 
 def _score_trained(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -220,14 +221,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--follow-every", metavar="INTERVAL", help="keep running, for example '10 seconds'")
     stream.add_argument("--attempts", type=int, default=RunOptions.attempts)
     from_file = {"type": settings_file, "default": {}, "metavar": "FILE"}
-    stream.add_argument("--broker-settings", **from_file, help="Spark's Kafka options, such as maxOffsetsPerTrigger=9000")
+    stream.add_argument("--broker-settings", **from_file, help="Spark's Kafka options, such as maxOffsetsPerTrigger")
     model.add_argument("--model-url", required=True, metavar="URL")
     model.add_argument("--timeout-seconds", type=float, default=120.0)
     model.add_argument("--max-tasks", type=int, default=8, help="tasks that call the service at once")
     model.add_argument("--calls-per-task", type=int, default=4)
     rule.add_argument("--limits", type=limits, default=DEFAULT_RULE, metavar="TEMPERATURE,HUMIDITY,SMOKE")
     stores.add_argument("--table", required=True, type=table, metavar="TABLE")
-    stores.add_argument("--database-settings", **from_file, help="Spark's JDBC options, such as batchsize=5000")
+    stores.add_argument("--database-settings", **from_file, help="Spark's JDBC options, such as batchsize")
 
     parser = argparse.ArgumentParser(prog="cinderwatch", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

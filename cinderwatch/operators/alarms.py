@@ -16,9 +16,11 @@ MIN_SMOKE_SPREAD = 0.01
 
 def _episodes(parts: DataFrame, *group: str) -> DataFrame:
     """Combine parts of episodes: single readings, or what an earlier call has made of them."""
-    latest = ("last_risk_at", "cleared_at", "peak_temperature", "peak_smoke", "at_edge")
+    greatest = ("last_risk_at", "cleared_at", "peak_temperature", "peak_smoke", "at_edge")
     return parts.groupBy("device_id", *group).agg(
-        F.min("first").alias("first"), F.sum("readings").alias("readings"), *(F.max(name).alias(name) for name in latest)
+        F.min("first").alias("first"),
+        F.sum("readings").alias("readings"),
+        *(F.max(name).alias(name) for name in greatest),
     )
 
 

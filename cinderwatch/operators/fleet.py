@@ -81,7 +81,8 @@ def coverage_gaps(readings: DataFrame, devices: DataFrame, watch_seconds: int =
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("change", "joining")))
     )
     order = KeyOrder(moments, ["location"], ["at"])
-    counted = order.with_running_sums(order.with_next(moments, "at"), watching=F.col("change"), registered=F.col("joining"))
+    moments = order.with_next(moments, "at")
+    counted = order.with_running_sums(moments, watching=F.col("change"), registered=F.col("joining"))
     watching, until = F.col("watching"), F.coalesce("next.at", end)
     continues = (F.col("at") > start) & (2 * (watching - F.col("change")) <= F.col("registered"))
     blind = F.when(watching == 0, clock.seconds_between("at", until)).otherwise(0.0)

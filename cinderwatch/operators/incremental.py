@@ -165,14 +165,10 @@ def endless_gaps(spans: DataFrame) -> DataFrame:
     return spans.select("device_id", never.alias("last_seen_at"), never.alias("resumed_at")).distinct()
 
 
-def falls_into_gap() -> Column:
-    """Whether the span `started_at` to `ended_at` reaches between `last_seen_at` and `resumed_at`."""
-    outside = (F.col("ended_at") <= F.col("last_seen_at")) | (F.col("started_at") >= F.col("resumed_at"))
-    return ~F.coalesce(outside, F.lit(False))
-
-
 def split_gaps(gaps: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
     """What is left of the devices' `gaps` between new `bursts`, where that is more than `gap_seconds`."""
+    outside = (F.col("ended_at") <= F.col("last_seen_at")) | (F.col("started_at") >= F.col("resumed_at"))
+    falls_into = (F.col("sender") == F.col("device_id")) & ~F.coalesce(outside, F.lit(False))
     in_gap = Window.partitionBy("device_id", "last_seen_at").orderBy("started_at")
     since = F.coalesce(F.lag("ended_at").over(in_gap), "last_seen_at").alias("last_seen_at")
     before = F.when(F.col("started_at").isNotNull(), F.struct(since, F.col("started_at").alias("resumed_at")))
@@ -180,7 +176,7 @@ def split_gaps(gaps: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame
     parts = F.array_compact(F.array(before, F.when(F.lead("started_at").over(in_gap).isNull(), rest)))
     too_short = F.col("resumed_at") - F.col("last_seen_at") <= clock.duration(gap_seconds)
     return (
-        gaps.join(spans.withColumnRenamed("device_id", "sender"), (F.col("sender") == F.col("device_id")) & falls_into_gap(), "left")
+        gaps.join(spans.withColumnRenamed("device_id", "sender"), falls_into, "left")
         .withColumn("parts", parts)
         .select("device_id", F.inline("parts"))
         .where(~F.coalesce(too_short, F.lit(False)))

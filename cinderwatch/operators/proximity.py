@@ -76,7 +76,8 @@ def corroborate(
     """
     placed = placed_devices(devices)
     regions = Regions(placed, metres)
-    risks = cut_lineage(look_up(readings.where(rule.holds()).select("reading_id", "device_id", "ts"), placed, "device_id"))
+    risks = readings.where(rule.holds()).select("reading_id", "device_id", "ts")
+    risks = cut_lineage(look_up(risks, placed, "device_id"))
     # Readings two margins apart agree without a break, so a device's periods never overlap.
     periods, margin = merge_spans(as_instants(risks), ["device_id", *SPOT], 2 * seconds), clock.duration(seconds)
 
@@ -85,10 +86,11 @@ def corroborate(
 
     events = F.array(event(F.col("started_at") - margin, 0, 1), event(F.col("ended_at") + margin, 2, -1))
     changes = regions.holding(periods).select(*REGION, F.inline(events))
+    changes = changes.groupBy(*REGION, "ts", "turn").agg(F.sum("change").alias("change"))
     # Without a time, a region's number of devices sorts before all else.
     sizes = regions.holding(placed).groupBy(*REGION).agg(F.count("*").alias("size"))
     lookups = regions.around(risks.select(*SPOT, "ts").distinct()).withColumn("turn", F.lit(1))
-    timeline = cut_lineage(stack(lookups, changes.groupBy(*REGION, "ts", "turn").agg(F.sum("change").alias("change")), sizes))
+    timeline = cut_lineage(stack(lookups, changes, sizes))
     order = KeyOrder(timeline, REGION, ["ts", "turn", "x_m", "y_m"])
     counts = (
         order.with_running_sums(timeline, present=F.zeroifnull("size"), agreeing=F.zeroifnull("change"))

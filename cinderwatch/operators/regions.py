@@ -63,13 +63,14 @@ class Regions:
             for parent, cell in zip(parents, cells)
         ]
         points = (F.col(axis).alias(side) for side, (_, axis) in sides.items())
-        self._levels.append(spots.select("location", last_parent.alias("parent"), own_region().alias("region"), *points))
+        single = spots.select("location", last_parent.alias("parent"), own_region().alias("region"), *points)
+        self._levels.append(single)
 
     def around(self, rows: DataFrame) -> DataFrame:
         """Each row once per `region`. Together these hold every spot within the radius of its own, exactly once."""
         x, y = F.col("x_m"), F.col("y_m")
         west, east, south, north = map(F.col, ("west", "east", "south", "north"))
-        in_reach = self._within(F.greatest(west - x, x - east, F.lit(0.0)), F.greatest(south - y, y - north, F.lit(0.0)))
+        in_reach = self._within(F.greatest(west - x, x - east, F.lit(0)), F.greatest(south - y, y - north, F.lit(0)))
         whole = self._within(F.greatest(x - west, east - x), F.greatest(y - south, north - y))
         whole &= self._within(east - west, north - south)
 

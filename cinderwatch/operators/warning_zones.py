@@ -29,6 +29,7 @@ LINKS_PER_PATCH = 100_000
 _SQUARE_RADII = 40
 _PATCHES_PER_BLOCK = 5
 _HOURS_PER_TASK = 12
+_TASK = ("block", "period")
 _UNREACHED = 2**62
 
 
@@ -73,9 +74,8 @@ def _graph(spots: DataFrame, metres: float, links_per_patch: int) -> tuple[DataF
     filled = KeyOrder(origins, ["location"], ["place", "region"]).with_running_sums(origins, filled=F.col("count"))
     patch = F.xxhash64("location", F.ceil(F.col("filled") / links_per_patch))
     blocks = max(shuffle_tasks(links), math.ceil(links.count() / links_per_patch / _PATCHES_PER_BLOCK))
-    nodes = cut_lineage(
-        filled.select(*REGION, F.monotonically_increasing_id().alias("node"), F.pmod(patch, F.lit(blocks)).alias("block"))
-    )
+    block = F.pmod(patch, F.lit(blocks)).alias("block")
+    nodes = cut_lineage(filled.select(*REGION, F.monotonically_increasing_id().alias("node"), block))
     numbered = links.join(nodes.toDF("location", "origin", "node", "block"), ["location", "origin"]).join(
         nodes.toDF(*REGION, "target", "target_block"), REGION
     )
@@ -85,7 +85,7 @@ def _graph(spots: DataFrame, metres: float, links_per_patch: int) -> tuple[DataF
 def _best(labels: DataFrame) -> DataFrame:
     """Among equal labels a settled one wins, so that only a real improvement is searched again."""
     best = F.min(F.struct("hops", "source", "pending")).alias("best")
-    return labels.groupBy("node", "hour", "block", "period").agg(best).select("node", "hour", "block", "period", "best.*")
+    return labels.groupBy("node", "hour", *_TASK).agg(best).select("node", "hour", *_TASK, "best.*")
 
 
 def _search(sources: DataFrame, links: DataFrame) -> DataFrame:
@@ -93,16 +93,16 @@ def _search(sources: DataFrame, links: DataFrame) -> DataFrame:
 
     A pass writes only the labels that it found, and reads back only those that it may improve on.
     """
-    task = ["block", "period"]
-    first_seeds = sources.groupBy("node", "hour", "block", F.floor(F.col("hour") / _HOURS_PER_TASK).alias("period")).agg(
+    period = F.floor(F.col("hour") / _HOURS_PER_TASK).alias("period")
+    first_seeds = sources.groupBy("node", "hour", "block", period).agg(
         F.lit(0).cast("long").alias("hops"), F.min("device_id").alias("source"), F.lit(True).alias("pending")
     )
     with Scratch(sources.sparkSession) as scratch:
         links, seeds, settled = scratch.save(links), scratch.save(first_seeds), scratch.save(first_seeds.limit(0))
         while not seeds.isEmpty():
-            needed = links.join(seeds.select(*task).distinct().toDF(*task), "block")
+            needed = links.join(seeds.select(*_TASK).distinct().toDF(*_TASK), "block")
             reached = scratch.save(
-                seeds.groupBy(*task).cogroup(needed.groupBy(*task)).applyInPandas(_search_block, seeds.schema)
+                seeds.groupBy(*_TASK).cogroup(needed.groupBy(*_TASK)).applyInPandas(_search_block, seeds.schema)
             )
             crossing = reached.where("pending")
             rivals = settled.join(broadcast_if_few(crossing.select("node", "hour")), ["node", "hour"], "semi")

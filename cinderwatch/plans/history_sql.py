@@ -130,7 +130,8 @@ FROM sensor_readings LEFT JOIN holds USING (reading_id)
 
 DEVICE_REGISTER_AUDIT = f"""
 WITH ids AS (
-    SELECT device_id, translate(trim(device_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS loose,
+    SELECT device_id,
+        translate(trim(device_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS loose,
         device_id IN (SELECT device_id FROM devices) AS registered
     FROM (SELECT device_id FROM sensor_readings UNION SELECT device_id FROM devices))
 SELECT device_id,

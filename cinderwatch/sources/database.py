@@ -94,7 +94,8 @@ class DatabaseTable(ReadingsDatabase):
                     yield pa.record_batch({"values": pa.array(rows, pa.list_(pa.string()))})
 
         found = ids.select(KEY).repartition(self.max_connections).mapInArrow(read_batches, "values array<string>")
-        return found.select(*(F.get("values", place).cast(COLUMNS[name][0]).alias(name) for place, name in enumerate(COLUMNS)))
+        typed = (F.get("values", place).cast(data_type) for place, (data_type, _) in enumerate(COLUMNS.values()))
+        return found.select(*typed).toDF(*COLUMNS)
 
     def _select(self, connection: Any, columns: Sequence[str], keys: list[int]) -> Iterator[tuple]:
         cursor = connection.cursor()
@@ -110,9 +111,10 @@ class DatabaseTable(ReadingsDatabase):
     def _insert(self, connection: Any, rows: list[tuple]) -> list[tuple]:
         """Insert the rows, halving whatever is refused, and return those that are refused even alone."""
         marks = ", ".join([self.placeholder] * len(COLUMNS))
+        statement = f"INSERT INTO {self.name} ({', '.join(COLUMNS)}) VALUES ({marks})"
         try:
             if rows:
-                connection.cursor().executemany(f"INSERT INTO {self.name} ({', '.join(COLUMNS)}) VALUES ({marks})", rows)
+                connection.cursor().executemany(statement, rows)
             connection.commit()
             return []
         except Exception as error:

@@ -62,7 +62,8 @@ class JdbcTable(ReadingsDatabase):
 
     def _absent(self, rows: DataFrame) -> DataFrame:
         predicates = [f"{KEY} BETWEEN {low} AND {high}" for low, high in value_ranges(rows, KEY, KEY)] or ["0 = 1"]
-        present = rows.sparkSession.read.jdbc(self.url, self.name, predicates=predicates, properties=dict(self.properties))
+        reader = rows.sparkSession.read
+        present = reader.jdbc(self.url, self.name, predicates=predicates, properties=dict(self.properties))
         return rows.join(present.select(KEY).coalesce(self.max_connections), KEY, "left_anti")
 
     def _insert(self, rows: DataFrame) -> bool:

@@ -122,9 +122,10 @@ class KeyedLog:
 
 def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's last change. A key that came and went within these changes leaves no trace."""
+    last = F.max_by(F.struct(*changes.columns), "_version").alias("_last")
     return (
         changes.groupBy(*keys)
-        .agg(F.max_by(F.struct(*changes.columns), "_version").alias("_last"), F.min_by("_added", "_version").alias("_came"))
+        .agg(last, F.min_by("_added", "_version").alias("_came"))
         .where(~(F.col("_came") & F.col("_last._removed")))
         .select(F.col("_last").withField("_added", F.col("_came")).alias("_last"))
         .select("_last.*")

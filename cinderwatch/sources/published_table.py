@@ -120,4 +120,6 @@ class PublishedTable:
 
     def _has_applied(self, spark: SparkSession, delivery: Delivery | None) -> bool:
         root = Folder(spark, self.path)
-        return bool(delivery) and root.exists(_SCHEMA) and json.loads(root.read_text(_SCHEMA))["delivery"] == delivery.name
+        if delivery is None or not root.exists(_SCHEMA):
+            return False
+        return json.loads(root.read_text(_SCHEMA))["delivery"] == delivery.name

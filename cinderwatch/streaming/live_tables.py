@@ -118,10 +118,10 @@ def _newest(rows: DataFrame, time: str) -> Column:
 
 def _gaps_to_reopen(gaps: DataFrame, spans: DataFrame, falling_due: Column) -> DataFrame:
     """The gaps that new spans may split, the open ones of their devices, and the open ones that fall due."""
-    is_open = F.col("resumed_at").isNull()
+    is_open, reach = F.col("resumed_at").isNull(), _daily_reach(spans, "device_id", 0)
     senders = broadcast_if_few(spans.select("device_id").distinct())
     return stack(
-        _within_reach(gaps.where(~is_open), "device_id", "last_seen_at", "resumed_at", _daily_reach(spans, "device_id", 0)),
+        _within_reach(gaps.where(~is_open), "device_id", "last_seen_at", "resumed_at", reach),
         gaps.where(is_open & ~falling_due).join(senders, "device_id", "semi"),
         gaps.where(is_open & falling_due & F.col("device_id").isNotNull()),
     )

@@ -41,7 +41,8 @@ def stop_after_commit(monkeypatch):
 
 def test_a_second_compaction_replaces_the_first_and_any_reader_sees_it(spark, awkward_data, tmp_path, capsys):
     path = tmp_path / "sensor_readings.parquet"
-    history.compact(frame(spark, "sensor_readings", [(n, "gone", at(n * DAY), 0.0, 0.0, 0.0) for n in (0, 9)]), str(path))
+    earlier = [(day, "gone", at(day * DAY), 0.0, 0.0, 0.0) for day in (0, 9)]
+    history.compact(frame(spark, "sensor_readings", earlier), str(path))
     table = history.compact(readings(spark, awkward_data), str(path))
     for rows in (table.read(spark), spark.read.parquet(table.path)):
         assert_matches_sql(rows, awkward_data, history_sql.HISTORY_COMPACTION)

@@ -74,12 +74,15 @@ def dense_site(spark, tmp_path_factory):
     positions = [(x + rng.uniform(-r, r), y + rng.uniform(-r, r)) for x, y, r in crowds for _ in range(90)]
     placed = [(f"d{n}", "site", x, y, None) for n, (x, y) in enumerate(positions)]
     risks = [(n, rng.choice(placed)[0], at(50 * rng.randrange(280)), 20.0, 50.0, 0.9) for n in range(150)]
+    risks.append((999, "d0", at(90_000), 20.0, 50.0, 0.9))
     folder = str(tmp_path_factory.mktemp("dense"))
-    awkward_tables.write(folder, {"devices": placed, "sensor_readings": [*risks, (999, "d0", at(9e4), 20.0, 50.0, 0.9)]})
+    awkward_tables.write(folder, {"devices": placed, "sensor_readings": risks})
     return folder
 
 
-@pytest.mark.parametrize("query", [alarms.neighbour_corroboration, alarms.fire_spread_clusters, alarms.warning_zone_hops])
+@pytest.mark.parametrize(
+    "query", [alarms.neighbour_corroboration, alarms.fire_spread_clusters, alarms.warning_zone_hops]
+)
 def test_crowded_cells_give_the_same_rows_as_comparing_all_pairs(spark, dense_site, query):
     assert_matches_sql(query(spark, dense_site), dense_site, sql_of(query))
 

@@ -49,7 +49,8 @@ def test_a_log_takes_each_delivery_once_and_whole(spark, tmp_path):
 def test_a_dated_log_has_one_folder_per_day(spark, tmp_path):
     log = ParquetLog(str(tmp_path), dated_by="received_at")
     for number, days in [(0, [0]), (1, [0, 1]), (1, [0, 1]), (2, [1])]:
-        log.append(frame(spark, "sensor_messages", [(number, at(day * DAY), "") for day in days]), Delivery("job", number))
+        rows = frame(spark, "sensor_messages", [(number, at(day * DAY), "") for day in days])
+        log.append(rows, Delivery("job", number))
     assert sorted(folder.name for folder in tmp_path.iterdir()) == [f"delivery_date=2025-03-0{day}" for day in (8, 9)]
     assert [log.read(spark, since).count() for since in (None, date(2025, 3, 9))] == [4, 3]
 
@@ -194,9 +195,9 @@ def test_a_row_that_a_jdbc_database_refuses_costs_only_that_row(spark, derby, in
 
 
 def test_an_outage_quarantines_nothing_and_repeats_change_nothing(spark, tmp_path, ingest_into):
-    file = f"file:{tmp_path}/readings.sqlite"
+    file = f"file:{tmp_path}/readings.sqlite?mode="
     table, unwritable = (
-        DatabaseTable(lambda mode=mode: sqlite3.connect(f"{file}?mode={mode}", timeout=60, uri=True), "readings", "?", 2)
+        DatabaseTable(lambda mode=mode: sqlite3.connect(file + mode, timeout=60, uri=True), "readings", "?", 2)
         for mode in ("rwc", "ro")
     )
     assert ingest_into(table, [(1, "{}")]) == ([1], [])

@@ -334,7 +334,8 @@ def test_tables_by_message_write_only_the_messages_of_the_batch(spark, messages,
     def both_jobs():
         outputs, source = (f"{tmp_path}/results", *logs("errors")), messages.source
         live_tables.keep_results(spark, source, source, *outputs, RunOptions(f"{tmp_path}/at0"))
-        live_tables.keep_reply_outcomes(spark, source, replies.source, f"{tmp_path}/calls", RunOptions(f"{tmp_path}/at1"))
+        sources = source, replies.source
+        live_tables.keep_reply_outcomes(spark, *sources, f"{tmp_path}/calls", RunOptions(f"{tmp_path}/at1"))
 
     for ids in (range(known_messages), [known_messages]):
         messages.add([(n, at(0), payload) for n in ids])
