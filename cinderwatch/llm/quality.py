@@ -62,13 +62,16 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# A power of two.
 REPEAT_WINDOW_WORDS = 8
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
-_CAPITAL_WORD = r"\A\P{L}*+\p{Lu}{2}\P{Ll}*+\z"
 _BULLET_LINE = r"\A\s*+[-*•‣◦▪]"
-_ELLIPSIS_LINE = r"(\.\.\.|…)\s*+\z"
+_ELLIPSIS_LINE = r"[.…](?<=\.\.\.|…)\s*+\z"
+# These two match a word with the space before it.
+_LETTERLESS_WORD = r" [^ \p{L}]++(?= )"
+_CAPITAL_WORD = r" [^ \p{L}]*+\p{Lu}{2}[^ \p{Ll}]*+(?= )"
 
 
 def _words_in_equal_windows(windows: Column) -> Column:
@@ -89,30 +92,47 @@ def _words_in_equal_windows(windows: Column) -> Column:
     return let(let(ordered, repeated_starts), covered)
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window that starts at each word, made by doubling its width; null where the text ends first."""
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+
+    def doubled(narrow: Column) -> Column:
+        return F.transform(narrow, lambda own, place: own.bitwiseXOR(F.shiftleft(F.get(narrow, place + width), width)))
+
+    while width < REPEAT_WINDOW_WORDS:
+        hashes, width = let(hashes, doubled), 2 * width
+    return hashes
+
+
 def _repeat_words(words: Column) -> Column:
     """How many words stand in a window that occurs twice or more. Hashes only spare most texts the exact count."""
+
+    def window(start: Column) -> Column:
+        return F.concat_ws(" ", *(F.get(words, start + ahead) for ahead in range(REPEAT_WINDOW_WORDS)))
+
     n_windows = F.size(words) - REPEAT_WINDOW_WORDS + 1
-    windows = F.arrays_zip(*(F.slice(words, first + 1, n_windows) for first in range(REPEAT_WINDOW_WORDS)))
-    all_differ = F.size(F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))) == n_windows
+    all_differ = F.size(F.array_distinct(_window_hashes(words))) == n_windows + 1
+    windows = F.transform(F.sequence(F.lit(0), n_windows - 1), window)
     return F.when(n_windows < 2, 0).when(all_differ, 0).otherwise(_words_in_equal_windows(windows))
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[str]) -> Column:
-    def matching(parts: Column, pattern: str) -> Column:
-        return F.size(F.filter(parts, lambda part: part.rlike(pattern)))
+    def is_stop_word(word: Column) -> Column:
+        return (F.length(word) <= max(map(len, stop_words), default=0)) & F.lower(word).isin(sorted(stop_words))
 
+    spaced = F.concat_ws(" ", F.lit(""), words, F.lit(""))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "word_chars": F.length(spaced) - F.size(words) - 1,
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-        "n_letter_words": matching(words, r"\p{L}"),
-        "n_capital_words": matching(words, _CAPITAL_WORD),
-        "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(sorted(stop_words)))),
+        "n_letter_words": F.size(words) - F.regexp_count(spaced, F.lit(_LETTERLESS_WORD)),
+        "n_capital_words": F.regexp_count(spaced, F.lit(_CAPITAL_WORD)),
+        "n_stop_words": F.size(F.filter(words, is_stop_word)),
         "n_repeat_words": _repeat_words(words),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_bullet_lines": matching(lines, _BULLET_LINE),
-        "n_ellipsis_lines": matching(lines, _ELLIPSIS_LINE),
+        "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_LINE))),
+        "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(_ELLIPSIS_LINE))),
     }
     return record(**{name: count.cast("long") for name, count in counts.items()})
 
