@@ -18,7 +18,8 @@ ODD_URLS = [None, "", "example.com/en/", "://", "://net/fr/\n", "http:///en/", "
 
 
 def pages(spark, urls):
-    return with_clashing_columns(frame(spark, "page_id bigint, url string", [(n or None, u) for n, u in enumerate(urls)]))
+    rows = [(number or None, url) for number, url in enumerate(urls)]
+    return with_clashing_columns(frame(spark, "page_id bigint, url string", rows))
 
 
 def test_the_cascade_is_exact_where_one_filter_is_not(spark):
