@@ -20,6 +20,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
+    def is_marked(self, *markers: str) -> bool:
+        """Whether the path is a folder with any of these entries. A large folder is not listed."""
+        return self._files.isDirectory(self._locate("")) and any(map(self.exists, markers))
+
     def names_in(self, name: str) -> list[str]:
         if not self.exists(name):
             return []

@@ -42,7 +42,7 @@ class KeyedLog:
         self._written: set[str] = set()
 
     def exists(self, spark: SparkSession) -> bool:
-        return bool(self._current_folders(spark))
+        return Folder(spark, self.path).is_marked(_LAYOUT) and bool(self._current_folders(spark))
 
     def has_applied(self, spark: SparkSession, delivery: Delivery) -> bool:
         """Whether this was the latest delivery, the only one that a stream can repeat."""

@@ -48,7 +48,7 @@ class PublishedTable:
     partition_by: str | None = None
 
     def exists(self, spark: SparkSession) -> bool:
-        return not {_SCHEMA, _SWAP}.isdisjoint(Folder(spark, self.path).names_in(""))
+        return Folder(spark, self.path).is_marked(_SCHEMA, _SWAP)
 
     def read(self, spark: SparkSession) -> DataFrame:
         root = Folder(spark, self.path)
