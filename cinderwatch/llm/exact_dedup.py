@@ -42,6 +42,8 @@ _DISK_BACKED_STATE = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every partition's store reserves megabytes of disk, however little it holds.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 
