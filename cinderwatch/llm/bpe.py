@@ -28,12 +28,14 @@ from cinderwatch.llm.batches import (
     join_rows,
     offsets_of,
     ranges,
+    struct_array,
 )
 from cinderwatch.llm.columns import record, with_fields
 from cinderwatch.llm.tokenizing import ID_TYPE, SPLIT_PATTERN, as_strings, with_chunk_cache
 
 # Stands for no token, and ranks after every pair.
 _NONE = 2**30
+_LEAVES_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -106,12 +108,13 @@ class Encoder:
         unmerged = tokens[starts] == _NONE
         widths = 2 ** np.frexp(lengths)[1]
         for width in np.unique(widths[unmerged]):
-            chosen = unmerged & (widths == width)
-            places, filled = ranges(starts[chosen], lengths[chosen]), np.arange(width) < lengths[chosen, None]
-            rows = np.full(filled.shape, _NONE)
-            rows[filled] = self._byte_ids[data[places]]
-            self._merge(rows)
-            tokens[places] = rows[filled]
+            alike = np.flatnonzero(unmerged & (widths == width))
+            for chosen in np.array_split(alike, min(len(alike) * int(width) // _LEAVES_AT_ONCE + 1, len(alike))):
+                places, filled = ranges(starts[chosen], lengths[chosen]), np.arange(width) < lengths[chosen, None]
+                rows = np.full(filled.shape, _NONE)
+                rows[filled] = self._byte_ids[data[places]]
+                self._merge(rows)
+                tokens[places] = rows[filled]
         return binary_array(tokens[tokens != _NONE].astype(ID_TYPE), offsets_of(tokens != _NONE)[offsets])
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -162,3 +165,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     decoded = batch_function(lambda: _decoder(vocabulary), "binary")
     return with_fields(encoded, record(decoded=decoded(F.col("ids"))))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same as `decode` after `encode`, but with one Python worker per task instead of two."""
+
+    def build() -> BatchFunction:
+        encode_texts, decode_ids = with_chunk_cache(Encoder(vocabulary)), _decoder(vocabulary)
+        return lambda texts: struct_array(ids=(ids := encode_texts(texts)), decoded=decode_ids(ids))
+
+    return with_fields(docs, batch_function(build, "ids binary, decoded binary")(F.col("text")))

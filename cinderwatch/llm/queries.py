@@ -63,8 +63,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and SHA-256 digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file(RANK_FILE))
-    encoded = bpe.encode(spread(documents(spark, data_dir)), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(spread(documents(spark, data_dir)), vocabulary).select(
         "doc_id",
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
