@@ -28,7 +28,8 @@ from cinderwatch.streaming.runner import RunOptions, run_stream
 from cinderwatch.workspace import Scratch, new_folder, save
 
 _DOCUMENT = "doc_id bigint, text string"
-_LOCATOR = "struct<file:string,row:bigint>"
+# A file is known by the hash of its path, which keeps state and shuffles narrow.
+_LOCATOR = "struct<file:bigint,row:bigint>"
 _ARRIVAL = f"doc_id bigint, digest binary, locator {_LOCATOR}, batch bigint"
 # `clash` is null, except that it holds the text of a hit whose bytes differ from those of the first.
 _HIT = f"doc_id bigint, digest binary, locator {_LOCATOR}, first_id bigint, first_locator {_LOCATOR}, clash binary"
@@ -66,7 +67,7 @@ def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
 
 def _locator(scanned: DataFrame) -> Column:
     origin = scanned.metadataColumn("_metadata")
-    return record(file=origin["file_path"], row=origin["row_index"]).alias("locator")
+    return record(file=F.xxhash64(origin["file_path"]), row=origin["row_index"]).alias("locator")
 
 
 def _content() -> Column:
@@ -125,26 +126,27 @@ class ExactDeduplicator:
                 "digest", F.col("first.doc_id").alias("first_id"), F.col("first.locator").alias("first_locator")
             )
             arrivals = batch.where(F.col("first").isNull()).select("doc_id", "digest", "locator")
-            hits = scratch.save(look_up(arrivals, firsts, "digest").where(F.col("locator") != F.col("first_locator")))
+            is_first = F.col("locator") == F.col("first_locator")
+            hits = look_up(arrivals, firsts, "digest").where(~is_first)
 
-            wanted = hits.select(F.explode(F.array("locator", "first_locator")).alias("locator")).distinct()
-            contents = self._fetch(scratch.save(wanted), scratch)
-            originals = contents.toDF("first_locator", "original")
-            compared = look_up(hits, originals, "first_locator").join(contents, "locator")
+            wanted = scratch.save(stack(hits, firsts.withColumn("locator", F.col("first_locator"))))
+            texts = self._with_content(wanted, scratch)
+            originals = texts.where(is_first).select("first_locator", F.col("content").alias("original"))
+            compared = look_up(texts.where(~is_first), originals, "first_locator")
             clash = F.when(F.col("content") != F.col("original"), F.col("content")).alias("clash")
             self._hits.append(compared.select(*hits.columns, clash), delivery)
 
-    def _fetch(self, wanted: DataFrame, scratch: Scratch) -> DataFrame:
-        """The `content` at each wanted `locator`. Unless they are too many to list, only their files are read."""
-        docs = ParquetLog(self.source, _DOCUMENT).read(wanted.sparkSession)
+    def _with_content(self, wanted: DataFrame, scratch: Scratch) -> DataFrame:
+        """Add the `content` at each `locator`. Unless they are too many to list, only their files are read."""
+        scanned = ParquetLog(self.source, _DOCUMENT).read(wanted.sparkSession)
+        docs = scanned.select(_locator(scanned), "text")
         files = [row.file for row in wanted.select("locator.file").distinct().limit(_MAX_LISTED_FILES + 1).collect()]
         if len(files) <= _MAX_LISTED_FILES:
-            docs = docs.where(F.col("_metadata.file_path").isin(files))
-        found = docs.select(_locator(docs), "text").join(broadcast_if_few(wanted), "locator", "semi")
-        contents = scratch.save(found.select("locator", _content().alias("content")))
-        if contents.count() != wanted.count():
+            docs = docs.where(F.col("locator.file").isin(files))
+        found = docs.join(broadcast_if_few(wanted), "locator").select(*wanted.columns, _content().alias("content"))
+        if (found := scratch.save(found)).count() != wanted.count():
             raise OSError(f"Files under {self.source} were moved or changed after they had been read.")
-        return contents
+        return found
 
     def _groups(self, spark: SparkSession) -> DataFrame:
         """For each `locator` that shares its digest, the `keeper` and `group_size` of its text."""
