@@ -109,7 +109,8 @@ def test_quote_repair_is_narrow_and_idempotent(spark):
 
 def test_published_readings_are_ingested_as_they_were(spark, awkward_data):
     ingested = decoding.to_readings(decoding.validate(jobs.sink_json_stream(spark, awkward_data)))
-    assert_matches_sql(ingested, awkward_data, "SELECT * REPLACE (date_trunc('second', ts) AS ts) FROM sensor_readings")
+    expected = "SELECT * REPLACE (date_trunc('second', ts) AS ts), ts AS received_at FROM sensor_readings"
+    assert_matches_sql(ingested, awkward_data, expected)
 
 
 def test_stamped_messages_hold_the_whole_body_and_both_stamps(spark, awkward_data):
