@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinderwatch.operators.skew import look_up
 from cinderwatch.workspace import Scratch, cut_lineage
 
 LINKS_PER_CHUNK = 2_000_000
@@ -63,7 +64,7 @@ def _follow(labels: DataFrame, links: DataFrame, chunk_links: int, depth: int) -
             merged = cut_lineage(_unite_in_chunks(links.coalesce(1), chunk_links))
         else:
             merged = cut_lineage(_contract(links, chunk_links, depth + 1))
-    return labels.join(merged.toDF("component", "merged"), "component", "left").select(
+    return look_up(labels, merged.toDF("component", "merged"), "component", "left").select(
         "node", F.coalesce("merged", "component").alias("component")
     )
 
