@@ -20,7 +20,7 @@ def _text_and_row(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from `lang`, and drop the texts that have no letter or are surely in none of them."""
+    """Learn the languages from `lang`, and drop the texts without a letter and those not clearly in one of them."""
     identified = language.identify_language(_text_and_row(docs), language.train_language_model(docs))
     return identified.where(~F.col("rejected")).select("row.*")
 
