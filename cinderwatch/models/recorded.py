@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinderwatch.workspace import cut_lineage
+from cinderwatch.workspace import save
 
 SCORE_ENDPOINT = "score"
 CONFIRM_ENDPOINT = "confirm"
 
 
-@dataclass(frozen=True)
+@dataclass
 class RecordedModel:
-    """Looks replies up by `key`; `replies` holds at most one `status` and `body` per key."""
+    """Looks replies up by `key`; `replies` holds at most one `status` and `body` per key.
+
+    When it is asked a second time, as in a stream, it saves `replies` so as not to work them out in every batch.
+    """
 
     replies: DataFrame
     key: str
-
-    def saved(self) -> RecordedModel:
-        """The same model with its replies worked out now, for a stream that would do so in every batch."""
-        return RecordedModel(cut_lineage(self.replies), self.key)
+    _times_asked: int = field(default=0, init=False)
 
     def ask(self, rows: DataFrame, request: Column) -> DataFrame:
+        self._times_asked += 1
+        if self._times_asked == 2:
+            self.replies = save(self.replies)
         answered = rows.join(self.replies.select(self.key, "status", "body"), self.key, "left")
         was_asked = request.isNotNull()
         return answered.withColumns({name: F.when(was_asked, F.col(name)) for name in ("status", "body")})
