@@ -16,7 +16,7 @@ from cinderwatch.sources import Delivery
 from cinderwatch.sources.images import read_images
 from cinderwatch.sources.parquet_log import ParquetLog
 from cinderwatch.sources.published_table import PublishedTable
-from cinderwatch.workspace import Scratch, cached
+from cinderwatch.workspace import Scratch, cut_lineage
 
 FRAMES_PER_STEP = 500_000
 
@@ -51,11 +51,22 @@ def _ask_about_the_rest(
             asked = frames.where(in_range & (F.isnull("frame_id") | F.col("frame_id").between(*ends)))
             if done:
                 asked = asked.join(broadcast_if_few(pending.where(in_range)), "frame_key", "semi")
-            replies = detections.with_boxes(detector(asked, min_score).select("frame_key", "status", "body"), min_score)
+            replies = detections.with_boxes(detector(asked, min_score).drop("content"), min_score)
             asked_with = {"min_score": F.lit(float(min_score)), "step": F.lit(step)}
             answers.append(replies.withColumns(asked_with), Delivery("step", step))
 
 
+def _best_answers(answers: DataFrame, min_score: float) -> DataFrame:
+    """Each frame's latest usable answer, or else its latest problem."""
+    best_first = Window.partitionBy("frame_key").orderBy(F.col("problem").isNotNull(), F.desc("step"))
+    return (
+        answers.where(F.col("min_score") <= min_score)
+        .withColumn("choice", F.row_number().over(best_first))
+        .where(F.col("choice") == 1)
+        .select("frame_key", F.filter("boxes", lambda box: box["score"] >= min_score).alias("boxes"), "problem")
+    )
+
+
 def detect(
     frames: DataFrame,
     detector: Detector,
@@ -75,18 +86,15 @@ def detect(
     about_frame = frames.drop("frame_id", "content").columns
     frames = frames.withColumn("frame_key", F.coalesce("frame_id", F.xxhash64("frame_id", *about_frame)))
     answers = ParquetLog(f"{boxes_path}/_progress/answers")
+    is_first_run = not answers.deliveries(frames.sparkSession)
     _ask_about_the_rest(frames, detector, answers, min_score, frames_per_step)
 
-    best_first = Window.partitionBy("frame_key").orderBy(F.col("problem").isNotNull(), F.desc("step"))
-    best = (
-        answers.read(frames.sparkSession)
-        .where(F.col("min_score") <= min_score)
-        .withColumn("choice", F.row_number().over(best_first))
-        .where(F.col("choice") == 1)
-        .select("frame_key", F.filter("boxes", lambda box: box["score"] >= min_score).alias("boxes"), "problem")
-    )
-    with cached(frames.drop("content").join(best, "frame_key").drop("frame_key")) as seen:
-        PublishedTable(problems_path).replace(seen.where(F.col("problem").isNotNull()).drop("boxes"))
-        labelled = detections.with_line(detections.with_class_name(detections.one_row_per_box(seen), classes))
-        columns = ("frame_id", "box_index", *about_frame, *BOX_FIELDS, "class_name", "line")
-        return PublishedTable(boxes_path).replace(labelled.select(*columns))
+    seen = answers.read(frames.sparkSession)
+    if not is_first_run:
+        seen = cut_lineage(frames.drop("content").join(_best_answers(seen, min_score), "frame_key"))
+    seen = seen.select("frame_id", *about_frame, "boxes", "problem")
+    PublishedTable(problems_path).replace(seen.where(F.col("problem").isNotNull()).drop("boxes"))
+
+    labelled = detections.with_line(detections.with_class_name(detections.one_row_per_box(seen), classes))
+    columns = ("frame_id", "box_index", *about_frame, *BOX_FIELDS, "class_name", "line")
+    return PublishedTable(boxes_path).replace(labelled.select(*columns))
