@@ -42,7 +42,10 @@ def _links(spans: DataFrame, regions: Regions, seconds: int) -> DataFrame:
     A region's spots are all neighbours, so the spans that make up one of its periods belong together.
     """
     margin = clock.duration(seconds)
-    periods = merge_spans(regions.holding(spans), REGION, seconds, node=F.min).select(
+    periods = regions.holding(spans)
+    if regions.has_cells:
+        periods = cut_lineage(merge_spans(periods, REGION, seconds, node=F.min))
+    periods = periods.select(
         *REGION,
         F.col("node").alias("b"),
         (F.col("started_at") - margin).alias("felt_from"),
@@ -52,10 +55,9 @@ def _links(spans: DataFrame, regions: Regions, seconds: int) -> DataFrame:
     def per_block(rows: DataFrame, start: str, end: str) -> DataFrame:
         return rows.withColumn("block", F.explode(F.sequence(_block(start), _block(end))))
 
-    touch = F.greatest("started_at", "felt_from")
+    felt, touch = ("felt_from", "felt_until"), F.greatest("started_at", "felt_from")
     return (
-        per_block(regions.around(spans), "started_at", "ended_at")
-        .join(per_block(periods, "felt_from", "felt_until"), [*REGION, "block"])
+        regions.meet(per_block(spans, "started_at", "ended_at"), per_block(periods, *felt), ["block"])
         .where((touch <= F.least("ended_at", "felt_until")) & (_block(touch) == F.col("block")))
         .where(F.col("node") != F.col("b"))
         .select(F.col("node").alias("a"), "b", "location", "block")
@@ -130,7 +132,7 @@ def spread_clusters(
     )
     members = cut_lineage(widen_to_merged_span(bursts, SPOT, seconds))
     span = [*SPOT, "started_at", "ended_at"]
-    spans = cut_lineage(members.groupBy(*span).agg(F.min("lowest_id").alias("node")))
+    spans = members.groupBy(*span).agg(F.min("lowest_id").alias("node"))
     links = _links(spans, Regions(bursts, metres), seconds)
     return (
         members.join(with_component(spans, links, ["location", "block"]), span)

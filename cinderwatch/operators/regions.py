@@ -8,6 +8,8 @@ cells on the rim are opened. The spots of any region that is taken are all neigh
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from cinderwatch.workspace import cut_lineage
 SPOT = ["location", "x_m", "y_m"]
 REGION = ["location", "region"]
 
-_MAX_LEVELS = 12
+_SPOT_LEVEL = -1
+_MAX_CROWDED_LEVELS = 9
 _UNCROWDED_SPOTS = 64
 # This many levels below the last crowded one, a cell holds only a few spots.
 _LEVELS_BELOW_CROWDED = 3
@@ -36,65 +39,73 @@ def _region(level: int, x: Column, y: Column) -> Column:
 
 def own_region() -> Column:
     """The region that is just the row's spot."""
-    return _region(-1, F.col("x_m"), F.col("y_m"))
+    return _region(_SPOT_LEVEL, F.col("x_m"), F.col("y_m"))
 
 
 class Regions:
-    """The regions of the spots that occur in `rows`. Building them runs one job, which looks for crowded cells."""
+    """The regions of the spots that occur in `rows`. Without a crowded cell, all regions are single spots."""
 
     def __init__(self, rows: DataFrame, metres: float):
         self._metres = metres
-        spots = rows.select(*SPOT).distinct()
-        cells = [self._cell(level) for level in range(_MAX_LEVELS)]
-        crowded = spots.select("location", F.explode(F.array(*cells)).alias("region")).groupBy(*REGION).count()
-        deepest = crowded.where(F.col("count") > _UNCROWDED_SPOTS).agg(F.max("region.level")).first()[0]
-        if deepest is None:
-            cells = []
-        else:
-            cells, spots = cells[: deepest + 1 + _LEVELS_BELOW_CROWDED], cut_lineage(spots)
-
-        # One table per level, from the widest cells down to the spots, with each region's box and parent.
-        *parents, last_parent = self._cell(0), *cells
-        sides = {"west": (F.min, "x_m"), "east": (F.max, "x_m"), "south": (F.min, "y_m"), "north": (F.max, "y_m")}
-        self._levels = [
-            spots.groupBy("location", parent.alias("parent"), cell.alias("region")).agg(
-                *(extreme(axis).alias(side) for side, (extreme, axis) in sides.items())
-            )
-            for parent, cell in zip(parents, cells)
-        ]
-        points = (F.col(axis).alias(side) for side, (_, axis) in sides.items())
-        single = spots.select("location", last_parent.alias("parent"), own_region().alias("region"), *points)
-        self._levels.append(single)
+        self._spots = rows.select(*SPOT).distinct()
+        self._depth = 0
+        if self._deepest_crowded(1) is not None:
+            self._spots = cut_lineage(self._spots)
+            self._depth = self._deepest_crowded(_MAX_CROWDED_LEVELS) + 1 + _LEVELS_BELOW_CROWDED
+
+    @property
+    def has_cells(self) -> bool:
+        return self._depth > 0
+
+    def holding(self, rows: DataFrame) -> DataFrame:
+        """Each row once per `region` that its spot lies in."""
+        return rows.withColumn("region", F.explode(F.array(own_region(), *map(self._cell, range(self._depth)))))
 
     def around(self, rows: DataFrame) -> DataFrame:
         """Each row once per `region`. Together these hold every spot within the radius of its own, exactly once."""
-        x, y = F.col("x_m"), F.col("y_m")
-        west, east, south, north = map(F.col, ("west", "east", "south", "north"))
-        in_reach = self._within(F.greatest(west - x, x - east, F.lit(0)), F.greatest(south - y, y - north, F.lit(0)))
-        whole = self._within(F.greatest(x - west, east - x), F.greatest(y - south, north - y))
-        whole &= self._within(east - west, north - south)
+        return self.meet(rows, self.holding(self._spots).select(*REGION).distinct())
 
+    def meet(self, rows: DataFrame, facts: DataFrame, same: Sequence[str] = ()) -> DataFrame:
+        """Join each row with the `facts` about the regions `around` it that agree with it in the `same` columns."""
+        x, y = F.col("x_m"), F.col("y_m")
         column, row = grid_cell("x_m", self._metres), grid_cell("y_m", self._metres)
         adjacent = (_region(0, column + across, row + up) for across in (-1, 0, 1) for up in (-1, 0, 1))
-        opened, taken = rows.withColumn("parent", F.explode(F.array(*adjacent))), []
-        for level in self._levels[:-1]:
-            met = cut_lineage(opened.join(level, ["location", "parent"]).where(in_reach))
-            taken.append(met.where(whole))
-            opened = met.where(~whole).select(*rows.columns, F.col("region").alias("parent"))
-        spots = opened.join(self._levels[-1], ["location", "parent"]).where(in_reach)
-        return stack(*taken, spots).select(*rows.columns, "region")
-
-    def holding(self, rows: DataFrame) -> DataFrame:
-        """Each row once per `region` that its spot lies in."""
-        cells = map(self._cell, range(len(self._levels) - 1))
-        return rows.withColumn("region", F.explode(F.array(own_region(), *cells)))
+        opened, cells = rows.withColumn("parent", F.explode(F.array(*adjacent))), []
+        for level in range(self._depth):
+            met = cut_lineage(self._cells_in_reach(opened, level))
+            cells.append(met.where("whole").select(*rows.columns, "region"))
+            opened = met.where(~F.col("whole")).select(*rows.columns, F.col("region").alias("parent"))
+
+        parent = self._cell(max(self._depth - 1, 0), "region.x", "region.y")
+        of_spots = facts.where(F.col("region.level") == _SPOT_LEVEL).withColumn("parent", parent)
+        in_reach = self._within(F.col("region.x") - x, F.col("region.y") - y)
+        met = opened.join(of_spots, ["location", "parent", *same]).where(in_reach).drop("parent")
+        return stack(met, stack(*cells).join(facts, [*REGION, *same])) if cells else met
 
     def nesting(self) -> DataFrame:
         """Each `region` with the `parent` region that it is a direct part of."""
-        return stack(self._levels[0].limit(0), *self._levels[1:]).select("location", "parent", "region")
-
-    def _cell(self, level: int) -> Column:
-        return _region(level, grid_cell("x_m", self._metres, level), grid_cell("y_m", self._metres, level))
+        chain = [*map(self._cell, range(self._depth)), own_region()]
+        steps = F.arrays_zip(F.array(F.lit(None), *chain[:-1]).alias("parent"), F.array(*chain).alias("region"))
+        return self._spots.select("location", F.inline(steps)).where(F.col("parent").isNotNull()).distinct()
+
+    def _cells_in_reach(self, opened: DataFrame, level: int) -> DataFrame:
+        """The parts of each row's `parent` cell whose spots' box it reaches, and whether it can take them `whole`."""
+        sides = {"west": F.min("x_m"), "east": F.max("x_m"), "south": F.min("y_m"), "north": F.max("y_m")}
+        parent, cell = self._cell(max(level - 1, 0)).alias("parent"), self._cell(level).alias("region")
+        boxes = self._spots.groupBy("location", parent, cell).agg(*(side.alias(name) for name, side in sides.items()))
+        x, y, west, east, south, north = map(F.col, ("x_m", "y_m", *sides))
+        nearest = self._within(F.greatest(west - x, x - east, F.lit(0)), F.greatest(south - y, y - north, F.lit(0)))
+        farthest = self._within(F.greatest(x - west, east - x), F.greatest(y - south, north - y))
+        whole = farthest & self._within(east - west, north - south)
+        return opened.join(boxes, ["location", "parent"]).where(nearest).withColumn("whole", whole)
+
+    def _deepest_crowded(self, levels: int) -> int | None:
+        cells = self._spots.select("location", F.explode(F.array(*map(self._cell, range(levels)))).alias("region"))
+        crowded = cells.groupBy(*REGION).count().where(F.col("count") > _UNCROWDED_SPOTS)
+        return crowded.agg(F.max("region.level")).first()[0]
+
+    def _cell(self, level: int, x: str = "x_m", y: str = "y_m") -> Column:
+        return _region(level, grid_cell(x, self._metres, level), grid_cell(y, self._metres, level))
 
     def _within(self, across: Column, up: Column) -> Column:
         return across * across + up * up <= self._metres * self._metres
