@@ -35,9 +35,9 @@ class _Slicing:
         fraction = min(1.0, _SAMPLES_PER_SLICE / hot.rows_per_piece)
         sampled = F.sort_array(F.collect_list(self._position))
         cuts = F.filter(sampled, lambda _, index: index % _SAMPLES_PER_SLICE == 0)
-        chosen = cut_lineage(rows.where(self.applies).sample(fraction, seed=0).agg(cuts.alias("cuts")))
-        self._count = chosen.select(F.size("cuts")).first()[0]
-        self._cuts = chosen.scalar()
+        self._cuts = cut_lineage(rows.where(self.applies).sample(fraction, seed=0).agg(cuts.alias("cuts"))).scalar()
+        # The search reaches this many cuts, a generous margin over the expected number.
+        self._count = 3 * sum(hot.sizes.values()) // hot.rows_per_piece // 2
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Count the cut points up to each hot row by a binary search, one projection per step.
