@@ -34,8 +34,12 @@ def label_set() -> Column:
 
 def label_text() -> Column:
     """The labels as `key=value`, sorted by key and joined by commas."""
-    pairs = F.transform(label_set(), lambda entry: F.concat(entry["key"], F.lit("="), entry["value"]))
-    return F.array_join(pairs, ",")
+
+    def pair(key: Column) -> Column:
+        value = F.col("labels")[key]
+        return F.when(value != "", F.concat(key, F.lit("="), value))
+
+    return F.concat_ws(",", F.transform(F.sort_array(F.map_keys("labels")), pair))
 
 
 def matches(metric: str, matchers: Matchers) -> Column:

@@ -86,9 +86,11 @@ def _latest() -> Column:
     return F.max(F.struct("ts", "value")).alias("latest")
 
 
-def last_values(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """The `ts` and `value` of each series' latest sample."""
-    return samples.groupBy(*keys).agg(_latest()).select(*keys, "latest.*")
+def last_values(samples: DataFrame) -> DataFrame:
+    """The `ts` and `value` of each series' latest sample. Its `label_text` is built once, not for every sample."""
+    as_sent = samples.groupBy("metric", F.map_entries("labels").alias("entries")).agg(_latest())
+    latest = usable(as_sent.select("metric", F.map_from_entries("entries").alias("labels"), "latest.*"))
+    return latest.groupBy(*SERIES).agg(_latest()).select(*SERIES, "latest.*")
 
 
 def resample(samples: DataFrame, grid: Grid, keys: Sequence[str] = SERIES) -> DataFrame:
