@@ -10,23 +10,36 @@ import json
 import os
 import string
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tokenizers
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 
-from cinderwatch.llm.batches import BatchFunction, batch_function, binary_array, flat_bytes, join_rows, offsets_of
+from cinderwatch.llm.batches import (
+    BatchFunction,
+    batch_function,
+    binary_array,
+    chain_hash,
+    flat_bytes,
+    join_rows,
+    offsets_of,
+)
 
 ID_TYPE = np.dtype("<u4")
 
 # How byte-level vocabularies split a text before merging. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The cache has this many slots, each with so many bytes for a chunk and for its ids: 80 MB in all.
 _CACHED_CHUNKS = 1_000_000
-_LONGEST_CACHED_CHUNK = 32
+_CHUNK_WIDTH, _IDS_WIDTH = 32, 48
+
+_CHUNKS_PER_INPUT = 64
 
 _SPACE, _PUNCTUATION, _ALPHANUMERIC = (
     np.array([chr(code) in characters for code in range(256)])
@@ -56,31 +69,85 @@ def _chunk_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def _padded(values: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Binary values as rows of `width` bytes that end with their length, and which values fit into theirs."""
+    data, offsets = flat_bytes(values)
+    lengths = np.minimum(np.diff(offsets), width).astype(np.uint8)
+    rows = sliding_window_view(np.pad(data, (0, width)), width)[offsets[:-1]]
+    rows *= np.arange(width, dtype=np.uint8) < lengths[:, None]
+    rows[:, -1] = lengths
+    return rows, lengths < width
+
+
+def _unpadded(rows: np.ndarray) -> pa.Array:
+    return binary_array(rows[np.arange(rows.shape[1], dtype=np.uint8) < rows[:, -1:]], offsets_of(rows[:, -1]))
+
+
 def with_chunk_cache(encode: BatchFunction) -> BatchFunction:
     """Speed up an encoder that splits by `SPLIT_PATTERN`, without changing its result.
 
-    Texts are cut into chunks of about a word. Only those that a bounded cache lacks reach `encode`.
+    Texts are cut into chunks of about a word. Only those that a cache of fixed size lacks reach `encode`.
+    A chunk's hash picks its slot, where it replaces any other; a hit needs all its bytes to agree.
     """
-    cache: dict[bytes, bytes] = {}
+    cache = np.zeros((_CACHED_CHUNKS, _CHUNK_WIDTH + _IDS_WIDTH), np.uint8)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
         edges = _chunk_edges(data, offsets)
         chunks = binary_array(data, edges).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(cache.get, distinct), object, len(distinct))
-        new = np.equal(ids, None)
-        ids[new] = encode(chunks.dictionary.filter(new)).to_numpy(zero_copy_only=False)
+        keys, is_short = _padded(chunks.dictionary, _CHUNK_WIDTH)
+        slots = (reduce(chain_hash, keys.view(np.uint64).T, np.uint64(0)) % len(cache)).astype(np.intp)
+        held = cache.take(slots, axis=0)
+        new = (held[:, :_CHUNK_WIDTH] != keys).any(axis=1)
+
+        encoded = encode(chunks.dictionary.filter(new))
+        values, has_few_ids = _padded(encoded, _IDS_WIDTH)
+        fits = is_short[new] & has_few_ids
+        cache[slots[new][fits]] = np.hstack([keys[new], values])[fits]
 
-        if len(cache) > _CACHED_CHUNKS:
-            cache.clear()
-        new &= np.diff(flat_bytes(chunks.dictionary)[1]) <= _LONGEST_CACHED_CHUNK
-        cache.update(zip(distinct[new], ids[new]))
-        return join_rows(pa.array(ids, pa.large_binary()).take(chunks.indices), np.searchsorted(edges, offsets))
+        ids = pa.concat_arrays([encoded, _unpadded(held[~new, _CHUNK_WIDTH:])])
+        places = np.where(new, new.cumsum(), len(encoded) + (~new).cumsum()) - 1
+        return join_rows(ids.take(places[chunks.indices.to_numpy()]), np.searchsorted(edges, offsets))
 
     return encode_texts
 
 
+def _with_joined_chunks(encode: BatchFunction, token_bytes: np.ndarray) -> BatchFunction:
+    """Spare `encode` its cost per input, which is as much as that of a word.
+
+    Chunks are joined where a match must begin anyway, and the tokens' lengths tell their ids apart again.
+    """
+
+    def encode_chunks(chunks: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(chunks)
+        is_cut = ~np.isin(offsets, _chunk_edges(data, offsets[:1]))
+        is_cut[::_CHUNKS_PER_INPUT] = is_cut[-1] = True
+        ids = flat_bytes(encode(binary_array(data, offsets[is_cut])))[0].view(ID_TYPE)
+        starts = offsets_of(token_bytes[ids])
+        # Bytes that are no UTF-8 come back longer, as replacement characters.
+        return binary_array(ids, np.searchsorted(starts, offsets)) if starts[-1] == len(data) else encode(chunks)
+
+    return encode_chunks
+
+
+def _token_bytes(settings: dict) -> np.ndarray | None:
+    """Each token's length in bytes, or None unless the tokenizer is plain byte-level BPE on `SPLIT_PATTERN`."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    is_plain = (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not settings.get("normalizer")
+        and all(token["special"] for token in settings.get("added_tokens", []))
+        and "merges" in model
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in tokenizers.pre_tokenizers.ByteLevel.alphabet())
+    )
+    if not is_plain:
+        return None
+    return np.bincount([*model["vocab"].values()], [*map(len, model["vocab"])]).astype(np.int32)
+
+
 def as_strings(texts: pa.Array) -> list[str]:
     """Text or binary values as Python strings. Bytes that are no UTF-8 become the replacement character."""
     return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False)]
@@ -101,17 +168,12 @@ class Tokenizer:
 
     def ids(self, text: Column) -> Column:
         """The ids of the whole text; none for null. No special token is added, and their names are ordinary text."""
-        settings = json.loads(self.definition)
-        splitter = settings.get("pre_tokenizer") or {}
-        splits_by_pattern = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space")
-            and not settings.get("normalizer")
-            and all(token["special"] for token in settings.get("added_tokens", []))
-        )
-        wrap = with_chunk_cache if splits_by_pattern else lambda encode: encode
-        return batch_function(lambda: wrap(self._encoder()), "binary")(text)
+        if (token_bytes := _token_bytes(json.loads(self.definition))) is None:
+            return batch_function(self._encoder, "binary")(text)
+        return batch_function(lambda: self._chunk_encoder(token_bytes), "binary")(text)
+
+    def _chunk_encoder(self, token_bytes: np.ndarray) -> BatchFunction:
+        return with_chunk_cache(_with_joined_chunks(self._encoder(), token_bytes))
 
     def _encoder(self) -> BatchFunction:
         # A task has one core; the library would start a thread for every core of the machine.

@@ -47,7 +47,7 @@ def test_chunks_and_cache_do_not_change_the_ids(encoder, expected_ids, texts):
         assert encode(pa.array(texts)).to_pylist() == [*map(expected_ids, texts)]
 
 
-def test_a_full_cache_starts_again(encoder, expected_ids, monkeypatch):
+def test_a_full_cache_makes_room(encoder, expected_ids, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHED_CHUNKS", 2)
     cached = with_chunk_cache(encoder)
     for text in ("one two three four", "four three five", "five one"):
