@@ -155,16 +155,16 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     Sequences are numbered from 0 and filled without holes from offset 0. Only lengths take part in
     the steps; other columns are written and shuffled once. Equal and repeated rows each get their
-    own place, in the order of the input. A length that is null, below 1 or above `capacity` is an error.
+    own place, in the order of the input. A row whose length is null or 0 needs no room, and stays
+    with a null `sequence_id` and `offset`. A length that is negative or above `capacity` is an error.
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     numbered = save(rows.withColumn("id", F.monotonically_increasing_id()))
     length, nowhere = F.col("piece.length").cast("long"), F.lit(None).cast("long")
-    size = F.when(length.between(1, capacity), length).otherwise(F.raise_error(f"Lengths must be 1 to {capacity}."))
-    waiting = numbered.select("id", size.alias("size")).withColumns(
-        {"role": F.lit(_WAITING), "sequence_id": nowhere, "offset": nowhere}
-    )
-    return numbered.join(_placements(waiting, capacity), "id").select("piece.*", "sequence_id", "offset")
+    size = F.when(length.between(1, capacity), length).otherwise(F.raise_error(f"Lengths must be 0 to {capacity}."))
+    sized = numbered.where(length != 0).select("id", size.alias("size"))
+    waiting = sized.withColumns({"role": F.lit(_WAITING), "sequence_id": nowhere, "offset": nowhere})
+    return numbered.join(_placements(waiting, capacity), "id", "left").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

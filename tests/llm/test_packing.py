@@ -69,9 +69,14 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark, tokenizer, librar
     assert_same_rows(read_back, expected_pieces(rows, library_ids, 64))
 
 
-@pytest.mark.parametrize("length", [None, 0, 101])
+def test_a_piece_without_tokens_stays_and_gets_no_place(spark):
+    packed = pack(lengths_table(spark, [5, None, 0, 0]), 100).select("length", "sequence_id", "offset")
+    assert_same_rows(packed, [(5, 0, 0), (None, None, None), (0, None, None), (0, None, None)])
+
+
+@pytest.mark.parametrize("length", [-1, 101])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
-    with pytest.raises(PySparkException, match="1 to 100"):
+    with pytest.raises(PySparkException, match="0 to 100"):
         pack(lengths_table(spark, [5, length]), 100)
 
 
