@@ -14,30 +14,42 @@ from pyspark.sql import functions as F
 
 BatchFunction = Callable[[pa.Array], pa.Array]
 
+TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _BATCH_BYTES = 2 << 20
 
 
-def batch_function(build: Callable[[], BatchFunction], returns: str) -> Callable[[Column], Column]:
-    """A column function over text or binary values, which it gets whole, about two megabytes at a time.
+def batch_function(
+    build: Callable[[], BatchFunction], returns: str, batch_bytes: int = _BATCH_BYTES
+) -> Callable[[Column], Column]:
+    """A column function over text or binary values, which it gets whole, about `batch_bytes` at a time.
 
     Null arrives as an empty value. A Python worker calls `build` once and keeps the result across
     its tasks, so that a model is loaded once and a cache stays warm.
+
+    Spark would send batches of up to 64 MB, of which the executor and the worker each hold several
+    copies outside the heap. Only a session setting bounds them, so a session that lacks it gets it here.
     """
+    spark = SparkSession.active()
+    if spark.conf.get(TRANSFER_BYTES_SETTING, None) is None:
+        spark.conf.set(TRANSFER_BYTES_SETTING, _BATCH_BYTES)
     # A worker keeps its copy of a broadcast for as long as its tasks use it.
-    built = SparkSession.active().sparkContext.broadcast([])
+    built = spark.sparkContext.broadcast([])
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             if not built.value:
                 built.value.append(build())
-            yield from map(built.value[0], _slices(batch.fill_null("")))
+            yield from map(built.value[0], _slices(batch.fill_null(""), batch_bytes))
+        # The worker outlives the task, and Arrow's allocator would keep all that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 
 
-def _slices(values: pa.Array) -> Iterator[pa.Array]:
+def _slices(values: pa.Array, batch_bytes: int) -> Iterator[pa.Array]:
     _, offsets = flat_bytes(values)
-    starts = np.flatnonzero(np.diff(offsets[:-1] // _BATCH_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(offsets[:-1] // batch_bytes, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end]
 

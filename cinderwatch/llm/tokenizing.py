@@ -35,12 +35,15 @@ ID_TYPE = np.dtype("<u4")
 # How byte-level vocabularies split a text before merging. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The cache has this many slots, each with so many bytes for a chunk and for its ids: 80 MB in all.
-_CACHED_CHUNKS = 1_000_000
+# The cache has this many slots, each with so many bytes for a chunk and for its ids: 40 MB in all.
+_CACHED_CHUNKS = 500_000
 _CHUNK_WIDTH, _IDS_WIDTH = 32, 48
 
 _CHUNKS_PER_INPUT = 64
 
+# Tokenizing a batch takes about thirty times its size in memory.
+_TOKENIZED_BYTES = 512 << 10
+
 _SPACE, _PUNCTUATION, _ALPHANUMERIC = (
     np.array([chr(code) in characters for code in range(256)])
     for characters in (string.whitespace, string.punctuation, string.ascii_letters + string.digits)
@@ -170,7 +173,7 @@ class Tokenizer:
         """The ids of the whole text; none for null. No special token is added, and their names are ordinary text."""
         if (token_bytes := _token_bytes(json.loads(self.definition))) is None:
             return batch_function(self._encoder, "binary")(text)
-        return batch_function(lambda: self._chunk_encoder(token_bytes), "binary")(text)
+        return batch_function(lambda: self._chunk_encoder(token_bytes), "binary", _TOKENIZED_BYTES)(text)
 
     def _chunk_encoder(self, token_bytes: np.ndarray) -> BatchFunction:
         return with_chunk_cache(_with_joined_chunks(self._encoder(), token_bytes))
