@@ -26,7 +26,8 @@ from cinderwatch.workspace import new_folder
 # The rules of the trial database: finite measurements, and ids of at most 20 UTF-16 code units.
 _TRIAL_DATABASE_RULES = (
     "CHECK (max(abs(temperature), abs(humidity), abs(smoke)) < 9e999)",
-    "CHECK (utf16_units(device_id) <= 20)",
+    # No text has more code units than bytes, so only long ids need the call into Python.
+    "CHECK (length(CAST(device_id AS BLOB)) <= 20 OR utf16_units(device_id) <= 20)",
 )
 
 

@@ -55,11 +55,17 @@ def _blames_the_row(error: Exception) -> bool:
     return bool(kinds & {"DataError", "IntegrityError"}) or str(getattr(error, "sqlstate", "")).startswith(ROW_FAULTS)
 
 
+def _values(column: pa.Array) -> list:
+    """The way through NumPy is much faster, but would turn a null number into NaN."""
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+
+
 @dataclass(frozen=True)
 class DatabaseTable(ReadingsDatabase):
     """`connect` opens a connection, such as `psycopg.connect`, and `placeholder` is its mark for a parameter.
 
-    Each task narrows a refused insert down to the guilty rows by itself, so refusals can be frequent.
+    Each task narrows a refused insert down to the guilty rows by itself, and commits once per Arrow
+    batch, so refusals can be frequent. The connection must offer transactions with savepoints.
     """
 
     connect: Callable[[], Any]
@@ -75,13 +81,13 @@ class DatabaseTable(ReadingsDatabase):
         def store_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(self.connect()) as connection:
                 for batch in batches:
-                    rows = [*zip(*(column.to_pylist() for column in batch.columns))]
+                    rows = [*zip(*map(_values, batch.columns))]
                     # A row may also have failed because a twin of this task has just stored it.
                     refused = self._absent(connection, self._insert(connection, self._absent(connection, rows)))
                     yield pa.record_batch({KEY: pa.array([row[0] for row in refused], pa.int64())})
 
         times_as_text = {name: F.col(name).cast("string") for name in COLUMNS if COLUMNS[name][1] == "TIMESTAMP"}
-        rows = readings.select(*COLUMNS).withColumns(times_as_text).repartition(self.max_connections, KEY)
+        rows = self._in_key_order(readings.select(*COLUMNS)).withColumns(times_as_text)
         return cut_lineage(rows.mapInArrow(store_batches, f"{KEY} bigint"))
 
     def rows_for(self, ids: DataFrame) -> DataFrame:
@@ -90,13 +96,17 @@ class DatabaseTable(ReadingsDatabase):
         def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(self.connect()) as connection:
                 for batch in batches:
-                    rows = [[*map(str, row)] for row in self._select(connection, COLUMNS, batch[KEY].to_pylist())]
+                    rows = [[*map(str, row)] for row in self._select(connection, COLUMNS, _values(batch[KEY]))]
                     yield pa.record_batch({"values": pa.array(rows, pa.list_(pa.string()))})
 
-        found = ids.select(KEY).repartition(self.max_connections).mapInArrow(read_batches, "values array<string>")
+        found = self._in_key_order(ids.select(KEY)).mapInArrow(read_batches, "values array<string>")
         typed = (F.get("values", place).cast(data_type) for place, (data_type, _) in enumerate(COLUMNS.values()))
         return found.select(*typed).toDF(*COLUMNS)
 
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        """One range of keys per connection, so that a batch meets few of the table's pages however large it is."""
+        return rows.repartitionByRange(self.max_connections, KEY).sortWithinPartitions(KEY)
+
     def _select(self, connection: Any, columns: Sequence[str], keys: list[int]) -> Iterator[tuple]:
         cursor = connection.cursor()
         for start in range(0, len(keys), _KEYS_PER_QUERY):
@@ -109,17 +119,51 @@ class DatabaseTable(ReadingsDatabase):
         return [row for row in rows if row[0] not in present]
 
     def _insert(self, connection: Any, rows: list[tuple]) -> list[tuple]:
-        """Insert the rows, halving whatever is refused, and return those that are refused even alone."""
-        marks = ", ".join([self.placeholder] * len(COLUMNS))
-        statement = f"INSERT INTO {self.name} ({', '.join(COLUMNS)}) VALUES ({marks})"
+        """Insert the rows in one transaction, and return those that are refused even alone.
+
+        Only a rule that fails the whole transaction, such as a deferred constraint, makes it split in halves.
+        """
         try:
-            if rows:
-                connection.cursor().executemany(statement, rows)
+            refused = self._insert_in_pieces(connection.cursor(), rows)
             connection.commit()
-            return []
+            return refused
         except Exception as error:
             if not _blames_the_row(error):
                 raise
             connection.rollback()
         half = len(rows) // 2
         return self._insert(connection, rows[:half]) + self._insert(connection, rows[half:]) if half else rows
+
+    def _insert_in_pieces(self, cursor: Any, rows: list[tuple]) -> list[tuple]:
+        """Return the refused rows. Pieces halve when refused and grow back slowly, so few rows are sent twice."""
+        # SQLite commits when its outermost savepoint is released, so this one stays open.
+        cursor.execute("SAVEPOINT all_pieces")
+        refused, start, size = [], 0, len(rows)
+        while piece := rows[start : start + size]:
+            if self._takes(cursor, piece):
+                start, size = start + size, size + size // 4 + 1
+            elif len(piece) > 1:
+                size = len(piece) // 2
+            else:
+                refused += piece
+                start += 1
+        return refused
+
+    def _takes(self, cursor: Any, rows: list[tuple]) -> bool:
+        """Insert all the rows or none, without ending the transaction, and tell which."""
+        marks = ", ".join([self.placeholder] * len(COLUMNS))
+        taken = True
+        cursor.execute("SAVEPOINT piece")
+        try:
+            cursor.executemany(f"INSERT INTO {self.name} ({', '.join(COLUMNS)}) VALUES ({marks})", rows)
+        except Exception as error:
+            if not _blames_the_row(error):
+                raise
+            taken = False
+            try:
+                cursor.execute("ROLLBACK TO SAVEPOINT piece")
+            except Exception as lost:
+                # The rule has undone the whole transaction, earlier pieces included.
+                raise error from lost
+        cursor.execute("RELEASE SAVEPOINT piece")
+        return taken

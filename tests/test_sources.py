@@ -2,6 +2,7 @@
 
 import hashlib
 import sqlite3
+from contextlib import closing
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -16,7 +17,7 @@ from cinderwatch import workspace
 from cinderwatch.functions.clock import DAY
 from cinderwatch.sources import Delivery, kafka
 from cinderwatch.sources.catalog import STORED_READINGS, read_table
-from cinderwatch.sources.database import DatabaseTable
+from cinderwatch.sources.database import DatabaseTable, table_definition
 from cinderwatch.sources.folders import Folder
 from cinderwatch.sources.images import read_images
 from cinderwatch.sources.jdbc import JdbcTable
@@ -213,6 +214,60 @@ def test_an_outage_quarantines_nothing_and_repeats_change_nothing(spark, tmp_pat
     assert_same_rows(stored, [(n, "unknown", at(0), 0.0, 0.0, smoke, at(0)) for n, smoke in ((1, 0.0), (3, 0.1))])
 
 
+def sqlite_table(file, script):
+    def connect():
+        connection = sqlite3.connect(file, timeout=60)
+        connection.execute("PRAGMA foreign_keys = ON")
+        return connection
+
+    with closing(connect()) as connection:
+        connection.executescript(script)
+    return DatabaseTable(connect, "readings", "?", 2)
+
+
+def readings_from(devices):
+    return [(reading_id, device, at(0), 20.0, 50.0, 0.1, at(1)) for reading_id, device in enumerate(devices)]
+
+
+def test_refused_rows_cost_no_commits(spark, tmp_path):
+    file = tmp_path / "readings.sqlite"
+    table = sqlite_table(file, "CREATE TABLE " + table_definition("readings", "CHECK (device_id <> 'banned')"))
+    readings = readings_from("a" if number % 50 else "banned" for number in range(2001))
+
+    def commits():
+        """SQLite counts them in the file's header."""
+        return int.from_bytes(file.read_bytes()[24:28])
+
+    before = commits()
+    assert_same_rows(table.store(frame(spark, STORED_READINGS, readings)), [(n,) for n in range(0, 2001, 50)])
+    assert commits() - before == table.max_connections
+    assert_same_rows(table.rows_for(spark.range(2001).toDF("reading_id")), [row for row in readings if row[1] == "a"])
+
+
+def test_each_connection_stores_one_range_of_keys_in_order(spark, tmp_path):
+    table = sqlite_table(tmp_path / "readings.sqlite", "")
+    table.store(frame(spark, STORED_READINGS, readings_from("a" * 500)).orderBy(F.hash("reading_id")))
+    with closing(table.connect()) as connection:
+        arrived = [key for (key,) in connection.execute("SELECT reading_id FROM readings ORDER BY rowid")]
+    assert arrived == [*range(arrived[0], 500), *range(arrived[0])]
+
+
+@pytest.mark.parametrize("refusal", ["ABORT", "FAIL", "ROLLBACK", "at commit"])
+def test_a_refusal_costs_only_its_row_however_much_it_undoes(spark, tmp_path, refusal):
+    if refusal == "at commit":
+        known = "FOREIGN KEY (device_id) REFERENCES known DEFERRABLE INITIALLY DEFERRED"
+        script = f"""CREATE TABLE known (id TEXT PRIMARY KEY); INSERT INTO known VALUES ('a');
+            CREATE TABLE {table_definition("readings", known)}"""
+    else:
+        script = f"""CREATE TABLE {table_definition("readings")}; CREATE TRIGGER own_rule AFTER INSERT ON readings
+            WHEN new.device_id <> 'a' BEGIN SELECT RAISE({refusal}, 'banned'); END"""
+    table, readings = sqlite_table(tmp_path / "readings.sqlite", script), readings_from("baaaaabbaaaaaaaabaab")
+    for _ in range(2):
+        refused = table.store(frame(spark, STORED_READINGS, readings + readings[:3]))
+        assert_same_rows(refused, [row[:1] for row in readings + readings[:3] if row[1] == "b"])
+    assert_same_rows(table.rows_for(spark.range(20).toDF("reading_id")), [row for row in readings if row[1] == "a"])
+
+
 def test_scratch_tables_are_gone_afterwards(spark):
     with workspace.Scratch(spark) as scratch:
         first, second = scratch.save(spark.range(2)), scratch.extend(scratch.save(spark.range(1)), spark.range(2))
