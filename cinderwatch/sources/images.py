@@ -2,24 +2,103 @@
 
 from __future__ import annotations
 
+import math
+import os
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinderwatch.operators.rows import stack
+from cinderwatch.sources.folders import Folder
+from cinderwatch.workspace import save
+
 # The markers that open and close every JPEG file.
 JPEG_START = b"\xff\xd8"
 JPEG_END = b"\xff\xd9"
 
+_PATHS_PER_TASK = 4_000
+_NAMES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 * 2**20
+
 
 def is_whole_jpeg(content: str) -> Column:
     return (F.substring(content, 1, 2) == JPEG_START) & (F.substring(content, -2, 2) == JPEG_END)
 
 
+def _is_hidden(name: bytes) -> bool:
+    """Whether Spark's file sources would skip a file or folder of this name."""
+    return name.startswith(b".") or (name.startswith(b"_") and b"=" not in name) or name.endswith(b"._COPYING_")
+
+
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    return (path for batch in batches for path in batch["path"].to_pylist())
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pictures_and_folders() -> Iterator[dict]:
+        for folder in _paths(batches):
+            with os.scandir(folder) as entries:
+                for entry in entries:
+                    if _is_hidden(entry.name):
+                        continue
+                    if entry.is_dir() or (entry.name.endswith(b".jpg") and entry.is_file()):
+                        yield {"path": entry.path, "is_folder": entry.is_dir()}
+
+    found = pictures_and_folders()
+    while rows := [*islice(found, _NAMES_PER_BATCH)]:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for path in _paths(batches):
+        with open(path, "rb", buffering=0) as file:
+            content = file.readall()
+        rows.append({"path": path, "length": len(content), "content": content})
+        size += len(content)
+        if size >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _dealt_out(entries: DataFrame, count: int) -> DataFrame:
+    """The `count` paths in runs of neighbouring names, with a run for every core."""
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, count), math.ceil(count / _PATHS_PER_TASK))
+    return entries.select("path").repartitionByRange(tasks, "path").sortWithinPartitions("path")
+
+
+def _mounted_pictures(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks list the folders, one level at a time, and then share out the reading. The driver sees only counts."""
+
+    def listed(folders: DataFrame) -> DataFrame:
+        return save(folders.mapInArrow(_list_folders, "path binary, is_folder boolean"))
+
+    levels = [listed(spark.range(1, numPartitions=1).select(F.lit(root.encode()).alias("path")))]
+    while count := (folders := levels[-1].where("is_folder")).count():
+        levels.append(listed(_dealt_out(folders, count)))
+    names = stack(*levels).where(~F.col("is_folder"))
+    files = _dealt_out(names, names.count()).mapInArrow(_read_files, "path binary, length bigint, content binary")
+    return files.withColumn("path", F.concat(F.lit("file:"), F.col("path").cast("string")))
+
+
 def read_images(spark: SparkSession, folder: str) -> DataFrame:
     """One row per non-empty `.jpg` file in `folder` and below; pictures are not decoded.
 
     `frame_id` is the file's name without its ending, or null if that is no number.
+
+    Spark's `binaryFile` source lists every file on the driver and starts a task per 32 small files.
+    It therefore reads only what is no mounted folder: other stores, patterns and single files.
     """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.jpg", recursiveFileLookup=True)
+    if root := Folder(spark, folder).mounted_path():
+        files = _mounted_pictures(spark, root)
+    else:
+        files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.jpg", recursiveFileLookup=True)
     return files.where(F.col("length") > 0).select(
         F.regexp_extract("path", r"/(-?[0-9]+)\.jpg$", 1).try_cast("long").alias("frame_id"),
         "path",

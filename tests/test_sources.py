@@ -144,6 +144,38 @@ def test_an_image_folder_gives_its_non_empty_jpg_files(spark, tmp_path):
     )
 
 
+def test_many_small_pictures_take_few_tasks_and_no_listing_on_the_driver(spark, tmp_path):
+    pictures = [(number, b"made-up picture %d" % number) for number in range(600)]
+    for number, content in pictures:
+        (tmp_path / f"{number}.jpg").write_bytes(content)
+    images = read_images(spark, str(tmp_path))
+    assert images.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert not any(file.endswith(".jpg") for file in images.inputFiles())
+    assert_same_rows(images.select("frame_id", "content"), pictures)
+
+
+def test_an_image_folder_and_a_pattern_for_it_give_the_same_rows(spark, tmp_path, monkeypatch):
+    for limit, value in {"_PATHS_PER_TASK": 2, "_NAMES_PER_BATCH": 2, "_BYTES_PER_BATCH": 20}.items():
+        monkeypatch.setattr(f"cinderwatch.sources.images.{limit}", value)
+    root = tmp_path / "pictures"
+    root.mkdir()
+    assert read_images(spark, str(root)).isEmpty()
+
+    shown = ["1.jpg", "-2.jpg", "a b/50% #3.jpg", "a b/deep/er/4.jpg", "_day=1/5.jpg", "album.jpg/6.jpg"]
+    for name in [*shown, ".7.jpg", "_8.jpg", "_draft/9.jpg", ".cache/10.jpg", "new._COPYING_/11.jpg", "12.JPG"]:
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(f"made-up {name}")
+    (root / "13.jpg").symlink_to(root / "1.jpg")
+    (root / "14.jpg").symlink_to(root / "absent.jpg")
+
+    by_pattern = read_images(spark, f"{root}*")
+    assert by_pattern.count() == len(shown) + 1
+    for folder in (str(root), f"{root.as_uri()}/"):
+        images = read_images(spark, folder)
+        assert images.dtypes == by_pattern.dtypes
+        assert_same_rows(images, by_pattern)
+
+
 def test_a_kafka_message_keeps_its_id_when_it_is_passed_on(spark):
     def delivered(records, partition, offset):
         position = {"partition": F.lit(partition), "offset": F.lit(offset), "timestamp": F.current_timestamp()}
