Read the live table less often when archiving

Symptom: history_retention read 42.2 million rows to sort 4.5 million readings into live table and archive.
Evidence: Both searches for holding fires scanned the readings three times, once only to list their hours, and filters on ts skipped no date folder.
Fix: Fires list their own hours, folded into 1,024 slots so that a mistyped year stays small, and dates on the other side of the cut-off are neither copied nor scanned again for the report.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 990 -> 782 s, shuffle 4.85 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.22 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 539 -> 470 MB; at 6 GB of input CPU 4572 -> 3439 s, shuffle 29.82 -> 26.60 GB, spill 0.00 -> 0.00 GB, read 30.65 -> 20.89 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 904 -> 713 s, shuffle 4.81 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.16 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 538 -> 436 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderwatch.functions import clock
@@ -86,6 +86,11 @@ def store_by_date(readings: DataFrame, path: str) -> PublishedTable:
     return PublishedTable(path, _BY_DATE).replace(readings.withColumn(_BY_DATE, history.reading_date()))
 
 
+def date_begins_before(moment: datetime) -> Column:
+    """True for the stored dates that can hold readings before `moment`. A filter on `ts` skips no folder."""
+    return F.col(_BY_DATE).cast("timestamp_ntz") < clock.literal(moment)
+
+
 def archive_expired(
     live_path: str, archive_path: str, cut_off: datetime, devices: DataFrame, incidents: DataFrame
 ) -> tuple[PublishedTable, PublishedTable]:
@@ -100,7 +105,9 @@ def archive_expired(
     old_days = live.read(spark).where(F.col(_BY_DATE) <= cut_off.date())
     moves = (F.col("ts") < clock.literal(cut_off)) & F.col("held_by").isNull()
     with Scratch(spark) as scratch:
-        judged = scratch.save(fleet.with_holding_incident(old_days, devices, incidents))
+        # Dates are narrowed after the holds are found, as all readings with the same id share a hold.
+        judged = fleet.with_holding_incident(old_days, devices, incidents)
+        judged = scratch.save(judged.where(date_begins_before(cut_off)))
         moving = judged.where(moves).drop("held_by")
         archive.upsert(moving, lambda kept, new: stack(kept, new.join(kept, "reading_id", "anti")))
         dates = live.partitions_of(moving)

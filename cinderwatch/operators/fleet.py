@@ -19,6 +19,9 @@ from cinderwatch.workspace import cut_lineage
 HOLD_BEFORE_SECONDS = 5 * clock.MINUTE
 ASSUMED_FIRE_SECONDS = clock.HOUR
 
+# Hours take turns among this many slots, so a fire with a mistyped year fills them all and no more.
+_HOUR_SLOTS = 1024
+
 
 def _loose_id() -> Column:
     return F.translate(F.btrim("device_id", F.lit(" ")), string.ascii_uppercase, string.ascii_lowercase)
@@ -98,10 +101,14 @@ def coverage_gaps(readings: DataFrame, devices: DataFrame, watch_seconds: int =
     )
 
 
+def _hour_slot(ts: str) -> Column:
+    return F.pmod(clock.step_at_or_before(ts, clock.HOUR), F.lit(_HOUR_SLOTS)).alias("slot")
+
+
 def with_holding_incident(readings: DataFrame, devices: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add `held_by`: the lowest id of the reported fires during which the reading was taken at their location.
 
-    A reading meets only the fires of its location and hour, and a fire only the hours that have readings.
+    A reading meets only the fires of its location that burn in its hour's slot; their exact times then decide.
     """
     began, reported_end = F.col("started_at"), F.col("ended_at")
     fires = incidents.where(F.col("kind") == "fire").select(
@@ -112,15 +119,12 @@ def with_holding_incident(readings: DataFrame, devices: DataFrame, incidents: Da
         .otherwise(began + clock.duration(ASSUMED_FIRE_SECONDS))
         .alias("held_until"),
     )
-    located = with_location(readings, devices).select("reading_id", "ts", "location", hour_start())
-    burning_hours = (
-        located.select("location", "hour_start")
-        .distinct()
-        .join(fires, "location")
-        .where(F.col("hour_start").between(clock.floor_to("held_from", clock.HOUR), F.col("held_until")))
-    )
+    first, hour = hour_start("held_from"), clock.duration(clock.HOUR)
+    hours = F.sequence(first, F.least("held_until", first + hour * (_HOUR_SLOTS - 1)), hour)
+    burning_slots = fires.withColumn("hour", F.explode(hours)).select(*fires.columns, _hour_slot("hour"))
+    located = with_location(readings, devices).select("reading_id", "ts", "location", _hour_slot("ts"))
     holds = (
-        located.join(burning_hours, ["location", "hour_start"])
+        located.join(burning_slots, ["location", "slot"])
         .where(F.col("ts").between(F.col("held_from"), F.col("held_until")))
         .groupBy("reading_id")
         .agg(F.min("incident_id").alias("held_by"))

@@ -48,11 +48,12 @@ def history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     upkeep.store_by_date(readings(spark, data_dir), paths[0])
     tables = upkeep.archive_expired(*paths, RETENTION_CUT_OFF, register, incidents)
     live, archive = (
-        table.read(spark).drop("reading_date").withColumn("kept_in", F.lit(name))
-        for name, table in zip(("live", "archive"), tables)
+        table.read(spark).withColumn("kept_in", F.lit(name)) for name, table in zip(("live", "archive"), tables)
     )
     expired = F.col("ts") < clock.literal(RETENTION_CUT_OFF)
-    return stack(fleet.with_holding_incident(live.where(expired), register, incidents), live.where(~expired), archive)
+    held = live.where(expired & upkeep.date_begins_before(RETENTION_CUT_OFF))
+    recent = live.where(~expired & (F.col("reading_date") >= RETENTION_CUT_OFF.date()))
+    return stack(fleet.with_holding_incident(held, register, incidents), recent, archive).drop("reading_date")
 
 
 def device_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Running the table-writing jobs again, and with other parameters."""
 
-from datetime import date
+from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from cinderwatch import dashboards
 from cinderwatch.batch import history, images, metrics
 from cinderwatch.batch.messages import replay_repaired
-from cinderwatch.functions.clock import DAY
+from cinderwatch.functions.clock import DAY, HOUR
 from cinderwatch.functions.risk import DEFAULT_RULE, RiskRule
 from cinderwatch.models.detectors import function_detector, recorded_detector
+from cinderwatch.operators import fleet, sketches
 from cinderwatch.operators import history as history_operators
-from cinderwatch.operators import sketches
 from cinderwatch.operators.panels import Panel, Shows
 from cinderwatch.operators.relabel import Rule
 from cinderwatch.plans import history_sql, scoring
@@ -21,6 +22,7 @@ from cinderwatch.sources.catalog import load
 from cinderwatch.sources.folders import Folder
 from cinderwatch.sources.parquet_log import file_topic
 from cinderwatch.sources.published_table import PublishedTable
+from cinderwatch.workspace import Scratch
 from tests.awkward_tables import at, frame
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
@@ -69,6 +71,77 @@ def test_archiving_survives_a_stop_and_keeps_earlier_runs(spark, awkward_data, t
         assert not table.read(spark).where(f"ts < TIMESTAMP_NTZ '{cut_off}'").isEmpty()
 
 
+def test_fires_of_any_length_hold_readings_with_null_and_repeated_keys(spark):
+    sites = [("a", "north"), ("twice", "north"), ("twice", "south"), ("b", "south"), ("lost", None), (None, "north")]
+    fires = [
+        (1, "south", at(HOUR), datetime(9999, 12, 31)),
+        (2, "north", at(HOUR), None),
+        (2, "north", at(HOUR), at(0)),
+        (3, "north", at(2 * HOUR), at(3 * DAY)),
+        (4, "north", at(3 * DAY), at(4 * DAY - 300)),
+        (0, None, at(0), at(DAY)),
+        (0, "north", None, at(DAY)),
+        (None, "north", at(0), at(HOUR)),
+    ]
+    expected = [
+        (1, "a", at(HOUR - 301), None),
+        (2, "a", at(HOUR - 300), 2),
+        (3, "a", at(2 * HOUR), 2),
+        (4, "a", at(3 * DAY), 3),
+        (5, "a", at(4 * DAY - 300), 4),
+        (6, "a", at(4 * DAY - 299), None),
+        (7, "b", at(0), None),
+        (8, "twice", at(HOUR), 1),
+        (9, "b", at(900 * DAY), 1),
+        (9, "b", at(900 * DAY), 1),
+        (9, "unregistered", at(0), 1),
+        (10, "lost", at(HOUR), None),
+        (11, None, at(HOUR), None),
+        (12, "a", None, None),
+        (None, "a", at(HOUR), None),
+    ]
+    held = fleet.with_holding_incident(
+        frame(spark, "sensor_readings", [(*row[:3], 20.0, 50.0, 0.1) for row in expected]),
+        frame(spark, "devices", [(*site, None, None, None) for site in sites]),
+        frame(spark, "incident_reports", [(*fire, "fire", None) for fire in fires]),
+    )
+    assert_same_rows(held.select("reading_id", "device_id", "ts", "held_by"), expected)
+
+
+def test_a_fire_holds_all_of_its_hours_and_no_others(spark):
+    lengths, hours = (1, 1022, 1023, 1024, 2500), range(-2, 3000)
+    register = [(str(length), str(length), None, None, None) for length in lengths]
+    fires = [(length, str(length), at(0), at(length * HOUR), "fire", None) for length in lengths]
+    cases = [*enumerate(product(lengths, hours))]
+    stored = [(n, str(length), at(hour * HOUR), 20.0, 50.0, 0.1) for n, (length, hour) in cases]
+    tables = {"sensor_readings": stored, "devices": register, "incident_reports": fires}
+    held = fleet.with_holding_incident(*(frame(spark, name, rows) for name, rows in tables.items()))
+    expected = [(n, length if 0 <= hour <= length else None) for n, (length, hour) in cases]
+    assert_same_rows(held.select("reading_id", "held_by"), expected)
+
+
+@pytest.mark.parametrize(("past_midnight", "copied", "archived"), [(0, 2, [1]), (1, 4, [1, 3])])
+def test_archiving_copies_only_dates_that_can_expire(spark, tmp_path, monkeypatch, past_midnight, copied, archived):
+    save, sizes, midnight = Scratch.save, [], 3 * HOUR
+
+    def count_then_save(scratch, rows):
+        sizes.append(rows.count())
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", count_then_save)
+    # Id 2 comes on both dates, and the fire during its second reading holds the first one too.
+    times = [(1, midnight - 1), (2, midnight - 1), (3, midnight), (2, midnight + HOUR)]
+    stored = [(reading_id, "a", at(time), 20.0, 50.0, 0.1) for reading_id, time in times]
+    register = frame(spark, "devices", [("a", "north", None, None, None)])
+    fires = frame(spark, "incident_reports", [(1, "north", at(midnight + HOUR), None, "fire", None)])
+    paths = f"{tmp_path}/live", f"{tmp_path}/archive"
+    history.store_by_date(frame(spark, "sensor_readings", stored), paths[0])
+    live, archive = history.archive_expired(*paths, at(midnight + past_midnight), register, fires)
+    assert_same_rows(archive.read(spark).drop("reading_date"), [row for row in stored if row[0] in archived])
+    assert_same_rows(live.read(spark).drop("reading_date"), [row for row in stored if row[0] not in archived])
+    assert sizes == [copied]
+
+
 def test_a_second_backfill_replaces_the_first(spark, awkward_data, tmp_path):
     stored = readings(spark, awkward_data)
     history.backfill_levels(stored, str(tmp_path), RiskRule(smoke=0.0))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cinderwatch import dashboards
-from cinderwatch.operators import decoding, detections, panels, scoring, wire
+from cinderwatch.operators import decoding, detections, fleet, panels, scoring, wire
 from cinderwatch.operators.series import Grid
 from cinderwatch.plans import alarms, history, vision
 from cinderwatch.sources.catalog import load, table
@@ -59,6 +59,17 @@ def test_camera_reports_do_not_read_the_pictures(spark, small_data, plan_of):
     assert "content" not in plan_of(vision.camera_detection_summary(spark, small_data))
 
 
+def test_holds_are_found_in_one_scan_and_attached_in_another(spark, small_data, plan_of):
+    tables = (load(spark, small_data, name) for name in ("sensor_readings", "devices", "incident_reports"))
+    assert len(re.findall("ReadSchema: .*[<,]ts:", plan_of(fleet.with_holding_incident(*tables)))) == 2
+
+
+def test_the_retention_report_skips_live_dates_on_the_other_side_of_the_cut_off(spark, small_data, plan_of):
+    steps = plan_of(history.history_retention(spark, small_data)).split("\n\n")
+    scans_by_time = [step for step in steps if re.search(r"PushedFilters: .*\(ts\b", step)]
+    assert scans_by_time and all(re.search("PartitionFilters: .*reading_date", scan) for scan in scans_by_time)
+
+
 @pytest.mark.parametrize(
     "query",
     [
