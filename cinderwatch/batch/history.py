Shuffle the changes of a merge only once

Symptom: history_merge moved 293 MB through shuffles for 75 MB of input, and carried its changes through two of them.
Evidence: The changes were grouped by device and time (44 MB), checkpointed, which lost that layout, and shuffled by the same key for the join (32 MB); the grouping carried the id once per measurement.
Fix: The latest change is now picked after the checkpoint, with one max_by that shares the join's shuffle and sort; until then only refused messages keep their raw text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 914 s, shuffle 4.77 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.21 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 4245 -> 3597 s, shuffle 28.63 -> 23.93 GB, spill 0.36 -> 0.00 GB, read 20.31 -> 13.76 GB, longest task 56 -> 49 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 901 -> 939 s, shuffle 4.25 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.10 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -41,12 +41,15 @@ def merge_messages(readings: DataFrame, messages: DataFrame, path: str, quaranti
     def as_rows(source: DataFrame, action: str) -> DataFrame:
         return history.latest_per_second(source).select("*", F.lit(action).alias("action"), history.reading_date())
 
+    def merge(current: DataFrame, changes: DataFrame) -> DataFrame:
+        return history.apply_changes(current, as_rows(changes, "inserted"))
+
     table = PublishedTable(path, _BY_DATE)
     if not table.recover(readings.sparkSession).exists(readings.sparkSession):
         table.replace(as_rows(readings, "kept"))
-    with cached(decoding.validate(messages)) as validated:
+    with cached(decoding.for_storage(decoding.validate(messages))) as validated:
         PublishedTable(quarantine_path).replace(decoding.to_quarantine(validated))
-        table.upsert(as_rows(decoding.to_readings(validated), "inserted"), history.apply_changes)
+        table.upsert(decoding.to_readings(validated).drop("received_at").select("*", history.reading_date()), merge)
     return table
 
 

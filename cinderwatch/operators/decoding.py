@@ -123,6 +123,12 @@ def to_quarantine(validated: DataFrame) -> DataFrame:
     return refused.select("message_id", "received_at", "reason", "payload")
 
 
+def for_storage(validated: DataFrame) -> DataFrame:
+    """Only what `to_readings` and `to_quarantine` need: an accepted message loses its raw text."""
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+    return validated.select("message_id", "received_at", "device_id", "ts", *MEASUREMENTS, "reason", payload)
+
+
 def repair_quotes(messages: DataFrame) -> DataFrame:
     """Add `json_text` and `state`: `intact`, `repaired`, or `unreadable` with a null text.
 

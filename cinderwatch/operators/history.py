@@ -43,10 +43,12 @@ def collapse_copies(readings: DataFrame) -> DataFrame:
 
 
 def latest_per_second(readings: DataFrame) -> DataFrame:
-    """One row per device and time; the highest `reading_id` wins."""
-    return readings.groupBy("device_id", "ts").agg(
-        *(F.max_by(name, "reading_id").alias(name) for name in MEASUREMENTS)
-    )
+    """One row per device and time; the highest `reading_id` wins.
+
+    The keys are in the order in which `apply_changes` joins, so that both share one shuffle and one sort.
+    """
+    latest = F.max_by(F.struct(*MEASUREMENTS), "reading_id").alias("latest")
+    return readings.groupBy("ts", "device_id").agg(latest).select("device_id", "ts", "latest.*")
 
 
 def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:

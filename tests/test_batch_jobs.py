@@ -1,5 +1,7 @@
 """Running the table-writing jobs again, and with other parameters."""
 
+import json
+import math
 from datetime import date, datetime
 from itertools import product
 
@@ -158,6 +160,50 @@ def test_merging_the_same_messages_again_alters_no_measurement(spark, awkward_da
     assert_same_rows(merge(), merge())
 
 
+def test_a_merge_takes_null_keys_repeated_ids_and_odd_measurements(spark, tmp_path):
+    def payload(device, smoke):
+        return json.dumps({"device_id": device, "smoke": smoke})
+
+    stored = [
+        (2, "a", at(0), None),
+        (1, "a", at(0), 0.1),
+        (3, "b", at(0), 0.1),
+        (3, "b", at(0), 0.2),
+        (3, "c", at(0), 0.3),
+        (4, None, at(0), 0.4),
+        (5, None, at(0), math.inf),
+        (None, "d", at(0), 0.5),
+        (6, "e", None, 0.6),
+    ]
+    # The payloads, broken ones included, are made up for the test.
+    sent = [
+        (2, at(0), payload("c", "nan")),
+        (1, at(0), payload("c", 0.7)),
+        (3, at(DAY), payload("", 0.8)),
+        (3, at(DAY), payload("", 0.9)),
+    ]
+    refused = [(4, at(0), "null_device_id", payload(None, 0.1)), *[(5, at(0), "malformed_json", None)] * 2]
+    table = history.merge_messages(
+        frame(spark, "sensor_readings", [(*row[:3], 0.0, 0.0, row[3]) for row in stored]).coalesce(1),
+        frame(spark, "sensor_messages", sent + [(*row[:2], row[3]) for row in refused]).coalesce(1),
+        f"{tmp_path}/table",
+        f"{tmp_path}/quarantine",
+    )
+    assert_same_rows(PublishedTable(f"{tmp_path}/quarantine").read(spark), refused)
+    assert_same_rows(
+        table.read(spark).select("device_id", "ts", "smoke", "action"),
+        [
+            ("a", at(0), None, "kept"),
+            ("b", at(0), 0.2, "kept"),
+            ("c", at(0), math.nan, "updated"),
+            (None, at(0), math.inf, "kept"),
+            ("d", at(0), None, "kept"),
+            ("e", None, 0.6, "kept"),
+            ("", at(DAY), 0.9, "inserted"),
+        ],
+    )
+
+
 def test_increments_count_once_in_any_order_and_after_a_stop(spark, awkward_data, tmp_path, stop_after_commit):
     stored = readings(spark, awkward_data)
     middle = stored.agg(F.percentile_approx("reading_id", 0.5)).first()[0]

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
 from cinderwatch import dashboards
+from cinderwatch.batch.history import merge_messages
 from cinderwatch.operators import decoding, detections, fleet, panels, scoring, wire
 from cinderwatch.operators.series import Grid
 from cinderwatch.plans import alarms, history, vision
 from cinderwatch.sources.catalog import load, table
+from cinderwatch.sources.published_table import PublishedTable
 from tests.awkward_tables import at
 from tests.compare import assert_same_rows
 
@@ -22,6 +25,23 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def inputs_of(monkeypatch):
+    """Returns a list that gathers the DataFrames which a method is called with from now on."""
+
+    def watch(owner, name):
+        method, inputs = getattr(owner, name), []
+
+        def note_then_call(*args):
+            inputs.extend(arg for arg in args if isinstance(arg, DataFrame))
+            return method(*args)
+
+        monkeypatch.setattr(owner, name, note_then_call)
+        return inputs
+
+    return watch
+
+
 def scored(messages):
     return wire.to_messages(scoring.score_by_rule(decoding.decode(messages)), wire.rule_result_text())
 
@@ -70,6 +90,18 @@ def test_the_retention_report_skips_live_dates_on_the_other_side_of_the_cut_off(
     assert scans_by_time and all(re.search("PartitionFilters: .*reading_date", scan) for scan in scans_by_time)
 
 
+def test_a_merge_shuffles_changes_once_and_keeps_no_valid_text(spark, small_data, tmp_path, plan_of, inputs_of):
+    stored, sent = (load(spark, small_data, name) for name in ("sensor_readings", "sensor_messages"))
+    kept, saved = inputs_of(type(sent), "persist"), inputs_of(type(sent), "checkpoint")
+    written = inputs_of(PublishedTable, "replace")
+    merge_messages(stored, sent, f"{tmp_path}/table", f"{tmp_path}/quarantine")
+    upsert = "".join(map(plan_of, [*saved, written[-1]]))
+    assert upsert.count(") Exchange") == 2
+    # One sort per side of the join, and one that reduces the changes before their shuffle.
+    assert upsert.count(") Sort\n") == 3
+    assert decoding.accepted(*kept).where("payload IS NOT NULL").isEmpty()
+
+
 @pytest.mark.parametrize(
     "query",
     [
