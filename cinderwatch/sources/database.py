@@ -99,7 +99,10 @@ class DatabaseTable(ReadingsDatabase):
                     rows = [[*map(str, row)] for row in self._select(connection, COLUMNS, _values(batch[KEY]))]
                     yield pa.record_batch({"values": pa.array(rows, pa.list_(pa.string()))})
 
-        found = self._in_key_order(ids.select(KEY)).mapInArrow(read_batches, "values array<string>")
+        # Finding ranges would take a second pass over `ids`, and runs of neighbouring keys share pages too.
+        run = F.call_function("div", F.col(KEY), F.lit(_KEYS_PER_QUERY))
+        keys = ids.select(KEY).repartition(self.max_connections, run).sortWithinPartitions(KEY)
+        found = keys.mapInArrow(read_batches, "values array<string>")
         typed = (F.get("values", place).cast(data_type) for place, (data_type, _) in enumerate(COLUMNS.values()))
         return found.select(*typed).toDF(*COLUMNS)
 

@@ -88,8 +88,11 @@ def ingest(
     drop_repeats = drop_repeats or isinstance(table, ReadingsDatabase)
 
     def handle(messages: DataFrame, delivery: Delivery) -> None:
-        validated = decoding.validate(spread(messages))
-        with first_deliveries(validated, seen, delivery) if drop_repeats else cached(validated) as new:
+        if drop_repeats:
+            validated = first_deliveries(spread(messages), seen, delivery, decoding.validate)
+        else:
+            validated = cached(decoding.validate(spread(messages)))
+        with validated as new:
             stored = _store(new, table, quarantine, delivery)
             forward.append(wire.to_messages(stored, F.col("payload")), delivery)
 

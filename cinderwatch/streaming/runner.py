@@ -84,9 +84,14 @@ def run_with_state(
 
 
 @contextmanager
-def first_deliveries(rows: DataFrame, seen: KeyedLog, delivery: Delivery) -> Iterator[DataFrame]:
-    """One row for each key that `seen` lacks. The keys are added to it once the `with` block has succeeded."""
-    with cached(rows.dropDuplicates(seen.keys)) as unique:
+def first_deliveries(
+    rows: DataFrame, seen: KeyedLog, delivery: Delivery, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Iterator[DataFrame]:
+    """One row for each key that `seen` lacks. The keys are added to it once the `with` block has succeeded.
+
+    `prepare` may add columns. They are computed once per key, and stay out of the shuffle that drops repeats.
+    """
+    with cached(prepare(rows.dropDuplicates(seen.keys))) as unique:
         new = unique.join(seen.rows_for(unique).select(*seen.keys), seen.keys, "anti")
         yield new
         seen.upsert(new.select(*seen.keys), delivery)

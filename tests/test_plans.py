@@ -11,7 +11,9 @@ from cinderwatch.operators import decoding, detections, fleet, panels, scoring,
 from cinderwatch.operators.series import Grid
 from cinderwatch.plans import alarms, history, vision
 from cinderwatch.sources.catalog import load, table
+from cinderwatch.sources.parquet_log import ParquetLog
 from cinderwatch.sources.published_table import PublishedTable
+from cinderwatch.streaming.message_jobs import ingest
 from tests.awkward_tables import at
 from tests.compare import assert_same_rows
 
@@ -102,6 +104,16 @@ def test_a_merge_shuffles_changes_once_and_keeps_no_valid_text(spark, small_data
     assert decoding.accepted(*kept).where("payload IS NOT NULL").isEmpty()
 
 
+def test_ingest_drops_repeats_as_raw_text_and_decodes_once(spark, small_data, tmp_path, options, inputs_of):
+    topic = table(small_data, "sensor_messages")
+    sent = topic.read(spark)
+    shuffled, kept = inputs_of(type(sent), "dropDuplicates"), inputs_of(type(sent), "persist")
+    outputs = (ParquetLog(f"{tmp_path}/{name}") for name in ("stored", "valid", "quarantine"))
+    ingest(spark, topic, *outputs, options, drop_repeats=True)
+    assert [rows.columns for rows in shuffled] == [sent.columns]
+    assert [rows.columns for rows in kept] == [decoding.validate(sent).columns]
+
+
 @pytest.mark.parametrize(
     "query",
     [

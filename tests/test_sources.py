@@ -284,6 +284,38 @@ def test_each_connection_stores_one_range_of_keys_in_order(spark, tmp_path):
     assert arrived == [*range(arrived[0], 500), *range(arrived[0])]
 
 
+def test_a_look_up_goes_through_its_ids_once(spark, tmp_path):
+    table, passed = sqlite_table(tmp_path / "readings.sqlite", ""), spark.sparkContext.accumulator(0)
+    readings = [(key, "a", at(0), 20.0, 50.0, 0.1, at(1)) for key in (-(2**63), -1, 0, 999, 1000, 2**63 - 1)]
+    table.store(frame(spark, STORED_READINGS, readings))
+
+    def counted(row):
+        passed.add(1)
+        return row
+
+    wanted = [row[:1] for row in readings] + [(0,), (5,)]
+    ids = spark.sparkContext.parallelize(wanted).map(counted).toDF("reading_id bigint")
+    assert table.rows_for(ids.limit(0)).isEmpty()
+    assert_same_rows(table.rows_for(ids), readings)
+    assert passed.value == len(wanted)
+
+
+def test_the_first_text_under_a_repeated_id_counts_even_if_it_is_null(spark, tmp_path, options):
+    # The payloads, broken ones included, are made up for the test.
+    texts = [(1, None), (1, "{}"), (2, '{"smoke": 0.2}'), (2, "{"), (3, ""), (3, ""), (None, "[]"), (None, "{")]
+    source, forward, quarantine = (file_topic(f"{tmp_path}/{name}") for name in ("raw", "valid", "quarantine"))
+    sent = frame(spark, "sensor_messages", [(key, at(0), text) for key, text in texts])
+    source.append(sent.coalesce(1), Delivery("test", 0))
+    table = sqlite_table(tmp_path / "readings.sqlite", "")
+    message_jobs.ingest(spark, source, table, forward, quarantine, options)
+    assert_same_rows(table.rows_for(spark.range(4).toDF("reading_id")), [(2, "unknown", at(0), 0.0, 0.0, 0.2, at(0))])
+    assert_same_rows(forward.read(spark), [(2, at(0), '{"smoke": 0.2}')])
+    assert_same_rows(
+        read_table(spark, quarantine.path).drop("received_at"),
+        [(1, "malformed_json", None), (3, "malformed_json", ""), (None, "not_an_object", "[]")],
+    )
+
+
 @pytest.mark.parametrize("refusal", ["ABORT", "FAIL", "ROLLBACK", "at commit"])
 def test_a_refusal_costs_only_its_row_however_much_it_undoes(spark, tmp_path, refusal):
     if refusal == "at commit":
